@@ -50,7 +50,8 @@ def best_lists(scored: DataFrame, owner: str, size: int) -> DataFrame:
 
 def merge_lists(lists: DataFrame, owner: str, size: int) -> DataFrame:
     """One list per owner from several partial lists that have no movie in common."""
-    return best_lists(lists.select(owner, F.inline("recs")), owner, size)
+    entries = lists.select(F.col(owner).alias("owner"), F.inline("recs"))
+    return best_lists(entries, "owner", size).withColumnRenamed("owner", owner)
 
 
 def flatten(lists: DataFrame, listed_as: str = "mid") -> DataFrame:

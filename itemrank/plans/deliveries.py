@@ -16,18 +16,23 @@ from itemrank.sources.tables import Table, Warehouse
 _RATING_PRECEDENCE = ("timestamp", "delivered", "score")
 
 
+def last_line_per_movie(lines: DataFrame) -> DataFrame:
+    """The record of each movie's last valid numbered line. Among several files, the last by name counts."""
+    valid = delimited.inspect_lines(lines, delimited.MOVIES).where(F.col("reason").isNull())
+    last_first = [F.desc(name) for name in ("file", "line_no") if name in lines.columns]
+    return first_per_group(valid, ["mid"], last_first).select(*schemas.MOVIE.names)
+
+
 def merge_movie_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert numbered movie lines into ``movies``; a movie's last valid line becomes its only row.
 
     Returns ``(mid, origin)`` for the delivered movies, where ``origin`` is ``replaced`` or ``inserted``. Invalid
-    lines go to ``movies_quarantine``. If the lines come from several files, the last file by name counts.
+    lines go to ``movies_quarantine``.
     """
     catalogue = warehouse["movies"]
-    valid = delimited.inspect_lines(lines, delimited.MOVIES).where(F.col("reason").isNull())
-    last_first = [F.desc(name) for name in ("file", "line_no") if name in lines.columns]
     delivered, _ = run_together(
         warehouse.spark,
-        lambda: materialize(first_per_group(valid, ["mid"], last_first).select(*schemas.MOVIE.names)),
+        lambda: materialize(last_line_per_movie(lines)),
         lambda: quarantine({delimited.MOVIES: lines}, warehouse, "movies_quarantine"),
     )
     known = catalogue.read().select("mid").distinct().withColumn("origin", F.lit("replaced"))

@@ -3,3 +3,23 @@
 Each query is a function of ``(spark, folder)`` that returns a DataFrame. Where SQL can state the result, a
 constant beside the function states it in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package."""
+    modules = [importlib.import_module(f"{__name__}.{entry.name}") for entry in pkgutil.iter_modules(__path__)]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "folder"]
+    }

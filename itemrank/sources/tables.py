@@ -63,8 +63,10 @@ class Version:
     marks: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     upserts: int = 0
+    last_upsert: str | None = None
     key: list[str] = field(default_factory=list)
     precedence: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -134,8 +136,9 @@ class Table(VersionedFolder):
         writer.parquet(self.data_folder(name))
         return Version(self.next_number(), rows.schema.jsonValue(), name, keyed_by, buckets, [mark] if mark else [])
 
-    def commit(self, version: Version) -> Table:
-        self.write_commit(asdict(version))
+    def commit(self, version: Version, **notes: object) -> Table:
+        """Publish a version, with any small facts about it that readers need."""
+        self.write_commit(asdict(replace(version, notes=version.notes | notes)))
         return self
 
     def upsert(
@@ -158,13 +161,18 @@ class Table(VersionedFolder):
             marks=version.marks + ([mark] if mark else []),
         )
         numbered = rows.to(version.struct.toNullable()).withColumn("_version", F.lit(version.number).cast("long"))
-        changes = [*version.changes, self._write_changes(numbered)]
-        pending = version.upserts
+        written = self._write_changes(numbered)
+        changes, pending = [*version.changes, written], version.upserts
         while pending % CHANGES_PER_MERGE == 0:
             newest = self._changes(version, changes[-CHANGES_PER_MERGE:])
             changes[-CHANGES_PER_MERGE:] = [self._write_changes(_winners(newest, version))]
             pending //= CHANGES_PER_MERGE
-        return self.commit(replace(version, changes=changes))
+        return self.commit(replace(version, changes=changes, last_upsert=written))
+
+    def last_upserted(self) -> DataFrame:
+        """The rows given to the latest upsert, from where it wrote them, so they need not be computed again."""
+        version = self._required_version()
+        return self._changes(version, [version.last_upsert]).drop("_version")
 
     def compact(self) -> Table:
         """Fold the upserted rows into the base, so that readers no longer merge them."""
@@ -172,7 +180,7 @@ class Table(VersionedFolder):
         if not version.changes:
             return self
         merged = self.stage(self.read(version), keyed_by=version.keyed_by, buckets=version.buckets)
-        return self.commit(replace(merged, number=version.number + 1, marks=version.marks))
+        return self.commit(replace(merged, number=version.number + 1, marks=version.marks, notes=version.notes))
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use. Ask while no job writes to the table."""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 import duckdb
@@ -17,14 +15,11 @@ from itemrank.queries.site import TABLES
 
 
 def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every function of ``(spark, folder)`` in the queries package, with the SQL that stands beside it."""
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{entry.name}")
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "folder"]:
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
+    """Every query with the SQL that stands beside it, if any."""
+    return {
+        name: (query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+        for name, query in queries.by_name().items()
+    }
 
 
 def run_duckdb(text: str, folder: str) -> pa.Table:
