@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from itemrank.functions.numbers import as_column
-
 # The length of the vectors that the site's outside model supplies.
 SUPPLIED_DIMENSIONS = 32
 
@@ -23,7 +19,6 @@ def is_usable(features: Column | str = "features", dimensions: int = SUPPLIED_DI
     return (F.size(features) == dimensions) & only_numbers & ~magnitude.isin(0.0, math.inf)
 
 
-def dot(left: Column | str, right: Column | str, dimensions: int) -> Column:
-    """The dot product in double precision, written out term by term so that Spark compiles it."""
-    left, right = as_column(left), as_column(right)
-    return reduce(add, (left[at].cast("double") * right[at] for at in range(dimensions)))
+def dot(left: str, right: str, elements: slice) -> Column:
+    """The dot product of a stretch of two columns in double precision, written out so that Spark compiles it."""
+    return F.expr(" + ".join(f"double({left}[{at}]) * {right}[{at}]" for at in range(elements.start, elements.stop)))

@@ -7,9 +7,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of a column of lists, one list after the other."""
+    return np.asarray(pc.list_flatten(lists))
+
+
+def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_value_length(lists).fill_null(0), dtype=np.int64)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+    return flat(vectors).astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -27,6 +36,33 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The order that sorts non-negative integers and leaves equal ones as they are. Small ones sort in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
+def numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and for every given id its position among them."""
+    coded = ids.combine_chunks().dictionary_encode()
+    distinct, positions = np.unique(coded.dictionary, return_inverse=True)
+    return distinct, positions[coded.indices]
+
+
+def pack(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """One row per value of ``key``, a non-negative integer, with the other columns as lists."""
+    ordered = batch.take(stable_order(np.asarray(batch[key])))
+    starts, lengths = runs(np.asarray(ordered[key]))
+    lists = {name: as_lists(ordered[name], lengths) for name in batch.column_names if name != key}
+    return pa.record_batch({key: ordered[key].take(starts), **lists})
+
+
+def find(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` ids are among ``sorted_ids``, and where those are."""
+    places = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
+    present = np.flatnonzero(sorted_ids[places] == wanted)
+    return present, places[present]
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the stretches in which all columns keep their value."""
     begins = np.ones(len(columns[0]), dtype=bool)

@@ -2,101 +2,128 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from itemrank.functions.numbers import RANKING_SCALE
-from itemrank.kernels.arrays import runs
-from itemrank.kernels.dense import STRIP_CELLS, Search, split_tile
-from itemrank.kernels.selection import best_cells, shortlist
+from itemrank.kernels import arrays
+from itemrank.kernels.arrays import flat, list_lengths, runs, stable_order
+from itemrank.kernels.dense import Search, split_tile
+from itemrank.kernels.selection import as_recs, best_per_query
 
-# How many scores are held at a time. Each strip visits every cell once, so strips are larger than in a full search.
-_PROBE_STRIP_CELLS = 4 * STRIP_CELLS
+# How many scores are held at a time.
+_STRIP_SCORES = 250_000
 
 
-def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector the ``count`` centres with the highest dot product, in no particular order."""
-    height = max(1, STRIP_CELLS // len(centres))
-    nearest = []
+def directions(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Unit vectors in single precision, which is enough to choose cells."""
+    return arrays.unit_rows(arrays.as_matrix(features)).astype(np.float32)
+
+
+def nearest_centres(features: pa.Array, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """For one vector after another, the ``count`` centres with the highest dot product, in order of number."""
+    vectors, height, nearest = directions(features), max(1, _STRIP_SCORES // len(centres)), []
     for top in range(0, len(vectors), height):
-        scores = vectors[top : top + height].astype(np.float32) @ centres.T
-        nearest.append(scores.argmax(axis=1)[:, None] if count == 1 else np.argpartition(scores, -count)[:, -count:])
-    return np.concatenate(nearest, dtype=np.int32)
+        scores = vectors[top : top + height] @ centres.T
+        best = scores.argmax(axis=1) if count == 1 else np.sort(np.argpartition(scores, -count)[:, -count:])
+        nearest.append(best.astype(np.int32).ravel())
+    return np.concatenate(nearest)
+
+
+def assign(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("nearest", pa.array(nearest_centres(batch["features"], centres)))
+
+
+def sums_per_centre(batches: Iterable[pa.RecordBatch], centres: np.ndarray, search: Search) -> Iterator[pa.RecordBatch]:
+    """``(seed, total)``: the sum of the vectors that are nearest to each centre."""
+    sums, used = np.zeros(centres.shape), np.zeros(len(centres), dtype=bool)
+    for batch in batches:
+        nearest = nearest_centres(batch["features"], centres)
+        np.add.at(sums, nearest, search.vectors(batch))
+        used[nearest] = True
+    yield pa.record_batch({"seed": np.flatnonzero(used), "total": arrays.rows_as_lists(sums[used])})
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The cells' centres and sizes. In this order the cells fill shards of ``shard_size`` movies."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    shard_size: int
+
+    def preferences(self, features: pa.ChunkedArray) -> np.ndarray:
+        """For each vector and cell, how many cells suit the vector better."""
+        return np.argsort(np.argsort(-directions(features) @ self.centres.T))
+
+    def route(self, batches: Iterable[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
+        """Each query once per ``shard`` that holds any of its best cells, with those ``cells``."""
+        ends = np.cumsum(self.sizes)
+        first_shard = (ends - self.sizes) // self.shard_size
+        shard_count = (ends - 1) // self.shard_size - first_shard + 1
+        for batch in batches:
+            cells = nearest_centres(batch["features"], self.centres, probes)
+            rows = np.repeat(np.arange(len(cells)) // probes, shard_count[cells])
+            shards = arrays.ranges(first_shard[cells], shard_count[cells])
+            starts, lengths = runs(rows, shards)
+            routed = batch.take(rows[starts]).append_column("shard", pa.array(shards[starts]))
+            yield routed.append_column("cells", arrays.as_lists(np.repeat(cells, shard_count[cells]), lengths))
 
 
 def probe_tile(tile: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
-    """``(id, mid, score, cell)`` for the queries among rows of ``(is_item, id, features, cells)``.
+    """``(id, recs)`` for the queries among rows of ``(is_item, id, features, cells)``.
 
     An item's ``cells`` holds its own cell, and a query's those that it looks into. Scores are rounded to the
-    precision at which they are ranked.
+    precision at which they are ranked. Without a size, matches leave in partial lists as they are found.
     """
     queries, items = split_tile(tile)
     if not len(queries) or not len(items):
         return
-    items = items.append_column("cell", pc.list_flatten(items["cells"]))
-    items = items.sort_by([("cell", "ascending"), ("id", "ascending")])
-    item_ids, item_cells, item_vectors = np.asarray(items["id"]), np.asarray(items["cell"]), search.vectors(items)
-    query_ids, query_vectors = np.asarray(queries["id"]), search.vectors(queries)
+    items = items.take(np.lexsort((items["id"], flat(items["cells"]))))
+    query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
 
-    # One probe is one query looking into one cell, which is a stretch of the items.
-    probe_counts = np.asarray(pc.list_value_length(queries["cells"]))
-    first_probe = np.r_[0, np.cumsum(probe_counts)]
-    probed = np.asarray(pc.list_flatten(queries["cells"]))
-    cell_bounds = np.searchsorted(item_cells, np.arange(probed.max() + 2)).astype(np.int32)
-    first_item, item_count = cell_bounds[probed], np.diff(cell_bounds)[probed]
-    widths = np.add.reduceat(item_count, first_probe[:-1])
-
-    height = max(1, _PROBE_STRIP_CELLS // max(1, widths.max()))
-    for top in range(0, len(queries), height):
-        strip = slice(top, min(top + height, len(queries)))
-        probes = slice(first_probe[strip.start], first_probe[strip.stop])
-        rows = np.repeat(np.arange(strip.stop - top), probe_counts[strip])
-        width = max(1, widths[strip].max())
-        # A query's row holds the scores of its probes side by side; this is where each probe's scores begin.
-        filled = np.cumsum(item_count[probes]) - item_count[probes]
-        begins = rows * width + filled - filled[first_probe[strip] - probes.start][rows]
-
-        scores = np.full((strip.stop - top, width), -np.inf)
-        _fill(scores.ravel(), begins, query_vectors[strip], rows, item_vectors, first_item[probes], item_count[probes])
-        if search.size is None:
-            hit_rows, columns = np.nonzero(scores > search.above)
-        else:
-            hit_rows, columns = shortlist(scores, search.size + search.skip_self, search.above)
-
-        positions = hit_rows * width + columns
-        probe = np.searchsorted(begins, positions, side="right") - 1
-        hit_items = first_item[probes][probe] + positions - begins[probe]
-        found = scores[hit_rows, columns]
+    matches = _matches(queries, items, search)
+    if search.size and (found := list(matches)):
+        query, item, scores = (np.concatenate(parts) for parts in zip(*found))
+        by_id = np.argsort(item_ids[item])
+        best = by_id[best_per_query(query[by_id], scores[by_id], search.size)]
+        matches = [(query[best], item[best], scores[best])]
+    for query, item, scores in matches:
+        yield as_recs(query_ids[query], mid=item_ids[item], score=np.rint(scores * RANKING_SCALE) / RANKING_SCALE)
+
+
+def _matches(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, ...]]:
+    """Positions of query and item, and the score, of what may be listed. A query's bar rises from cell to cell."""
+    query_ids, query_vectors = np.asarray(queries["id"]), search.vectors(queries)
+    item_ids, item_vectors = np.asarray(items["id"]), search.vectors(items)
+    bar = np.full(len(queries), search.above)
+    for asking, members in _visits(queries, flat(items["cells"])):
+        scores = query_vectors[asking] @ item_vectors[members].T
+        promising = scores.max(axis=1) > bar[asking]
+        asking, scores = asking[promising], scores[promising]
         if search.skip_self:
-            found[item_ids[hit_items] == query_ids[strip][hit_rows]] = -np.inf
-        kept = found > -np.inf if search.size is None else best_cells(hit_rows, found, search.size, search.above)
-        yield pa.record_batch(
-            {
-                "id": query_ids[strip][hit_rows[kept]],
-                "mid": item_ids[hit_items[kept]],
-                "score": np.rint(found[kept] * RANKING_SCALE) / RANKING_SCALE,
-                "cell": item_cells[hit_items[kept]],
-            }
-        )
-
-
-def _fill(
-    scores: np.ndarray,
-    begins: np.ndarray,
-    query_vectors: np.ndarray,
-    rows: np.ndarray,
-    item_vectors: np.ndarray,
-    first_item: np.ndarray,
-    item_count: np.ndarray,
-) -> None:
-    """Score all probes of one cell with one matrix product."""
-    useful = np.flatnonzero(item_count)
-    by_cell = useful[np.argsort(first_item[useful], kind="stable")]
-    for start, length in zip(*runs(first_item[by_cell])):
-        probes = by_cell[start : start + length]
-        first, count = first_item[probes[0]], item_count[probes[0]]
-        block = query_vectors[rows[probes]] @ item_vectors[first : first + count].T
-        scores[begins[probes, None] + np.arange(count)] = block
+            scores[query_ids[asking, None] == item_ids[members]] = -np.inf
+        least, places = bar[asking, None], np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
+        if search.size and scores.shape[1] >= search.size:
+            places = np.argpartition(scores, -search.size)[:, -search.size :]
+            scores = np.take_along_axis(scores, places, axis=1)
+            bar[asking] = np.maximum(bar[asking], scores[:, 0])
+        rows, columns = np.nonzero(scores > least)
+        yield asking[rows], members.start + places[rows, columns], scores[rows, columns]
+
+
+def _visits(queries: pa.Table, item_cells: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """Each cell's stretch of the items with the queries that look into it, a bounded number at a time."""
+    probed = flat(queries["cells"])
+    by_cell = stable_order(probed)
+    probed, asking = probed[by_cell], np.repeat(np.arange(len(queries)), list_lengths(queries["cells"]))[by_cell]
+    starts, sizes = runs(item_cells)
+    firsts, ends = (np.searchsorted(probed, item_cells[starts], side) for side in ("left", "right"))
+    for start, size, first, end in zip(starts, sizes, firsts, ends):
+        height = max(1, _STRIP_SCORES // size)
+        for top in range(first, end, height):
+            yield asking[top : min(top + height, end)], slice(start, start + size)

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from itemrank.kernels.arrays import as_matrix, unit_rows
-from itemrank.kernels.selection import ANY_SCORE, as_recs, best_cells, shortlist
+from itemrank.kernels import selection
+from itemrank.kernels.arrays import as_matrix, find, flat, list_lengths, runs, unit_rows
+from itemrank.kernels.selection import ANY_SCORE, PANEL_QUERIES
 
-# How many scores are held at a time.
-STRIP_CELLS = 2_000_000
+# A search by dot product starts with this many of the longest items.
+_LONGEST_FIRST = 512
 
 
 @dataclass(frozen=True)
@@ -39,31 +40,62 @@ def search_tile(tile: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
     """``(id, recs)`` for the queries among rows of ``(is_item, id, features)``.
 
     If there is a column ``excluded``, it lists item ids that a query must not get.
+
+    A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015). So the
+    longest items are searched first, and a query goes on only to the items that are long enough to enter its list.
     """
     queries, items = split_tile(tile)
     if not len(queries) or not len(items):
         return
+    if search.cosine or len(items) <= _LONGEST_FIRST:
+        yield _as_lists(queries, *_best_items(queries, items, search))
+        return
+
+    shortness = -np.linalg.norm(search.vectors(items), axis=1)
+    items = items.take(np.argsort(shortness))
+    owners, mids, scores = _best_items(queries, items[:_LONGEST_FIRST], search)
+    starts, counts = runs(owners)
+    last = starts[counts == search.size] + search.size - 1
+    bar = np.zeros(len(queries))
+    bar[owners[last]] = selection.lowest_tie(scores[last])
+    needed = np.divide(bar, np.linalg.norm(search.vectors(queries), axis=1), np.zeros_like(bar), where=bar > 0)
+    reach = np.searchsorted(np.sort(shortness), -needed, side="right")
+
+    doublings = np.ceil(np.log2(np.maximum(reach / _LONGEST_FIRST, 1))).astype(int)
+    settled = doublings[owners] == 0
+    yield _as_lists(queries, owners[settled], mids[settled], scores[settled])
+    for times in np.unique(doublings[doublings > 0]).tolist():
+        unsettled = queries.filter(doublings == times)
+        yield _as_lists(unsettled, *_best_items(unsettled, items[: _LONGEST_FIRST << times], search))
+
+
+def _as_lists(queries: pa.Table, owners: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return selection.as_recs(np.asarray(queries["id"])[owners], mid=mids, score=scores)
+
+
+def _best_items(queries: pa.Table, items: pa.Table, search: Search) -> list[np.ndarray]:
+    """The query's position, the item's id and the score of every list entry, by query and rank."""
     items = items.sort_by("id")
-    query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
-    query_vectors, item_vectors = search.vectors(queries), np.ascontiguousarray(search.vectors(items).T)
-
-    height = max(1, STRIP_CELLS // len(items))
-    for top in range(0, len(queries), height):
-        ids = query_ids[top : top + height]
-        scores = query_vectors[top : top + height] @ item_vectors
-        if search.skip_self:
-            _rule_out(scores, np.arange(len(ids)), ids, item_ids)
-        if "excluded" in queries.column_names:
-            excluded = queries["excluded"].slice(top, height)
-            owners = np.repeat(np.arange(len(ids)), pc.list_value_length(excluded).fill_null(0))
-            _rule_out(scores, owners, np.asarray(pc.list_flatten(excluded)), item_ids)
-        rows, columns = shortlist(scores, search.size, search.above)
-        found = scores[rows, columns]
-        best = best_cells(rows, found, search.size, search.above)
-        yield as_recs(ids[rows[best]], mid=item_ids[columns[best]], score=found[best])
-
-
-def _rule_out(scores: np.ndarray, rows: np.ndarray, ids: np.ndarray, item_ids: np.ndarray) -> None:
-    columns = np.minimum(np.searchsorted(item_ids, ids), len(item_ids) - 1)
-    present = item_ids[columns] == ids
-    scores[rows[present], columns[present]] = -np.inf
+    item_ids, item_vectors, query_vectors = np.asarray(items["id"]), search.vectors(items), search.vectors(queries)
+    barred_queries, barred_items = _barred(queries, item_ids, search)
+    entries = []
+    for first in range(0, len(queries), PANEL_QUERIES):
+        strip = query_vectors[first : first + PANEL_QUERIES]
+        own = slice(*np.searchsorted(barred_queries, [first, first + len(strip)]))
+        barred = barred_items[own] * len(strip) + barred_queries[own] - first
+        panels = selection.product_panels([(item_vectors, strip)], barred, [np.full(len(barred), -np.inf)])
+        cells, scores = selection.shortlist(panels, (len(items), len(strip)), search.size, search.above)
+        rows, columns = np.divmod(cells, len(strip))
+        best = selection.best_per_query(columns, scores, search.size)
+        entries.append((columns[best] + first, item_ids[rows[best]], scores[best]))
+    return [np.concatenate(parts) for parts in zip(*entries)]
+
+
+def _barred(queries: pa.Table, item_ids: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of queries, in order, and of the items that they must not get."""
+    if search.skip_self:
+        return find(item_ids, np.asarray(queries["id"]))
+    if "excluded" not in queries.column_names:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    present, places = find(item_ids, flat(queries["excluded"]))
+    return np.repeat(np.arange(len(queries)), list_lengths(queries["excluded"]))[present], places

@@ -1,54 +1,87 @@
-"""Picking each row's best scores in the order of all lists: falling score to six decimals, then the lower id."""
+"""Picking each query's best items in the order of all lists: falling score to six decimals, then the lower id.
+
+Scores form a matrix with one row per item, in order of id, and one column per query. A *cell* is a position in that
+matrix when it is read row by row. The matrix is never held whole: it is computed and sifted in *panels* of about a
+thousand rows, which stay in the processor's cache.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from itemrank.functions.numbers import RANKING_SCALE
-from itemrank.kernels.arrays import as_lists, ranges, runs
+from itemrank.kernels.arrays import as_lists, ranges, runs, stable_order
 
 # Values for ``above``, the bound that a listed score must exceed. A cosine that is zero on paper can come out as
 # a few units of rounding error, so "positive" starts just beyond that. NaN exceeds neither.
 ANY_SCORE = -math.inf
 POSITIVE = 1e-14
 
+PANEL_ITEMS = 1_024
+PANEL_QUERIES = 96
+
+
+def lowest_tie(scores: np.ndarray) -> np.ndarray:
+    """A little less than the lowest score that ranks level with each of these."""
+    return scores - 2 / RANKING_SCALE - np.abs(scores) * 1e-12
+
 
-def ranking_keys(scores: np.ndarray, above: float) -> np.ndarray:
-    """What rankings compare; minus infinity for a score that may not be listed."""
-    return np.where(scores > above, np.rint(scores * RANKING_SCALE), -np.inf)
+def product_panels(
+    factors: Sequence[tuple[np.ndarray, np.ndarray]], cells: np.ndarray, additions: Sequence[np.ndarray]
+) -> Iterator[list[np.ndarray]]:
+    """The panels of ``items @ queries.T`` for each pair of ``factors``, with its ``additions`` made at ``cells``."""
+    factors = [(items, np.ascontiguousarray(queries.T)) for items, queries in factors]
+    item_count, query_count = len(factors[0][0]), factors[0][1].shape[1]
+    tops = range(0, item_count, PANEL_ITEMS)
+    panel = cells // (PANEL_ITEMS * query_count)
+    shares = np.split(stable_order(panel), np.cumsum(np.bincount(panel, minlength=len(tops))))
+    for top, share in zip(tops, shares):
+        layers = [np.dot(items[top : top + PANEL_ITEMS], queries) for items, queries in factors]
+        places = cells[share] - top * query_count
+        for layer, values in zip(layers, additions):
+            np.add.at(layer.ravel(), places, values[share])
+        yield layers
 
 
-def shortlist(scores: np.ndarray, size: int, above: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of a few cells that include each row's ``size`` best, ties going to the lower column.
+def shortlist(panels: Iterable[list[np.ndarray]], shape: tuple[int, int], size: int, above: float) -> list[np.ndarray]:
+    """A few cells that include each query's ``size`` best, in order, and each layer's values there.
 
-    Each row is cut into spans, and only the ``size`` spans with the highest peaks are searched: a cell in any
-    other span is beaten by all of those peaks. So most cells are read once, however many of them tie.
+    The first layer of a panel holds the scores. Each column is cut into spans, and a span is searched only if its
+    peak is among the ``size`` best so far. So most cells are read once, however many of them tie.
     """
-    height, width = scores.shape
-    span = max(1, math.isqrt(width // size))
-    starts = np.arange(0, width, span)
-    peaks = ranking_keys(np.fmax.reduceat(scores, starts, axis=1), above)
-
-    kept = min(size, len(starts))
-    bar = np.partition(peaks, -kept, axis=1)[:, -kept, None]
-    higher, level = peaks > bar, peaks == bar
-    chosen = higher | (level & (level.cumsum(axis=1) <= kept - higher.sum(axis=1, keepdims=True)))
-
-    columns = (starts[np.nonzero(chosen)[1], None] + np.arange(span)).reshape(height, -1)
-    keys = ranking_keys(np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1), above)
-    rows, slots = np.nonzero((columns < width) & (keys >= bar) & (keys > -np.inf))
-    return rows, columns[rows, slots]
-
-
-def best_cells(rows: np.ndarray, scores: np.ndarray, size: int, above: float) -> np.ndarray:
-    """Positions of each row's ``size`` best cells, by row and rank. Of equal cells the earlier one wins."""
-    keys = ranking_keys(scores, above)
-    order = np.lexsort((-keys, rows))
-    order = order[keys[order] > -np.inf]
-    starts, lengths = runs(rows[order])
+    item_count, query_count = shape
+    span = 2 ** min(6, max(0, (item_count // size).bit_length() - 1) // 2)
+    leaders, first_cell, found = np.full((query_count, size), above), 0, []
+    for layers in panels:
+        scores = _filled_up(layers[0], span).reshape(span, -1)
+        peaks = np.fmax.reduce(scores, initial=above).reshape(-1, query_count)
+        earlier = leaders[:, 0]
+        leaders = np.partition(np.concatenate([leaders, peaks.T], axis=1), -size)[:, -size:]
+        bar = np.maximum(earlier, lowest_tie(leaders[:, 0]))
+
+        spans = np.flatnonzero(peaks > bar)
+        cells = np.arange(0, scores.size, peaks.size)[:, None] + spans
+        cells = cells[scores.take(cells) > bar[spans % query_count]]
+        found.append([first_cell + cells, *(layer.take(cells) for layer in layers)])
+        first_cell += layers[0].size
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _filled_up(scores: np.ndarray, span: int) -> np.ndarray:
+    missing = -len(scores) % span
+    return np.concatenate([scores, np.full((missing, scores.shape[1]), -np.inf)]) if missing else scores
+
+
+def best_per_query(queries: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
+    """Positions of each query's ``size`` best scores, by query and rank. Of equal scores the earlier one wins."""
+    level = np.unique(-np.rint(scores * RANKING_SCALE), return_inverse=True)[1]
+    order = np.sort(level << 32 | np.arange(len(level))) & (2**32 - 1)
+    order = order[stable_order(queries[order])]
+    starts, lengths = runs(queries[order])
     return order[ranges(starts, np.minimum(lengths, size))]
 
 

@@ -2,201 +2,172 @@
 
 Movies are grouped into cells by direction (spherical k-means), and a query is scored only against the movies of
 the cells whose centres suit it best (Sivic and Zisserman's inverted file, 2003). How many cells that takes depends
-on the data, so it is measured: a few queries are searched in all cells, and every query then looks into as many as
-those needed to reach the wanted recall. Listed scores are true scores, rounded to six decimals.
+on the data, so it is measured: a few trial queries are searched exactly, and every query then looks into as many
+cells as those would have needed to reach the wanted recall. Listed scores are true scores, rounded to six decimals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemrank.kernels.arrays import as_lists, as_matrix, ranges, rows_as_lists, runs, unit_rows
-from itemrank.kernels.cells import nearest_cells, probe_tile
+from itemrank.kernels import cells
 from itemrank.kernels.dense import Search
-from itemrank.operators.ranking import best_lists
-from itemrank.operators.tiles import block_of, blocks_for, blocks_to_fill_cluster, map_tiles
-from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, VECTORS_PER_BLOCK
-from itemrank.runtime import materialize
+from itemrank.kernels.selection import ANY_SCORE
+from itemrank.operators.ranking import merge_lists
+from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_blocks, map_tiles
+from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, LIST_SCHEMA, VECTORS_PER_BLOCK, best_matches
+from itemrank.runtime import materialize, run_together
 
-# The centres are all that is broadcast, so this bounds the broadcast: 8 MB for vectors of 32 elements.
+# Only the centres and the cells' sizes are collected and broadcast, so this bounds both: 8 MB for 32 dimensions.
 MOST_CELLS = 65_536
-CELLS_PER_ROOT_OF_MOVIES = 4
-REFINEMENTS = 2
-TRIAL_QUERIES = 500
-# A trial that finds fewer matches than this says too little, and is repeated with each query's ten best.
-LEAST_TRIAL_MATCHES = 200
+CELLS_PER_ROOT_OF_MOVIES = 2
+TRIAL_QUERIES = 400
+# The length of the trial lists for a search by threshold, and how many matches they must hold to tell enough.
+TRIAL_LIST_SIZE = 500
+LEAST_TRIAL_MATCHES = 1_000
 # Bounds a tile's queries times the cells that each looks into.
 PROBES_PER_TILE = 16_000_000
 
 
 def similar_movies(movies: DataFrame, size: int = 10, recall: float = 0.97) -> DataFrame:
     """``(mid, recs)`` holding about ``recall`` of each movie's ``size`` nearest others by cosine."""
-    search = Search(size, cosine=True, skip_self=True)
-    found = CellIndex(movies, search.cosine).find(movies.withColumnRenamed("mid", "id"), search, recall)
-    return best_lists(found, "id", size).withColumnRenamed("id", "mid")
+    return nearly_best_matches(movies, "mid", movies, Search(size, cosine=True, skip_self=True), recall)
 
 
 def top_movies_per_user(users: DataFrame, movies: DataFrame, size: int = 10, recall: float = 0.95) -> DataFrame:
     """``(uid, recs)`` holding about ``recall`` of each user's ``size`` movies with the highest dot product."""
-    search = Search(size)
-    found = CellIndex(movies, search.cosine).find(users.withColumnRenamed("uid", "id"), search, recall)
-    return best_lists(found, "id", size).withColumnRenamed("id", "uid")
+    return nearly_best_matches(users, "uid", movies, Search(size), recall)
 
 
 def similar_pairs(movies: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
     """``(mid, similar_mid, score)``, lower id first: about ``recall`` of the pairs with at least that cosine."""
     search = Search(None, cosine=True, skip_self=True, above=threshold - 1e-9)
-    found = CellIndex(movies, search.cosine).find(movies.withColumnRenamed("mid", "id"), search, recall)
-    return found.where(F.col("id") < F.col("mid")).toDF("mid", "similar_mid", "score")
-
-
+    found = nearly_best_matches(movies, "mid", movies, search, recall).select("mid", F.inline("recs"))
+    return found.toDF("mid", "similar_mid", "score").where("mid < similar_mid")
+
+
+def nearly_best_matches(
+    queries: DataFrame, owner: str, movies: DataFrame, search: Search, recall: float, shard_size: int = VECTORS_PER_BLOCK
+) -> DataFrame:
+    """``(owner, recs)`` for rows of ``(owner, features)``. A search without a size gives many partial lists."""
+    queries = queries.select(F.col(owner).alias("id"), "features")
+    index, trial, count = run_together(
+        queries.sparkSession,
+        partial(CellIndex.build, movies, search, shard_size),
+        partial(_Trial.run, queries, movies, search),
+        queries.count,
+    )
+    if index is None or not count:
+        return trial.lists.withColumnRenamed("id", owner)
+    return index.probe(queries, count, search, trial.probes_needed(index, recall)).withColumnRenamed("id", owner)
+
+
+@dataclass(frozen=True)
 class CellIndex:
-    """Movies sorted into cells, and the cells packed into shards of about ``shard_size`` movies.
+    """``items`` holds ``(id, features, cell, shard)``: movies sorted into cells, and the cells packed into shards.
 
     A cell larger than a shard, such as a mass of equal vectors, is spread over several shards.
     """
 
-    def __init__(self, movies: DataFrame, cosine: bool, shard_size: int = VECTORS_PER_BLOCK):
-        self.spark, self.shard_size = movies.sparkSession, shard_size
-        self.size = movies.count()
-        if not self.size:
-            return
-        vectors = self._spread(movies.select(F.col("mid").alias("id"), "features"), self.size)
-        as_vectors = Search(None, cosine).vectors
-        cells = min(self.size, MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(self.size)))
-        centres = unit_rows(as_matrix(_some(movies, "mid", cells).toArrow()["features"])).astype(np.float32)
-        for _ in range(REFINEMENTS):
-            centres = self._refine(vectors, centres, as_vectors)
-
-        assign = partial(_assign, centres=self.spark.sparkContext.broadcast(centres))
-        items = materialize(vectors.mapInArrow(assign, vectors.withColumn("cell", F.lit(0)).schema.toNullable()))
-        counted = items.groupBy("cell").count().toArrow()
-        sizes = np.bincount(counted["cell"], counted["count"], len(centres)).astype(np.int64)
-        extents = pa.table({"cell": np.arange(len(sizes)), "first_slot": np.cumsum(sizes) - sizes, "slots": sizes})
-        placed = items.join(F.broadcast(self.spark.createDataFrame(extents)), "cell")
-        slot = F.col("first_slot") + block_of("id", F.col("slots"))
-        self.items = placed.withColumn("shard", F.floor(slot / shard_size))
-        self.centres, self.cell_sizes = centres, sizes
-
-    def find(self, queries: DataFrame, search: Search, recall: float) -> DataFrame:
-        """``(id, mid, score)`` for rows of ``(id, features)``; up to ``search.size`` per query and shard."""
-        if not self.size:
-            return queries.select("id", F.col("id").alias("mid"), F.lit(0.0).alias("score")).limit(0)
-        count = queries.count()
-        probes = self._probes_needed(queries, search, recall)
-        return self._probe(self._spread(queries, count), count, search, probes).drop("cell")
-
-    def _spread(self, vectors: DataFrame, count: int) -> DataFrame:
-        """Vectors are few bytes but much arithmetic, so file sizes would give too few tasks."""
-        filling = blocks_to_fill_cluster(self.spark, count, 10 * LEAST_QUERIES_PER_BLOCK)
-        tasks = max(filling, blocks_for(count, VECTORS_PER_BLOCK))
-        return vectors.repartition(tasks, "id") if tasks > 1 else vectors
-
-    def _refine(self, vectors: DataFrame, centres: np.ndarray, as_vectors) -> np.ndarray:
-        """Move each centre to the mean direction of its movies; a centre without movies is dropped."""
-        add_up = partial(_cell_sums, centres=self.spark.sparkContext.broadcast(centres), as_vectors=as_vectors)
-        elements = ", ".join(f"sum(total[{at}])" for at in range(centres.shape[1]))
-        partial_sums = vectors.mapInArrow(add_up, "cell bigint, total array<double>")
-        sums = partial_sums.groupBy("cell").agg(F.expr(f"array({elements})").alias("total")).toArrow()
-        return unit_rows(as_matrix(sums.sort_by("cell")["total"])).astype(np.float32)
-
-    def _probes_needed(self, queries: DataFrame, search: Search, recall: float) -> int:
-        occupied = np.flatnonzero(self.cell_sizes)
-        trial = _some(queries.select("id", "features"), "id", TRIAL_QUERIES).toArrow().sort_by("id")
-        if not len(trial):
-            return 1
-        shared = self.spark.sparkContext.broadcast((trial, self.centres[occupied], occupied))
-        for attempt in (search, Search(10, search.cosine, search.skip_self)):
-            matches = self._probe(self.spark.createDataFrame(trial), len(trial), attempt, len(occupied))
-            depths = matches.mapInArrow(partial(_depths, trial=shared), "depth bigint")
-            histogram = depths.groupBy("depth").count().toArrow().sort_by("depth")
-            found = np.cumsum(histogram["count"])
-            if len(found) and found[-1] >= LEAST_TRIAL_MATCHES:
-                return min(len(occupied), histogram["depth"][np.searchsorted(found, recall * found[-1])].as_py() + 1)
-        return len(occupied)
-
-    def _probe(self, queries: DataFrame, count: int, search: Search, probes: int) -> DataFrame:
-        shards = blocks_for(self.size, self.shard_size)
-        query_blocks = max(
-            blocks_for(count * min(probes, shards), VECTORS_PER_BLOCK * shards),
-            blocks_for(count * probes, PROBES_PER_TILE * shards),
-            blocks_for(count * int(self.cell_sizes.max()), VECTORS_PER_BLOCK * self.size),
-            blocks_to_fill_cluster(self.spark, count, LEAST_QUERIES_PER_BLOCK, shards),
-        )
-        layout = self.spark.sparkContext.broadcast((self.centres, self.cell_sizes, self.shard_size))
-        schema = "id bigint, features array<double>, shard bigint, cells array<int>"
-        doubles = F.col("features").cast("array<double>")
-
-        routed = queries.select("id", doubles).mapInArrow(partial(_route, layout=layout, probes=probes), schema)
-        asking = routed.withColumns({"block": block_of("id", query_blocks), "is_item": F.lit(False)})
+    items: DataFrame
+    layout: cells.Layout
+
+    @classmethod
+    def build(cls, movies: DataFrame, search: Search, shard_size: int) -> CellIndex | None:
+        """The index of rows of ``(mid, features)``; None if there are none."""
+        spark, count = movies.sparkSession, movies.count()
+        if not count:
+            return None
+        vectors = movies.select(F.col("mid").alias("id"), "features")
+        seeds = _some(vectors, min(MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count)))).toArrow()
+        vectors = _dealt_out(vectors, count)
+        centres = _mean_directions(vectors, cells.directions(seeds["features"]), search)
+
+        shared = spark.sparkContext.broadcast(centres)
+        schema = vectors.withColumn("nearest", F.lit(0)).schema.toNullable()
+        items = materialize(vectors.mapInArrow(lambda batches: cells.assign(batches, shared.value), schema))
+        counted = items.groupBy("nearest").agg(F.count("*").alias("slots")).toArrow().sort_by("nearest")
+        sizes = np.asarray(counted["slots"])
+        extents = counted.append_column("cell", [np.arange(len(sizes), dtype=np.int32)])
+        extents = extents.append_column("first_slot", [np.cumsum(sizes) - sizes])
+
+        shard = F.floor((F.col("first_slot") + block_of("id", F.col("slots"))) / shard_size).alias("shard")
+        placed = items.join(F.broadcast(spark.createDataFrame(extents)), "nearest").select("id", "features", "cell", shard)
+        return cls(placed, cells.Layout(centres[counted["nearest"]], sizes, shard_size))
+
+    def probe(self, queries: DataFrame, count: int, search: Search, probes: int) -> DataFrame:
+        """``(id, recs)`` for ``count`` rows of ``(id, features)`` that each look into ``probes`` cells."""
+        spark, movies = queries.sparkSession, int(self.layout.sizes.sum())
+        shards = blocks_for(movies, self.layout.shard_size)
+        # Every query may want the same shard, so the blocks are cut for that case.
+        needed = max(blocks_for(count, VECTORS_PER_BLOCK * min(shards, 8)), blocks_for(count * probes, PROBES_PER_TILE))
+        blocks = filling_blocks(spark, needed, blocks_for(count, LEAST_QUERIES_PER_BLOCK), shards)
+
+        shared = spark.sparkContext.broadcast(self.layout)
+        schema = f"{queries.schema.toNullable().toDDL()}, shard bigint, cells array<int>"
+        routed = _dealt_out(queries, count).mapInArrow(lambda batches: shared.value.route(batches, probes), schema)
+        asking = routed.withColumns({"block": block_of("id", blocks), "is_item": F.lit(False)})
         offered = self.items.select(
-            "id",
-            doubles,
-            "shard",
-            F.array("cell").alias("cells"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1))).alias("block"),
-            F.lit(True).alias("is_item"),
+            "id", "features", "shard", F.array("cell").alias("cells"), every_block(blocks).alias("block")
         )
-        tiled = asking.unionByName(offered).withColumn("tile", F.col("block") * shards + F.col("shard"))
-        kernel = partial(probe_tile, search=search)
-        return map_tiles(tiled, query_blocks * shards, kernel, "id bigint, mid bigint, score double, cell int")
+        both = asking.unionByName(offered.withColumn("is_item", F.lit(True)))
+        tiled = both.withColumn("tile", F.col("block") * shards + F.col("shard")).drop("block", "shard")
+        lists = map_tiles(tiled, blocks * shards, partial(cells.probe_tile, search=search), LIST_SCHEMA)
+        return merge_lists(lists, "id", search.size) if shards > 1 and search.size else lists
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """A fixed number of queries with their exact ``lists``."""
+
+    queries: pa.Table
+    lists: DataFrame
+    search: Search
+
+    @classmethod
+    def run(cls, queries: DataFrame, movies: DataFrame, search: Search) -> _Trial:
+        chosen = _some(queries, TRIAL_QUERIES).toArrow().sort_by("id")
+        exact = search if search.size else replace(search, size=TRIAL_LIST_SIZE, above=ANY_SCORE)
+        lists = best_matches(queries.sparkSession.createDataFrame(chosen), "id", movies, exact)
+        return cls(chosen, materialize(lists), search)
+
+    def probes_needed(self, index: CellIndex, recall: float) -> int:
+        entries = self.lists.select("id", F.inline("recs"))
+        located = entries.join(index.items.select(F.col("id").alias("mid"), "cell"), "mid")
+        matches = located.toArrow().sort_by([("score", "descending"), ("id", "ascending"), ("mid", "ascending")])
+        if len(matches) < LEAST_TRIAL_MATCHES:
+            return len(index.layout.sizes)
+        # Where few entries reach the threshold the next best stand in. They are harder to find, which errs safely.
+        matches = matches[: max(LEAST_TRIAL_MATCHES, np.sum(np.asarray(matches["score"]) > self.search.above))]
+        preference = index.layout.preferences(self.queries["features"])
+        depths = preference[np.searchsorted(self.queries["id"], matches["id"]), matches["cell"]]
+        return int(np.quantile(depths, recall, method="higher")) + 1
+
+
+def _some(vectors: DataFrame, count: int) -> DataFrame:
+    """An evenly drawn choice of ``count`` rows that is the same in every run."""
+    return vectors.orderBy(F.xxhash64("id", F.lit(count))).limit(count)
 
 
-def _some(vectors: DataFrame, id_column: str, count: int) -> DataFrame:
-    """An evenly drawn choice of ``count`` rows that is the same in every run."""
-    return vectors.orderBy(F.xxhash64(id_column, F.lit(count))).limit(count)
-
-
-def _assign(batches: Iterator[pa.RecordBatch], centres: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nearest = nearest_cells(unit_rows(as_matrix(batch["features"])), centres.value, 1)
-        yield batch.append_column("cell", pa.array(nearest.ravel()))
-
-
-def _cell_sums(batches: Iterator[pa.RecordBatch], centres: Broadcast, as_vectors) -> Iterator[pa.RecordBatch]:
-    sums, used = np.zeros(centres.value.shape), np.zeros(len(centres.value), dtype=bool)
-    for batch in batches:
-        vectors = as_vectors(batch)
-        cells = nearest_cells(unit_rows(vectors), centres.value, 1).ravel()
-        np.add.at(sums, cells, vectors)
-        used[cells] = True
-    yield pa.record_batch({"cell": np.flatnonzero(used), "total": rows_as_lists(sums[used])})
-
-
-def _route(batches: Iterator[pa.RecordBatch], layout: Broadcast, probes: int) -> Iterator[pa.RecordBatch]:
-    """One row per query and shard that holds any of its cells."""
-    centres, cell_sizes, shard_size = layout.value
-    occupied = np.flatnonzero(cell_sizes).astype(np.int32)
-    ends = np.cumsum(cell_sizes)
-    first_shard = (ends - cell_sizes) // shard_size
-    shard_count = (ends - 1) // shard_size - first_shard + 1
-    for batch in batches:
-        nearest = nearest_cells(unit_rows(as_matrix(batch["features"])), centres[occupied], probes)
-        cells = occupied[np.sort(nearest, axis=1).ravel()]
-        rows = np.repeat(np.repeat(np.arange(len(batch)), probes), shard_count[cells])
-        shards = ranges(first_shard[cells], shard_count[cells])
-        starts, lengths = runs(rows, shards)
-        routed = batch.take(rows[starts]).append_column("shard", pa.array(shards[starts]))
-        yield routed.append_column("cells", as_lists(np.repeat(cells, shard_count[cells]), lengths))
-
-
-def _depths(batches: Iterator[pa.RecordBatch], trial: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For each match, how many cells its query has to look into to get to it."""
-    queries, centres, occupied = trial.value
-    ids, vectors = np.asarray(queries["id"]), unit_rows(as_matrix(queries["features"]))
-    for batch in batches:
-        owners, cells = np.asarray(batch["id"]), np.searchsorted(occupied, batch["cell"])
-        depths = np.empty(len(batch), dtype=np.int64)
-        for start, length in zip(*runs(owners)):
-            suitability = centres @ vectors[np.searchsorted(ids, owners[start])]
-            worse = np.searchsorted(np.sort(suitability), suitability[cells[start : start + length]])
-            depths[start : start + length] = len(centres) - worse
-        yield pa.record_batch({"depth": depths})
+def _dealt_out(vectors: DataFrame, count: int) -> DataFrame:
+    """Vectors are few bytes but much arithmetic, so file sizes would give too few tasks."""
+    worthwhile = blocks_for(count, 25 * LEAST_QUERIES_PER_BLOCK)
+    tasks = filling_blocks(vectors.sparkSession, blocks_for(count, VECTORS_PER_BLOCK), worthwhile)
+    return vectors.repartition(tasks, "id") if tasks > 1 else vectors
+
+
+def _mean_directions(vectors: DataFrame, seeds: np.ndarray, search: Search) -> np.ndarray:
+    """One step of k-means: the mean direction of the movies nearest to each seed that has any."""
+    shared = vectors.sparkSession.sparkContext.broadcast(seeds)
+    schema = "seed bigint, total array<double>"
+    partial_sums = vectors.mapInArrow(lambda batches: cells.sums_per_centre(batches, shared.value, search), schema)
+    elements = ", ".join(f"sum(total[{at}])" for at in range(seeds.shape[1]))
+    sums = partial_sums.groupBy("seed").agg(F.expr(f"array({elements})").alias("total")).toArrow()
+    return cells.directions(sums.sort_by("seed")["total"])

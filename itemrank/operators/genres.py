@@ -6,7 +6,9 @@ case, so Music matches Musical. A movie *names a genre* if that is a whole membe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from itemrank.functions.text import list_members
@@ -63,9 +65,10 @@ def label_matches(movies: DataFrame, labels: DataFrame, inline_limit: int = INLI
     return found.groupBy("genre", "mid").agg(F.max(whole).alias("whole_genre"))
 
 
-def _test_each_label(texts: DataFrame, labels: list) -> DataFrame:
-    literals = [F.struct(F.lit(genre).alias("genre"), F.lit(needle).alias("needle")) for genre, needle in labels]
-    contained = F.filter(F.array(*literals), lambda label: F.col("text").contains(label["needle"]))
+def _test_each_label(texts: DataFrame, labels: list[Row]) -> DataFrame:
+    listed = json.dumps([label.asDict() for label in labels])
+    literal = F.from_json(F.lit(listed), "array<struct<genre:string, needle:string>>")
+    contained = F.filter(literal, lambda label: F.col("text").contains(label["needle"]))
     return texts.select("mid", "text", F.inline(contained))
 
 

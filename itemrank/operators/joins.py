@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemrank.runtime import materialize
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate by the same key, without sending a common key's rows to one task.
@@ -18,6 +20,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
 
+def crowded_keys(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame | None:
+    """``(key, count)`` of the keys with more than ``limit`` of the ``total`` rows, computed once; None if none has."""
+    if total <= limit:
+        return None
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > limit))
+    return None if crowded.isEmpty() else crowded
+
+
 def broadcast_if_small(lookup: DataFrame, size: int, limit: int) -> DataFrame:
     """Ask for a broadcast if the measured ``size`` is within ``limit``; beyond it the join shuffles."""
     return F.broadcast(lookup) if size <= limit else lookup

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemrank.functions.numbers import is_finite, ranking_key
 from itemrank.operators.joins import broadcast_if_small
 from itemrank.operators.ranking import nest, top_per_group
 from itemrank.operators.ratings import counted_events
-from itemrank.runtime import materialize
+from itemrank.runtime import materialize, spread
 
 WINDOW_SIZE = 20
 # Neighbour lists with up to this many entries in all (16 bytes each) are broadcast.
@@ -60,46 +60,66 @@ def window_at_each_event(events: DataFrame, size: int = WINDOW_SIZE, segments: i
     return windows.where(~F.col("is_lent")).select("event_id", "uid", "mids", "scores")
 
 
-def neighbour_maps(neighbours: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
-    """Stored ``(mid, recs)`` lists of positive similarities, measured once and made ready for ``live_lists``."""
+def neighbour_lookup(neighbours: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+    """Stored ``(mid, recs)`` lists of positive similarities, measured once and made ready for scoring."""
     entries = neighbours.agg(F.zeroifnull(F.sum(F.size("recs")))).first()[0]
-    maps = neighbours.select("mid", F.map_from_entries("recs").alias("similarity"))
-    return broadcast_if_small(maps, entries, broadcast_entries)
+    lookup = neighbours.selectExpr("mid", "recs.mid AS neighbours", "recs.score AS similarities")
+    return broadcast_if_small(lookup, entries, broadcast_entries)
 
 
-def live_lists(windows: DataFrame, maps: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
-    """One ``recs`` list for each window of up to ``window_size`` ratings, beside the window's other columns.
+def _owner(windows: DataFrame) -> list[str]:
+    return [name for name in windows.columns if name not in ("mids", "scores")]
+
+
+def candidate_scores(windows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The ``mid`` and ``score`` of each window's candidates, beside the columns that tell whose window it is.
 
     Candidates are the neighbours of the newest rating's movie. A candidate scores the similarity-weighted mean of
-    the window's scores for its own neighbours, and drops out if there are none. The list may be empty.
+    the window's scores for its own neighbours, and drops out if there are none. Every window keeps at least one
+    row, whose score is null if need be.
     """
-    owner = [name for name in windows.columns if name not in ("mids", "scores")]
-    newest = windows.withColumn("mid", F.get("mids", 0)).join(maps, "mid", "left")
-    candidates = newest.select(*windows.columns, F.explode_outer(F.map_keys("similarity")).alias("mid"))
-
-    # One term per place in the window keeps the sums in generated code and within the candidate's row.
-    places = range(window_size)
-    weights = [f"coalesce(try_element_at(similarity, get(mids, {at})), 0D) AS weight_{at}" for at in places]
-    weighted = " + ".join(f"weight_{at} * coalesce(get(scores, {at}), 0D)" for at in places)
-    total = " + ".join(f"weight_{at}" for at in places)
-    scored = (
-        candidates.join(maps, "mid", "left")
-        .selectExpr(*owner, "mid", "scores", *weights)
-        .selectExpr(*owner, "mid", f"try_divide({weighted}, {total}) AS score")
+    owner = _owner(windows)
+    # Windows are fewer than their candidates, so they are shuffled first and the sums below need no shuffle.
+    return (
+        spread(windows, *owner)
+        .selectExpr("*", "get(mids, 0) AS mid")
+        .join(lookup, "mid", "left")
+        .selectExpr(*windows.columns, "posexplode_outer(neighbours) AS (offer, mid)")
+        .join(lookup, "mid", "left")
+        .selectExpr("*", "posexplode(mids) AS (age, rated)")
+        .selectExpr("*", "get(similarities, int(array_position(neighbours, rated)) - 1) AS similarity")
+        .where("similarity IS NOT NULL OR (age = 0 AND coalesce(offer, 0) = 0)")
+        .groupBy(*owner, "mid")
+        .agg(F.expr("try_divide(sum(similarity * scores[age]), sum(similarity)) AS score"))
     )
 
-    entry = F.struct(-ranking_key("score"), F.struct("mid", "score").alias("entry"))
-    entries = F.sort_array(F.collect_list(F.when(F.col("score").isNotNull(), entry)))
-    return scored.groupBy(*owner).agg(entries["entry"].alias("recs"))
+
+def _entry() -> Column:
+    """A candidate as a value that sorts in the order of a list; null if it has dropped out."""
+    return F.when(F.expr("score IS NOT NULL"), F.struct(-ranking_key("score"), F.expr("struct(mid, score) AS entry")))
+
+
+def live_lists(windows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each window's candidates as ``recs``, best first. The list may be empty."""
+    per_window = candidate_scores(windows, lookup).groupBy(*_owner(windows))
+    return per_window.agg(F.sort_array(F.collect_list(_entry()))["entry"].alias("recs"))
+
+
+def first_choices(windows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each window's number of ``candidates`` and the best one's ``top_mid`` and ``top_score``, null if it has none."""
+    per_window, best = candidate_scores(windows, lookup).groupBy(*_owner(windows)), F.min(_entry())["entry"]
+    return per_window.agg(
+        F.count("score").cast("int").alias("candidates"), best["mid"].alias("top_mid"), best["score"].alias("top_score")
+    )
 
 
 def hit_rates(
-    events: DataFrame, maps: DataFrame, cutoffs: Sequence[int] = (1, 5, 10, 20), window_size: int = WINDOW_SIZE
+    events: DataFrame, lookup: DataFrame, cutoffs: Sequence[int] = (1, 5, 10, 20), window_size: int = WINDOW_SIZE
 ) -> DataFrame:
     """``(k, users, hits, hit_rate)``: how often a user's last movie was among the first ``k`` of the list before it."""
     histories = as_windows(recent_events(events, window_size + 1)).where(F.size("mids") > 1)
     before = [F.slice(name, 2, window_size).alias(name) for name in ("mids", "scores")]
-    lists = live_lists(histories.select("uid", F.get("mids", 0).alias("next_mid"), *before), maps, window_size)
+    lists = live_lists(histories.select("uid", F.get("mids", 0).alias("next_mid"), *before), lookup)
     position = F.array_position("recs.mid", F.col("next_mid"))
     figures = [
         F.struct(F.lit(k).alias("k"), F.count("*").alias("users"), F.count_if(position.between(1, k)).alias("hits"))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from itemrank.functions.numbers import finite
 from itemrank.operators.statistics import average
 
+# The stored tables, and the columns that should tell their rows apart.
+AUDITED_TABLES = {"movies": ("mid",), "ratings": ("uid", "mid"), "movie_tags": ("uid", "mid", "tag")}
+
 
 def _sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
@@ -46,11 +49,8 @@ def audit_table(source: str, rows: DataFrame, key: Sequence[str], movies: DataFr
 
 def audit(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """``audit_table`` for the three stored tables."""
-    return (
-        audit_table("movies", movies, ["mid"], movies)
-        .unionByName(audit_table("ratings", ratings, ["uid", "mid"], movies))
-        .unionByName(audit_table("movie_tags", tags, ["uid", "mid", "tag"], movies))
-    )
+    tables = zip(AUDITED_TABLES.items(), (movies, ratings, tags))
+    return reduce(DataFrame.union, (audit_table(source, rows, key, movies) for (source, key), rows in tables))
 
 
 def _contacts(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from itemrank.kernels.arrays import pack
 from itemrank.runtime import cores
 
 # Beyond this many tasks per core, a task works through several tiles one after the other.
@@ -18,19 +20,33 @@ def block_of(value: Column | str, blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(blocks))
 
 
+def every_block(blocks: int) -> Column:
+    """A generator of all numbers below ``blocks``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+
+
 def blocks_for(size: int, most_per_block: int) -> int:
     return max(1, math.ceil(size / most_per_block))
 
 
-def blocks_to_fill_cluster(spark: SparkSession, size: int, least_per_block: int, other_blocks: int = 1) -> int:
-    """How many blocks give each core a tile, if there are ``other_blocks`` on the other side and enough data."""
-    return min(math.ceil(cores(spark) / other_blocks), blocks_for(size, least_per_block))
+def filling_blocks(spark: SparkSession, needed: int, worthwhile: int, other_blocks: int = 1) -> int:
+    """The ``needed`` number of blocks, raised to at most ``worthwhile`` so that the tiles leave no core idle."""
+    waves = blocks_for(needed * other_blocks, cores(spark))
+    return max(needed, min(worthwhile, waves * cores(spark) // other_blocks))
 
 
 def task_count(spark: SparkSession, tiles: int) -> int:
     return min(tiles, TASKS_PER_CORE * cores(spark))
 
 
+def packed(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` and few thousand rows, with the other columns as arrays, which are cheap to copy and sort."""
+    schema = StructType().add(key, rows.schema[key].dataType)
+    for field in rows.drop(key).schema:
+        schema.add(field.name, ArrayType(field.dataType))
+    return rows.mapInArrow(lambda batches: (pack(batch, key) for batch in batches), schema)
+
+
 def map_tiles(
     rows: DataFrame, tiles: int, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.operators.ranking import merge_lists
-from itemrank.operators.tiles import block_of, blocks_for, blocks_to_fill_cluster, map_tiles
+from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_blocks, map_tiles
 from itemrank.runtime import run_together
 
 VECTORS_PER_BLOCK = 65_536
 LEAST_QUERIES_PER_BLOCK = 500
+LIST_SCHEMA = "id bigint, recs array<struct<mid:bigint, score:double>>"
 
 
 def similar_movies(
@@ -36,7 +37,7 @@ def similar_movies(
     nothing to list has no row.
     """
     search = Search(size, cosine=True, skip_self=True, above=POSITIVE if positive_only else ANY_SCORE)
-    return _best_matches(movies, "mid", movies if among is None else among, search, None, block_size)
+    return best_matches(movies, "mid", movies if among is None else among, search, block_size=block_size)
 
 
 def top_movies_per_user(
@@ -51,23 +52,25 @@ def top_movies_per_user(
 
     Movies that occur with the user in ``seen`` are passed over. A user with nothing to list has no row.
     """
-    return _best_matches(users, "uid", movies, Search(size), seen, block_size)
+    return best_matches(users, "uid", movies, Search(size), seen, block_size)
 
 
-def _best_matches(
-    queries: DataFrame, owner: str, items: DataFrame, search: Search, excluded: DataFrame | None, block_size: int
+def best_matches(
+    queries: DataFrame,
+    owner: str,
+    items: DataFrame,
+    search: Search,
+    excluded: DataFrame | None = None,
+    block_size: int = VECTORS_PER_BLOCK,
 ) -> DataFrame:
+    """``(owner, recs)`` for rows of ``(owner, features)``, chosen among ``items`` apart from the ``excluded`` pairs."""
     spark = queries.sparkSession
     counts = [items.count()] if queries is items else run_together(spark, queries.count, items.count)
     item_blocks = blocks_for(counts[-1], block_size)
-    query_blocks = max(
-        blocks_for(counts[0], block_size), blocks_to_fill_cluster(spark, counts[0], LEAST_QUERIES_PER_BLOCK, item_blocks)
-    )
+    needed, worthwhile = blocks_for(counts[0], block_size), blocks_for(counts[0], LEAST_QUERIES_PER_BLOCK)
+    query_blocks = filling_blocks(spark, needed, worthwhile, item_blocks)
 
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-
-    asking = queries.select(owner, "features", every(item_blocks).alias("item_block"))
+    asking = queries.select(owner, "features", every_block(item_blocks).alias("item_block"))
     if excluded is not None:
         # Grouping by item block as well keeps every list shorter than a block, however much one user has seen.
         relevant = excluded.join(queries.select(owner), owner, "left_semi")
@@ -80,16 +83,12 @@ def _best_matches(
         F.col("mid").alias("id"),
         "features",
         block_of("mid", item_blocks).alias("item_block"),
-        every(query_blocks).alias("query_block"),
+        every_block(query_blocks).alias("query_block"),
         F.lit(True).alias("is_item"),
     )
 
     both = asking.unionByName(offered, allowMissingColumns=True)
     tiled = both.withColumn("tile", F.col("query_block") * item_blocks + F.col("item_block"))
-    lists = map_tiles(
-        tiled.drop("query_block", "item_block"),
-        query_blocks * item_blocks,
-        partial(search_tile, search=search),
-        "id bigint, recs array<struct<mid:bigint, score:double>>",
-    )
+    kernel = partial(search_tile, search=search)
+    lists = map_tiles(tiled.drop("query_block", "item_block"), query_blocks * item_blocks, kernel, LIST_SCHEMA)
     return (merge_lists(lists, "id", search.size) if item_blocks > 1 else lists).withColumnRenamed("id", owner)

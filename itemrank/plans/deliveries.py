@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from itemrank.functions.numbers import is_finite
 from itemrank.operators.ranking import first_per_group
-from itemrank.plans.loading import quarantine
-from itemrank.runtime import materialize, run_together
+from itemrank.plans.loading import with_quarantine
 from itemrank.sources import delimited, schemas
+from itemrank.sources.delimited import CheckedLines
 from itemrank.sources.tables import Table, Warehouse
 
 # Which of a user's ratings of one movie is current: the latest, then a delivered one, then the highest.
 _RATING_PRECEDENCE = ("timestamp", "delivered", "score")
 
 
-def last_line_per_movie(lines: DataFrame) -> DataFrame:
+def last_line_per_movie(file: CheckedLines) -> DataFrame:
     """The record of each movie's last valid numbered line. Among several files, the last by name counts."""
-    valid = delimited.inspect_lines(lines, delimited.MOVIES).where(F.col("reason").isNull())
-    last_first = [F.desc(name) for name in ("file", "line_no") if name in lines.columns]
-    return first_per_group(valid, ["mid"], last_first).select(*schemas.MOVIE.names)
+    last_first = [F.desc(name) for name in ("file", "line_no") if name in file.origin]
+    return first_per_group(file.valid(), ["mid"], last_first).select(*schemas.MOVIE.names)
 
 
 def merge_movie_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -30,14 +29,9 @@ def merge_movie_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     lines go to ``movies_quarantine``.
     """
     catalogue = warehouse["movies"]
-    delivered, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(last_line_per_movie(lines)),
-        lambda: quarantine({delimited.MOVIES: lines}, warehouse, "movies_quarantine"),
-    )
     known = catalogue.read().select("mid").distinct().withColumn("origin", F.lit("replaced"))
-    catalogue.upsert(delivered, ["mid"])
-    return delivered.select("mid").join(known, "mid", "left").fillna("inserted", ["origin"])
+    with_quarantine(lines, delimited.MOVIES, warehouse, lambda file: catalogue.upsert(last_line_per_movie(file), ["mid"]))
+    return catalogue.last_upserted().select("mid").join(known, "mid", "left").fillna("inserted", ["origin"])
 
 
 def _current(ratings: DataFrame, delivered: bool) -> DataFrame:
@@ -55,11 +49,9 @@ def merge_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
 
     The stored ratings are not read. Invalid lines go to ``ratings_quarantine``.
     """
-    table = warehouse["current_ratings"]
-    delivered = _current(delimited.parse_lines(lines, delimited.RATINGS), delivered=True)
-    run_together(
-        warehouse.spark,
-        lambda: table.upsert(delivered, ["uid", "mid"], precedence=_RATING_PRECEDENCE),
-        lambda: quarantine({delimited.RATINGS: lines}, warehouse, "ratings_quarantine"),
-    )
-    return table
+
+    def merge(file: CheckedLines) -> Table:
+        delivered = _current(file.records(), delivered=True)
+        return warehouse["current_ratings"].upsert(delivered, ["uid", "mid"], precedence=_RATING_PRECEDENCE)
+
+    return with_quarantine(lines, delimited.RATINGS, warehouse, merge)

@@ -19,5 +19,5 @@ def publish_neighbours(movie_vectors: DataFrame, warehouse: Warehouse, size: int
 def backfill(ratings: DataFrame, warehouse: Warehouse, window_size: int = live.WINDOW_SIZE) -> Table:
     """Replace ``live_recs`` (uid, recs) with every user's list as of their latest stored rating."""
     windows = live.as_windows(live.recent_ratings(ratings, window_size))
-    maps = live.neighbour_maps(warehouse["neighbours"].read())
-    return warehouse["live_recs"].replace(live.live_lists(windows, maps, window_size))
+    lookup = live.neighbour_lookup(warehouse["neighbours"].read())
+    return warehouse["live_recs"].replace(live.live_lists(windows, lookup))

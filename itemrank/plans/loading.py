@@ -6,22 +6,25 @@ user, ``quarantine`` with the invalid lines, ``load_report``, and the bulk files
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from itemrank.operators.tags import with_tags
-from itemrank.runtime import run_together, small_frame
+from itemrank.runtime import run_together, small_frame, spread_small_scan
 from itemrank.sources import delimited
 from itemrank.sources.connectors import input_mark
-from itemrank.sources.delimited import LineFormat
+from itemrank.sources.delimited import CheckedLines, LineFormat
 from itemrank.sources.search import DEFAULT_INDEX, BulkExport
-from itemrank.sources.tables import Version, Warehouse
+from itemrank.sources.tables import Table, Warehouse
 
 REPORT_SCHEMA = "source string, lines bigint, bad_lines bigint, accepted boolean, stored_rows bigint"
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -64,41 +67,48 @@ def load(
     if report.has(mark) and all(warehouse[layout.source].has(mark) for layout in delivery.paths()):
         return report.read()
 
-    lines = {layout: delimited.read_lines(spark, path) for layout, path in delivery.paths().items()}
-    count_bad_lines = partial(_quarantine_and_count, lines, warehouse)
-    stage_tables = [partial(_stage, lines[layout], layout, warehouse, buckets, mark) for layout in lines]
-    if strict:
-        bad_lines = count_bad_lines()
-        if bad_lines:
-            raise DeliveryRefused(bad_lines, _refusal_report(lines, bad_lines, warehouse))
-        staged = run_together(spark, *stage_tables)
-    else:
-        bad_lines, *staged = run_together(spark, count_bad_lines, *stage_tables)
-
-    for versions in staged:
-        for name, version in versions.items():
-            warehouse[name].commit(version)
-
-    sources = [layout.source for layout in lines]
-    finish = [warehouse[source].read().count for source in sources]
+    checks = (partial(_check_file, spark, path, layout) for layout, path in delivery.paths().items())
+    files, figures = zip(*run_together(spark, *checks))
+    set_aside = partial(quarantine, warehouse["quarantine"], *files)
+    bad_lines = {source: bad for source, _, bad in figures if bad}
+    if strict and bad_lines:
+        set_aside()
+        raise DeliveryRefused(bad_lines, small_frame(spark, [(*row, False, 0) for row in figures], REPORT_SCHEMA))
+
+    records = {file.layout.source: file.records() for file in files}
+    writes = {
+        source + suffix: partial(warehouse[source + suffix].stage, rows, keyed_by=key, buckets=buckets, mark=mark)
+        for source, rows in records.items()
+        for key, suffix in (("mid", ""), ("uid", "_by_user"))
+        if key in rows.columns
+    }
+    actions = [*writes.values(), set_aside]
     if delivery.tags:
-        documents = with_tags(warehouse["movies"].read(), warehouse["tags"].read())
-        finish.append(partial(search_export(warehouse).replace, documents, index=index))
-    figures = [
-        (source, stored + bad_lines.get(source, 0), bad_lines.get(source, 0), True, stored)
-        for source, stored in zip(sources, run_together(spark, *finish))
-    ]
-    return report.replace(small_frame(spark, figures, REPORT_SCHEMA).coalesce(1), mark=mark).read()
+        documents = with_tags(records["movies"], records["tags"])
+        actions.append(partial(search_export(warehouse).replace, documents, index=index))
+    for name, version in zip(writes, run_together(spark, *actions)):
+        warehouse[name].commit(version)
+
+    outcome = small_frame(spark, [(source, lines, bad, True, lines - bad) for source, lines, bad in figures], REPORT_SCHEMA)
+    return report.replace(outcome.coalesce(1), mark=mark).read()
 
 
 def search_export(warehouse: Warehouse) -> BulkExport:
     return BulkExport(warehouse.spark, warehouse.path("search_export"))
 
 
-def quarantine(lines: Mapping[LineFormat, DataFrame], warehouse: Warehouse, name: str = "quarantine") -> DataFrame:
-    """Replace a quarantine table with the invalid lines of the given files, and return it."""
-    rejected = [delimited.invalid_lines(rows, layout) for layout, rows in lines.items()]
-    return warehouse[name].replace(reduce(DataFrame.unionByName, rejected)).read()
+def quarantine(table: Table, *files: CheckedLines) -> Table:
+    """Replace a table with the invalid lines of the given files."""
+    return table.replace(reduce(DataFrame.unionByName, (file.rejects() for file in files)))
+
+
+def with_quarantine(
+    lines: DataFrame, layout: LineFormat, warehouse: Warehouse, use: Callable[[CheckedLines], Result]
+) -> Result:
+    """Parse one file's lines and ``use`` them, while the invalid ones replace the table ``<source>_quarantine``."""
+    file = delimited.check_lines(spread_small_scan(lines), layout).parsed_once()
+    set_aside = partial(quarantine, warehouse[f"{layout.source}_quarantine"], file)
+    return run_together(warehouse.spark, partial(use, file), set_aside)[0]
 
 
 def store_keyed(
@@ -109,26 +119,7 @@ def store_keyed(
     return [table.read() for table in run_together(warehouse.spark, *writes)]
 
 
-def _quarantine_and_count(lines: Mapping[LineFormat, DataFrame], warehouse: Warehouse) -> dict[str, int]:
-    return dict(quarantine(lines, warehouse).groupBy("source").count().collect())
-
-
-def _stage(
-    lines: DataFrame, layout: LineFormat, warehouse: Warehouse, buckets: int | None, mark: str
-) -> dict[str, Version]:
-    """Write one file's tables. The copy by user is made from the copy by movie, so the text is parsed once."""
-    by_movie = warehouse[layout.source]
-    version = by_movie.stage(delimited.parse_lines(lines, layout), keyed_by="mid", buckets=buckets, mark=mark)
-    staged = {layout.source: version}
-    if "uid" in layout.schema.names:
-        name = f"{layout.source}_by_user"
-        staged[name] = warehouse[name].stage(by_movie.read(version), keyed_by="uid", buckets=buckets, mark=mark)
-    return staged
-
-
-def _refusal_report(
-    lines: Mapping[LineFormat, DataFrame], bad_lines: Mapping[str, int], warehouse: Warehouse
-) -> DataFrame:
-    counts = run_together(warehouse.spark, *(rows.count for rows in lines.values()))
-    figures = [(layout.source, count, bad_lines.get(layout.source, 0), False, 0) for layout, count in zip(lines, counts)]
-    return small_frame(warehouse.spark, figures, REPORT_SCHEMA)
+def _check_file(spark: SparkSession, path: str, layout: LineFormat) -> tuple[CheckedLines, tuple[str, int, int]]:
+    """A parsed file, and its source with its numbers of lines and of invalid lines."""
+    file = delimited.check_lines(delimited.read_lines(spark, path), layout).parsed_once()
+    return file, (layout.source, *file.rows.selectExpr("count(*)", "count(reason)").first())

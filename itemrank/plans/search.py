@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from itemrank.operators import tags as tagging
-from itemrank.plans.loading import quarantine, search_export
-from itemrank.runtime import materialize, run_together
+from itemrank.plans.loading import search_export, with_quarantine
+from itemrank.runtime import materialize
 from itemrank.sources import delimited
 from itemrank.sources.search import DEFAULT_INDEX, DOCUMENTS_PER_FILE, BulkExport
 from itemrank.sources.tables import Table, Warehouse
@@ -37,10 +37,10 @@ def apply_tag_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     the same lines again changes nothing. Invalid lines go to ``tags_quarantine``.
     """
     documents = warehouse["search_documents"]
-    changed, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(tagging.gaining_tags(documents.read(), delimited.parse_lines(lines, delimited.TAGS))),
-        lambda: quarantine({delimited.TAGS: lines}, warehouse, "tags_quarantine"),
-    )
-    documents.upsert(changed, ["mid"])
-    return changed
+
+    def merge(file: delimited.CheckedLines) -> DataFrame:
+        changed = materialize(tagging.gaining_tags(documents.read(), file.records()))
+        documents.upsert(changed, ["mid"])
+        return changed
+
+    return with_quarantine(lines, delimited.TAGS, warehouse, merge)

@@ -7,14 +7,12 @@ once, and a new rating file can be folded in without reading them again.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemrank.operators import genres, statistics
-from itemrank.plans.loading import quarantine
-from itemrank.runtime import run_together
+from itemrank.plans.loading import with_quarantine
+from itemrank.runtime import materialize, run_together
 from itemrank.sources import delimited, schemas
 from itemrank.sources.connectors import Location, content_mark, read_table
 from itemrank.sources.tables import Table, Warehouse
@@ -31,8 +29,11 @@ def run_statistics(
 ) -> None:
     """Check the inputs against their schemas, then replace the four statistics tables."""
     spark = warehouse.spark
-    rating_rows = read_table(spark, ratings, schemas.RATING)
-    members = genres.label_matches(read_table(spark, movies, schemas.MOVIE), read_labels(spark, labels))
+    rating_rows, members = run_together(
+        spark,
+        lambda: read_table(spark, ratings, schemas.RATING),
+        lambda: genres.label_matches(read_table(spark, movies, schemas.MOVIE), read_labels(spark, labels)),
+    )
     store_monthly_totals(rating_rows, warehouse)
     publish_statistics(members, warehouse, list_size)
 
@@ -46,15 +47,19 @@ def store_monthly_totals(ratings: DataFrame, warehouse: Warehouse) -> Table:
 def publish_statistics(members: DataFrame, warehouse: Warehouse, list_size: int = 10) -> None:
     """Replace the four statistics tables from ``monthly_totals``; ``members`` assigns movies to genres."""
     monthly = warehouse["monthly_totals"].read()
-    overall = statistics.add_up(monthly, "mid")
+    dated = monthly.where(F.col("yearmonth").isNotNull()).select("mid", "count", "yearmonth")
+    overall, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(statistics.add_up(monthly, "mid")),
+        lambda: warehouse["monthly_counts"].replace(dated),
+    )
     averages = overall.select("mid", statistics.average())
-    tables = {
-        "rating_counts": overall.select("mid", "count"),
-        "monthly_counts": monthly.where(F.col("yearmonth").isNotNull()).select("mid", "count", "yearmonth"),
-        "average_scores": averages,
-        "genre_top": genres.genre_lists(members, averages, list_size),
-    }
-    run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in tables.items()))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse["genre_top"].replace(genres.genre_lists(members, averages, list_size)),
+        lambda: warehouse["rating_counts"].replace(overall.select("mid", "count")),
+        lambda: warehouse["average_scores"].replace(averages),
+    )
 
 
 def fold_in_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
@@ -64,14 +69,13 @@ def fold_in_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
     digest is skipped, under whatever name it comes. Invalid lines go to ``ratings_quarantine``.
     """
     table, key = warehouse["monthly_totals"], ["mid", "yearmonth"]
-    mark, _ = run_together(
-        warehouse.spark,
-        lambda: content_mark(lines.select("line")),
-        lambda: quarantine({delimited.RATINGS: lines}, warehouse, "ratings_quarantine"),
-    )
-    if table.has(mark):
-        return table
-    delivered = statistics.monthly_totals(delimited.parse_lines(lines, delimited.RATINGS))
-    new, old = delivered.withColumn("added", F.col("count")), table.read()
-    sums = [(F.zeroifnull(new[name]) + F.zeroifnull(old[name])).alias(name) for name in (*statistics.TOTALS, "added")]
-    return table.upsert(new.join(old, key, "left").select(*key, *sums), key, mark=mark)
+    mark = content_mark(lines.select("line"))
+
+    def add(file: delimited.CheckedLines) -> Table:
+        if table.has(mark):
+            return table
+        new, old = statistics.monthly_totals(file.records()).withColumn("added", F.col("count")), table.read()
+        sums = [f"zeroifnull(new.{name}) + zeroifnull(old.{name}) AS {name}" for name in (*statistics.TOTALS, "added")]
+        return table.upsert(new.alias("new").join(old.alias("old"), key, "left").selectExpr(*key, *sums), key, mark=mark)
+
+    return with_quarantine(lines, delimited.RATINGS, warehouse, add)

@@ -12,6 +12,7 @@ from itemrank.plans.live import publish_neighbours
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
 from itemrank.runtime import materialize, run_together
+from itemrank.sources.delimited import MOVIES, check_lines
 
 
 def _terms_sql(movies: str) -> str:
@@ -42,6 +43,8 @@ def _cosines_sql(weights: str, others: str | None = None) -> str:
 _VOCABULARY = _vocabulary_sql(_terms_sql("movies"))
 _WEIGHTS = _weights_sql(_terms_sql("movies"), _VOCABULARY)
 
+DESCRIPTION_COSINES_SQL = _cosines_sql(_WEIGHTS)
+
 
 def _description_weights(site: Site) -> DataFrame:
     return materialize(content.tfidf(content.description_corpus(site["movies"])))
@@ -70,7 +73,7 @@ def content_recs_job(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(job.run_content(site.path("movies"), site.warehouse).read(), "similar_mid")
 
 
-CONTENT_RECS_JOB_SQL = sql.best_per_movie(_cosines_sql(_WEIGHTS), 10)
+CONTENT_RECS_JOB_SQL = sql.best_per_movie(DESCRIPTION_COSINES_SQL, 10)
 
 
 def content_similar_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +115,7 @@ def new_movie_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten catalogue movies nearest to each newly delivered movie, by the catalogue's stored term weights."""
     site = Site(spark, folder)
     catalogue = site["movies"]
-    new_movies = last_line_per_movie(site["movie_lines"]).join(catalogue, "mid", "left_anti")
+    new_movies = last_line_per_movie(check_lines(site["movie_lines"], MOVIES)).join(catalogue, "mid", "left_anti")
     texts, _ = run_together(
         spark,
         lambda: materialize(new_movies.select("mid", "descri")),
@@ -156,6 +159,6 @@ def hybrid_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
 HYBRID_SIMILAR_MOVIES_SQL = sql.best_per_movie(
     f"""SELECT mid, similar_mid, v.score AS vector_score, coalesce(t.score, 0) AS text_score,
                (v.score + coalesce(t.score, 0)) / 2 AS score
-        FROM {sql.VECTOR_NEIGHBOURS} v LEFT JOIN ({_cosines_sql(_WEIGHTS)}) t USING (mid, similar_mid)""",
+        FROM {sql.VECTOR_NEIGHBOURS} v LEFT JOIN ({DESCRIPTION_COSINES_SQL}) t USING (mid, similar_mid)""",
     10,
 )

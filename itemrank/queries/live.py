@@ -42,8 +42,8 @@ _EVENT_WINDOWS = f"""(
     WINDOW recent AS (PARTITION BY uid ORDER BY ts, event_id ROWS 19 PRECEDING))"""
 
 
-def _neighbour_maps(site: Site) -> DataFrame:
-    return live.neighbour_maps(publish_neighbours(site.usable("movie_vectors"), site.warehouse).read())
+def _neighbour_lookup(site: Site) -> DataFrame:
+    return live.neighbour_lookup(publish_neighbours(site.usable("movie_vectors"), site.warehouse).read())
 
 
 def _stored_lists(site: Site) -> DataFrame:
@@ -90,13 +90,10 @@ REALTIME_RECS_BACKFILL_SQL = _live_lists_sql(_RECENT_RATINGS)
 def realtime_recs_replay(spark: SparkSession, folder: str) -> DataFrame:
     """For every event, how many candidates the live method had after it and which it put first."""
     site = Site(spark, folder)
-    windows, maps = run_together(
-        spark, lambda: live.window_at_each_event(site["rating_events"]), lambda: _neighbour_maps(site)
-    )
-    first = F.get("recs", 0)
-    return live.live_lists(windows, maps).select(
-        "event_id", "uid", F.size("recs").alias("candidates"), first.mid.alias("top_mid"), first.score.alias("top_score")
+    windows, lookup = run_together(
+        spark, lambda: live.window_at_each_event(site["rating_events"]), lambda: _neighbour_lookup(site)
     )
+    return live.first_choices(windows, lookup)
 
 
 _WINDOW_ROWS = f"""
@@ -113,7 +110,7 @@ REALTIME_RECS_REPLAY_SQL = f"""
 def realtime_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often the first 1, 5, 10 and 20 places of the live list held the movie that the user rated next."""
     site = Site(spark, folder)
-    return live.hit_rates(site["rating_events"], _neighbour_maps(site))
+    return live.hit_rates(site["rating_events"], _neighbour_lookup(site))
 
 
 _BEFORE_LAST = f"SELECT * REPLACE (rank - 1 AS rank) FROM ({_recent_events_sql(21)}) WHERE rank > 1"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from itemrank.operators.statistics import rating_counts
 from itemrank.plans import deliveries, loading
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
+from itemrank.runtime import run_together, spread_small_scan
 from itemrank.sources import delimited, schemas
 
 
@@ -42,12 +45,9 @@ PARSE_TAG_FILE_SQL = f"SELECT * FROM {sql.DELIVERED_TAGS}"
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every invalid line of the three files with its position and reason, as stored for repair."""
     site = Site(spark, folder)
-    lines = {
-        delimited.MOVIES: site["movie_lines"],
-        delimited.RATINGS: site["rating_lines"],
-        delimited.TAGS: site["tag_lines"],
-    }
-    return loading.quarantine(lines, site.warehouse)
+    layouts = {"movie_lines": delimited.MOVIES, "rating_lines": delimited.RATINGS, "tag_lines": delimited.TAGS}
+    checked = [delimited.check_lines(spread_small_scan(site[name]), layout) for name, layout in layouts.items()]
+    return loading.quarantine(site.warehouse["quarantine"], *checked).read()
 
 
 _CHECKED_LINES = f"""(
@@ -94,7 +94,7 @@ STRICT_LOAD_JOB_SQL = f"""
 def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check the stored tables' schemas, and count their repeats, nulls and unknown movies."""
     site = Site(spark, folder)
-    return profiles.audit(site["movies"], site["ratings"], site["movie_tags"])
+    return profiles.audit(*run_together(spark, *(partial(site.checked, name) for name in profiles.AUDITED_TABLES)))
 
 
 AUDIT_STORED_TABLES_SQL = " UNION ALL ".join(

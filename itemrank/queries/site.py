@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemrank.functions.vectors import is_usable
 from itemrank.plans.loading import Delivery
-from itemrank.runtime import run_together, scratch_folder
+from itemrank.runtime import run_together, scratch_folder, spread_small_scan, tune
 from itemrank.sources import schemas
 from itemrank.sources.connectors import read_table
 from itemrank.sources.feeds import Feed, replay
@@ -37,10 +37,17 @@ class Site:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+
+    def checked(self, name: str) -> DataFrame:
+        """A table whose files are first held to the declared schema, at the cost of a job that reads a footer."""
         return read_table(self.spark, self.path(name), TABLES[name])
 
     @cached_property
@@ -55,7 +62,7 @@ class Site:
     def text_files(self, name: str) -> str:
         """Write a table of raw lines back out as the text files that it archives, and return their folder."""
         folder = f"{scratch_folder(self.spark, 'delivery')}/{name}"
-        self[name].select("line").write.text(folder)
+        spread_small_scan(self[name].select("line")).write.text(folder)
         return folder
 
     def delivery(self, with_tags: bool = True) -> Delivery:

@@ -17,19 +17,39 @@ from pyspark.sql.types import StructType
 
 from itemrank.sources import files
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These affect speed only; results are the same in any session.
+SPEED_SETTINGS = {
+    # Split a skewed join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Join by hash, without sorting, if all partitions of one side are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Tiles bound their own size. At any lower limit Spark measures an Arrow batch after each row, at triple the cost.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# A Parquet row group is read by one task, so with less than this per core a scan may leave cores idle.
+_ROW_GROUP_BYTES = 128 * 2**20
+_LEAST_BYTES_TO_SPREAD = 2**19
 
 
 def build_session(name: str = "itemrank", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. They affect speed only; results are the same in any session."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session that is set up for the jobs, with any further ``settings``."""
+    return tune(SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give an existing session those of the ``SPEED_SETTINGS`` that it has no value of its own for."""
+    set_defaults(spark, SPEED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Set what is unset, and return those names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def cores(spark: SparkSession) -> int:
@@ -37,6 +57,19 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that are few bytes but much work. Left to itself, Spark would size the tasks by the bytes."""
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(cores(spark), chosen), *key)
+
+
+def spread_small_scan(stored: DataFrame) -> DataFrame:
+    """``spread`` for a stored table that may have fewer row groups than there are cores. A large one is not moved."""
+    size = int(stored._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
+    return spread(stored) if _LEAST_BYTES_TO_SPREAD < size < _ROW_GROUP_BYTES * cores(stored.sparkSession) else stored
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
     folder = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"

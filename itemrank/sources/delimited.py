@@ -6,7 +6,7 @@ Spark's CSV reader is not used because it treats quotes as syntax and empty fiel
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 from itemrank.functions.numbers import parse_decimal, parse_integer
 from itemrank.functions.text import trim_controls
 from itemrank.operators.joins import lookup_join
+from itemrank.runtime import materialize
 from itemrank.sources import schemas
 
 
@@ -69,37 +70,56 @@ def _parse_field(text: Column, kind: DataType) -> Column:
     return parse_decimal(text) if isinstance(kind, DoubleType) else parse_integer(text, kind)
 
 
-def inspect_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
-    """``lines`` with their typed fields and a ``reason``, which is null exactly if the line is valid."""
-    fields = F.col("fields")
-    typed = [_parse_field(F.get(fields, at), field.dataType).alias(field.name) for at, field in enumerate(layout.schema)]
-    complete = (F.size(fields) >= len(layout.schema)).alias("complete")
-    split = lines.withColumn("fields", F.split("line", re.escape(layout.separator), len(layout.schema) + 1))
-    # A generator keeps later filters from being pushed below the parsing, which would parse each line again.
-    parsed = split.select(*lines.columns, F.inline(F.array(F.struct(complete, *typed))))
+@dataclass(frozen=True)
+class CheckedLines:
+    """``rows`` has each line's ``origin`` columns, its typed fields, and a ``reason`` if and only if it is invalid."""
+
+    layout: LineFormat
+    origin: list[str]
+    rows: DataFrame
+
+    def valid(self) -> DataFrame:
+        return self.rows.where("reason IS NULL")
 
-    reason = F.when(~F.coalesce("complete", F.lit(False)), "too_few_fields")
-    for field in layout.schema:
-        if type(field.dataType) in _REASONS:
-            reason = reason.when(F.col(field.name).isNull(), _REASONS[type(field.dataType)])
-    return parsed.withColumn("reason", reason).drop("complete")
+    def records(self) -> DataFrame:
+        """One typed record per valid line."""
+        return self.valid().select(*self.layout.schema.names)
 
+    def records_or_fail(self) -> DataFrame:
+        """One typed record per line. An invalid line fails the job that reads them."""
+        complaint = F.format_string(f"Invalid line in {self.layout.source} (%s): %s", "reason", "line")
+        sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint))
+        return self.rows.where(sound).select(*self.layout.schema.names)
 
-def parse_lines(lines: DataFrame, layout: LineFormat, *, strict: bool = False) -> DataFrame:
-    """One typed record per valid line. Invalid lines are left out, or with ``strict`` fail the job."""
-    valid = F.col("reason").isNull()
-    if strict:
-        complaint = F.format_string(f"Invalid line in {layout.source} (%s): %s", "reason", "line")
-        valid = F.when(valid, True).otherwise(F.raise_error(complaint))
-    return inspect_lines(lines, layout).where(valid).select(*layout.schema.names)
+    def rejects(self) -> DataFrame:
+        """The invalid lines, unchanged, between their ``source`` and the first ``reason`` that applies."""
+        source = F.lit(self.layout.source).alias("source")
+        return self.rows.where("reason IS NOT NULL").select(source, *self.origin, "reason")
 
+    def parsed_once(self) -> CheckedLines:
+        """A materialized copy, for jobs that use both records and rejects. Only invalid lines keep their text."""
+        return replace(self, rows=materialize(self.rows.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))))
+
+
+def check_lines(lines: DataFrame, layout: LineFormat) -> CheckedLines:
+    """Parse the column ``line``, in a batch or a stream. Other columns, such as a line number, stay with it."""
+    fields, width = F.col("fields"), len(layout.schema)
+    typed = [_parse_field(F.get(fields, at), field.dataType).alias(field.name) for at, field in enumerate(layout.schema)]
+    split = lines.withColumn("fields", F.split("line", re.escape(layout.separator), width + 1))
+    # A generator keeps later filters from being pushed below the parsing, which would parse each line again.
+    parsed = split.select(*lines.columns, F.inline(F.array(F.struct(F.size(fields).alias("width"), *typed))))
 
-def invalid_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
-    """The invalid rows of ``lines``, unchanged, between their ``source`` and the first ``reason`` that applies."""
-    rejected = inspect_lines(lines, layout).where(F.col("reason").isNotNull())
-    return rejected.select(F.lit(layout.source).alias("source"), *lines.columns, "reason")
+    causes = [f"WHEN coalesce(width, 0) < {width} THEN 'too_few_fields'"]
+    causes += [
+        f"WHEN {field.name} IS NULL THEN '{_REASONS[type(field.dataType)]}'"
+        for field in layout.schema
+        if type(field.dataType) in _REASONS
+    ]
+    reason = F.expr(f"CASE {' '.join(causes)} END")
+    return CheckedLines(layout, lines.columns, parsed.withColumn("reason", reason).drop("width"))
 
 
 def read_records(spark: SparkSession, path: str, layout: LineFormat, *, strict: bool = False) -> DataFrame:
-    """The typed records of a text file or a folder of them."""
-    return parse_lines(read_lines(spark, path), layout, strict=strict)
+    """The typed records of a text file or a folder of them. Invalid lines are left out, unless ``strict``."""
+    checked = check_lines(read_lines(spark, path), layout)
+    return checked.records_or_fail() if strict else checked.records()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from itemrank.runtime import cores, scratch_folder
+from itemrank.sources import files
 from itemrank.sources.delimited import as_lines
 
 # A replay writes no more files than needed for one per core and batch, or for this many rows in each.
@@ -44,5 +45,5 @@ def replay(rows: DataFrame, file_format: str = "parquet", batches: int = 3) -> F
     rows_per_batch = max(1, math.ceil(rows.count() / batches))
     files_per_batch = min(cores(spark), math.ceil(rows_per_batch / _REPLAY_ROWS_PER_FILE))
     rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).save(folder, file_format)
-    written = spark.read.format("binaryFile").load(folder).count()
+    written = files.count_matches(spark, f"{folder}/part-*")
     return Feed(folder, file_format, max(1, math.ceil(written / batches)))

@@ -25,6 +25,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    system, path = _locate(spark, pattern)
+    return len(system.globStatus(path) or ())
+
+
 def read_small_file(spark: SparkSession, location: str) -> str:
     system, path = _locate(spark, location)
     stream = system.open(path)

@@ -38,8 +38,8 @@ GENRE_LABEL = _record(genre=_TEXT)
 EVENT = _record(event_id=_ID, uid=_ID, mid=_ID, score=_SCORE, ts=TimestampNTZType())
 MESSAGE = _record(msg_no=_ID, payload=_TEXT)
 NUMBERED_LINE = _record(line_no=_ID, line=_TEXT)
-MOVIE_VECTOR = _record(mid=_ID, features=ArrayType(DoubleType()))
-USER_VECTOR = _record(uid=_ID, features=ArrayType(DoubleType()))
+MOVIE_VECTOR = _record(mid=_ID, features=ArrayType(FloatType()))
+USER_VECTOR = _record(uid=_ID, features=ArrayType(FloatType()))
 
 # For each declared type, the narrower types whose every value it holds exactly.
 _NARROWER = {
@@ -55,12 +55,15 @@ class SchemaMismatch(ValueError):
 
 def _widens(found: DataType, declared: DataType) -> bool:
     if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
-        return _widens(found.elementType, declared.elementType)
+        return isinstance(found.elementType, (FloatType, DoubleType))
     return isinstance(found, (type(declared), *_NARROWER.get(type(declared), ())))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns of ``rows`` in their declared types. Other columns are dropped; no data is read."""
+    """The declared columns of ``rows`` in their declared types. Other columns are dropped; no data is read.
+
+    Vectors may hold floats or doubles and stay as they are, since all arithmetic on them is in double precision.
+    """
     found = {field.name: field.dataType for field in rows.schema}
     problems = []
     for field in schema:
@@ -70,9 +73,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             problems.append(f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.select(
-        *(
-            field.name if found[field.name] == field.dataType else F.col(field.name).cast(field.dataType)
-            for field in schema
-        )
-    )
+    narrower = [field for field in schema if type(found[field.name]) is not type(field.dataType)]
+    widened = {field.name: F.col(field.name).cast(field.dataType) for field in narrower}
+    return rows.select(*(widened.get(name, name) for name in schema.names))

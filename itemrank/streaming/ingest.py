@@ -43,12 +43,13 @@ def ingested_events(warehouse: Warehouse) -> DataFrame:
 
 def load_rating_files(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append valid lines to ``ratings_by_month``, divided by ``yearmonth``, and the others to ``lines_quarantine``."""
-    ratings = delimited.parse_lines(lines, delimited.RATINGS).withColumn("yearmonth", year_month("timestamp"))
+    checked = delimited.check_lines(lines, delimited.RATINGS)
+    ratings = checked.records().withColumn("yearmonth", year_month("timestamp"))
     # Without this every task would write a file for every month. A large month is still split among tasks.
     by_month = ratings.hint("rebalance", "yearmonth")
     return [
         _append(by_month, warehouse, "ratings_by_month", every, "yearmonth"),
-        _append(delimited.invalid_lines(lines, delimited.RATINGS), warehouse, "lines_quarantine", every),
+        _append(checked.rejects(), warehouse, "lines_quarantine", every),
     ]
 
 

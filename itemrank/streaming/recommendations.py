@@ -37,7 +37,7 @@ class LiveLists:
         self._windows = warehouse["live_windows"].create(WINDOW_SCHEMA)
         self._lists = warehouse["live_recs"].create(f"uid bigint, {_RECS}")
         self._model: str | None = None
-        self._maps: DataFrame | None = None
+        self._lookup: DataFrame | None = None
 
     def start(self, events: DataFrame, ratings: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         """Follow a stream of events. With ``ratings``, each user's window starts from their stored ratings."""
@@ -59,14 +59,14 @@ class LiveLists:
             raise FileNotFoundError(f"No neighbour lists have been published at {neighbours.path}")
         model = f"neighbours-{version.number}"
         if model != self._model:
-            self._model, self._maps = model, live.neighbour_maps(neighbours.read(version))
+            self._model, self._lookup = model, live.neighbour_lookup(neighbours.read(version))
         if self._lists.has(model):
             return False
         self._lists.upsert(self._score(self._windows.read()), ["uid"], mark=model)
         return True
 
     def _score(self, windows: DataFrame) -> DataFrame:
-        return live.live_lists(windows.select("uid", "mids", "scores"), self._maps, self._window_size)
+        return live.live_lists(windows.select("uid", "mids", "scores"), self._lookup)
 
 
 def run_live(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from itemrank.runtime import small_frame
+from itemrank.runtime import cores, set_defaults, small_frame
 
 # State grows with the users and events ever seen, so it is kept on disk unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -28,10 +28,9 @@ STATE_SETTINGS = {
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query. It takes a copy of the session's settings, which are then put back as they were."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # Each state partition costs a store and a commit per batch, and their number is fixed at the first start.
+    unset = set_defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))})
     try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for name in unset:

@@ -29,8 +29,8 @@ def run_duckdb(text: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(text))
 
 
-def duckdb_rows(text: str, folder: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_duckdb(text, folder).to_pylist()]
+def as_tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -13,7 +13,7 @@ from itemrank import queries
 from itemrank.runtime import build_session
 from itemrank.sources.tables import Warehouse
 from tests import odd_site
-from tests.comparing import run_duckdb
+from tests.comparing import as_tuples, run_duckdb
 
 QUERIES_AT_ONCE = 6
 
@@ -46,7 +46,7 @@ class QueriedSite:
     """A folder of tables with the results of the queries on it. Each query runs once, in a session of its own."""
 
     def __init__(self, spark: SparkSession, name: str, folder: Path, pool: ThreadPoolExecutor):
-        self.name, self.folder = name, str(folder)
+        self.is_generated, self.folder = name.startswith("sf"), str(folder)
         self._spark, self._pool = spark, pool
         self._results: dict[str, Future] = {}
 
@@ -62,6 +62,12 @@ class QueriedSite:
     def sql(self, text: str) -> pa.Table:
         return run_duckdb(text, self.folder)
 
+    def rows(self, query: str) -> list[tuple]:
+        return as_tuples(self.result(query))
+
+    def sql_rows(self, text: str) -> list[tuple]:
+        return as_tuples(self.sql(text))
+
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd", "empty"])
 def site(request, spark, tmp_path_factory) -> Iterator[QueriedSite]:

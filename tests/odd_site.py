@@ -56,10 +56,7 @@ def write(folder: Path, rows_by_table: dict[str, list[tuple]]) -> None:
     """Write every table of a site. Those that are not given are empty."""
     for name, schema in TABLES.items():
         records = [dict(zip(schema.names, row)) for row in rows_by_table.get(name, [])]
-        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-        if "features" in schema.names:
-            table = table.set_column(1, "features", table["features"].cast(pa.list_(pa.float32())))
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
 
 
 def tables(seed: int = 0) -> dict[str, list[tuple]]:
