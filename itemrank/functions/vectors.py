@@ -19,6 +19,11 @@ def is_usable(features: Column | str = "features", dimensions: int = SUPPLIED_DI
     return (F.size(features) == dimensions) & only_numbers & ~magnitude.isin(0.0, math.inf)
 
 
+def length(features: Column | str) -> Column:
+    """The Euclidean length in double precision."""
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, element: total + element.cast("double") * element))
+
+
 def dot(left: str, right: str, elements: slice) -> Column:
     """The dot product of a stretch of two columns in double precision, written out so that Spark compiles it."""
     return F.expr(" + ".join(f"double({left}[{at}]) * {right}[{at}]" for at in range(elements.start, elements.stop)))

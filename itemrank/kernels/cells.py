@@ -14,6 +14,9 @@ from itemrank.kernels.arrays import flat, list_lengths, runs, stable_order
 from itemrank.kernels.dense import Search, split_tile
 from itemrank.kernels.selection import as_recs, best_per_query
 
+# Long vectors win most dot products, so cells are fitted to them: a vector counts as its length to this power.
+LENGTH_EMPHASIS = 5
+
 # How many scores are held at a time.
 _STRIP_SCORES = 250_000
 
@@ -39,11 +42,11 @@ def assign(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[p
 
 
 def sums_per_centre(batches: Iterable[pa.RecordBatch], centres: np.ndarray, search: Search) -> Iterator[pa.RecordBatch]:
-    """``(seed, total)``: the sum of the vectors that are nearest to each centre."""
+    """``(seed, total)``: the weighted sum of the vectors that are nearest to each centre."""
     sums, used = np.zeros(centres.shape), np.zeros(len(centres), dtype=bool)
     for batch in batches:
-        nearest = nearest_centres(batch["features"], centres)
-        np.add.at(sums, nearest, search.vectors(batch))
+        nearest, vectors = nearest_centres(batch["features"], centres), search.vectors(batch)
+        np.add.at(sums, nearest, vectors * np.linalg.norm(vectors, axis=1, keepdims=True) ** (LENGTH_EMPHASIS - 1))
         used[nearest] = True
     yield pa.record_batch({"seed": np.flatnonzero(used), "total": arrays.rows_as_lists(sums[used])})
 
@@ -102,9 +105,9 @@ def _matches(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[tup
     item_ids, item_vectors = np.asarray(items["id"]), search.vectors(items)
     bar = np.full(len(queries), search.above)
     for asking, members in _visits(queries, flat(items["cells"])):
-        scores = query_vectors[asking] @ item_vectors[members].T
-        promising = scores.max(axis=1) > bar[asking]
-        asking, scores = asking[promising], scores[promising]
+        scores = item_vectors[members] @ query_vectors.take(asking, axis=0).T
+        promising = scores.max(axis=0) > bar[asking]
+        asking, scores = asking[promising], scores.T[promising]
         if search.skip_self:
             scores[query_ids[asking, None] == item_ids[members]] = -np.inf
         least, places = bar[asking, None], np.broadcast_to(np.arange(scores.shape[1]), scores.shape)

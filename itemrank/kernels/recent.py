@@ -1,31 +1,68 @@
-"""Each user's latest ratings, kept as one array of fixed-size records."""
+"""Each user's latest ratings, kept as arrays of fixed-size records."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from itemrank.kernels.arrays import ranges, runs
+from itemrank.kernels.arrays import as_lists, ranges, runs
 
 # Records sort by their fields in this order. At equal times a live event comes after a stored rating.
 # Checkpoints hold these bytes, so a change here needs a new checkpoint folder.
 RECORD = np.dtype(
     [("uid", "<i8"), ("micros", "<i8"), ("is_live", "?"), ("event_id", "<i8"), ("mid", "<i8"), ("score", "<f8")]
 )
+# Users whose ids differ only in this many low bits form a group that shares one entry of the stream's state.
+# Python is then called once per group rather than once per user, and no entry holds more than 1,024 windows.
+GROUP_ID_BITS = 10
 
+# How much is held at a time.
+_RECORDS_PER_TRIM = 250_000
+_GROUPS_PER_BATCH = 64
 
-def as_records(columns: Mapping) -> np.ndarray:
-    """The records in a pandas frame or an Arrow batch."""
-    records = np.empty(len(columns["uid"]), RECORD)
-    for name in RECORD.names:
-        records[name] = np.asarray(columns[name])
-    return records
+
+def from_bytes(chunks: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(chunks), RECORD)
 
 
 def latest(records: np.ndarray, size: int) -> np.ndarray:
     """Each user's ``size`` latest distinct records, newest first. The order of the input does not matter."""
-    ordered = records[np.lexsort([records[name] for name in reversed(RECORD.names)])[::-1]]
-    distinct = ordered[runs(*(ordered[name] for name in RECORD.names))[0]]
+    ordered = records.take(np.lexsort([records[name] for name in reversed(RECORD.names)])[::-1])
+    distinct = ordered.take(runs(*(ordered[name] for name in RECORD.names))[0])
     starts, lengths = runs(distinct["uid"])
-    return distinct[ranges(starts, np.minimum(lengths, size))]
+    return distinct.take(ranges(starts, np.minimum(lengths, size)))
+
+
+def trim(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows with the fields of a record as ``(group, records)``, without those that cannot be among the latest."""
+    for records in _gathered(batches):
+        kept = latest(records, size)
+        group = kept["uid"] >> GROUP_ID_BITS
+        starts, _ = runs(group)
+        yield pa.record_batch({"group": group[starts], "records": [part.tobytes() for part in np.split(kept, starts[1:])]})
+
+
+def as_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``records`` that are results of ``latest`` as one row of arrays per user."""
+    fields = {"mids": "mid", "scores": "score", "event_ids": "event_id", "micros": "micros"}
+    for batch in batches:
+        for first in range(0, len(batch), _GROUPS_PER_BATCH):
+            records = from_bytes(batch["records"][first : first + _GROUPS_PER_BATCH].to_pylist())
+            starts, lengths = runs(records["uid"])
+            arrays = {column: as_lists(records[field].copy(), lengths) for column, field in fields.items()}
+            yield pa.record_batch({"uid": records["uid"][starts], **arrays})
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    waiting = []
+    for batch in batches:
+        waiting.append(np.empty(len(batch), RECORD))
+        for name in RECORD.names:
+            waiting[-1][name] = batch[name]
+        if sum(map(len, waiting)) >= _RECORDS_PER_TRIM:
+            yield np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)

@@ -14,9 +14,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemrank.functions.vectors import length
 from itemrank.kernels import cells
 from itemrank.kernels.dense import Search
 from itemrank.kernels.selection import ANY_SCORE
@@ -27,12 +28,13 @@ from itemrank.runtime import materialize, run_together
 
 # Only the centres and the cells' sizes are collected and broadcast, so this bounds both: 8 MB for 32 dimensions.
 MOST_CELLS = 65_536
-CELLS_PER_ROOT_OF_MOVIES = 2
+CELLS_PER_ROOT_OF_MOVIES = 6
 TRIAL_QUERIES = 400
 # The length of the trial lists for a search by threshold, and how many matches they must hold to tell enough.
 TRIAL_LIST_SIZE = 500
 LEAST_TRIAL_MATCHES = 1_000
-# Bounds a tile's queries times the cells that each looks into.
+# Bounds on a tile's queries, and on the cells that they look into in all.
+QUERIES_PER_TILE = 250_000
 PROBES_PER_TILE = 16_000_000
 
 
@@ -86,7 +88,8 @@ class CellIndex:
         if not count:
             return None
         vectors = movies.select(F.col("mid").alias("id"), "features")
-        seeds = _some(vectors, min(MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count)))).toArrow()
+        weight = 1.0 if search.cosine else F.pow(length("features"), cells.LENGTH_EMPHASIS)
+        seeds = _some(vectors, min(MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count))), weight).toArrow()
         vectors = _dealt_out(vectors, count)
         centres = _mean_directions(vectors, cells.directions(seeds["features"]), search)
 
@@ -107,7 +110,7 @@ class CellIndex:
         spark, movies = queries.sparkSession, int(self.layout.sizes.sum())
         shards = blocks_for(movies, self.layout.shard_size)
         # Every query may want the same shard, so the blocks are cut for that case.
-        needed = max(blocks_for(count, VECTORS_PER_BLOCK * min(shards, 8)), blocks_for(count * probes, PROBES_PER_TILE))
+        needed = max(blocks_for(count, QUERIES_PER_TILE), blocks_for(count * probes, PROBES_PER_TILE))
         blocks = filling_blocks(spark, needed, blocks_for(count, LEAST_QUERIES_PER_BLOCK), shards)
 
         shared = spark.sparkContext.broadcast(self.layout)
@@ -151,9 +154,10 @@ class _Trial:
         return int(np.quantile(depths, recall, method="higher")) + 1
 
 
-def _some(vectors: DataFrame, count: int) -> DataFrame:
-    """An evenly drawn choice of ``count`` rows that is the same in every run."""
-    return vectors.orderBy(F.xxhash64("id", F.lit(count))).limit(count)
+def _some(vectors: DataFrame, count: int, weight: Column | float = 1.0) -> DataFrame:
+    """A draw of ``count`` rows, each with a chance in proportion to its weight, that is the same in every run."""
+    lot = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(2**53)) + 1
+    return vectors.orderBy(F.desc(weight / lot), "id").limit(count)
 
 
 def _dealt_out(vectors: DataFrame, count: int) -> DataFrame:

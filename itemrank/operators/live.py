@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemrank.functions.numbers import is_finite, ranking_key
+from itemrank.functions.numbers import ranking_key
 from itemrank.operators.joins import broadcast_if_small
 from itemrank.operators.ranking import nest, top_per_group
-from itemrank.operators.ratings import counted_events
+from itemrank.operators.ratings import counted_events, timed_ratings
 from itemrank.runtime import materialize, spread
 
 WINDOW_SIZE = 20
@@ -24,8 +24,8 @@ BROADCAST_ENTRIES = 4_000_000
 
 def recent_ratings(ratings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Each user's latest distinct stored ratings with a time and a finite score; ``rank`` 1 is the latest."""
-    usable = ratings.where(F.col("timestamp").isNotNull() & is_finite("score")).distinct()
-    return top_per_group(usable, ["uid"], [F.desc("timestamp"), F.desc("mid"), F.desc("score")], size)
+    latest_first = [F.desc("timestamp"), F.desc("mid"), F.desc("score")]
+    return top_per_group(timed_ratings(ratings).distinct(), ["uid"], latest_first, size)
 
 
 def recent_events(events: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:

@@ -31,9 +31,15 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], size: int) -> Da
     return rows.orderBy(*order).limit(size).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def by_score(tie_break: str = "mid") -> list[Column]:
+def by_score() -> list[Column]:
     """The order of every recommendation list: by falling score to six decimals, ties to the lower movie id."""
-    return [ranking_key("score").desc(), F.col(tie_break)]
+    return [ranking_key("score").desc(), F.col("mid")]
+
+
+def ranks_before(entry: Column, other: Column) -> Column:
+    """Whether one entry of a recommendation list comes before another."""
+    own, others = ranking_key(entry["score"]), ranking_key(other["score"])
+    return (own > others) | ((own == others) & (entry["mid"] < other["mid"]))
 
 
 def nest(ranked: DataFrame, group: Sequence[str], fields: Sequence[str] = ("mid", "score")) -> DataFrame:

@@ -17,6 +17,11 @@ def training_triples(ratings: DataFrame) -> DataFrame:
     return scored.groupBy("uid", "mid").agg(F.avg("score").alias("score"), F.count("*").alias("ratings"))
 
 
+def timed_ratings(ratings: DataFrame) -> DataFrame:
+    """The stored ratings that have a time and a finite score."""
+    return ratings.where(F.col("timestamp").isNotNull() & is_finite("score"))
+
+
 def complete_events(events: DataFrame) -> DataFrame:
     """The live events that have a user, a movie, a time and a finite score. Repeated deliveries stay."""
     known = F.col("uid").isNotNull() & F.col("mid").isNotNull() & F.col("ts").isNotNull()

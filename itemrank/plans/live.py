@@ -4,16 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from itemrank.functions.vectors import SUPPLIED_DIMENSIONS, is_usable
 from itemrank.operators import live
 from itemrank.operators.vector_search import similar_movies
+from itemrank.plans.factors import load_model
+from itemrank.sources import schemas
+from itemrank.sources.connectors import Location, read_table
 from itemrank.sources.tables import Table, Warehouse
 
 NEIGHBOURS_PER_MOVIE = 20
 
 
+def neighbour_vectors(warehouse: Warehouse, supplied: Location | None, dimensions: int = SUPPLIED_DIMENSIONS) -> DataFrame:
+    """The usable ones of the ``supplied`` movie vectors, or without any, those of the stored factor model."""
+    if supplied is None:
+        return load_model(warehouse).movies
+    return read_table(warehouse.spark, supplied, schemas.MOVIE_VECTOR).where(is_usable(dimensions=dimensions))
+
+
+def neighbour_lists(movie_vectors: DataFrame, size: int = NEIGHBOURS_PER_MOVIE) -> DataFrame:
+    """``(mid, recs)``: each movie's nearest others by cosine, as far as that is positive."""
+    return similar_movies(movie_vectors, size, positive_only=True)
+
+
 def publish_neighbours(movie_vectors: DataFrame, warehouse: Warehouse, size: int = NEIGHBOURS_PER_MOVIE) -> Table:
     """Replace ``neighbours`` (mid, recs). A running live job switches to the new lists with its next batch."""
-    return warehouse["neighbours"].replace(similar_movies(movie_vectors, size, positive_only=True))
+    return warehouse["neighbours"].replace(neighbour_lists(movie_vectors, size))
 
 
 def backfill(ratings: DataFrame, warehouse: Warehouse, window_size: int = live.WINDOW_SIZE) -> Table:

@@ -87,7 +87,7 @@ def load(
         documents = with_tags(records["movies"], records["tags"])
         actions.append(partial(search_export(warehouse).replace, documents, index=index))
     for name, version in zip(writes, run_together(spark, *actions)):
-        warehouse[name].commit(version)
+        warehouse[name].publish(version)
 
     outcome = small_frame(spark, [(source, lines, bad, True, lines - bad) for source, lines, bad in figures], REPORT_SCHEMA)
     return report.replace(outcome.coalesce(1), mark=mark).read()

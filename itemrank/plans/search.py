@@ -30,16 +30,23 @@ def store_documents(movies: DataFrame, tags: DataFrame, warehouse: Warehouse) ->
     return warehouse["search_documents"].replace(tagging.with_tag_sets(tagging.one_row_per_movie(movies), tags))
 
 
-def apply_tag_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def search_updates(warehouse: Warehouse) -> BulkExport:
+    return BulkExport(warehouse.spark, warehouse.path("search_updates"))
+
+
+def apply_tag_file(lines: DataFrame, warehouse: Warehouse, index: str | None = None) -> DataFrame:
     """Upsert the ``search_documents`` that gain a tag from the given lines, and return those.
 
     The result also tells how many tags were ``added``, and whether they are the movie's ``first_tags``. Applying
-    the same lines again changes nothing. Invalid lines go to ``tags_quarantine``.
+    the same lines again changes nothing. Invalid lines go to ``tags_quarantine``. With ``index``, the changed
+    documents are first exported to ``search_updates``, so a stop cannot lose them.
     """
     documents = warehouse["search_documents"]
 
     def merge(file: delimited.CheckedLines) -> DataFrame:
         changed = materialize(tagging.gaining_tags(documents.read(), file.records()))
+        if index:
+            search_updates(warehouse).replace(tagging.tags_as_text(changed.drop("added", "first_tags")), index=index)
         documents.upsert(changed, ["mid"])
         return changed
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemrank.operators.ranking import merge_lists
+from itemrank.operators.ranking import merge_lists, ranks_before
 from itemrank.operators.vector_search import similar_movies
 from itemrank.runtime import materialize, run_together
 from itemrank.sources.tables import Table, Warehouse
@@ -28,9 +28,9 @@ def add_movies(vectors: DataFrame, warehouse: Warehouse, size: int = 20) -> Data
     lists_of_new, offers = run_together(
         warehouse.spark, lambda: similar_movies(new, size, among=vectors), lambda: similar_movies(old, size, among=new)
     )
-    merged = merge_lists(stored.unionByName(offers), "mid", size)
-    before = stored.select("mid", F.col("recs.mid").alias("listed_before"))
-    lists_of_old = merged.join(before, "mid").where(F.col("recs.mid") != F.col("listed_before")).drop("listed_before")
+    offered = stored.join(offers.toDF("mid", "offers"), "mid")
+    gaining = offered.where((F.size("recs") < size) | ranks_before(F.get("offers", 0), F.element_at("recs", -1)))
+    lists_of_old = merge_lists(gaining.select("mid", F.concat("recs", "offers").alias("recs")), "mid", size)
 
     changed = materialize(lists_of_new.unionByName(lists_of_old))
     table.upsert(changed, ["mid"])

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from itemrank.operators import live
 from itemrank.operators.ranking import flatten
-from itemrank.operators.vector_search import similar_movies
 from itemrank.plans.factors import learn_model
-from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, backfill, publish_neighbours
+from itemrank.plans.live import backfill, publish_neighbours
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
 from itemrank.runtime import run_together
 from itemrank.streaming.recent import keep_recent_ratings, window_rows
-from itemrank.streaming.recommendations import LiveLists, keep_unseen_candidates, run_live
+from itemrank.streaming.recommendations import keep_unseen_candidates, run_live
 from itemrank.streaming.running import wait_for
 
 
@@ -161,43 +160,26 @@ STREAM_RECS_WITH_HISTORY_SQL = _live_lists_sql(
 )
 
 
-def stream_recs_model_swap(spark: SparkSession, folder: str) -> DataFrame:
-    """The live lists of a job that starts on five neighbours per movie and is switched to 20 while it runs.
-
-    No rating is lost and no list stays on the old model, so the result is that of a job on 20 from the start.
-    """
-    site = Site(spark, folder)
-    vectors, neighbours = site.usable("movie_vectors"), site.warehouse["neighbours"]
-    publish_neighbours(vectors, site.warehouse, size=5)
-    successor = neighbours.stage(similar_movies(vectors, NEIGHBOURS_PER_MOVIE, positive_only=True))
-
-    lists = LiveLists(site.warehouse)
-    query = lists.start(site.stream("rating_events"))
-    while query.isActive and query.lastProgress is None:
-        query.awaitTermination(0.1)
-    neighbours.commit(successor)
-    wait_for(query)
-    # The feed may have run dry before a batch saw the new lists.
-    lists.follow_model()
-    return _stored_lists(site)
-
-
-STREAM_RECS_MODEL_SWAP_SQL = REALTIME_RECS_JOB_SQL
-
-
 def realtime_recs_on_learned_model(spark: SparkSession, folder: str) -> DataFrame:
     """The live lists when the neighbours come from factors learned on the stored ratings."""
     site = Site(spark, folder)
-    publish_neighbours(learn_model(site.path("ratings"), site.warehouse).movies, site.warehouse)
-    wait_for(LiveLists(site.warehouse).start(site.stream("rating_events")))
+    feed, _ = run_together(
+        spark, lambda: site.feed("rating_events"), lambda: learn_model(site.path("ratings"), site.warehouse)
+    )
+    wait_for(run_live(feed, None, site.warehouse))
     return _stored_lists(site)
 
 
 def stream_unseen_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """For each live user, the neighbours of their latest movie that they have never rated."""
     site = Site(spark, folder)
-    publish_neighbours(site.usable("movie_vectors"), site.warehouse)
-    wait_for(keep_unseen_candidates(site.stream("rating_events"), site["ratings"], site.warehouse))
+    events, rated, _ = run_together(
+        spark,
+        lambda: site.stream("rating_events"),
+        lambda: site.warehouse["ratings_by_user"].replace(site["ratings"].select("uid", "mid"), keyed_by="uid"),
+        lambda: publish_neighbours(site.usable("movie_vectors"), site.warehouse),
+    )
+    wait_for(keep_unseen_candidates(events, rated, site.warehouse))
     stored = site.warehouse["unseen_candidates"].read().withColumnRenamed("mid", "latest_mid")
     return flatten(stored).select("uid", "mid", "latest_mid", F.col("score").alias("similarity"))
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,15 +29,15 @@ TABLES = {
 }
 
 
-@dataclass
 class Site:
-    """A rating site's data as ``<folder>/<table>.parquet``, offered in the forms that the jobs take."""
+    """A rating site's data as ``<folder>/<table>.parquet``, offered in the forms that the jobs take.
 
-    spark: SparkSession
-    folder: str
+    ``warehouse`` is an empty one in shared scratch space, for what a job stores.
+    """
 
-    def __post_init__(self):
-        tune(self.spark)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = tune(spark), folder
+        self.warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -50,11 +49,6 @@ class Site:
         """A table whose files are first held to the declared schema, at the cost of a job that reads a footer."""
         return read_table(self.spark, self.path(name), TABLES[name])
 
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        """An empty warehouse in shared scratch space, for what the job stores."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-
     def usable(self, name: str) -> DataFrame:
         """The usable rows of a table of supplied vectors."""
         return self[name].where(is_usable())

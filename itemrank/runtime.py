@@ -57,11 +57,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions if the session has chosen one, but at least one per core."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out rows that are few bytes but much work. Left to itself, Spark would size the tasks by the bytes."""
-    spark = rows.sparkSession
-    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(cores(spark), chosen), *key)
+    return rows.repartition(partitions(rows.sparkSession), *key)
 
 
 def spread_small_scan(stored: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemrank.operators.ranking import first_per_group
-from itemrank.runtime import cores, small_frame
+from itemrank.runtime import partitions, small_frame
 from itemrank.sources import files
 
 # This many change folders of like size are merged into one, so that readers open only a few of them.
@@ -74,7 +74,8 @@ class Version:
 
 
 def _bucket_of(value: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
+    """The partition that Spark's shuffle gives the value, so that each bucket is written by tasks of its own."""
+    return F.pmod(F.hash(value), F.lit(buckets))
 
 
 class Table(VersionedFolder):
@@ -84,6 +85,12 @@ class Table(VersionedFolder):
         record = self.latest_commit()
         return Version(**record) if record else None
 
+    def required_version(self) -> Version:
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return version
+
     def exists(self) -> bool:
         return self.version() is not None
 
@@ -93,53 +100,59 @@ class Table(VersionedFolder):
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as of now, or of ``version``. Later commits do not change the returned DataFrame."""
-        version = version or self._required_version()
+        version = version or self.required_version()
         return self._with_changes(self._base(version), version)
 
     def lookup(self, value: int) -> DataFrame:
         """The rows with one value of the column that the table is keyed by. Only that value's bucket is read."""
-        version = self._required_version()
-        if not version.keyed_by:
-            raise ValueError(f"{self.path} is not keyed")
-        wanted = F.lit(value).cast(version.struct[version.keyed_by].dataType)
-        bucket = self._base(version).where(F.col("bucket") == _bucket_of(wanted, version.buckets))
-        return self._with_changes(bucket, version).where(F.col(version.keyed_by) == wanted)
+        key = self._keyed_version().keyed_by
+        return self.buckets_of(small_frame(self.spark, [(value,)], f"{key} bigint")).where(F.col(key) == value)
+
+    def buckets_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those buckets that hold any of ``keys``. Only bucket numbers are collected."""
+        version = self._keyed_version()
+        key = F.col(version.keyed_by).cast(version.struct[version.keyed_by].dataType)
+        numbers = [str(row[0]) for row in keys.select(_bucket_of(key, version.buckets)).distinct().collect()]
+        wanted = f"bucket IN ({', '.join(numbers) or 'NULL'})"
+        merged = self._with_changes(self._base(version).where(wanted), version)
+        if not version.changes:
+            return merged
+        return merged.withColumn("bucket", _bucket_of(key, version.buckets)).where(wanted).drop("bucket")
 
     def create(self, schema: StructType | str) -> Table:
         """Start an empty table, unless it exists."""
         if not self.exists():
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.commit(Version(number=1, schema=struct.jsonValue(), base=None))
+            self._commit(Version(number=1, schema=struct.jsonValue(), base=None))
         return self
 
     def replace(
         self, rows: DataFrame, *, keyed_by: str | None = None, buckets: int | None = None, mark: str | None = None
     ) -> Table:
         """Make ``rows`` the whole table. See ``stage`` for the layout."""
-        return self.commit(self.stage(rows, keyed_by=keyed_by, buckets=buckets, mark=mark))
+        return self.publish(self.stage(rows, keyed_by=keyed_by, buckets=buckets, mark=mark))
 
     def stage(
         self, rows: DataFrame, *, keyed_by: str | None = None, buckets: int | None = None, mark: str | None = None
     ) -> Version:
-        """Write a replacement that stays invisible until it is passed to ``commit``.
+        """Write a replacement that stays invisible until it is passed to ``publish``.
 
-        With ``keyed_by``, rows go to ``buckets`` folders (one per core by default) by the hash of that column and
-        are sorted by it, so a lookup skips the other folders and most row groups. A bucket that holds a very
-        common key is written, and later read, by several tasks.
+        With ``keyed_by``, rows go to ``buckets`` folders (by default one per shuffle partition) by the hash of that
+        column, so a lookup skips the other folders. A bucket that holds a very common key is written, and later
+        read, by several tasks.
         """
         name = uuid.uuid4().hex
         writer = rows.write
         if keyed_by:
-            buckets = buckets or cores(self.spark)
-            placed = rows.withColumn("bucket", _bucket_of(F.col(keyed_by), buckets)).hint("rebalance", "bucket")
-            writer = placed.sortWithinPartitions("bucket", keyed_by).write.partitionBy("bucket")
+            buckets = buckets or partitions(self.spark)
+            placed = rows.hint("rebalance", buckets, keyed_by)
+            writer = placed.withColumn("bucket", _bucket_of(F.col(keyed_by), buckets)).write.partitionBy("bucket")
         writer.parquet(self.data_folder(name))
-        return Version(self.next_number(), rows.schema.jsonValue(), name, keyed_by, buckets, [mark] if mark else [])
+        return Version(0, rows.schema.jsonValue(), name, keyed_by, buckets, [mark] if mark else [])
 
-    def commit(self, version: Version, **notes: object) -> Table:
-        """Publish a version, with any small facts about it that readers need."""
-        self.write_commit(asdict(replace(version, notes=version.notes | notes)))
-        return self
+    def publish(self, staged: Version, **notes: object) -> Table:
+        """Make a staged replacement the table, with any small facts about it that readers need."""
+        return self._commit(replace(staged, number=self.next_number(), notes=notes))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], *, precedence: Sequence[str] = (), mark: str | None = None
@@ -149,7 +162,7 @@ class Table(VersionedFolder):
         Only ``rows`` are written, so the cost does not depend on the size of the table. With ``precedence``, the
         row that is highest in those columns counts (null is lowest), whether it came first or last.
         """
-        version = self._required_version()
+        version = self.required_version()
         if version.changes and (version.key, version.precedence) != (list(key), list(precedence)):
             raise ValueError(f"{self.path} is upserted by {version.key} with precedence {version.precedence}")
         version = replace(
@@ -167,31 +180,35 @@ class Table(VersionedFolder):
             newest = self._changes(version, changes[-CHANGES_PER_MERGE:])
             changes[-CHANGES_PER_MERGE:] = [self._write_changes(_winners(newest, version))]
             pending //= CHANGES_PER_MERGE
-        return self.commit(replace(version, changes=changes, last_upsert=written))
+        return self._commit(replace(version, changes=changes, last_upsert=written))
 
     def last_upserted(self) -> DataFrame:
         """The rows given to the latest upsert, from where it wrote them, so they need not be computed again."""
-        version = self._required_version()
+        version = self.required_version()
         return self._changes(version, [version.last_upsert]).drop("_version")
 
     def compact(self) -> Table:
         """Fold the upserted rows into the base, so that readers no longer merge them."""
-        version = self._required_version()
+        version = self.required_version()
         if not version.changes:
             return self
         merged = self.stage(self.read(version), keyed_by=version.keyed_by, buckets=version.buckets)
-        return self.commit(replace(merged, number=version.number + 1, marks=version.marks, notes=version.notes))
+        return self._commit(replace(merged, number=version.number + 1, marks=version.marks, notes=version.notes))
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use. Ask while no job writes to the table."""
-        version = self._required_version()
+        version = self.required_version()
         names = files.names_in(self.spark, f"{self.path}/data")
         return [self.data_folder(name) for name in names if name not in (version.base, *version.changes)]
 
-    def _required_version(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
+    def _commit(self, version: Version) -> Table:
+        self.write_commit(asdict(version))
+        return self
+
+    def _keyed_version(self) -> Version:
+        version = self.required_version()
+        if not version.keyed_by:
+            raise ValueError(f"{self.path} is not keyed")
         return version
 
     def _base(self, version: Version) -> DataFrame:
@@ -239,5 +256,8 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def table_names(self) -> list[str]:
+        return [name for name in files.names_in(self.spark, self.root) if "schema" in (self[name].latest_commit() or ())]
+
     def checkpoint(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")

@@ -6,26 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from itemrank.functions.times import from_epoch_micros, to_epoch_micros
-from itemrank.kernels.arrays import runs
-from itemrank.kernels.recent import RECORD, as_records, latest
-from itemrank.operators.live import WINDOW_SIZE, recent_ratings
-from itemrank.operators.ratings import complete_events
+from itemrank.kernels.recent import RECORD, as_windows, from_bytes, latest, trim
+from itemrank.operators.live import WINDOW_SIZE
+from itemrank.operators.ratings import complete_events, timed_ratings
 from itemrank.sources.tables import Warehouse
 from itemrank.streaming.running import on_each_batch
 
 WINDOW_SCHEMA = "uid bigint, mids array<bigint>, scores array<double>, event_ids array<bigint>, micros array<bigint>"
 
-# Users whose ids differ only in this many low bits share a state entry. Python is then called once per entry
-# rather than once per user, and an entry still never holds more than 1,024 windows.
-_SHARED_ID_BITS = 10
-
 
 def changed_windows(events: DataFrame, size: int = WINDOW_SIZE, history: DataFrame | None = None) -> DataFrame:
     """A stream with the whole window, newest first, of every user who had a complete event in the batch.
@@ -33,46 +27,36 @@ def changed_windows(events: DataFrame, size: int = WINDOW_SIZE, history: DataFra
     A late event takes its place by time, and a repeated one changes nothing, so the windows depend only on which
     events have come. ``history`` is a stream of stored ratings that must arrive in the first batch.
     """
-    records = complete_events(events).withColumns({"micros": to_epoch_micros("ts"), "is_live": F.lit(True)})
-    records = records.select(*RECORD.names)
 
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = latest(as_records(batch), size)
-            yield pa.record_batch({name: kept[name].copy() for name in RECORD.names})
+    def trimmed(rows: DataFrame) -> DataFrame:
+        # Trimming before the shuffle keeps a flood from one account away from the task that holds its state.
+        return rows.select(*RECORD.names).mapInArrow(lambda batches: trim(batches, size), "group long, records binary")
 
     def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = np.frombuffer(state.get[0] if state.exists else b"", RECORD)
-        active = np.empty(0, np.int64)
+        kept, active = from_bytes(state.get if state.exists else ()), np.empty(0, np.int64)
         for frame in frames:
-            arrived = as_records(frame)
+            arrived = from_bytes(frame["records"])
             active = np.union1d(active, arrived["uid"][arrived["is_live"]])
             kept = latest(np.concatenate([kept, arrived]), size)
         state.update((kept.tobytes(),))
         if len(active):
-            yield _as_windows(kept[np.isin(kept["uid"], active)])
+            yield pd.DataFrame({"records": [kept[np.isin(kept["uid"], active)].tobytes()]})
 
-    # Trimming before the shuffle keeps a flood from one account away from the task that holds its state.
-    arriving = records.mapInArrow(trim, records.schema.toNullable())
+    arriving = trimmed(complete_events(events).withColumns({"micros": to_epoch_micros("ts"), "is_live": F.lit(True)}))
     if history is not None:
-        stored = {"micros": F.col("timestamp").cast("long") * 1_000_000, "is_live": F.lit(False), "event_id": F.lit(0)}
-        arriving = arriving.union(history.withColumns(stored).select(*RECORD.names))
-    grouped = arriving.withColumn("users", F.shiftright("uid", _SHARED_ID_BITS)).groupBy("users")
-    return grouped.applyInPandasWithState(update, WINDOW_SCHEMA, "records binary", "update", GroupStateTimeout.NoTimeout)
-
-
-def _as_windows(records: np.ndarray) -> pd.DataFrame:
-    starts, _ = runs(records["uid"])
-    fields = {"mids": "mid", "scores": "score", "event_ids": "event_id", "micros": "micros"}
-    arrays = {column: np.split(records[field].copy(), starts[1:]) for column, field in fields.items()}
-    return pd.DataFrame({"uid": records["uid"][starts], **arrays})
+        stored = history.selectExpr("*", "timestamp * 1000000L AS micros", "false AS is_live", "0L AS event_id")
+        arriving = arriving.union(trimmed(stored))
+    changed = arriving.groupBy("group").applyInPandasWithState(
+        update, "records binary", "records binary", "update", GroupStateTimeout.NoTimeout
+    )
+    return changed.mapInArrow(lambda batches: as_windows(batches), WINDOW_SCHEMA)
 
 
-def starting_history(ratings: DataFrame, warehouse: Warehouse, size: int = WINDOW_SIZE) -> DataFrame:
-    """Each user's latest stored ratings as a stream for ``changed_windows``. They are taken once, at the first start."""
+def starting_history(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored ratings as a stream for ``changed_windows``. They are taken once, at the first start."""
     table = warehouse["starting_ratings"]
     if not table.exists():
-        table.replace(recent_ratings(ratings, size))
+        table.replace(timed_ratings(ratings))
     version = table.version()
     return warehouse.spark.readStream.schema(version.struct).parquet(table.data_folder(version.base))
 

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemrank.functions.vectors import SUPPLIED_DIMENSIONS, is_usable
+from itemrank.functions.vectors import SUPPLIED_DIMENSIONS
 from itemrank.operators import live
 from itemrank.operators.joins import broadcast_if_small
 from itemrank.operators.ranking import first_per_group
 from itemrank.operators.ratings import complete_events
-from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, publish_neighbours
+from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, neighbour_vectors, publish_neighbours
+from itemrank.runtime import run_together
 from itemrank.sources import schemas
 from itemrank.sources.connectors import Location, read_table
 from itemrank.sources.feeds import Feed
-from itemrank.sources.tables import Warehouse
+from itemrank.sources.tables import Table, Warehouse
 from itemrank.streaming.recent import WINDOW_SCHEMA, changed_windows, starting_history
 from itemrank.streaming.running import on_each_batch
 
 _RECS = "recs array<struct<mid:bigint, score:double>>"
 
-# Up to this many candidates of a batch are broadcast to the scan of the users' histories.
-BROADCAST_CANDIDATES = 2_000_000
+# The candidates of up to this many users (about 200 bytes each) are broadcast to the scan of what they have rated.
+BROADCAST_USERS = 250_000
 
 
 class LiveLists:
@@ -41,7 +42,7 @@ class LiveLists:
 
     def start(self, events: DataFrame, ratings: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         """Follow a stream of events. With ``ratings``, each user's window starts from their stored ratings."""
-        history = None if ratings is None else starting_history(ratings, self._warehouse, self._window_size)
+        history = None if ratings is None else starting_history(ratings, self._warehouse)
         windows = changed_windows(events, self._window_size, history)
         return on_each_batch(windows, self.store, self._warehouse.checkpoint("live_recs"), every)
 
@@ -54,9 +55,7 @@ class LiveLists:
     def follow_model(self) -> bool:
         """Score all users again if the lists predate the published neighbours; tell whether that was so."""
         neighbours = self._warehouse["neighbours"]
-        version = neighbours.version()
-        if version is None:
-            raise FileNotFoundError(f"No neighbour lists have been published at {neighbours.path}")
+        version = neighbours.required_version()
         model = f"neighbours-{version.number}"
         if model != self._model:
             self._model, self._lookup = model, live.neighbour_lookup(neighbours.read(version))
@@ -71,7 +70,7 @@ class LiveLists:
 
 def run_live(
     events: Feed,
-    movie_vectors: Location,
+    movie_vectors: Location | None,
     warehouse: Warehouse,
     *,
     ratings: Location | None = None,
@@ -80,40 +79,47 @@ def run_live(
     window_size: int = live.WINDOW_SIZE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish neighbour lists from the vectors, unless some are published already, and start the live job."""
+    """Publish neighbour lists, unless some are published already, and start the live job.
+
+    The lists come from ``movie_vectors``, or without them from the stored factor model.
+    """
     spark = warehouse.spark
     if not warehouse["neighbours"].exists():
-        vectors = read_table(spark, movie_vectors, schemas.MOVIE_VECTOR).where(is_usable(dimensions=dimensions))
-        publish_neighbours(vectors, warehouse, neighbours)
+        publish_neighbours(neighbour_vectors(warehouse, movie_vectors, dimensions), warehouse, neighbours)
     stored = read_table(spark, ratings, schemas.RATING) if ratings else None
     return LiveLists(warehouse, window_size).start(events.records(spark, schemas.EVENT), stored, every)
 
 
 def keep_unseen_candidates(
-    events: DataFrame, ratings: DataFrame, warehouse: Warehouse, every: str | None = None
+    events: DataFrame, ratings_by_user: Table, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``unseen_candidates`` current: per user, the unrated ``neighbours`` of the movie of their latest event.
 
     What a user has rated has no bound, so it is not held as state. Rated pairs are appended to a folder, where
-    repeats after a stop do no harm. Each batch looks up its candidates there and in ``ratings``, which scans two
-    columns of both but shuffles neither.
+    repeats after a stop do no harm. Each batch looks up its candidates there and in its users' buckets of the
+    stored ratings.
     """
     spark, rated_folder = warehouse.spark, warehouse.path("rated_live")
     table = warehouse["unseen_candidates"].create(f"uid bigint, ts timestamp_ntz, event_id bigint, mid bigint, {_RECS}")
     event = ["uid", "ts", "event_id", "mid"]
 
     def store(batch: DataFrame) -> None:
-        batch.select("uid", "mid").write.mode("append").parquet(rated_folder)
         earlier = table.read().select(*event).join(batch, "uid", "left_semi")
         newest = first_per_group(batch.select(*event).union(earlier), ["uid"], [F.desc("ts"), F.desc("event_id")])
         offers = newest.join(warehouse["neighbours"].read(), "mid", "left").persist()
         try:
-            offered = offers.select("uid", F.explode("recs.mid").alias("mid"))
-            probe = broadcast_if_small(offered, offered.count(), BROADCAST_CANDIDATES)
-            rated = ratings.select("uid", "mid").union(spark.read.schema(offered.schema).parquet(rated_folder))
-            seen = rated.join(probe, ["uid", "mid"], "left_semi").groupBy("uid").agg(F.collect_set("mid").alias("seen"))
-            unseen = F.filter("recs", lambda entry: ~F.array_contains(F.coalesce("seen", F.array()), entry["mid"]))
-            table.upsert(offers.join(seen, "uid", "left").withColumn("recs", unseen), ["uid"])
+            users, stored, _ = run_together(
+                spark,
+                offers.count,
+                lambda: ratings_by_user.buckets_of(batch).select("uid", "mid"),
+                lambda: batch.select("uid", "mid").write.mode("append").parquet(rated_folder),
+            )
+            rated = stored.union(spark.read.schema(stored.schema).parquet(rated_folder))
+            offered = broadcast_if_small(offers.selectExpr("uid", "recs.mid AS offered"), users, BROADCAST_USERS)
+            seen = rated.join(offered, "uid").where("array_contains(offered, mid)")
+            marked = offers.join(seen.groupBy("uid").agg(F.collect_set("mid").alias("seen")), "uid", "left")
+            unseen = F.expr("filter(recs, entry -> seen IS NULL OR NOT array_contains(seen, entry.mid))")
+            table.upsert(marked.withColumn("recs", unseen), ["uid"])
         finally:
             offers.unpersist()
 

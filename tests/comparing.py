@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import inspect
+import io
 from collections.abc import Callable
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -50,6 +52,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-12, err_msg=name)
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A small DataFrame as sorted tuples, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -42,6 +43,26 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def text_file(tmp_path) -> Callable[..., str]:
+    """Writes the given lines to a new file and returns its path."""
+    paths = (tmp_path / f"file-{number}.txt" for number in itertools.count())
+
+    def write(*lines: str) -> str:
+        path = next(paths)
+        path.write_text("".join(f"{line}\n" for line in lines))
+        return str(path)
+
+    return write
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    odd_site.write(folder, odd_site.tables())
+    return str(folder)
+
+
 class QueriedSite:
     """A folder of tables with the results of the queries on it. Each query runs once, in a session of its own."""
 
@@ -70,16 +91,18 @@ class QueriedSite:
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd", "empty"])
-def site(request, spark, tmp_path_factory) -> Iterator[QueriedSite]:
+def site(request, spark, odd_folder, tmp_path_factory) -> Iterator[QueriedSite]:
     """The generated tables, a small site full of odd rows, and a site without any rows.
 
     Small queries mostly wait on the scheduler, so those of all selected tests are started side by side.
     """
     if request.param == "sf0.01":
         folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    elif request.param == "odd":
+        folder = Path(odd_folder)
     else:
-        folder = tmp_path_factory.mktemp(request.param)
-        odd_site.write(folder, odd_site.tables() if request.param == "odd" else {})
+        folder = tmp_path_factory.mktemp("empty")
+        odd_site.write(folder, {})
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     queried = QueriedSite(spark, request.param, folder, pool)
     for item in request.session.items:
