@@ -26,7 +26,7 @@ from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_
 from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, LIST_SCHEMA, VECTORS_PER_BLOCK, best_matches
 from itemrank.runtime import materialize, run_together
 
-# Only the centres and the cells' sizes are collected and broadcast, so this bounds both: 8 MB for 32 dimensions.
+# Only the centres and the cells' sizes are collected and sent to every task, so this bounds both: 8 MB for 32 dimensions.
 MOST_CELLS = 65_536
 CELLS_PER_ROOT_OF_MOVIES = 6
 TRIAL_QUERIES = 400
@@ -93,9 +93,8 @@ class CellIndex:
         vectors = _dealt_out(vectors, count)
         centres = _mean_directions(vectors, cells.directions(seeds["features"]), search)
 
-        shared = spark.sparkContext.broadcast(centres)
         schema = vectors.withColumn("nearest", F.lit(0)).schema.toNullable()
-        items = materialize(vectors.mapInArrow(lambda batches: cells.assign(batches, shared.value), schema))
+        items = materialize(vectors.mapInArrow(partial(cells.assign, centres=centres), schema))
         counted = items.groupBy("nearest").agg(F.count("*").alias("slots")).toArrow().sort_by("nearest")
         sizes = np.asarray(counted["slots"])
         extents = counted.append_column("cell", [np.arange(len(sizes), dtype=np.int32)])
@@ -113,9 +112,8 @@ class CellIndex:
         needed = max(blocks_for(count, QUERIES_PER_TILE), blocks_for(count * probes, PROBES_PER_TILE))
         blocks = filling_blocks(spark, needed, blocks_for(count, LEAST_QUERIES_PER_BLOCK), shards)
 
-        shared = spark.sparkContext.broadcast(self.layout)
         schema = f"{queries.schema.toNullable().toDDL()}, shard bigint, cells array<int>"
-        routed = _dealt_out(queries, count).mapInArrow(lambda batches: shared.value.route(batches, probes), schema)
+        routed = _dealt_out(queries, count).mapInArrow(partial(self.layout.route, probes=probes), schema)
         asking = routed.withColumns({"block": block_of("id", blocks), "is_item": F.lit(False)})
         offered = self.items.select(
             "id", "features", "shard", F.array("cell").alias("cells"), every_block(blocks).alias("block")
@@ -138,7 +136,7 @@ class _Trial:
     def run(cls, queries: DataFrame, movies: DataFrame, search: Search) -> _Trial:
         chosen = _some(queries, TRIAL_QUERIES).toArrow().sort_by("id")
         exact = search if search.size else replace(search, size=TRIAL_LIST_SIZE, above=ANY_SCORE)
-        lists = best_matches(queries.sparkSession.createDataFrame(chosen), "id", movies, exact)
+        lists = best_matches(queries.sparkSession.createDataFrame(chosen), movies, exact)
         return cls(chosen, materialize(lists), search)
 
     def probes_needed(self, index: CellIndex, recall: float) -> int:
@@ -169,9 +167,8 @@ def _dealt_out(vectors: DataFrame, count: int) -> DataFrame:
 
 def _mean_directions(vectors: DataFrame, seeds: np.ndarray, search: Search) -> np.ndarray:
     """One step of k-means: the mean direction of the movies nearest to each seed that has any."""
-    shared = vectors.sparkSession.sparkContext.broadcast(seeds)
-    schema = "seed bigint, total array<double>"
-    partial_sums = vectors.mapInArrow(lambda batches: cells.sums_per_centre(batches, shared.value, search), schema)
+    add_up = partial(cells.sums_per_centre, centres=seeds, search=search)
+    partial_sums = vectors.mapInArrow(add_up, "seed bigint, total array<double>")
     elements = ", ".join(f"sum(total[{at}])" for at in range(seeds.shape[1]))
     sums = partial_sums.groupBy("seed").agg(F.expr(f"array({elements})").alias("total")).toArrow()
     return cells.directions(sums.sort_by("seed")["total"])

@@ -1,25 +1,34 @@
 """Exact top lists by the dot product or cosine of dense vectors.
 
-Exactness needs every query scored against every item, but no pair ever becomes a row. Both sides are hashed into
-blocks; a task multiplies one block of queries with one block of items and returns only each query's best. Nothing
-is broadcast or collected, so neither side has to fit anywhere. ``cell_search`` trades exactness for less arithmetic.
+No pair of a query and an item ever becomes a row. Both sides are hashed into blocks; a task multiplies one block of
+queries with one block of items and returns only each query's best. Nothing is broadcast or collected, so neither
+side has to fit anywhere.
+
+A search by dot product skips the items that are too short to enter a query's list, which is most of them. Cosines
+have no such bound, so an exact search scores every item. ``cell_search`` trades exactness for less arithmetic.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemrank.functions.numbers import ranking_key
+from itemrank.functions.vectors import length
 from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.operators.ranking import merge_lists
 from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_blocks, map_tiles
-from itemrank.runtime import run_together
+from itemrank.runtime import materialize, run_together
 
 VECTORS_PER_BLOCK = 65_536
 LEAST_QUERIES_PER_BLOCK = 500
+# Each band of items by length holds about this many times as many as all longer ones.
+BAND_GROWTH = 8
 LIST_SCHEMA = "id bigint, recs array<struct<mid:bigint, score:double>>"
 
 
@@ -37,7 +46,8 @@ def similar_movies(
     nothing to list has no row.
     """
     search = Search(size, cosine=True, skip_self=True, above=POSITIVE if positive_only else ANY_SCORE)
-    return best_matches(movies, "mid", movies if among is None else among, search, block_size=block_size)
+    queries, items = movies.withColumnRenamed("mid", "id"), movies if among is None else among
+    return best_matches(queries, items, search, block_size=block_size).withColumnRenamed("id", "mid")
 
 
 def top_movies_per_user(
@@ -52,33 +62,71 @@ def top_movies_per_user(
 
     Movies that occur with the user in ``seen`` are passed over. A user with nothing to list has no row.
     """
-    return best_matches(users, "uid", movies, Search(size), seen, block_size)
+    excluded = None if seen is None else seen.withColumnRenamed("uid", "id")
+    lists = best_matches(users.withColumnRenamed("uid", "id"), movies, Search(size), excluded, block_size)
+    return lists.withColumnRenamed("id", "uid")
 
 
 def best_matches(
     queries: DataFrame,
-    owner: str,
     items: DataFrame,
     search: Search,
     excluded: DataFrame | None = None,
     block_size: int = VECTORS_PER_BLOCK,
 ) -> DataFrame:
-    """``(owner, recs)`` for rows of ``(owner, features)``, chosen among ``items`` apart from the ``excluded`` pairs."""
-    spark = queries.sparkSession
-    counts = [items.count()] if queries is items else run_together(spark, queries.count, items.count)
-    item_blocks = blocks_for(counts[-1], block_size)
-    needed, worthwhile = blocks_for(counts[0], block_size), blocks_for(counts[0], LEAST_QUERIES_PER_BLOCK)
-    query_blocks = filling_blocks(spark, needed, worthwhile, item_blocks)
-
-    asking = queries.select(owner, "features", every_block(item_blocks).alias("item_block"))
+    """``(id, recs)`` for rows of ``(id, features)``, among ``items`` apart from the ``excluded`` ``(id, mid)``."""
+    query_count, item_count = run_together(queries.sparkSession, queries.count, items.count)
+    in_tiles = partial(_search_tiles, search=search, excluded=excluded, block_size=block_size)
+    if search.cosine or item_count <= 2 * block_size:
+        return in_tiles(queries, query_count, items, item_count)
+
+    # A dot product is at most the product of the two lengths. So after a band of long items most lists are final,
+    # and only the other queries go on to the next.
+    finished = []
+    for band, floor in _bands_by_length(items, item_count, block_size):
+        lists = in_tiles(queries, query_count, band, band.count())
+        if finished:
+            lists = merge_lists(lists.union(queries.select("id", "recs")), "id", search.size)
+        unbeatable = ranking_key(F.get("recs", search.size - 1)["score"]) > ranking_key(length("features") * floor) + 1
+        is_final = F.coalesce(unbeatable, F.lit(False)) | (floor == 0)
+        known = materialize(queries.select("id", "features").join(lists, "id", "left").withColumn("is_final", is_final))
+        finished.append(known.where("is_final AND recs IS NOT NULL").select("id", "recs"))
+        queries = known.where("NOT is_final")
+        if not (query_count := queries.count()):
+            break
+    return reduce(DataFrame.union, finished)
+
+
+def _bands_by_length(items: DataFrame, count: int, first_size: int) -> Iterator[tuple[DataFrame, float]]:
+    """Ever larger bands of ever shorter items, each with the length below which the later ones lie."""
+    cuts = math.ceil(math.log(count / first_size, BAND_GROWTH))
+    shorter_shares = [max(0.0, 1 - first_size * BAND_GROWTH**cut / count) for cut in range(cuts)]
+    rest = materialize(items.select("mid", "features", length("features").alias("length")))
+    for floor in sorted({0.0, *rest.approxQuantile("length", shorter_shares, first_size / count / 10)}, reverse=True):
+        yield rest.where(F.col("length") >= floor), floor
+        rest = rest.where(F.col("length") < floor)
+
+
+def _search_tiles(
+    queries: DataFrame,
+    query_count: int,
+    items: DataFrame,
+    item_count: int,
+    search: Search,
+    excluded: DataFrame | None,
+    block_size: int,
+) -> DataFrame:
+    item_blocks = blocks_for(item_count, block_size)
+    needed, worthwhile = blocks_for(query_count, block_size), blocks_for(query_count, LEAST_QUERIES_PER_BLOCK)
+    query_blocks = filling_blocks(queries.sparkSession, needed, worthwhile, item_blocks)
+
+    asking = queries.select("id", "features", every_block(item_blocks).alias("item_block"))
     if excluded is not None:
         # Grouping by item block as well keeps every list shorter than a block, however much one user has seen.
-        relevant = excluded.join(queries.select(owner), owner, "left_semi")
-        per_block = relevant.groupBy(owner, block_of("mid", item_blocks).alias("item_block"))
-        asking = asking.join(per_block.agg(F.collect_set("mid").alias("excluded")), [owner, "item_block"], "left")
-    asking = asking.withColumnRenamed(owner, "id").withColumns(
-        {"query_block": block_of("id", query_blocks), "is_item": F.lit(False)}
-    )
+        relevant = excluded.join(queries.select("id"), "id", "left_semi").join(items.select("mid"), "mid", "left_semi")
+        per_block = relevant.groupBy("id", block_of("mid", item_blocks).alias("item_block"))
+        asking = asking.join(per_block.agg(F.collect_set("mid").alias("excluded")), ["id", "item_block"], "left")
+    asking = asking.withColumns({"query_block": block_of("id", query_blocks), "is_item": F.lit(False)})
     offered = items.select(
         F.col("mid").alias("id"),
         "features",
@@ -91,4 +139,4 @@ def best_matches(
     tiled = both.withColumn("tile", F.col("query_block") * item_blocks + F.col("item_block"))
     kernel = partial(search_tile, search=search)
     lists = map_tiles(tiled.drop("query_block", "item_block"), query_blocks * item_blocks, kernel, LIST_SCHEMA)
-    return (merge_lists(lists, "id", search.size) if item_blocks > 1 else lists).withColumnRenamed("id", owner)
+    return merge_lists(lists, "id", search.size) if item_blocks > 1 else lists

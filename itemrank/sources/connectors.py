@@ -67,17 +67,14 @@ def input_mark(spark: SparkSession, *locations: Location | None, settings: objec
     Jobs commit it with their results to tell a restart from a new run. A connector gives no way to see whether
     its data has changed, so it always counts as changed.
     """
-    return _digest([repr(settings), *(_state_of(spark, location) for location in locations if location)])
-
-
-def _state_of(spark: SparkSession, location: Location) -> object:
-    if isinstance(location, Connector):
+    if any(isinstance(location, Connector) for location in locations):
         return uuid.uuid4().hex
-    version = Table(spark, location).version()
-    if version:
-        return version.base, version.changes
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return content_mark(listing.select("path", "length", "modificationTime"))
+    versions = {path: Table(spark, path).version() for path in locations if path}
+    state = [(version.base, version.changes) if version else path for path, version in versions.items()]
+    if plain_paths := [path for path, version in versions.items() if not version]:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(plain_paths)
+        state.append(content_mark(listing.select("path", "length", "modificationTime")))
+    return _digest([settings, state])
 
 
 def _digest(value: object) -> str:

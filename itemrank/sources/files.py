@@ -18,11 +18,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.isDirectory(path) else []
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path by name that matches a glob, found without bringing the whole listing into Python."""
-    system, path = _locate(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.exists(path)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -36,20 +37,34 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
+    def latest_number(self) -> int:
+        """0 if nothing is committed. Numbers have no gaps, so a few probes find it among millions of commits."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def latest_commit(self) -> dict | None:
-        commit = files.last_match(self.spark, f"{self.path}/_commits/*.json")
-        return json.loads(files.read_small_file(self.spark, commit)) if commit else None
+        number = self.latest_number()
+        return json.loads(files.read_small_file(self.spark, self._commit_file(number))) if number else None
 
     def next_number(self) -> int:
-        return (self.latest_commit() or {"number": 0})["number"] + 1
+        return self.latest_number() + 1
 
     def write_commit(self, record: dict) -> None:
         """Fails with ``FileExistsError`` if another writer has taken ``record["number"]`` in the meantime."""
-        files.create_small_file(self.spark, f"{self.path}/_commits/{record['number']:010d}.json", json.dumps(record))
+        files.create_small_file(self.spark, self._commit_file(record["number"]), json.dumps(record))
 
     def data_folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
 
 @dataclass(frozen=True)
 class Version:

@@ -21,19 +21,18 @@ QUERIES_AT_ONCE = 6
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session far from UTC, since no result may depend on the time zone."""
-    session = build_session(
-        "itemrank-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
-            "spark.log.level": "ERROR",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    """A session far from UTC whose tasks cannot import the package, since no job may depend on either."""
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "8g",
+        "spark.log.level": "ERROR",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("itemrank-tests", settings)
     yield session
     session.stop()
 

@@ -98,7 +98,8 @@ def test_similar_movies_by_cosine(spark, block_size, positive_only):
     assert_same_lists(lists_in(lists), expected)
 
 
-def test_top_movies_pass_over_seen_ones_in_every_block(spark):
+@pytest.mark.parametrize("block_size", [8, 60], ids=["bands by length", "two blocks"])
+def test_top_movies_pass_over_seen_ones_in_every_block(spark, block_size):
     users, movies = vectors(60, 4), vectors(100, 5)
     seen = [(uid, mid) for at, uid in enumerate(users) for mid in list(movies)[: 2 * at]]
 
@@ -106,7 +107,7 @@ def test_top_movies_pass_over_seen_ones_in_every_block(spark):
         as_frame(spark, users, "uid"),
         as_frame(spark, movies, "mid"),
         seen=small_frame(spark, [*seen, *seen[:50], (7, 7), (next(iter(users)), None)], "uid bigint, mid bigint"),
-        block_size=30,
+        block_size=block_size,
     )
 
     assert_same_lists(lists_in(lists), dense_lists(users, movies, 10, set(seen)))
