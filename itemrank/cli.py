@@ -7,6 +7,9 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
+from itemrank import queries
 from itemrank.functions.vectors import SUPPLIED_DIMENSIONS
 from itemrank.operators import genres, profiles
 from itemrank.operators.als import Settings
@@ -21,7 +24,7 @@ from itemrank.plans.loading import Delivery
 from itemrank.plans.statistics import fold_in_rating_file, publish_statistics, read_labels, run_statistics
 from itemrank.runtime import build_session
 from itemrank.sources import delimited, schemas
-from itemrank.sources.connectors import Connector, write_table
+from itemrank.sources.connectors import Connector, write_bucketed, write_table
 from itemrank.sources.feeds import Feed
 from itemrank.sources.search import DEFAULT_INDEX, DOCUMENTS_PER_FILE
 from itemrank.sources.tables import Warehouse
@@ -31,6 +34,8 @@ from itemrank.streaming.running import wait_for
 
 COMMANDS: dict[str, Callable] = {}
 
+# A parameter of one of these types gets an option for each of its fields.
+_OPTION_GROUPS = (Settings, Feed)
 _STORED_SCHEMAS = {"movies": schemas.MOVIE, "ratings": schemas.RATING, "tags": schemas.TAG}
 
 
@@ -148,16 +153,21 @@ def compare(warehouse: Warehouse, settings: Settings, list_size: int = 10):
 
 
 @command
-def full_refresh(warehouse: Warehouse, settings: Settings, movies: str, ratings: str, tags: str, labels: str | None = None):
+def full_refresh(
+    warehouse: Warehouse, settings: Settings, movies: str, ratings: str, tags: str, labels: str | None = None
+):
     """Build every offline table from the delivered files, and publish them together as one release."""
     print(refresh.full_refresh(Delivery(movies, ratings, tags), warehouse, labels=labels, settings=settings).root)
 
 
 @command
 def neighbours(
-    warehouse: Warehouse, vectors: str | None = None, dimensions: int = SUPPLIED_DIMENSIONS, size: int = NEIGHBOURS_PER_MOVIE
+    warehouse: Warehouse,
+    vectors: str | None = None,
+    dimensions: int = SUPPLIED_DIMENSIONS,
+    size: int = NEIGHBOURS_PER_MOVIE,
 ):
-    """Publish the live job's neighbour lists from given vectors or the learned model. A running job switches to them."""
+    """Publish neighbour lists from given vectors or the learned model. A running live job switches to them."""
     publish_neighbours(neighbour_vectors(warehouse, vectors, dimensions), warehouse, size)
 
 
@@ -210,6 +220,22 @@ def sql(warehouse: Warehouse, text: str, rows: int = 20):
     run_sql(warehouse.spark, text, **tables).show(rows, truncate=False)
 
 
+@command
+def query(warehouse: Warehouse, name: str, folder: str):
+    """Run one of the ready-made queries over a folder of Parquet tables, and store the result under its name."""
+    known = queries.by_name()
+    if name not in known:
+        raise SystemExit(f"There is no query {name}. There are: {', '.join(sorted(known))}")
+    warehouse[name].replace(known[name](warehouse.spark, folder)).read().show()
+
+
+@command
+def bucket(warehouse: Warehouse, table: str, key: str, buckets: int = 256):
+    """Copy a table into Spark's catalog in buckets, so that it joins with others of that key without a shuffle."""
+    name = f"{table}_in_{key}_buckets"
+    write_bucketed(warehouse[table].read(), name, warehouse.path(name), key, buckets)
+
+
 @command
 def send(warehouse: Warehouse, table: str, format: str, options: str = "{}", mode: str = "errorifexists"):
     """Copy a table to any Spark data source, such as a serving store. Its options are given as a JSON object."""
@@ -246,7 +272,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
         flag, kind, default = "--" + name.replace("_", "-"), parameter.annotation, parameter.default
-        if kind in (Settings, Feed):
+        if kind in _OPTION_GROUPS:
             _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
@@ -258,13 +284,16 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _call(function: Callable, options: dict) -> object:
-    kinds = {name: parameter.annotation for name, parameter in inspect.signature(function).parameters.items()}
-    return function(*(_call(kind, options) if kind in (Settings, Feed) else options[name] for name, kind in kinds.items()))
+    arguments = [
+        _call(parameter.annotation, options) if parameter.annotation in _OPTION_GROUPS else options[name]
+        for name, parameter in inspect.signature(function).parameters.items()
+    ]
+    return function(*arguments)
 
 
-def _stored(warehouse: Warehouse, name: str):
+def _stored(warehouse: Warehouse, name: str) -> DataFrame:
     return schemas.conform(warehouse[name].read(), _STORED_SCHEMAS[name])
 
 
-def _genre_members(warehouse: Warehouse, labels: str | None):
+def _genre_members(warehouse: Warehouse, labels: str | None) -> DataFrame:
     return genres.label_matches(_stored(warehouse, "movies"), read_labels(warehouse.spark, labels))

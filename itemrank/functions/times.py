@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from itemrank.functions.numbers import as_column
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_SECONDS_PER_DAY = 86_400
+SECONDS_PER_DAY = 86_400
 
 
 def month_number(day: Column | str) -> Column:
@@ -18,7 +18,7 @@ def month_number(day: Column | str) -> Column:
 
 def epoch_date(seconds: Column | str) -> Column:
     """The UTC date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(as_column(seconds) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(as_column(seconds) / SECONDS_PER_DAY).cast("int"))
 
 
 def epoch_month_number(seconds: Column | str) -> Column:
@@ -28,7 +28,7 @@ def epoch_month_number(seconds: Column | str) -> Column:
 
 def month_start_seconds(seconds: Column | str) -> Column:
     """The epoch second at which the UTC month of epoch seconds begins."""
-    return F.unix_date(F.trunc(epoch_date(seconds), "month")).cast("long") * _SECONDS_PER_DAY
+    return F.unix_date(F.trunc(epoch_date(seconds), "month")).cast("long") * SECONDS_PER_DAY
 
 
 def month_text(number: Column | str) -> Column:
@@ -54,7 +54,7 @@ def from_epoch_micros(micros: Column | str) -> Column:
 
 def register_year_month(spark: SparkSession) -> None:
     """Let SQL text call ``year_month(seconds)``. Spark inlines the body, so it costs no more than a built-in."""
-    day = f"date_from_unix_date(CAST(floor(seconds / {_SECONDS_PER_DAY}) AS INT))"
+    day = f"date_from_unix_date(CAST(floor(seconds / {SECONDS_PER_DAY}) AS INT))"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION year_month(seconds BIGINT) RETURNS STRING "
         f"RETURN lpad(CAST(year({day}) * 100 + month({day}) AS STRING), 6, '0')"

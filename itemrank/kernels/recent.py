@@ -41,7 +41,8 @@ def trim(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
         kept = latest(records, size)
         group = kept["uid"] >> GROUP_ID_BITS
         starts, _ = runs(group)
-        yield pa.record_batch({"group": group[starts], "records": [part.tobytes() for part in np.split(kept, starts[1:])]})
+        per_group = [part.tobytes() for part in np.split(kept, starts[1:])]
+        yield pa.record_batch({"group": group[starts], "records": per_group})
 
 
 def as_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_
 from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, LIST_SCHEMA, VECTORS_PER_BLOCK, best_matches
 from itemrank.runtime import materialize, run_together
 
-# Only the centres and the cells' sizes are collected and sent to every task, so this bounds both: 8 MB for 32 dimensions.
+# The cells' centres and sizes are collected and sent to every task. This bounds them: 8 MB for 32 dimensions.
 MOST_CELLS = 65_536
 CELLS_PER_ROOT_OF_MOVIES = 6
 TRIAL_QUERIES = 400
@@ -56,7 +56,12 @@ def similar_pairs(movies: DataFrame, threshold: float = 0.8, recall: float = 0.9
 
 
 def nearly_best_matches(
-    queries: DataFrame, owner: str, movies: DataFrame, search: Search, recall: float, shard_size: int = VECTORS_PER_BLOCK
+    queries: DataFrame,
+    owner: str,
+    movies: DataFrame,
+    search: Search,
+    recall: float,
+    shard_size: int = VECTORS_PER_BLOCK,
 ) -> DataFrame:
     """``(owner, recs)`` for rows of ``(owner, features)``. A search without a size gives many partial lists."""
     queries = queries.select(F.col(owner).alias("id"), "features")
@@ -89,7 +94,8 @@ class CellIndex:
             return None
         vectors = movies.select(F.col("mid").alias("id"), "features")
         weight = 1.0 if search.cosine else F.pow(length("features"), cells.LENGTH_EMPHASIS)
-        seeds = _some(vectors, min(MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count))), weight).toArrow()
+        cell_count = min(MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count)))
+        seeds = _some(vectors, cell_count, weight).toArrow()
         vectors = _dealt_out(vectors, count)
         centres = _mean_directions(vectors, cells.directions(seeds["features"]), search)
 
@@ -101,8 +107,9 @@ class CellIndex:
         extents = extents.append_column("first_slot", [np.cumsum(sizes) - sizes])
 
         shard = F.floor((F.col("first_slot") + block_of("id", F.col("slots"))) / shard_size).alias("shard")
-        placed = items.join(F.broadcast(spark.createDataFrame(extents)), "nearest").select("id", "features", "cell", shard)
-        return cls(placed, cells.Layout(centres[counted["nearest"]], sizes, shard_size))
+        placed = items.join(F.broadcast(spark.createDataFrame(extents)), "nearest")
+        layout = cells.Layout(centres[counted["nearest"]], sizes, shard_size)
+        return cls(placed.select("id", "features", "cell", shard), layout)
 
     def probe(self, queries: DataFrame, count: int, search: Search, probes: int) -> DataFrame:
         """``(id, recs)`` for ``count`` rows of ``(id, features)`` that each look into ``probes`` cells."""

@@ -87,4 +87,5 @@ def movie_audience(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> Da
         *(F.sum(name).alias(name) for name in ("ratings", "scored", "score_sum")),
     )
     catalogue = movies.select("mid").distinct().join(audience, "mid", "left")
-    return catalogue.select("mid", "ratings", "raters", average(), "taggers").fillna(0, ["ratings", "raters", "taggers"])
+    counted = catalogue.fillna(0, ["ratings", "raters", "taggers"])
+    return counted.select("mid", "ratings", "raters", average(), "taggers")

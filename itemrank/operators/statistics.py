@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemrank.functions.numbers import finite
-from itemrank.functions.times import epoch_month_number, month_start_seconds, month_text, year_month
+from itemrank.functions.times import SECONDS_PER_DAY, epoch_month_number, month_start_seconds, month_text, year_month
 from itemrank.operators.joins import lookup_join
-from itemrank.operators.ranking import top_overall, top_per_group
+from itemrank.operators.ranking import by_score, top_overall, top_per_group
 
 TOTALS = ("count", "scored", "score_sum")
 
@@ -61,6 +61,17 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return totals(ratings, "mid").select("mid", average())
 
 
+def damped_averages(ratings: DataFrame, prior_ratings: int = 20) -> DataFrame:
+    """``(mid, avg)`` for every movie with a finite score, as if it had ``prior_ratings`` more at the overall mean.
+
+    By plain averages a single five-star rating tops every list. Here a movie has to earn its place with many.
+    """
+    scored = totals(ratings, "mid").where(F.col("scored") > 0)
+    overall = scored.agg(F.try_divide(F.sum("score_sum"), F.sum("scored"))).scalar()
+    damped = (F.col("score_sum") + prior_ratings * overall) / (F.col("scored") + prior_ratings)
+    return scored.select("mid", damped.alias("avg"))
+
+
 def most_rated(ratings: DataFrame, size: int = 10) -> DataFrame:
     """``(mid, count, rank)`` of the most rated movies."""
     return top_overall(rating_counts(ratings), by_count(), size)
@@ -82,6 +93,23 @@ def most_rated_in_latest_month(ratings: DataFrame, size: int = 10) -> DataFrame:
     return ranked.select(F.lit(month).cast("string").alias("yearmonth"), "*")
 
 
+def trending(ratings: DataFrame, size: int = 10, days: int = 30, earlier_periods: int = 3) -> DataFrame:
+    """``(mid, count, usual_count, score, rank)`` of the movies that are rated most above their usual rate.
+
+    ``count`` covers the ``days`` up to the newest rating, and ``usual_count`` is the mean of the equally long
+    periods before. ``score`` is their difference in units of the noise that such counts have by chance.
+    """
+    period = days * SECONDS_PER_DAY
+    start = (ratings.agg(F.max("timestamp")).first()[0] or 0) - period
+    is_recent = F.col("timestamp") > start
+    per_movie = ratings.where(F.col("timestamp") > start - earlier_periods * period).groupBy("mid")
+    counts = per_movie.agg(
+        F.count_if(is_recent).alias("count"), (F.count_if(~is_recent) / earlier_periods).alias("usual_count")
+    )
+    rising = counts.withColumn("score", F.expr("(count - usual_count) / sqrt(usual_count + 1)")).where("score > 0")
+    return top_overall(rising, by_score(), size)
+
+
 def with_average_score(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The catalogue rows of rated movies, each with its ``avg``."""
     return lookup_join(movies, average_scores(ratings), ["mid"])

@@ -30,8 +30,12 @@ def merge_movie_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     catalogue = warehouse["movies"]
     known = catalogue.read().select("mid").distinct().withColumn("origin", F.lit("replaced"))
-    with_quarantine(lines, delimited.MOVIES, warehouse, lambda file: catalogue.upsert(last_line_per_movie(file), ["mid"]))
-    return catalogue.last_upserted().select("mid").join(known, "mid", "left").fillna("inserted", ["origin"])
+
+    def merge(file: CheckedLines) -> Table:
+        return catalogue.upsert(last_line_per_movie(file), ["mid"])
+
+    delivered = with_quarantine(lines, delimited.MOVIES, warehouse, merge).last_upserted()
+    return delivered.select("mid").join(known, "mid", "left").fillna("inserted", ["origin"])
 
 
 def _current(ratings: DataFrame, delivered: bool) -> DataFrame:

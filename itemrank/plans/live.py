@@ -15,7 +15,9 @@ from itemrank.sources.tables import Table, Warehouse
 NEIGHBOURS_PER_MOVIE = 20
 
 
-def neighbour_vectors(warehouse: Warehouse, supplied: Location | None, dimensions: int = SUPPLIED_DIMENSIONS) -> DataFrame:
+def neighbour_vectors(
+    warehouse: Warehouse, supplied: Location | None, dimensions: int = SUPPLIED_DIMENSIONS
+) -> DataFrame:
     """The usable ones of the ``supplied`` movie vectors, or without any, those of the stored factor model."""
     if supplied is None:
         return load_model(warehouse).movies

@@ -76,21 +76,16 @@ def load(
         raise DeliveryRefused(bad_lines, small_frame(spark, [(*row, False, 0) for row in figures], REPORT_SCHEMA))
 
     records = {file.layout.source: file.records() for file in files}
-    writes = {
-        source + suffix: partial(warehouse[source + suffix].stage, rows, keyed_by=key, buckets=buckets, mark=mark)
-        for source, rows in records.items()
-        for key, suffix in (("mid", ""), ("uid", "_by_user"))
-        if key in rows.columns
-    }
-    actions = [*writes.values(), set_aside]
+    actions = [partial(_stage_tables, records, warehouse, buckets, mark), set_aside]
     if delivery.tags:
         documents = with_tags(records["movies"], records["tags"])
         actions.append(partial(search_export(warehouse).replace, documents, index=index))
-    for name, version in zip(writes, run_together(spark, *actions)):
+    staged, *_ = run_together(spark, *actions)
+    for name, version in staged.items():
         warehouse[name].publish(version)
 
-    outcome = small_frame(spark, [(source, lines, bad, True, lines - bad) for source, lines, bad in figures], REPORT_SCHEMA)
-    return report.replace(outcome.coalesce(1), mark=mark).read()
+    outcome = [(source, lines, bad, True, lines - bad) for source, lines, bad in figures]
+    return report.replace(small_frame(spark, outcome, REPORT_SCHEMA).coalesce(1), mark=mark).read()
 
 
 def search_export(warehouse: Warehouse) -> BulkExport:
@@ -119,6 +114,19 @@ def store_keyed(
     return [table.read() for table in run_together(warehouse.spark, *writes)]
 
 
+def _stage_tables(
+    records: Mapping[str, DataFrame], warehouse: Warehouse, buckets: int | None, mark: str
+) -> dict[str, Version]:
+    """Write each source's records keyed by movie, and those that have a user also keyed by user."""
+    writes = {
+        source + suffix: partial(warehouse[source + suffix].stage, rows, keyed_by=key, buckets=buckets, mark=mark)
+        for source, rows in records.items()
+        for key, suffix in (("mid", ""), ("uid", "_by_user"))
+        if key in rows.columns
+    }
+    return dict(zip(writes, run_together(warehouse.spark, *writes.values())))
+
+
 def _check_file(spark: SparkSession, path: str, layout: LineFormat) -> tuple[CheckedLines, tuple[str, int, int]]:
     """A parsed file, and its source with its numbers of lines and of invalid lines."""
     file = delimited.check_lines(delimited.read_lines(spark, path), layout).parsed_once()

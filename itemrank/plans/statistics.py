@@ -76,6 +76,7 @@ def fold_in_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
             return table
         new, old = statistics.monthly_totals(file.records()).withColumn("added", F.col("count")), table.read()
         sums = [f"zeroifnull(new.{name}) + zeroifnull(old.{name}) AS {name}" for name in (*statistics.TOTALS, "added")]
-        return table.upsert(new.alias("new").join(old.alias("old"), key, "left").selectExpr(*key, *sums), key, mark=mark)
+        both = new.alias("new").join(old.alias("old"), key, "left")
+        return table.upsert(both.selectExpr(*key, *sums), key, mark=mark)
 
     return with_quarantine(lines, delimited.RATINGS, warehouse, add)

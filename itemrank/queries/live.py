@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemrank.operators import live
+from itemrank.operators.evaluation import list_coverage
 from itemrank.operators.ranking import flatten
+from itemrank.operators.statistics import rating_counts
 from itemrank.plans.factors import learn_model
-from itemrank.plans.live import backfill, publish_neighbours
+from itemrank.plans.live import backfill, neighbour_lists, publish_neighbours
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
 from itemrank.runtime import run_together
@@ -122,6 +124,21 @@ REALTIME_HIT_RATE_SQL = f"""
     FROM (VALUES (1), (5), (10), (20)) cutoffs(k) LEFT JOIN places ON true GROUP BY k"""
 
 
+def neighbour_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """On how many neighbour lists each catalogue movie stands. The live method never offers one that is on none."""
+    site = Site(spark, folder)
+    lists = neighbour_lists(site.usable("movie_vectors"))
+    return list_coverage(lists, site["movies"], rating_counts(site["ratings"]))
+
+
+NEIGHBOUR_LIST_COVERAGE_SQL = f"""
+    SELECT mid, coalesce(lists, 0) AS listed_by, best_rank, coalesce(rated, 0) AS ratings
+    FROM (SELECT DISTINCT mid FROM movies)
+    LEFT JOIN (SELECT similar_mid AS mid, count(*) AS lists, min(rank) AS best_rank
+               FROM {sql.VECTOR_NEIGHBOURS} GROUP BY similar_mid) USING (mid)
+    LEFT JOIN (SELECT mid, count(*) AS rated FROM ratings GROUP BY mid) USING (mid)"""
+
+
 def stream_recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's 20 latest events, as stored after all events have streamed in."""
     site = Site(spark, folder)

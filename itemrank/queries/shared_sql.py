@@ -74,9 +74,13 @@ def label_members(movies: str = "movies") -> str:
     return f"(SELECT DISTINCT genre, mid FROM {movies} JOIN genre_labels ON contains(lower(genres), lower(genre)))"
 
 
+def best_of_genres(members: str, scores: str) -> str:
+    return ranked(f"SELECT genre, mid, score FROM {members} JOIN {scores} USING (mid)", "genre", "score DESC, mid", 10)
+
+
 def genre_top(members: str, ratings: str = "ratings") -> str:
     averages = f"(SELECT mid, avg(score) AS score FROM {ratings} WHERE isfinite(score) GROUP BY mid)"
-    return ranked(f"SELECT genre, mid, score FROM {members} JOIN {averages} USING (mid)", "genre", "score DESC, mid", 10)
+    return best_of_genres(members, averages)
 
 
 def tag_lists(tags: str = "movie_tags") -> str:

@@ -132,6 +132,22 @@ def latest_month_most_rated(spark: SparkSession, folder: str) -> DataFrame:
 LATEST_MONTH_MOST_RATED_SQL = f"SELECT * FROM ({MONTHLY_MOST_RATED_SQL}) QUALIFY yearmonth = max(yearmonth) OVER ()"
 
 
+def trending_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies whose last 30 days of ratings lie furthest above their usual rate."""
+    return statistics.trending(Site(spark, folder)["ratings"])
+
+
+TRENDING_MOVIES_SQL = sql.ranked(
+    """SELECT mid, count(*) FILTER (periods_ago = 0) AS count, count(*) FILTER (periods_ago > 0) / 3 AS usual_count,
+              (count - usual_count) / sqrt(usual_count + 1) AS score
+       FROM (SELECT mid, (max(timestamp) OVER () - timestamp::BIGINT) // (30 * 86400) AS periods_ago FROM ratings)
+       WHERE periods_ago <= 3 GROUP BY mid HAVING score > 0""",
+    "",
+    "round(score, 6) DESC, mid",
+    10,
+)
+
+
 def movies_with_score(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue rows of rated movies, each with its average score."""
     site = Site(spark, folder)
@@ -165,6 +181,20 @@ GENRE_TOKEN_TOP_MOVIES_SQL = sql.genre_top(
 )
 
 
+def genre_trusted_top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre label's ten best movies when averages of few ratings are drawn towards the overall mean."""
+    site = Site(spark, folder)
+    members = genres.label_matches(site["movies"], site["genre_labels"])
+    return genres.best_scored(members, statistics.damped_averages(site["ratings"]))
+
+
+_DAMPED_AVERAGES = """(
+    SELECT mid, (sum(score) + 20 * (sum(sum(score)) OVER () / sum(count(*)) OVER ())) / (count(*) + 20) AS score
+    FROM ratings WHERE isfinite(score) GROUP BY mid)"""
+
+GENRE_TRUSTED_TOP_MOVIES_SQL = sql.best_of_genres(sql.label_members(), _DAMPED_AVERAGES)
+
+
 def genre_monthly_most_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre label's ten most rated movies of every month."""
     site = Site(spark, folder)

@@ -67,7 +67,8 @@ def stream_monthly_most_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_MONTHLY_MOST_RATED_SQL = sql.ranked(
-    f"SELECT strftime(ts, '%Y%m') AS yearmonth, mid, count(*) AS count FROM {_EVENTS} WHERE ts IS NOT NULL GROUP BY ALL",
+    f"""SELECT strftime(ts, '%Y%m') AS yearmonth, mid, count(*) AS count
+        FROM {_EVENTS} WHERE ts IS NOT NULL GROUP BY ALL""",
     "yearmonth",
     "count DESC, mid",
     10,

@@ -70,7 +70,8 @@ _SEEN = "(SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM rating_events
 _PERSONAL_OR_POPULAR = f"""(
     SELECT uid, mid, 'personal' AS method, score FROM {_DOT_PRODUCTS}
     UNION ALL SELECT uid, mid, 'popular', score
-    FROM (SELECT uid FROM {_SEEN} UNION SELECT uid FROM user_vectors EXCEPT SELECT uid FROM {sql.usable("user_vectors")}),
+    FROM (SELECT uid FROM {_SEEN} UNION SELECT uid FROM user_vectors
+          EXCEPT SELECT uid FROM {sql.usable("user_vectors")}),
          (SELECT mid, count(*)::DOUBLE AS score FROM ratings GROUP BY mid))"""
 
 RECS_WITH_POPULAR_FALLBACK_SQL = sql.best_per_user(

@@ -23,6 +23,9 @@ SPEED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash, without sorting, if all partitions of one side are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A rating takes only a few bytes, so even small files and shuffles are worth sharing among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Tiles bound their own size. At any lower limit Spark measures an Arrow batch after each row, at triple the cost.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }

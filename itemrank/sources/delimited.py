@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from itemrank.functions.numbers import parse_decimal, parse_integer
 from itemrank.functions.text import trim_controls
@@ -64,7 +64,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
-def _parse_field(text: Column, kind: DataType) -> Column:
+def _parse_field(text: Column, field: StructField) -> Column:
+    kind = field.dataType
     if isinstance(kind, StringType):
         return trim_controls(text)
     return parse_decimal(text) if isinstance(kind, DoubleType) else parse_integer(text, kind)
@@ -104,7 +105,7 @@ class CheckedLines:
 def check_lines(lines: DataFrame, layout: LineFormat) -> CheckedLines:
     """Parse the column ``line``, in a batch or a stream. Other columns, such as a line number, stay with it."""
     fields, width = F.col("fields"), len(layout.schema)
-    typed = [_parse_field(F.get(fields, at), field.dataType).alias(field.name) for at, field in enumerate(layout.schema)]
+    typed = [_parse_field(F.get(fields, at), field).alias(field.name) for at, field in enumerate(layout.schema)]
     split = lines.withColumn("fields", F.split("line", re.escape(layout.separator), width + 1))
     # A generator keeps later filters from being pushed below the parsing, which would parse each line again.
     parsed = split.select(*lines.columns, F.inline(F.array(F.struct(F.size(fields).alias("width"), *typed))))

@@ -272,7 +272,8 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table_names(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.root) if "schema" in (self[name].latest_commit() or ())]
+        commits = {name: self[name].latest_commit() for name in files.names_in(self.spark, self.root)}
+        return [name for name, commit in commits.items() if commit and "schema" in commit]
 
     def checkpoint(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")

@@ -28,7 +28,8 @@ def dense_lists(queries: Vectors, items: Vectors, size: int, barred=frozenset(),
     matrix, lists = np.array(list(items.values())), {}
     for owner, vector in queries.items():
         scored = zip(items, (matrix @ vector).tolist())
-        lists[owner] = best(((mid, score) for mid, score in scored if score > above and (owner, mid) not in barred), size)
+        allowed = [(mid, score) for mid, score in scored if score > above and (owner, mid) not in barred]
+        lists[owner] = best(allowed, size)
     return {owner: entries for owner, entries in lists.items() if entries}
 
 

@@ -1,4 +1,4 @@
-"""A small rating site in which every table holds odd rows. All of it, the corrupt lines too, is made up for the tests."""
+"""A small rating site with odd rows in every table. All of it, the corrupt lines too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ ODD_DECIMALS = [".5", "5.", "-2E-1", "1e400", "NaN", "Infinity", "inf", ".", "1e
 BROKEN_LINES = ["", " ", "uid,mid,score,timestamp", "1;2;3.0;4", "1,2,3", ",,,", "^^^^^^^^^", "5^too^few"]
 
 MESSAGE = '{"event_id":1,"uid":2,"mid":3,"score":4.5,"timestamp":1704067200}'
-ODD_MEMBERS = ["null", '"2"', "2.0", "2e0", "true", "[2]", '{"uid":2}', "-0", "02", "+2", "NaN", "1e999", str(HIGHEST + 1)]
+ODD_NUMERALS = ["2.0", "2e0", "-0", "02", "+2", "NaN", "1e999", str(HIGHEST + 1)]
+ODD_MEMBERS = ["null", '"2"', "true", "[2]", '{"uid":2}', *ODD_NUMERALS]
 ODD_PAYLOADS = [
     *(None, "", " ", "null", "7", "not json", "{}"),
     *(MESSAGE, MESSAGE, f" \n{MESSAGE}\t", MESSAGE[:-1], f"[{MESSAGE}]", MESSAGE * 2, f"{MESSAGE},{MESSAGE}"),
@@ -114,7 +115,8 @@ def _catalogue_row(draw: random.Random, mid: int) -> tuple:
 
 def _movie_lines(draw: random.Random) -> list[str]:
     ids = [str(_movie(draw)) for _ in range(50)] + [str(mid) for mid in UNKNOWN_MOVIES * 2] + ODD_INTEGERS
-    return ["^".join([mid, *_texts(draw, [" ", "\t"])]) + draw.choice(["", " ", "^extra"]) for mid in ids] + BROKEN_LINES
+    lines = ["^".join([mid, *_texts(draw, [" ", "\t"])]) + draw.choice(["", " ", "^extra"]) for mid in ids]
+    return lines + BROKEN_LINES
 
 
 def _comma_lines(draw: random.Random, usual: list[str], odd: list[str]) -> list[str]:
@@ -138,7 +140,7 @@ def _message(draw: random.Random, number: int) -> str:
 def _vectors(draw: random.Random, ids: list[int]) -> list[tuple]:
     centres = [[draw.gauss(0, 1) for _ in range(32)] for _ in range(4)]
     vectors = [[value + draw.gauss(0, 0.4) for value in draw.choice(centres)] for _ in ids]
-    unusable = [None, [], [1.0] * 31, [1.0] * 33, [0.0] * 32, *([1.0] * 31 + [last] for last in (None, math.nan, math.inf))]
-    vectors[10:18] = unusable
+    vectors[10:15] = [None, [], [1.0] * 31, [1.0] * 33, [0.0] * 32]
+    vectors[15:18] = [[1.0] * 31 + [last] for last in (None, math.nan, math.inf)]
     vectors[5:9] = [vectors[4], vectors[4], [4 * value for value in vectors[4]], [-value for value in vectors[4]]]
     return list(zip(ids, vectors))

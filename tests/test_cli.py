@@ -25,7 +25,8 @@ def test_every_command_explains_itself(capsys, name):
 
 
 def test_from_files_to_live_lists(spark, warehouse, run, text_file, tmp_path, capsys):
-    movies = text_file(movie_line(1, "ship sinks", "Drama"), movie_line(2, "ship flies", "War"), movie_line(3, "x", "War"))
+    catalogue = [(1, "ship sinks", "Drama"), (2, "ship flies", "War"), (3, "x", "War")]
+    movies = text_file(*(movie_line(*movie) for movie in catalogue))
     ratings = text_file(*(f"{uid},{mid},{mid + 1},0" for uid in (10, 11) for mid in (1, 2, 3)))
     (tmp_path / "events").mkdir()
     event = {"event_id": 1, "uid": 12, "mid": 1, "score": 5.0, "ts": "2025-01-01T00:00:00"}
@@ -43,7 +44,8 @@ def test_from_files_to_live_lists(spark, warehouse, run, text_file, tmp_path, ca
     assert rows_of(warehouse["user_recs"].read().select("uid", "recs.mid")) == [(10, [3, 2, 1]), (11, [3, 2, 1])]
 
     assert run("live", "--path", str(tmp_path / "events"), "--format", "json") == 0
-    assert run("send", "--table", "live_recs", "--format", "orc", "--options", json.dumps({"path": f"{tmp_path}/out"})) == 0
+    target = json.dumps({"path": f"{tmp_path}/out"})
+    assert run("send", "--table", "live_recs", "--format", "orc", "--options", target) == 0
     assert rows_of(spark.read.orc(f"{tmp_path}/out")) == [(12, [(2, 5.0), (3, 5.0)])]
 
     assert run("sql", "--text", "SELECT year_month(max(timestamp)) FROM ratings") == 0

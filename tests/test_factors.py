@@ -87,7 +87,8 @@ def test_search_stores_the_best_model_with_its_settings(warehouse, ratings):
 
 
 def test_latest_pair_is_held_out(spark):
-    regular = [(1, mid, 3.0, None) for mid in (1, 2, 9)] + [(1, 4, 2.0, 7), (1, 5, 4.0, 7), (1, 5, 5.0, 1), (1, 6, None, 8)]
+    untimed = [(1, mid, 3.0, None) for mid in (1, 2, 9)]
+    regular = untimed + [(1, 4, 2.0, 7), (1, 5, 4.0, 7), (1, 5, 5.0, 1), (1, 6, None, 8)]
     casual = [(2, mid, 3.0, mid) for mid in range(4)]
 
     train, test = hold_out_latest(small_frame(spark, regular + casual, schemas.RATING))

@@ -23,7 +23,10 @@ def test_months_turn_at_midnight_utc_in_columns_and_in_sql(spark):
 
 
 def test_microseconds_survive_an_hour_that_the_session_zone_skips(spark):
-    micros = {datetime(2024, 3, 10, 2, 30, 0, 1): 1_710_037_800_000_001, datetime(1969, 12, 31, 23, 59, 59, 999_999): -1}
+    micros = {
+        datetime(2024, 3, 10, 2, 30, 0, 1): 1_710_037_800_000_001,
+        datetime(1969, 12, 31, 23, 59, 59, 999_999): -1,
+    }
 
     assert evaluated(spark, "timestamp_ntz", micros, times.to_epoch_micros) == micros
     assert list(evaluated(spark, "bigint", micros.values(), times.from_epoch_micros).values()) == list(micros)

@@ -74,7 +74,8 @@ def test_a_refused_delivery_leaves_the_accepted_one_in_place(warehouse, text_fil
     assert rows_of(accepted) == [("movies", 1, 0, True, 1), ("ratings", 2, 0, True, 2), ("tags", 0, 0, True, 0)]
     assert rows_of(refusal.value.report)[2] == ("tags", 2, 1, False, 0)
     assert rows_of(warehouse["quarantine"].read().select("line")) == [("uid,mid,tag,timestamp",)]
-    assert rows_of(warehouse["ratings"].lookup(7)) == rows_of(warehouse["ratings_by_user"].lookup(1)) == 2 * [(1, 7, 4.5, 5)]
+    assert rows_of(warehouse["ratings"].lookup(7)) == 2 * [(1, 7, 4.5, 5)]
+    assert rows_of(warehouse["ratings_by_user"].lookup(1)) == 2 * [(1, 7, 4.5, 5)]
     with stop_at(Table, "stage"):
         assert rows_of(loading.load(sound, warehouse, strict=True)) == rows_of(accepted)
 
@@ -130,7 +131,8 @@ def test_applying_a_tag_file_twice(spark, warehouse, lines):
 
 
 def test_adding_movies_to_lists_equals_starting_over(spark, warehouse):
-    vectors = small_frame(spark, [(mid, [1.0, float(mid % 9), -2.0 * (mid % 4)]) for mid in range(60)], schemas.MOVIE_VECTOR)
+    rows = [(mid, [1.0, float(mid % 9), -2.0 * (mid % 4)]) for mid in range(60)]
+    vectors = small_frame(spark, rows, schemas.MOVIE_VECTOR)
     table = similarity.store_similar_movies(vectors.where("mid > 5"), warehouse, size=3)
 
     changed = similarity.add_movies(vectors, warehouse, size=3)
@@ -145,4 +147,6 @@ def test_many_labels_match_like_few(spark):
     movies = small_frame(spark, tables["movies"], schemas.MOVIE)
     labels = small_frame(spark, tables["genre_labels"], schemas.GENRE_LABEL)
 
-    assert rows_of(genres.label_matches(movies, labels, inline_limit=2)) == rows_of(genres.label_matches(movies, labels))
+    joined = genres.label_matches(movies, labels, inline_limit=2)
+
+    assert rows_of(joined) == rows_of(genres.label_matches(movies, labels))

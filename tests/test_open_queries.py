@@ -83,9 +83,10 @@ def test_nearly_all_similar_pairs_are_found(site, query):
 @of_query("content_similar_approx")
 def test_approximate_content_lists_are_nearly_as_similar(site, query):
     cosines = {row[:2]: row[2] for row in site.sql_rows(content.DESCRIPTION_COSINES_SQL)}
-    listed = [(score, cosines[mid, other]) for mid, recs in as_lists(site.rows(query)).items() for other, score in recs.items()]
-    assert all(score == pytest.approx(cosine) for score, cosine in listed)
-    assert sum(score for score, _ in listed) >= 0.95 * sum(row[2] for row in site.sql_rows(content.CONTENT_RECS_JOB_SQL))
+    lists, exact = as_lists(site.rows(query)), site.sql_rows(content.CONTENT_RECS_JOB_SQL)
+    scores = {(mid, other): score for mid, recs in lists.items() for other, score in recs.items()}
+    assert scores == pytest.approx({pair: cosines[pair] for pair in scores})
+    assert sum(scores.values()) >= 0.95 * sum(row[2] for row in exact)
 
 
 @of_query("most_rated_approx")
@@ -102,7 +103,7 @@ def test_estimated_raters_are_close(site, query):
     exact = site.sql_rows(f"""
         SELECT mid, {shared_sql.YEAR_MONTH}, count(DISTINCT uid) FROM ratings WHERE timestamp IS NOT NULL GROUP BY ALL
         UNION ALL SELECT mid, 'all', count(DISTINCT uid) FROM ratings GROUP BY mid""")
-    assert sorted(site.rows(query)) == [(mid, period, pytest.approx(raters, 0.05)) for mid, period, raters in sorted(exact)]
+    assert sorted(site.rows(query)) == [(*key, pytest.approx(raters, 0.05)) for *key, raters in sorted(exact)]
 
 
 @of_query("search_bulk_export")
@@ -155,14 +156,14 @@ def test_folded_in_users_equal_ridge_regressions(site, query):
 @of_query("offline_recs_job")
 def test_offline_lists_follow_from_factors_that_fit(site, query):
     pairs, rows = site.sql_rows(f"FROM {shared_sql.SCORED_PAIRS}"), site.rows(query)
-    users, movies = ({row[1]: np.array(row[2]) for row in rows if row[0] == kind} for kind in ("user", "movie"))
-    user_lists, movie_lists = (
-        {row[1]: [tuple(entry.values()) for entry in row[3]] for row in rows if row[0] == kind} for kind in ("user", "movie")
-    )
+    features, lists = defaultdict(dict), defaultdict(dict)
+    for kind, key, vector, recs in rows:
+        features[kind][key], lists[kind][key] = np.array(vector), [tuple(entry.values()) for entry in recs]
+    users, movies = features["user"], features["movie"]
     assert (users.keys(), movies.keys()) == ({pair[0] for pair in pairs}, {pair[1] for pair in pairs})
     units = {mid: unit(vector) for mid, vector in movies.items()}
-    brute_force.assert_same_lists(user_lists, dense_lists(users, movies, 10))
-    brute_force.assert_same_lists(movie_lists, dense_lists(units, units, 20, {(mid, mid) for mid in units}))
+    brute_force.assert_same_lists(lists["user"], dense_lists(users, movies, 10))
+    brute_force.assert_same_lists(lists["movie"], dense_lists(units, units, 20, {(mid, mid) for mid in units}))
     if site.is_generated:
         spread = np.std([pair[2] for pair in pairs])
         assert rmse(score - users[uid] @ movies[mid] for uid, mid, score in pairs) <= 0.7 * spread
@@ -176,7 +177,8 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(site, query):
     assert all((predicted is not None) == (mid in trained) for _, mid, _, predicted in rows)
     if site.is_generated:
         tested, mean = [row[2:] for row in rows if row[1] in trained], np.mean([pair[2] for pair in training])
-        assert rmse(actual - predicted for actual, predicted in tested) <= 0.9 * rmse(actual - mean for actual, _ in tested)
+        baseline = rmse(actual - mean for actual, _ in tested)
+        assert rmse(actual - predicted for actual, predicted in tested) <= 0.9 * baseline
 
 
 @of_query("als_predict_pairs")
@@ -200,7 +202,8 @@ def test_search_marks_the_settings_with_the_lowest_held_out_error(site, query):
     [chosen] = (trial for trial in trials if trial["best"])
     if tested:
         assert chosen["test_rmse"] == min(trial["test_rmse"] for trial in trials)
-        assert chosen["baseline_rmse"] == pytest.approx(rmse(np.array(tested) - np.mean([pair[2] for pair in training])))
+        mean = np.mean([pair[2] for pair in training])
+        assert chosen["baseline_rmse"] == pytest.approx(rmse(score - mean for score in tested))
     if site.is_generated:
         assert chosen["test_rmse"] <= 0.9 * chosen["baseline_rmse"]
         for factors in (5, 10):
@@ -247,7 +250,8 @@ def test_release_describes_every_delivered_movie(site, query):
     rows = sorted(site.rows(query))
     expected = site.sql_rows(f"""
         SELECT mid, count(uid), count(DISTINCT {shared_sql.YEAR_MONTH}), avg(score)
-        FROM (SELECT DISTINCT mid FROM {shared_sql.DELIVERED_MOVIES}) LEFT JOIN {shared_sql.DELIVERED_RATINGS} USING (mid)
+        FROM (SELECT DISTINCT mid FROM {shared_sql.DELIVERED_MOVIES})
+        LEFT JOIN {shared_sql.DELIVERED_RATINGS} USING (mid)
         GROUP BY mid ORDER BY mid""")
     assert [row[:4] for row in rows] == [(*row[:3], pytest.approx(row[3])) for row in expected]
     assert all((nearest is not None) == (count > 0) and nearest != mid for mid, count, *_, nearest, _ in rows)

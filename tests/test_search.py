@@ -91,8 +91,9 @@ def test_skipping_short_items_loses_nothing(shift):
 def test_similar_movies_by_cosine(spark, block_size, positive_only):
     movies = vectors(150, 3)
     units = {mid: unit(vector) for mid, vector in movies.items()}
+    frame = as_frame(spark, movies, "mid")
 
-    lists = vector_search.similar_movies(as_frame(spark, movies, "mid"), positive_only=positive_only, block_size=block_size)
+    lists = vector_search.similar_movies(frame, positive_only=positive_only, block_size=block_size)
 
     expected = dense_lists(units, units, 20, {(mid, mid) for mid in units}, 0.0 if positive_only else ANY_SCORE)
     assert_same_lists(lists_in(lists), expected)
@@ -135,10 +136,10 @@ def test_corating_lists(spark, cut):
 @pytest.mark.parametrize("cut", CUTS)
 def test_recommendations_from_neighbours(spark, cut):
     pairs, draw = skewed_pairs(), np.random.default_rng(6)
-    neighbours = {
-        2**40 + movie: [(2**40 + other, draw.random()) for other in {0, *draw.integers(1, 90, movie % 40).tolist()} - {movie}]
-        for movie in range(1, 95)
-    }
+    neighbours = {}
+    for movie in range(1, 95):
+        others = {0, *draw.integers(1, 90, movie % 40).tolist()} - {movie}
+        neighbours[2**40 + movie] = [(2**40 + other, draw.random()) for other in others]
     tastes = [(uid, mid, score, 1) for uid, mid, score in pairs if score is not None]
     listed = [(mid, other, weight, weight) for mid, recs in neighbours.items() for other, weight in recs]
     rated = {(uid, mid) for uid, mid, _ in pairs}

@@ -111,7 +111,8 @@ def test_round_trip_widens_types_and_drops_extra_columns(spark, tmp_path, file_f
 
 
 def test_missing_and_mistyped_columns_are_refused(spark):
-    with pytest.raises(schemas.SchemaMismatch, match="uid is string, not bigint; score is missing; timestamp is bigint"):
+    complaints = "uid is string, not bigint; score is missing; timestamp is bigint, not int"
+    with pytest.raises(schemas.SchemaMismatch, match=complaints):
         schemas.conform(small_frame(spark, [], "uid string, mid bigint, timestamp bigint"), schemas.RATING)
 
 
