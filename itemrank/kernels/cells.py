@@ -11,7 +11,7 @@ import pyarrow as pa
 from itemrank.functions.numbers import RANKING_SCALE
 from itemrank.kernels import arrays
 from itemrank.kernels.arrays import flat, list_lengths, runs, stable_order
-from itemrank.kernels.dense import Search, split_tile
+from itemrank.kernels.dense import Search
 from itemrank.kernels.selection import as_recs, best_per_query
 
 # Long vectors win most dot products, so cells are fitted to them: a vector counts as its length to this power.
@@ -77,15 +77,12 @@ class Layout:
             yield routed.append_column("cells", arrays.as_lists(np.repeat(cells, shard_count[cells]), lengths))
 
 
-def probe_tile(tile: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
-    """``(id, recs)`` for the queries among rows of ``(is_item, id, features, cells)``.
+def probe_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+    """``(id, recs)`` for the queries. Both sides hold ``(id, features, cells)``.
 
     An item's ``cells`` holds its own cell, and a query's those that it looks into. Scores are rounded to the
     precision at which they are ranked. Without a size, matches leave in partial lists as they are found.
     """
-    queries, items = split_tile(tile)
-    if not len(queries) or not len(items):
-        return
     items = items.take(np.lexsort((items["id"], flat(items["cells"]))))
     query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from itemrank.kernels import selection
 from itemrank.kernels.arrays import as_matrix, find, flat, list_lengths, runs, unit_rows
@@ -31,22 +30,14 @@ class Search:
         return unit_rows(matrix) if self.cosine else matrix
 
 
-def split_tile(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The queries and the items of a tile."""
-    return tile.filter(pc.invert(tile["is_item"])), tile.filter(tile["is_item"])
+def search_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+    """``(id, recs)`` for the queries. Both sides hold ``(id, features)``.
 
-
-def search_tile(tile: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
-    """``(id, recs)`` for the queries among rows of ``(is_item, id, features)``.
-
-    If there is a column ``excluded``, it lists item ids that a query must not get.
+    If the queries have a column ``excluded``, it lists item ids that they must not get.
 
     A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015). So the
     longest items are searched first, and a query goes on only to the items that are long enough to enter its list.
     """
-    queries, items = split_tile(tile)
-    if not len(queries) or not len(items):
-        return
     if search.cosine or len(items) <= _LONGEST_FIRST:
         yield _as_lists(queries, *_best_items(queries, items, search))
         return

@@ -22,7 +22,7 @@ from itemrank.kernels import cells
 from itemrank.kernels.dense import Search
 from itemrank.kernels.selection import ANY_SCORE
 from itemrank.operators.ranking import merge_lists
-from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_blocks, map_tiles
+from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated, with_tile
 from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, LIST_SCHEMA, VECTORS_PER_BLOCK, best_matches
 from itemrank.runtime import materialize, run_together
 
@@ -121,13 +121,13 @@ class CellIndex:
 
         schema = f"{queries.schema.toNullable().toDDL()}, shard bigint, cells array<int>"
         routed = _dealt_out(queries, count).mapInArrow(partial(self.layout.route, probes=probes), schema)
-        asking = routed.withColumns({"block": block_of("id", blocks), "is_item": F.lit(False)})
-        offered = self.items.select(
-            "id", "features", "shard", F.array("cell").alias("cells"), every_block(blocks).alias("block")
+        asking = routed.withColumn("query_block", block_of("id", blocks))
+        offered = self.items.select("id", "features", "shard", F.array("cell").alias("cells"))
+        sides = (
+            with_tile(side.withColumnRenamed("shard", "item_block"), shards)
+            for side in (asking, replicated(offered, "query_block", blocks))
         )
-        both = asking.unionByName(offered.withColumn("is_item", F.lit(True)))
-        tiled = both.withColumn("tile", F.col("block") * shards + F.col("shard")).drop("block", "shard")
-        lists = map_tiles(tiled, blocks * shards, partial(cells.probe_tile, search=search), LIST_SCHEMA)
+        lists = map_tiles(*sides, blocks * shards, partial(cells.probe_tile, search=search), LIST_SCHEMA)
         return merge_lists(lists, "id", search.size) if shards > 1 and search.size else lists
 
 

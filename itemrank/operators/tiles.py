@@ -1,18 +1,23 @@
-"""Cutting heavy arithmetic into tiles of bounded size, and dealing the tiles out evenly to tasks."""
+"""Cutting a search into tiles of bounded size, each one block of queries with one of items, and dealing them out."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from itemrank.kernels.arrays import pack
-from itemrank.runtime import cores
+from itemrank.runtime import cores, spread
 
 # Beyond this many tasks per core, a task works through several tiles one after the other.
 TASKS_PER_CORE = 16
+# Rows that are copied more often than this are first dealt out to all cores.
+COPIES_PER_TASK = 16
+
+Kernel = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
 
 
 def block_of(value: Column | str, blocks: Column | int) -> Column:
@@ -20,11 +25,6 @@ def block_of(value: Column | str, blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(blocks))
 
 
-def every_block(blocks: int) -> Column:
-    """A generator of all numbers below ``blocks``."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-
-
 def blocks_for(size: int, most_per_block: int) -> int:
     return max(1, math.ceil(size / most_per_block))
 
@@ -47,18 +47,33 @@ def packed(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(lambda batches: (pack(batch, key) for batch in batches), schema)
 
 
-def map_tiles(
-    rows: DataFrame, tiles: int, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Run ``kernel`` on the rows of each ``tile`` (a number below ``tiles``), and stream out what it yields.
+def replicated(rows: DataFrame, column: str, blocks: int) -> DataFrame:
+    """Every row once for each of the other side's ``blocks``, whose number stands in ``column``."""
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+    return (spread(rows) if blocks > COPIES_PER_TASK else rows).withColumn(column, numbers)
+
+
+def with_tile(rows: DataFrame, item_blocks: int) -> DataFrame:
+    """``rows`` with the number of their ``tile`` in place of its ``query_block`` and ``item_block``."""
+    tile = F.expr(f"query_block * {item_blocks} + item_block")
+    return rows.withColumn("tile", tile).drop("query_block", "item_block")
+
+
+def map_tiles(queries: DataFrame, items: DataFrame, tiles: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Run ``kernel`` on the queries and the items of each ``tile`` that has both, and stream out what it yields.
 
     Tiles go to tasks by number. Hashing would give some tasks two tiles and others none, and adaptive execution
     would merge tasks that read little, although they compute much.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (batch for batch in kernel(pa.Table.from_batches(list(batches))) if len(batch))
-
-    tasks = task_count(rows.sparkSession, tiles)
-    placed = rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
-    return placed.groupBy("task", "tile").applyInArrow(run, schema)
+        rows = pa.Table.from_batches(list(batches))
+        sides = rows.filter(pc.invert(rows["is_item"])), rows.filter(rows["is_item"])
+        del rows
+        if all(map(len, sides)):
+            yield from filter(len, kernel(*sides))
+
+    tasks = task_count(queries.sparkSession, tiles)
+    asking, offered = queries.withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))
+    both = asking.unionByName(offered, allowMissingColumns=True).withColumn("task", F.expr(f"int(tile % {tasks})"))
+    return both.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(run, schema)

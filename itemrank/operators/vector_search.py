@@ -22,7 +22,7 @@ from itemrank.functions.vectors import length
 from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.operators.ranking import merge_lists
-from itemrank.operators.tiles import block_of, blocks_for, every_block, filling_blocks, map_tiles
+from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated, with_tile
 from itemrank.runtime import materialize, run_together
 
 VECTORS_PER_BLOCK = 65_536
@@ -120,23 +120,15 @@ def _search_tiles(
     needed, worthwhile = blocks_for(query_count, block_size), blocks_for(query_count, LEAST_QUERIES_PER_BLOCK)
     query_blocks = filling_blocks(queries.sparkSession, needed, worthwhile, item_blocks)
 
-    asking = queries.select("id", "features", every_block(item_blocks).alias("item_block"))
+    asking = replicated(queries.select("id", "features"), "item_block", item_blocks)
     if excluded is not None:
         # Grouping by item block as well keeps every list shorter than a block, however much one user has seen.
         relevant = excluded.join(queries.select("id"), "id", "left_semi").join(items.select("mid"), "mid", "left_semi")
         per_block = relevant.groupBy("id", block_of("mid", item_blocks).alias("item_block"))
         asking = asking.join(per_block.agg(F.collect_set("mid").alias("excluded")), ["id", "item_block"], "left")
-    asking = asking.withColumns({"query_block": block_of("id", query_blocks), "is_item": F.lit(False)})
-    offered = items.select(
-        F.col("mid").alias("id"),
-        "features",
-        block_of("mid", item_blocks).alias("item_block"),
-        every_block(query_blocks).alias("query_block"),
-        F.lit(True).alias("is_item"),
-    )
-
-    both = asking.unionByName(offered, allowMissingColumns=True)
-    tiled = both.withColumn("tile", F.col("query_block") * item_blocks + F.col("item_block"))
-    kernel = partial(search_tile, search=search)
-    lists = map_tiles(tiled.drop("query_block", "item_block"), query_blocks * item_blocks, kernel, LIST_SCHEMA)
+    asking = asking.withColumn("query_block", block_of("id", query_blocks))
+    offered = items.select(F.col("mid").alias("id"), "features", block_of("mid", item_blocks).alias("item_block"))
+
+    sides = (with_tile(side, item_blocks) for side in (asking, replicated(offered, "query_block", query_blocks)))
+    lists = map_tiles(*sides, query_blocks * item_blocks, partial(search_tile, search=search), LIST_SCHEMA)
     return merge_lists(lists, "id", search.size) if item_blocks > 1 else lists

@@ -20,8 +20,9 @@ from tests.brute_force import assert_same_lists, best, dense_lists, lists_in, sp
 CUTS = {
     "one tile": Limits(),
     "whole blocks": Limits(entries_per_block=400),
-    "routed entries": Limits(entries_per_block=200, unrouted_tiles=1),
-    "long vectors": Limits(entries_per_block=100, long_vector=25, long_vectors_per_block=2, long_vectors_per_slice=3),
+    "routed entries": Limits(entries_per_block=200, unrouted_blocks=0),
+    "long vectors": Limits(entries_per_block=100, long_vector=25),
+    "long vectors in whole blocks": Limits(long_vector=25),
 }
 
 
@@ -71,16 +72,10 @@ def test_skipping_short_items_loses_nothing(shift):
     movies = {mid: vector + shift for mid, vector in vectors(5000, 2).items()}
     longest = sorted(movies, key=lambda mid: -np.linalg.norm(movies[mid]))
     seen = {uid: longest[: 20 * at] for at, uid in enumerate(list(users)[:40])}
-    tile = pa.table(
-        {
-            "id": [*users, *movies],
-            "features": [*users.values(), *movies.values()],
-            "excluded": [seen.get(key) for key in (*users, *movies)],
-            "is_item": [False] * len(users) + [True] * len(movies),
-        }
-    )
+    queries = pa.table({"id": list(users), "features": list(users.values()), "excluded": list(map(seen.get, users))})
+    items = pa.table({"id": list(movies), "features": list(movies.values())})
 
-    rows = pa.Table.from_batches(search_tile(tile, Search(10))).to_pylist()
+    rows = pa.Table.from_batches(search_tile(queries, items, Search(10))).to_pylist()
 
     actual = {row["id"]: [tuple(entry.values()) for entry in row["recs"]] for row in rows}
     assert_same_lists(actual, dense_lists(users, movies, 10, {(uid, mid) for uid in seen for mid in seen[uid]}))
