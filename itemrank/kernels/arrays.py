@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -76,7 +79,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def strips(costs: np.ndarray, budget: int) -> list[slice]:
-    """Consecutive slices whose costs add up to about ``budget`` each. No slice is empty."""
-    starts, lengths = runs(np.cumsum(costs) // budget)
-    return [slice(start, start + length) for start, length in zip(starts.tolist(), lengths.tolist())]
+def strips(members: np.ndarray, costs: np.ndarray, budget: int) -> list[np.ndarray]:
+    """Consecutive stretches of ``members`` whose costs add up to about ``budget`` each. None is empty."""
+    return np.split(members, runs(np.cumsum(costs) // budget)[0])[1:]
+
+
+def gathered(parts: Iterable[Sequence[np.ndarray]], least: float = math.inf) -> Iterator[list[np.ndarray]]:
+    """Sets of equally long columns, joined end to end until they have ``least`` rows or run out."""
+    waiting, rows = [], 0
+    for columns in parts:
+        waiting.append(columns)
+        rows += len(columns[0])
+        if rows >= least:
+            yield [np.concatenate(pieces) for pieces in zip(*waiting)]
+            waiting, rows = [], 0
+    if waiting:
+        yield [np.concatenate(pieces) for pieces in zip(*waiting)]

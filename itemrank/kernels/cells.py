@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -86,34 +87,34 @@ def probe_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[p
     items = items.take(np.lexsort((items["id"], flat(items["cells"]))))
     query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
 
-    matches = _matches(queries, items, search)
-    if search.size and (found := list(matches)):
-        query, item, scores = (np.concatenate(parts) for parts in zip(*found))
-        by_id = np.argsort(item_ids[item])
-        best = by_id[best_per_query(query[by_id], scores[by_id], search.size)]
-        matches = [(query[best], item[best], scores[best])]
-    for query, item, scores in matches:
+    for query, item, scores in arrays.gathered(_matches(queries, items, search), math.inf if search.size else 1):
+        if search.size:
+            by_id = np.argsort(item_ids[item])
+            best = by_id[best_per_query(query[by_id], scores[by_id], search.size)]
+            query, item, scores = query[best], item[best], scores[best]
         yield as_recs(query_ids[query], mid=item_ids[item], score=np.rint(scores * RANKING_SCALE) / RANKING_SCALE)
 
 
 def _matches(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, ...]]:
-    """Positions of query and item, and the score, of what may be listed. A query's bar rises from cell to cell."""
+    """Positions of query and item, and the score, of whatever is among a query's best when it is found."""
     query_ids, query_vectors = np.asarray(queries["id"]), search.vectors(queries)
     item_ids, item_vectors = np.asarray(items["id"]), search.vectors(items)
-    bar = np.full(len(queries), search.above)
+    leaders = np.full((len(queries), search.size or 1), search.above)
     for asking, members in _visits(queries, flat(items["cells"])):
         scores = item_vectors[members] @ query_vectors.take(asking, axis=0).T
-        promising = scores.max(axis=0) > bar[asking]
+        promising = scores.max(axis=0) > leaders[asking, 0]
         asking, scores = asking[promising], scores.T[promising]
         if search.skip_self:
             scores[query_ids[asking, None] == item_ids[members]] = -np.inf
-        least, places = bar[asking, None], np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
-        if search.size and scores.shape[1] >= search.size:
-            places = np.argpartition(scores, -search.size)[:, -search.size :]
-            scores = np.take_along_axis(scores, places, axis=1)
-            bar[asking] = np.maximum(bar[asking], scores[:, 0])
-        rows, columns = np.nonzero(scores > least)
-        yield asking[rows], members.start + places[rows, columns], scores[rows, columns]
+        if search.size:
+            contenders = np.concatenate([leaders[asking], scores], axis=1)
+            places = np.argpartition(contenders, -search.size)[:, -search.size :]
+            leaders[asking] = np.take_along_axis(contenders, places, axis=1)
+            rows, slots = np.nonzero((places >= search.size) & (leaders[asking] > search.above))
+            columns = places[rows, slots] - search.size
+        else:
+            rows, columns = np.nonzero(scores > search.above)
+        yield asking[rows], members.start + columns, scores[rows, columns]
 
 
 def _visits(queries: pa.Table, item_cells: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from itemrank.kernels.arrays import as_lists, ranges, runs
+from itemrank.kernels.arrays import as_lists, gathered, ranges, runs
 
 # Records sort by their fields in this order. At equal times a live event comes after a stored rating.
 # Checkpoints hold these bytes, so a change here needs a new checkpoint folder.
@@ -37,7 +37,7 @@ def latest(records: np.ndarray, size: int) -> np.ndarray:
 
 def trim(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows with the fields of a record as ``(group, records)``, without those that cannot be among the latest."""
-    for records in _gathered(batches):
+    for (records,) in gathered(([_as_records(batch)] for batch in batches), _RECORDS_PER_TRIM):
         kept = latest(records, size)
         group = kept["uid"] >> GROUP_ID_BITS
         starts, _ = runs(group)
@@ -56,14 +56,8 @@ def as_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"uid": records["uid"][starts], **arrays})
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    waiting = []
-    for batch in batches:
-        waiting.append(np.empty(len(batch), RECORD))
-        for name in RECORD.names:
-            waiting[-1][name] = batch[name]
-        if sum(map(len, waiting)) >= _RECORDS_PER_TRIM:
-            yield np.concatenate(waiting)
-            waiting = []
-    if waiting:
-        yield np.concatenate(waiting)
+def _as_records(batch: pa.RecordBatch) -> np.ndarray:
+    records = np.empty(len(batch), RECORD)
+    for name in RECORD.names:
+        records[name] = batch[name]
+    return records

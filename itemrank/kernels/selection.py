@@ -1,8 +1,8 @@
 """Picking each query's best items in the order of all lists: falling score to six decimals, then the lower id.
 
 Scores form a matrix with one row per item, in order of id, and one column per query. A *cell* is a position in that
-matrix when it is read row by row. The matrix is never held whole: it is computed and sifted in *panels* of about a
-thousand rows, which stay in the processor's cache.
+matrix when it is read row by row. The matrix is never held whole: it is computed and sifted in *panels* of rows
+that stay in the processor's cache.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from itemrank.kernels.arrays import as_lists, ranges, runs, stable_order
 ANY_SCORE = -math.inf
 POSITIVE = 1e-14
 
-PANEL_ITEMS = 1_024
+# A panel has about this many cells. So many queries at a time are enough for a matrix product to run at full speed.
+PANEL_CELLS = 98_304
 PANEL_QUERIES = 96
+_LONGEST_SPAN = 64
 
 
 def lowest_tie(scores: np.ndarray) -> np.ndarray:
@@ -36,11 +38,13 @@ def product_panels(
     """The panels of ``items @ queries.T`` for each pair of ``factors``, with its ``additions`` made at ``cells``."""
     factors = [(items, np.ascontiguousarray(queries.T)) for items, queries in factors]
     item_count, query_count = len(factors[0][0]), factors[0][1].shape[1]
-    tops = range(0, item_count, PANEL_ITEMS)
-    panel = cells // (PANEL_ITEMS * query_count)
-    shares = np.split(stable_order(panel), np.cumsum(np.bincount(panel, minlength=len(tops))))
+    height = _LONGEST_SPAN * math.ceil(PANEL_CELLS / query_count / _LONGEST_SPAN)
+    tops, shares = range(0, item_count, height), [slice(None)]
+    if len(tops) > 1:
+        panel = cells // (height * query_count)
+        shares = np.split(stable_order(panel), np.cumsum(np.bincount(panel, minlength=len(tops))))
     for top, share in zip(tops, shares):
-        layers = [np.dot(items[top : top + PANEL_ITEMS], queries) for items, queries in factors]
+        layers = [np.dot(items[top : top + height], queries) for items, queries in factors]
         places = cells[share] - top * query_count
         for layer, values in zip(layers, additions):
             np.add.at(layer.ravel(), places, values[share])
@@ -54,7 +58,7 @@ def shortlist(panels: Iterable[list[np.ndarray]], shape: tuple[int, int], size:
     peak is among the ``size`` best so far. So most cells are read once, however many of them tie.
     """
     item_count, query_count = shape
-    span = 2 ** min(6, max(0, (item_count // size).bit_length() - 1) // 2)
+    span = min(_LONGEST_SPAN, 2 ** int(math.log(max(1, item_count / size), 4)))
     leaders, first_cell, found = np.full((query_count, size), above), 0, []
     for layers in panels:
         scores = _filled_up(layers[0], span).reshape(span, -1)

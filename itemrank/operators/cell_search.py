@@ -162,7 +162,7 @@ class _Trial:
 def _some(vectors: DataFrame, count: int, weight: Column | float = 1.0) -> DataFrame:
     """A draw of ``count`` rows, each with a chance in proportion to its weight, that is the same in every run."""
     lot = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(2**53)) + 1
-    return vectors.orderBy(F.desc(weight / lot), "id").limit(count)
+    return vectors.withColumn("priority", weight / lot).orderBy(F.desc("priority"), "id").limit(count).drop("priority")
 
 
 def _dealt_out(vectors: DataFrame, count: int) -> DataFrame:

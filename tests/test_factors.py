@@ -32,7 +32,7 @@ def ratings(spark, warehouse, pairs) -> str:
 
 @pytest.mark.parametrize("cut", [{}, {"block_size": 50}, {"block_size": 50, "piece_size": 20}], ids=str)
 def test_two_models_side_by_side_equal_ridge_regressions(spark, pairs, cut):
-    grid = [als.Settings(3, 0.1, sweeps=2), als.Settings(2, 0.5, sweeps=2)]
+    grid = [als.Settings(*values, sweeps=2, double_precision=True) for values in ((3, 0.1), (2, 0.5))]
     start = dict(enumerate(np.random.default_rng(1).normal(size=(150, 5))))
 
     with als.PairBlocks(small_frame(spark, pairs, PAIR), *grid, **cut) as blocks:

@@ -47,7 +47,7 @@ def skewed_pairs() -> list[tuple]:
 
 @settings(deadline=None, max_examples=60)
 @given(
-    st.integers(1, 3 * selection.PANEL_ITEMS),
+    st.integers(1, 3000),
     st.integers(1, 25),
     st.sampled_from([1e-7, 1e-5, 1.0, 1e12]),
     st.sampled_from([ANY_SCORE, POSITIVE]),
@@ -56,7 +56,7 @@ def test_shortlist_keeps_the_best_through_ties_and_gaps(items, size, scale, abov
     draw = np.random.default_rng(items)
     scores = draw.integers(-40, 40, (items, 5)) * scale
     scores[draw.random(scores.shape) < [0.0, 0.1, 0.5, 0.999, 1.0]] = math.nan
-    panels = ([scores[top : top + selection.PANEL_ITEMS]] for top in range(0, items, selection.PANEL_ITEMS))
+    panels = ([scores[top : top + 1000]] for top in range(0, items, 1000))
 
     cells, found = selection.shortlist(panels, scores.shape, size, above)
     chosen = cells[selection.best_per_query(cells % 5, found, size)]
