@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from itemrank import queries
@@ -30,6 +31,7 @@ from itemrank.sources.search import DEFAULT_INDEX, DOCUMENTS_PER_FILE
 from itemrank.sources.tables import Warehouse
 from itemrank.streaming import ingest, recommendations
 from itemrank.streaming import statistics as running_statistics
+from itemrank.streaming.recent import keep_recent_ratings
 from itemrank.streaming.running import wait_for
 
 COMMANDS: dict[str, Callable] = {}
@@ -201,6 +203,29 @@ def live_statistics(warehouse: Warehouse, feed: Feed, labels: str | None = None,
     )
 
 
+@command
+def live_ratings(warehouse: Warehouse, feed: Feed, every: str | None = None):
+    """Keep each user's recent events and current rating per movie up to date from a folder of event files."""
+    events = feed.records(warehouse.spark, schemas.EVENT)
+    wait_for(
+        ingest.keep_latest_ratings(events, _stored(warehouse, "ratings"), warehouse, every),
+        keep_recent_ratings(events, warehouse, every=every),
+    )
+
+
+@command
+def live_unseen(warehouse: Warehouse, feed: Feed, every: str | None = None):
+    """Keep the unrated neighbours of each user's latest movie current from a folder of event files."""
+    events = feed.records(warehouse.spark, schemas.EVENT)
+    wait_for(recommendations.keep_unseen_candidates(events, warehouse["ratings_by_user"], warehouse, every))
+
+
+@command
+def live_tags(warehouse: Warehouse, feed: Feed, every: str | None = None):
+    """Keep each movie's tags current from a folder of tag records."""
+    wait_for(running_statistics.keep_tag_lists(feed.records(warehouse.spark, schemas.TAG), warehouse, every))
+
+
 @command
 def ingest_messages(warehouse: Warehouse, feed: Feed, every: str | None = None):
     """Decode a folder of raw rating messages into typed events, once each."""
@@ -255,7 +280,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options["warehouse"] = Warehouse(build_session(f"itemrank {options['command']}"), options["warehouse"])
     try:
         _call(function, options)
-    except (loading.DeliveryRefused, schemas.SchemaMismatch, FileNotFoundError) as refusal:
+    except (loading.DeliveryRefused, schemas.SchemaMismatch, FileNotFoundError, AnalysisException) as refusal:
         print(f"itemrank {options['command']}: {refusal}", file=sys.stderr)
         return 1
     return 0

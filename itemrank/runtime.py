@@ -33,7 +33,7 @@ STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebu
 
 # A Parquet row group is read by one task, so with less than this per core a scan may leave cores idle.
 _ROW_GROUP_BYTES = 128 * 2**20
-_LEAST_BYTES_TO_SPREAD = 2**19
+_LEAST_BYTES_TO_SPREAD = 2 * 2**20
 
 
 def build_session(name: str = "itemrank", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -29,8 +29,8 @@ BROADCAST_USERS = 250_000
 class LiveLists:
     """Scores users' windows against the published ``neighbours`` and upserts ``live_recs`` (uid, recs).
 
-    The windows are kept in ``live_windows`` too. When new neighbour lists are published, every user is scored again
-    from there, so that no list stays on the old model and the stream's state is not touched.
+    The windows are kept in ``live_windows`` too. When new neighbour lists are published, every user who has had an
+    event is scored again from there, so the stream's state is not touched.
     """
 
     def __init__(self, warehouse: Warehouse, window_size: int = live.WINDOW_SIZE):

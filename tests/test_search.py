@@ -12,9 +12,9 @@ from itemrank.kernels import selection
 from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.kernels.sparse import Overlap
-from itemrank.operators import cell_search, collaborative, popular, vector_search
+from itemrank.operators import cell_search, collaborative, content, popular, vector_search
 from itemrank.operators.sparse_search import Limits, best_overlaps
-from itemrank.runtime import small_frame
+from itemrank.runtime import materialize, small_frame
 from tests.brute_force import assert_same_lists, best, dense_lists, lists_in, sparse_sums, unit
 
 CUTS = {
@@ -165,6 +165,19 @@ def test_text_terms_both_common_and_rare(spark):
     assert_same_lists(lists_in(lists), expected)
 
 
+def test_approximate_text_search_widens_when_every_term_is_common(spark):
+    draw = np.random.default_rng(9)
+    terms = [(mid, str(term), int(draw.integers(1, 4))) for mid in range(120) for term in set(draw.integers(0, 30, 6))]
+    corpus = content.Corpus(small_frame(spark, terms, "mid long, term string, tf long"), movies=120)
+    weights = materialize(content.tfidf(corpus))
+
+    nearly = lists_in(content.nearly_most_similar(weights, share=0.97, champions=1))
+
+    exact = lists_in(content.similar_movies(weights))
+    found, attainable = (sum(score for recs in lists.values() for _, score in recs) for lists in (nearly, exact))
+    assert found >= 0.97 * attainable
+
+
 def test_popular_lists_reach_beyond_the_chart(spark):
     counts = [(mid, 100 - mid // 3) for mid in range(40)]
     activity = [(uid, mid) for uid in range(1, 42, 4) for mid in range(uid)] + [(99, None)]
