@@ -5,6 +5,7 @@ import json
 import pytest
 
 from itemrank.cli import COMMANDS, main
+from itemrank.queries.site import Site
 from tests.comparing import rows_of
 
 
@@ -52,6 +53,28 @@ def test_from_files_to_live_lists(spark, warehouse, run, text_file, tmp_path, ca
     assert "197001" in capsys.readouterr().out
 
 
+def test_later_files_and_feeds_reach_their_tables(spark, warehouse, run, text_file, odd_folder):
+    site = Site(spark, odd_folder)
+    delivery, events = site.delivery(), ["--path", site.feed("rating_events").path]
+    assert run("load", "--movies", delivery.movies, "--ratings", delivery.ratings, "--tags", delivery.tags) == 0
+    steps = {
+        "current_ratings": ["merge-ratings", "--file", text_file("1,1,5.0,0")],
+        "search_documents": ["merge-tags", "--file", text_file("1,1,fresh,0")],
+        "neighbours": ["neighbours", "--vectors", site.path("movie_vectors")],
+        "live_recs": ["backfill-live"],
+        "live_genre_top": ["live-statistics", *events],
+        "latest_ratings": ["live-ratings", *events],
+        "unseen_candidates": ["live-unseen", *events],
+        "live_movie_tags": ["live-tags", "--path", site.feed("movie_tags").path],
+        "recent_ratings": ["compact", "--table", "recent_ratings"],
+        "most_rated_movies": ["query", "--name", "most_rated_movies", "--folder", odd_folder],
+    }
+
+    for table, arguments in steps.items():
+        assert run(*arguments) == 0
+        assert not warehouse[table].read().isEmpty(), table
+
+
 def test_refusals_are_reported_as_failures(warehouse, run, text_file, capsys):
     assert run("load", "--movies", text_file(), "--ratings", text_file("not a rating"), "--strict") == 1
     assert "Invalid lines: 1 in ratings" in capsys.readouterr().err
