@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from itemrank.runtime import materialize
 
+_SLOTS_PER_LIMIT = 16
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate by the same key, without sending a common key's rows to one task.
@@ -21,9 +23,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame | None:
-    """``(key, count)`` of the keys with more than ``limit`` of the ``total`` rows, computed once; None if none has."""
+    """``(key, count)`` of the keys with more than ``limit`` of the ``total`` rows, computed once; None if none has.
+
+    Counting a few slots by hash is much cheaper than counting keys, and mostly shows that there is no such key.
+    """
     if total <= limit:
         return None
+    slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS_PER_LIMIT * total // limit))
+    if rows.groupBy(slot).count().agg(F.max("count")).first()[0] <= limit:
+        return None
     crowded = materialize(rows.groupBy(key).count().where(F.col("count") > limit))
     return None if crowded.isEmpty() else crowded
 
