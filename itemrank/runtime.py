@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,6 +39,9 @@ STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebu
 _ROW_GROUP_BYTES = 128 * 2**20
 _LEAST_BYTES_TO_SPREAD = 2 * 2**20
 
+_scratch_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_copies_in_scope: ContextVar[list[DataFrame]] = ContextVar("copies_in_scope")
+
 
 def build_session(name: str = "itemrank", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that is set up for the jobs, with any further ``settings``."""
@@ -90,19 +97,46 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="itemrank-")).as_uri())
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="itemrank-")).as_uri()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from there.
 
     Unlike a cache, the copy outlives any executor, ends the lineage, and gives Spark a true size to plan with.
+    It lasts until it is released, or until the surrounding ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(f"{folder}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _scratch_copies[copy] = folder
+    _copies_in_scope.get([]).append(copy)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for copy in copies:
+        if folder := _scratch_copies.pop(copy, None):
+            files.remove_temporary_folder(copy.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of a block or decorated function, all that was materialized inside it."""
+    token = _copies_in_scope.set([])
+    try:
+        yield
+    finally:
+        made = _copies_in_scope.get()
+        _copies_in_scope.reset(token)
+        release(*made)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
@@ -115,5 +149,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

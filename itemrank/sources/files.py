@@ -57,3 +57,10 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time, but only if ``make_temporary_folder`` made it in this application."""
+    system, path = _locate(spark, folder)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)
