@@ -2,7 +2,7 @@
 
 The index is a few sorted runs of ``(line hash, documents)``, bucketed alike. A new batch is merge-anti-joined with
 each run, which leaves out the lines that are already known to be common, and the rest becomes a run of level 0.
-When a level is full, its runs are merged into one of the next. Only the batch is ever shuffled, never the runs.
+When a level is full, its runs are merged into one of the next. The batch is shuffled; the runs stay where they are.
 
 Texts are split at line feeds. Lines are equal if they are after ASCII blanks are stripped from both ends and A-Z
 is lower-cased. Lines that are empty then are never counted or removed.
@@ -34,7 +34,7 @@ class LineIndex:
     and the number of buckets that it began with. Merged runs are no longer read, but are not deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_documents: int = 10, runs_per_level: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, min_documents: int = 10, runs_per_level: int = 2):
         if min_documents < 1 or runs_per_level < 2:
             raise ValueError("A common line needs a document, and a level needs room for two runs.")
         self._spark, self._folder, self._runs_per_level = spark, folder, runs_per_level
@@ -78,7 +78,13 @@ class LineIndex:
         return counts.where(F.col("documents") >= self._state["min_documents"]).select("line")
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        return reduce(DataFrame.union, map(self._read, runs)).groupBy("line").agg(F.sum("documents").alias("documents"))
+        """The sum of the runs, smallest first. Unlike a union, a merge join keeps their buckets together."""
+
+        def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+            both = newer.join(older.withColumnRenamed("documents", "earlier").hint("merge"), "line", "full")
+            return both.select("line", (F.zeroifnull("documents") + F.zeroifnull("earlier")).alias("documents"))
+
+        return reduce(merge, map(self._read, runs))
 
     def _write(self, counts: DataFrame) -> str:
         """Spark keeps buckets only for catalog tables, so a run is one for a moment. Dropping it leaves the files."""
