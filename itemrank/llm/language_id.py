@@ -38,7 +38,6 @@ FAMILIES = {
 
 _FEATURE_BITS = 12
 _FEATURES = 2**_FEATURE_BITS
-_LONGEST_GRAM = 3
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _PENALTY = 2.0
 _EPOCHS = 8
@@ -126,22 +125,25 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def gram_features(texts: list[str]) -> np.ndarray:
-    """Per text, the square roots of its letter n-grams' frequencies: a unit vector, or zero without letters.
+    """Per text, the square roots of the frequencies of its 1- to 3-grams: a unit vector, or zero without letters.
 
     Anything but a letter reads as a gap. An n-gram may begin or end with a gap, but never spans one.
     """
     characters = Characters([f" {text}" for text in texts])
     letters = characters.lowered(np.strings.isalpha(characters.alphabet))
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(characters.bounds))
     is_letter = letters != 0
     wanted = [is_letter, is_letter[:-1] | is_letter[1:], is_letter[1:-1]]
-    counts, hashes = np.zeros(len(texts) * _FEATURES, np.float32), np.ones(len(letters), np.uint32)
-    for shift in range(_LONGEST_GRAM):
-        hashes = hashes[: len(letters) - shift]
-        hashes = ((hashes ^ (hashes >> 15)) * _HASH_FACTOR + letters[shift:]) * _HASH_FACTOR
-        cells = rows[: len(hashes)] | hashes >> 32 - _FEATURE_BITS
-        counts += np.bincount(cells[wanted[shift]], minlength=len(counts))
-    counts = counts.reshape(len(texts), _FEATURES)
+    # Unwanted n-grams are counted in a cell 0 before the features.
+    cells, hashes = np.zeros((len(wanted), len(letters)), np.uint16), np.ones(len(letters), np.uint32)
+    for shift, counts_here in enumerate(wanted):
+        hashes = hashes[: len(counts_here)]
+        hashes ^= hashes >> 15
+        hashes += letters[shift:]
+        hashes *= _HASH_FACTOR
+        cells[shift, : len(hashes)] = ((hashes >> 32 - _FEATURE_BITS).astype(np.uint16) + 1) * counts_here
+    counts = np.zeros((len(texts), _FEATURES), np.float32)
+    for row, start, end in zip(counts, characters.bounds.tolist(), characters.bounds[1:].tolist()):
+        row[:] = np.bincount(cells[:, start:end].ravel(), minlength=_FEATURES + 1)[1:]
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 

@@ -23,8 +23,8 @@ _UNSPACED_SCRIPTS = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20
 def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
     """Whole texts in runs that fit a processor's cache. A null reads as empty, and broken UTF-8 as U+FFFD."""
     texts, size = [], 0
-    for value in column.cast(pa.large_binary()):
-        encoded = value.as_py() or b""
+    for value in column.cast(pa.large_binary()).to_pylist():
+        encoded = value or b""
         texts.append(encoded.decode(errors="replace"))
         size += len(encoded)
         if size >= _SLICE_BYTES or len(texts) == _SLICE_ROWS:
@@ -141,13 +141,29 @@ class Characters:
         apart = np.ones(len(codes) + 1, bool)
         apart[1:-1] = ~(joining[:-1] & joining[1:])
         starts, ends = np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:]) + 1
-        lengths = ends - starts
-        factors = scrambled(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64) * _GRAM_FACTOR)
-        terms = factors.take(ranges(0, lengths))
-        terms *= codes[inside]
-        sums = np.cumsum(terms, out=terms)[np.cumsum(lengths) - 1]
-        hashes = scrambled(np.diff(sums, prepend=np.uint64(0)))
-        return Words(starts, ends, hashes, np.searchsorted(starts, self.bounds))
+        return Words(starts, ends, _word_hashes(codes, inside, starts, ends), np.searchsorted(starts, self.bounds))
+
+
+def _word_hashes(codes: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum a term for every eight of a word's low bytes, and one for each character that has higher bytes too."""
+    low = np.zeros(len(codes) + 8, np.uint8)
+    low[:-8] = codes
+    eights = np.ndarray(len(codes), "<u8", low, strides=(1,))
+
+    def terms(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return scrambled((eights[places] << 64 - 8 * np.minimum(left, 8)) + left * _GRAM_FACTOR)
+
+    lengths = ends - starts
+    hashes, long = terms(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    words = np.repeat(long, further)
+    places = starts[words] + 8 * ranges(1, further)
+    np.add.at(hashes, words, terms(places, ends[words] - places))
+    places = np.flatnonzero((codes > 255) & inside)
+    words = np.searchsorted(ends, places, side="right")
+    np.add.at(hashes, words, scrambled((ends[words] - places << 32 | codes[places]).view(np.uint64)))
+    return hashes
 
 
 class PhraseIndex:
