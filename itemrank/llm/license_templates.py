@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 # From the least to the most restrictive.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
+_NOTICE_LEADS = ("under", "under the", "under the terms of the")
 
 
 @dataclass(frozen=True)
@@ -19,8 +20,8 @@ class Template:
 
 
 def _notices(license: str, category: str, *names: str) -> list[Template]:
-    """The clause "under (the) <name>", which follows "licensed", "released", "distributed" and the like."""
-    return [Template(license, category, f"under {article}{name}", name) for name in names for article in ("", "the ")]
+    """The clause that names the licence after "licensed", "released", "distributed" and the like."""
+    return [Template(license, category, f"{lead} {name}", name) for name in names for lead in _NOTICE_LEADS]
 
 
 def _gnu(short: str, name: str, version: str) -> list[Template]:

@@ -98,10 +98,12 @@ class TemplateIndex:
             support = np.searchsorted(keys, keys + slack, side="right") - np.searchsorted(keys, keys - slack)
             # A missing word breaks two pairs. Half of the others may be broken by words that were put in.
             enough = 2 * support >= (2 * self._coverage - 1) * sizes - 1
-            firsts = np.maximum(origins - slack, words.bounds[texts])
-            ends = np.minimum(origins + sizes + slack, words.bounds[texts + 1])
             distinct = run_starts(keys, texts)
-            yield from np.column_stack([texts, templates, firsts, ends])[distinct[enough[distinct]]].tolist()
+            # The tight window is for a notice between two repeats of itself, where the wide one has no unique word.
+            for margin in (slack, 0):
+                firsts = np.maximum(origins - margin, words.bounds[texts])
+                ends = np.minimum(origins + sizes + margin, words.bounds[texts + 1])
+                yield from np.column_stack([texts, templates, firsts, ends])[distinct[enough[distinct]]].tolist()
 
     def _align(self, words: Words, template: int, first: int, end: int) -> _Match | None:
         passage, wording, required = words.hashes[first:end].tolist(), self._words[template], self._required[template]

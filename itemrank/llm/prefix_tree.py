@@ -104,7 +104,7 @@ class _PrefixTree:
             probe_left = left_from[path[fork - 1, 0] + 1 if fork else 0][alive]
             at_best = overlap + np.minimum(probe_left, self._lengths[first:end].max() - passed)
             hopeful = at_best * (100 + percent) >= percent * (sizes[alive] + self._sizes[first:end].min())
-            hopeful &= reach[alive] > first
+            hopeful &= (reach[alive] > first) & (at_best > 0)
             alive, overlap = alive[hopeful], overlap[hopeful]
             if len(alive) and len(forks):
                 cuts = [first, *(first + 1 + np.flatnonzero(forks == fork)).tolist(), end]
