@@ -7,10 +7,12 @@ is a prefix-tree join in one task, which returns link counts and a spanning fore
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemrank.llm import components, prefix_tree
@@ -23,6 +25,8 @@ BLOCK_ELEMENTS = 2**19
 
 # However short a set is, it takes this much of a block, which bounds the sets in a block too.
 _LEAST_WEIGHT = 256
+# The lot in which a block meets itself.
+_ALONE = -1
 
 
 def similarity_classes(
@@ -37,7 +41,7 @@ def similarity_classes(
     A null or wordless text has an empty set and no links. A repeated row links with its repeats. A null id takes
     part in links but names no component. Texts of any length are read whole, and no rows give no rows.
     """
-    members, classes = _classify(docs, words, percent, block_elements)
+    members, classes = _classify(docs, words, percent, block_elements, all_links=True)
     alone = members.where(F.col("fingerprint").isNull())
     joined = members.join(classes, "fingerprint").select("doc_id", "n_shingles", "first.doc_id", "n_links")
     rows = joined.union(alone.select("doc_id", "n_shingles", "doc_id", F.lit(0).cast("long")))
@@ -49,9 +53,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of ``similarity_classes``: that with the smallest id, null ids last.
 
-    Rows without words are like nothing else and all stay.
+    Rows without words are like nothing else and all stay. Links need not be counted for this, so the members of a
+    large group of near copies are not compared again once they are known to be connected.
     """
-    members, classes = _classify(docs, words, percent, block_elements)
+    members, classes = _classify(docs, words, percent, block_elements, all_links=False)
     judged = members.join(classes, "fingerprint").select(*identity(), (_precedence() == F.col("first")).alias("stays"))
     counted = judged.groupBy(*judged.columns).count()
     surplus = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
@@ -67,7 +72,9 @@ def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
 
 
-def _classify(docs: DataFrame, words: int, percent: int, block_elements: int) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, words: int, percent: int, block_elements: int, all_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """The rows with their sets' fingerprints, and ``(fingerprint, first, n_links)`` of the sets that may link."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
@@ -79,8 +86,14 @@ def _classify(docs: DataFrame, words: int, percent: int, block_elements: int) ->
     sets = materialize(summary.withColumn("node", F.monotonically_increasing_id()))
     prefixes = materialize(_shared_prefixes(sets, percent))
     blocks = materialize(_blocks(_homes(prefixes), block_elements))
-    forests = materialize(_join_blocks(sets, blocks, _meetings(prefixes, blocks), percent))
-    roots = components.roots(forests.select("node", "root"))
+    join, known = partial(_join_blocks, sets, percent=percent, block_elements=block_elements), []
+    if not all_links and not (crowded := blocks.where(F.col("block.part") > 0).select("block")).isEmpty():
+        # The first part of a crowded home is a random sample of it, so most of the others link with one of its sets.
+        first_part = F.col("block").withField("part", F.lit(0).cast("long"))
+        known = [components.roots(join(blocks, crowded.select(first_part, "block")).select("node", "root"))]
+        blocks = materialize(_blocks(_settled_homes(blocks, *known), block_elements))
+    forests = materialize(join(blocks, _block_pairs(prefixes, blocks)))
+    roots = components.roots(reduce(DataFrame.union, known, forests.select("node", "root")))
 
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = sets.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -88,7 +101,7 @@ def _classify(docs: DataFrame, words: int, percent: int, block_elements: int) ->
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     classes = lookup_join(rooted.select("root", "fingerprint", n_links.alias("n_links")), firsts, ["root"])
     classes = materialize(classes.drop("root"))
-    release(sets, prefixes, blocks, forests, roots)
+    release(sets, prefixes, blocks, forests, roots, *known)
     return members, classes
 
 
@@ -121,36 +134,53 @@ def _homes(prefixes: DataFrame) -> DataFrame:
     return prefixes.groupBy("node", "weight").agg(home.alias("home"))
 
 
+def _settled_homes(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move the sets that are known to be connected into homes of their own, which have negative numbers."""
+    connected = roots.union(roots.select("root", "root").distinct())
+    home = F.coalesce(-1 - F.col("root"), "block.home")
+    return blocks.join(connected, "node", "left").select("node", "weight", home.alias("home"))
+
+
 def _blocks(homes: DataFrame, block_elements: int) -> DataFrame:
-    """``(node, block)``, where a block is a home or, of a crowded home, a part."""
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_elements).alias("parts"))
-    block = F.struct("home", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
-    return lookup_join(homes, parts, ["home"]).select("node", block.alias("block"))
+    """``(node, weight, block)``, where a block is a home or, of a crowded home, a part. Blocks sort by their load."""
+    totals = homes.groupBy("home").agg(F.sum("weight").alias("total"))
+    parts = F.ceil(F.col("total") / block_elements)
+    load, part = F.ceil(F.col("total") / parts), F.pmod(F.xxhash64("node"), parts)
+    block = F.struct(load.alias("load"), "home", part.alias("part"))
+    return lookup_join(homes, totals, ["home"]).select("node", "weight", block.alias("block"))
 
 
-def _meetings(prefixes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``(stored, probing)``: the pairs of blocks with a prefix element in common that leads in one of them."""
+def _block_pairs(prefixes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks with a prefix element in common that leads in one of them, the heavier first."""
     held = prefixes.join(blocks, "node").groupBy("element", "block").agg(F.max("leading").alias("leading"))
     pairs = lookup_join(held, held.where("leading").select("element", F.col("block").alias("other")), ["element"])
-    return pairs.select(F.least("block", "other").alias("stored"), F.greatest("block", "other").alias("probing")).distinct()
+    unsettled = pairs.where((F.col("block.home") >= 0) | (F.col("block.home") != F.col("other.home")))
+    return unsettled.select(F.greatest("block", "other"), F.least("block", "other"))
 
 
-def _join_blocks(sets: DataFrame, blocks: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
-    """``(node, root, links)`` for each meeting and each set that it links."""
-    invited = meetings.withColumn("block", F.explode(F.array_distinct(F.array("stored", "probing"))))
+def _join_blocks(sets: DataFrame, blocks: DataFrame, pairs: DataFrame, percent: int, block_elements: int) -> DataFrame:
+    """``(node, root, links)`` for each meeting and each set that it links.
+
+    The first block of a pair is stored as a tree. The blocks that probe it come in lots of about a block's load,
+    so a heavy block is not copied once for each of many light ones.
+    """
+    is_visit = F.col("probing") != F.col("stored")
+    visits_so_far = F.sum(F.when(is_visit, F.col("probing.load"))).over(Window.partitionBy("stored").orderBy("probing"))
+    lot = F.when(is_visit, F.floor(visits_so_far / block_elements)).otherwise(_ALONE)
+    lots = pairs.toDF("stored", "probing").distinct().withColumn("lot", lot)
+    invited = lots.select("stored", "lot", F.explode(F.array("stored", "probing")).alias("block")).distinct()
     guests = sets.join(lookup_join(blocks, invited, ["block"]), "node")
     probes = (F.col("block") != F.col("stored")).alias("probes")
-    rows = guests.select("stored", "probing", probes, "node", "n_shingles", "copies", "elements")
+    rows = guests.select("stored", "lot", probes, "node", "n_shingles", "copies", "elements")
 
     def join(meeting: pa.Table) -> pa.Table:
         return _spanning_forest(meeting, percent)
 
-    by_meeting = spread(rows, "stored", "probing").groupBy("stored", "probing")
-    return by_meeting.applyInArrow(join, "node long, root long, links long")
+    return spread(rows, "stored", "lot").groupBy("stored", "lot").applyInArrow(join, "node long, root long, links long")
 
 
 def _spanning_forest(meeting: pa.Table, percent: int) -> pa.Table:
-    if meeting["stored"][0] == meeting["probing"][0]:
+    if meeting["lot"][0].as_py() == _ALONE:
         first_probe, stored, probes = 0, _as_sets(meeting), None
     else:
         meeting = meeting.sort_by("probes")
