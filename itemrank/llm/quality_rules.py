@@ -26,6 +26,8 @@ MOST_RULES = 13
 _FIRST_ACCURACY = 0.9
 # The weight of the first guess, as a share of the corpus, so that it counts alike at every size.
 _PRIOR_SHARE = 0.002
+# Imagined documents that every rule votes for. Without them a corpus of junk would call one kind of junk good.
+_SPOTLESS_SHARE = 0.01
 _MOST_SWEEPS = 500
 
 
@@ -94,7 +96,8 @@ def fit(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
 
 def expectation_maximisation(rules: Sequence[Rule], votes: np.ndarray, frequencies: np.ndarray) -> LabelModel:
     """Fit the model to patterns of votes (1 for, -1 against, 0 none), starting from "all rules must pass"."""
-    shares = frequencies / max(frequencies.sum(), 1)
+    shares = np.append(frequencies / max(frequencies.sum(), 1), _SPOTLESS_SHARE)
+    votes = np.vstack([votes, np.ones(len(rules), int)])
     in_favour, against, voted = votes > 0, votes < 0, votes != 0
 
     def smoothed(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
