@@ -2,8 +2,8 @@
 
 This is vector bin packing by the dot-product rule (Panigrahy et al., 2011): largest first, each group goes to the
 shard whose remaining room is most aligned with its load. The few groups that are a visible part of a shard are
-packed together. The rest are packed side by side in bounded lanes of similar sizes, each lane into its share of the
-room that is left.
+packed together. The rest are packed side by side in bounded lanes, each lane into its share of the room that is
+left.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ ROW_OVERHEAD = 16
 LANE_GROUPS = 20_000
 
 _LOADS = ("size", "tokens", "rows")
-# A group is heavy above this fraction of a shard, so there are fewer than this many heavy groups per shard.
+# A group is heavy above this fraction of a shard, so per shard and load there are fewer heavy groups than this.
 _HEAVY_PER_SHARD = 256
+# A lane's part of a shard holds at least this many of its groups. Groups that are too big for that get their own lanes.
+_LEAST_PER_LANE_PART = 8
+# Without this room for overfilling, all the tiniest groups would end up in the last shard that has bytes to spare.
+_LEEWAY = 0.0003
+# Where the loads cannot all be even, a miss in bytes counts as much as a fourfold one in tokens or rows.
+_EMPHASIS = (4, 1, 1)
 _PAGE_ROWS = 500_000
 
 
@@ -92,14 +98,16 @@ def _cut_oversized(rows: DataFrame, share: float) -> DataFrame:
 def _place(groups: DataFrame, totals: np.ndarray, shards: int, lane_groups: int) -> DataFrame:
     """``(group, shard)`` for all groups."""
     share = np.maximum(totals, 1) / shards
-    is_heavy = F.col("size") > share[0] / _HEAVY_PER_SHARD
+    bulk = F.greatest(*(F.col(load) / part for load, part in zip(_LOADS, share.tolist())))
+    is_heavy = bulk > 1 / _HEAVY_PER_SHARD
     room = np.ones((shards, len(_LOADS)))
     heavy = materialize(_pack_lanes(groups.where(is_heavy).withColumn("lane", F.lit("heavy")), room, share))
     left = room.copy()
     for shard, *load in heavy.groupBy("shard").agg(*_sums()).collect():
         left[shard] -= np.array(load) / share
 
-    light = groups.where(~is_heavy).withColumn("scale", F.floor(F.log2("size") / 2))
+    ordinary = lane_groups / _LEAST_PER_LANE_PART / max(float(totals[2]), 1)
+    light = groups.where(~is_heavy).withColumn("scale", F.greatest(F.ceil(F.log2(bulk / ordinary) / 2), F.lit(0)))
     lanes = light.groupBy("scale").agg(F.ceil(F.count("*") / lane_groups).alias("lanes"))
     lane = F.xxhash64("scale", F.pmod("group", F.col("lanes")))
     # There is one row of lane counts for each power of four.
@@ -113,9 +121,11 @@ def _pack_lanes(groups: DataFrame, room: np.ndarray, share: np.ndarray) -> DataF
     parts = free / free.sum(axis=0)
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.select(["group", *_LOADS]).sort_by([("size", "descending"), ("group", "ascending")])
         loads = np.column_stack([lane[load].to_numpy() for load in _LOADS]) / share
-        return lane.append_column("shard", pa.array(pack(loads, parts * loads.sum(axis=0)), pa.int32()))
+        order = np.lexsort((lane["group"].to_numpy(), -loads.sum(axis=1)))
+        weighted = loads[order] * _EMPHASIS
+        chosen = pack(weighted, parts * weighted.sum(axis=0))
+        return lane.select(["group", *_LOADS]).take(order).append_column("shard", pa.array(chosen))
 
     schema = "group long, size long, tokens long, rows long, shard int"
     return spread(groups, "lane").groupBy("lane").applyInArrow(pack_lane, schema)
@@ -127,9 +137,10 @@ def pack(loads: np.ndarray, capacities: np.ndarray) -> np.ndarray:
     Only the first dimension is a hard limit. A load that fits nowhere goes where that has the most room.
     """
     room, bins = capacities.astype(float), np.zeros(len(loads), np.int32)
-    limit = room[:, 0]
+    limit, leeway = room[:, 0], _LEEWAY * capacities[:, 0].mean()
     for number, load in enumerate(loads):
-        best = np.where(limit >= load[0], room @ load, -np.inf).argmax()
-        bins[number] = best = best if limit[best] >= load[0] else limit.argmax()
+        fits = limit >= load[0] - leeway
+        best = np.where(fits, room @ load, -np.inf).argmax()
+        bins[number] = best = best if fits[best] else limit.argmax()
         room[best] -= load
     return bins
