@@ -105,9 +105,10 @@ def train(
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     sizes = class_sizes(labelled, "lang") or {UNDETERMINED: 1}
     sample = spread(training_sample(labelled, "lang", sizes, max(sample_size // len(sizes), 1)))
-    described = sample.select("lang", F.xxhash64("text").alias("order"), per_text(_packed, pa.binary()).alias("features"))
+    described = sample.select("lang", F.xxhash64("text").alias("order"), per_text(_packed, pa.binary()).alias("packed"))
     rows = described.toArrow().sort_by([("order", "ascending"), ("lang", "ascending")])
-    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(-1, _FEATURES).astype(np.float32)
+    packed = np.frombuffer(b"".join(rows["packed"].to_pylist()), np.float16)
+    features = packed.reshape(-1, _FEATURES).astype(np.float32)
     languages = np.array(rows["lang"].to_pylist(), object)
     family_of = {language: family for family, members in families.items() for language in members}
     kin = np.array([family_of.get(language, language) for language in languages], object)

@@ -28,7 +28,8 @@ def _gnu(short: str, name: str, version: str) -> list[Template]:
     license = f"{short}-{float(version)}"
     header = (
         f"is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
-        f"by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+        f"by the Free Software Foundation; either version {version} of the License, or (at your option) any later "
+        "version."
     )
     names = [f"GNU {name}, version {version}", f"GNU {name} v{version}", f"{short}v{version}", license]
     return [Template(license, "copyleft", header, f"{name} {version}"), *_notices(license, "copyleft", *names)]
@@ -38,7 +39,8 @@ def _creative_commons(code: str, terms: str, category: str) -> list[Template]:
     return [
         notice
         for version in ("3.0", "4.0")
-        for notice in _notices(f"CC-{code}-{version}", category, f"CC {code} {version}", f"Creative Commons {terms} {version}")
+        for name in (f"CC {code}", f"Creative Commons {terms}")
+        for notice in _notices(f"CC-{code}-{version}", category, f"{name} {version}")
     ]
 
 

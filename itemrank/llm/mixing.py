@@ -87,7 +87,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, targets: Targets
     """
     rated, names = _rated(docs, classifier, targets), F.lit(list(classifier.domains))
     likeliest = F.get(names, (F.array_position("posterior", F.array_max("posterior")) - 1).cast("int"))
-    memberships = F.zip_with(names, "posterior", lambda name, share: F.struct(name.alias("domain"), share.alias("share")))
+    memberships = F.arrays_zip(names.alias("domain"), F.col("posterior").alias("share"))
     return rated.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
         "doc_id", "source", "tokens", likeliest.alias("domain"), memberships.alias("memberships"), "rate", "copies"
     )
@@ -151,7 +151,7 @@ def _rated(docs: DataFrame, classifier: DomainClassifier, targets: Targets) -> D
 def _source_names(members: DataFrame, targets: Targets) -> list[str]:
     if targets.sources is not None:
         return sorted(targets.sources)
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum(F.col("tokens") * F.col("repeats")).alias("size"))
+    sizes = members.dropna(subset="source").groupBy("source").agg(F.expr("sum(tokens * repeats) AS size"))
     return sorted(row.source for row in sizes.orderBy(F.desc("size"), "source").take(targets.largest_sources))
 
 

@@ -43,7 +43,8 @@ def similar_sets(stored: Sets, probes: Sets | None, percent: int) -> Iterator[tu
     if probes is None:
         sizes, reach = stored.sizes, np.argsort(tree.members)
     else:
-        symbols, sizes, reach = _symbols(probes, vocabulary), probes.sizes, np.full(len(probes.sizes), len(stored.sizes))
+        symbols = _symbols(probes, vocabulary)
+        sizes, reach = probes.sizes, np.full(len(probes.sizes), len(stored.sizes))
     width = len(vocabulary) // 64 + 1
     at_once = max(_PROBE_CELLS // width, 1)
     for first in range(0, len(sizes), at_once):

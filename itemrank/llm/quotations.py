@@ -163,9 +163,10 @@ def _branches(links: DataFrame, page_messages: int) -> DataFrame:
     pieced = materialize(joined.select(*links.columns, continues.alias("continues"), piece.alias("piece")))
 
     inside = F.col("number") - F.col("piece")
-    heads = pieced.where((inside == 0) & F.col("continues")).select("thread", "piece", F.col("reply_to").alias("number"))
+    heads = pieced.where((inside == 0) & F.col("continues")).selectExpr("thread", "piece", "reply_to AS number")
     parents = pieced.select("thread", "number", F.col("piece").alias("branch"), (inside + 1).alias("offset"))
-    placed = pieced.join(_trace_back(heads.join(parents, ["thread", "number"]).drop("number")), ["thread", "piece"], "left")
+    origins = _trace_back(heads.join(parents, ["thread", "number"]).drop("number"))
+    placed = pieced.join(origins, ["thread", "piece"], "left")
     position = F.coalesce("offset", F.lit(0)) + inside
     return placed.select(*links.columns, F.coalesce("branch", "piece").alias("branch"), position.alias("position"))
 

@@ -37,6 +37,7 @@ def ordered_sets(docs: DataFrame, words: int, percent: int, block_bytes: int = B
     blocks = max(total // block_bytes + 1, 2 * cores(docs.sparkSession))
     texts = docs.select(*named(identity()), F.col("text").cast("string"))
     block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks))
+    # Both passes over the texts read this one shuffle.
     by_block = texts.withColumn("block", block).repartition("block")
 
     def count(rows: pa.Table) -> pa.Table:
@@ -48,7 +49,7 @@ def ordered_sets(docs: DataFrame, words: int, percent: int, block_bytes: int = B
     counts = by_block.groupBy("block").applyInArrow(count, "sender long, bucket long, keys binary, counts binary")
     levels = counts.groupBy("bucket").applyInArrow(_levels, "sender long, bucket long, keys binary, levels binary")
     schema = "doc_id long, text_hash long, n_shingles long, fingerprint binary, elements array<long>"
-    return by_block.toDF(*by_block.columns).groupBy("block").cogroup(levels.groupBy("sender")).applyInArrow(order, schema)
+    return by_block.groupBy("block").cogroup(levels.groupBy("sender")).applyInArrow(order, schema)
 
 
 def _shingle_sets(column: pa.ChunkedArray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -106,7 +107,7 @@ def _levels(reports: pa.Table) -> pa.Table:
     order, starts = tagged.astype(np.uint32), run_starts(tagged >> 32)
     totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
     levels = np.zeros(len(keys), np.uint16)
-    levels[order] = np.repeat((_LEVELS_PER_DOUBLING * np.log2(totals)).astype(np.uint16), np.diff(starts, append=len(keys)))
+    levels[order] = np.repeat(_LEVELS_PER_DOUBLING * np.log2(totals), np.diff(starts, append=len(keys)))
     shared = np.flatnonzero(levels)
     bounds = np.searchsorted(shared, offsets(lengths))
     answers = reports.select(["sender", "bucket"]).append_column("keys", _packed(keys[shared], bounds))
