@@ -15,20 +15,28 @@ from itemrank.functions.vectors import SUPPLIED_DIMENSIONS
 from itemrank.operators import genres, profiles
 from itemrank.operators.als import Settings
 from itemrank.operators.live import WINDOW_SIZE
-from itemrank.plans import deliveries, loading, refresh, search
+from itemrank.operators.ratings import training_triples
+from itemrank.plans import deliveries, loading, refresh, search, serving
 from itemrank.plans.adhoc import run_sql
 from itemrank.plans.comparison import compare_methods
 from itemrank.plans.content import run_content
-from itemrank.plans.factors import run_offline, search_settings, train_until_converged
-from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, backfill, neighbour_vectors, publish_neighbours
+from itemrank.plans.factors import learn_model, publish_likely_next, run_offline, search_settings, train_until_converged
+from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, backfill, refresh_neighbours
 from itemrank.plans.loading import Delivery
-from itemrank.plans.statistics import fold_in_rating_file, publish_statistics, read_labels, run_statistics
+from itemrank.plans.statistics import (
+    fold_in_rating_file,
+    publish_statistics,
+    read_labels,
+    run_statistics,
+    store_monthly_totals,
+)
 from itemrank.runtime import build_session
 from itemrank.sources import delimited, schemas
-from itemrank.sources.connectors import Connector, write_bucketed, write_table
+from itemrank.sources.connectors import Connector, replace_table, write_bucketed, write_table
 from itemrank.sources.feeds import Feed
+from itemrank.sources.messages import decode_messages
 from itemrank.sources.search import DEFAULT_INDEX, DOCUMENTS_PER_FILE
-from itemrank.sources.tables import Warehouse
+from itemrank.sources.tables import Retention, Warehouse
 from itemrank.streaming import ingest, recommendations
 from itemrank.streaming import statistics as running_statistics
 from itemrank.streaming.recent import keep_recent_ratings
@@ -75,10 +83,12 @@ def merge_movies(warehouse: Warehouse, file: str):
 
 @command
 def merge_ratings(warehouse: Warehouse, file: str):
-    """Merge a rating file into each user's current rating per movie, starting from the loaded ratings."""
+    """Add a rating file to the ratings that all jobs read, and to each user's current rating per movie."""
+    lines = delimited.read_lines(warehouse.spark, file)
     if not warehouse["current_ratings"].exists():
         deliveries.store_current_ratings(_stored(warehouse, "ratings"), warehouse)
-    deliveries.merge_rating_file(delimited.read_lines(warehouse.spark, file), warehouse)
+    deliveries.merge_rating_file(lines, warehouse)
+    deliveries.add_rating_file(lines, warehouse)
 
 
 @command
@@ -103,17 +113,24 @@ def statistics(
     movies: str | None = None,
     labels: str | None = None,
     list_size: int = 10,
+    output: Connector | None = None,
 ):
     """Publish rating counts, monthly counts, average scores and each genre's best movies."""
     ratings, movies = ratings or warehouse.path("ratings"), movies or warehouse.path("movies")
-    run_statistics(ratings, movies, warehouse, labels=labels, list_size=list_size)
+    run_statistics(ratings, movies, warehouse, labels=labels, list_size=list_size, output=output)
 
 
 @command
-def add_to_statistics(warehouse: Warehouse, file: str, labels: str | None = None, list_size: int = 10):
-    """Fold a rating file into the published statistics without reading the old ratings again."""
-    fold_in_rating_file(delimited.read_lines(warehouse.spark, file), warehouse)
-    publish_statistics(_genre_members(warehouse, labels), warehouse, list_size)
+def add_to_statistics(
+    warehouse: Warehouse, file: str, labels: str | None = None, list_size: int = 10, output: Connector | None = None
+):
+    """Add a rating file to the ratings, and fold it into the statistics without reading the old ratings again."""
+    lines, ratings = delimited.read_lines(warehouse.spark, file), warehouse["ratings"]
+    if not warehouse["monthly_totals"].exists():
+        store_monthly_totals(ratings.read(), warehouse, ratings.required_version().marks)
+    deliveries.add_rating_file(lines, warehouse)
+    fold_in_rating_file(lines, warehouse)
+    publish_statistics(_genre_members(warehouse, labels), warehouse, list_size, output)
 
 
 @command
@@ -123,10 +140,20 @@ def offline(
     ratings: str | None = None,
     user_list_size: int = 10,
     movie_list_size: int = 20,
+    recall: float | None = None,
+    output: Connector | None = None,
 ):
     """Learn the factor model, and publish each user's top movies and each movie's similar movies."""
-    ratings = ratings or warehouse.path("ratings")
-    run_offline(ratings, warehouse, settings, user_list_size=user_list_size, movie_list_size=movie_list_size)
+    sizes = {"user_list_size": user_list_size, "movie_list_size": movie_list_size}
+    run_offline(ratings or warehouse.path("ratings"), warehouse, settings, recall=recall, output=output, **sizes)
+
+
+@command
+def likely_next(warehouse: Warehouse, settings: Settings, list_size: int = 10, output: Connector | None = None):
+    """Publish each user's best unseen movies by the factor model, allowing for how often each was rated."""
+    model = learn_model(warehouse.path("ratings"), warehouse, settings)
+    publish_likely_next(model, training_triples(_stored(warehouse, "ratings")), warehouse, list_size)
+    serving.send_tables(warehouse, output, "user_recs")
 
 
 @command
@@ -143,9 +170,15 @@ def choose_model(warehouse: Warehouse, ratings: str | None = None):
 
 
 @command
-def content(warehouse: Warehouse, movies: str | None = None, list_size: int = 10):
+def content(
+    warehouse: Warehouse,
+    movies: str | None = None,
+    list_size: int = 10,
+    share: float | None = None,
+    output: Connector | None = None,
+):
     """Publish each movie's most similar movies by description."""
-    run_content(movies or warehouse.path("movies"), warehouse, list_size=list_size)
+    run_content(movies or warehouse.path("movies"), warehouse, list_size=list_size, share=share, output=output)
 
 
 @command
@@ -168,9 +201,10 @@ def neighbours(
     vectors: str | None = None,
     dimensions: int = SUPPLIED_DIMENSIONS,
     size: int = NEIGHBOURS_PER_MOVIE,
+    recall: float | None = None,
 ):
     """Publish neighbour lists from given vectors or the learned model. A running live job switches to them."""
-    publish_neighbours(neighbour_vectors(warehouse, vectors, dimensions), warehouse, size)
+    refresh_neighbours(vectors, warehouse, dimensions, size, recall)
 
 
 @command
@@ -205,11 +239,12 @@ def live_statistics(warehouse: Warehouse, feed: Feed, labels: str | None = None,
 
 @command
 def live_ratings(warehouse: Warehouse, feed: Feed, every: str | None = None):
-    """Keep each user's recent events and current rating per movie up to date from a folder of event files."""
+    """Add a folder of event files to the ratings that all jobs read, and to users' recent and current ratings."""
     events = feed.records(warehouse.spark, schemas.EVENT)
     wait_for(
         ingest.keep_latest_ratings(events, _stored(warehouse, "ratings"), warehouse, every),
         keep_recent_ratings(events, warehouse, every=every),
+        ingest.add_events(events, warehouse, every=every),
     )
 
 
@@ -217,7 +252,7 @@ def live_ratings(warehouse: Warehouse, feed: Feed, every: str | None = None):
 def live_unseen(warehouse: Warehouse, feed: Feed, every: str | None = None):
     """Keep the unrated neighbours of each user's latest movie current from a folder of event files."""
     events = feed.records(warehouse.spark, schemas.EVENT)
-    wait_for(recommendations.keep_unseen_candidates(events, warehouse["ratings_by_user"], warehouse, every))
+    wait_for(recommendations.keep_unseen_candidates(events, _stored(warehouse, "ratings"), warehouse, every=every))
 
 
 @command
@@ -228,14 +263,29 @@ def live_tags(warehouse: Warehouse, feed: Feed, every: str | None = None):
 
 @command
 def ingest_messages(warehouse: Warehouse, feed: Feed, every: str | None = None):
-    """Decode a folder of raw rating messages into typed events, once each."""
-    wait_for(*ingest.ingest_messages(feed.records(warehouse.spark, schemas.MESSAGE), warehouse, every))
+    """Decode a folder of raw rating messages into typed events, once each, and add them to any loaded ratings."""
+    messages = feed.records(warehouse.spark, schemas.MESSAGE)
+    running = ingest.ingest_messages(messages, warehouse, every)
+    if warehouse["ratings"].exists():
+        running.append(ingest.add_events(decode_messages(messages).where("valid"), warehouse, "added_messages", every))
+    wait_for(*running)
 
 
 @command
 def ingest_files(warehouse: Warehouse, path: str, files_per_batch: int | None = None, every: str | None = None):
-    """Load rating files as they land in a folder."""
-    wait_for(*ingest.load_rating_files(Feed(path, "text", files_per_batch).lines(warehouse.spark), warehouse, every))
+    """Load rating files as they land in a folder, and add them to any loaded ratings."""
+    lines = Feed(path, "text", files_per_batch).lines(warehouse.spark)
+    running = ingest.load_rating_files(lines, warehouse, every)
+    if warehouse["ratings"].exists():
+        landed = delimited.check_lines(lines, delimited.RATINGS).records()
+        running.append(ingest.keep_adding_ratings(landed, warehouse, "added_files", every))
+    wait_for(*running)
+
+
+@command
+def fetch(warehouse: Warehouse, table: str, ids: str, rows: int = 20):
+    """Show the rows of a keyed table, such as user_recs or ratings_by_user, for some comma-separated ids."""
+    serving.fetch(warehouse, table, map(int, ids.split(","))).show(rows, truncate=False)
 
 
 @command
@@ -262,9 +312,13 @@ def bucket(warehouse: Warehouse, table: str, key: str, buckets: int = 256):
 
 
 @command
-def send(warehouse: Warehouse, table: str, format: str, options: str = "{}", mode: str = "errorifexists"):
+def send(warehouse: Warehouse, table: str, format: str, options: str = "{}", mode: str = "replace"):
     """Copy a table to any Spark data source, such as a serving store. Its options are given as a JSON object."""
-    write_table(warehouse[table].read(), Connector(format, json.loads(options)), mode)
+    rows, target = warehouse[table].read(), Connector(format, json.loads(options))
+    if mode == "replace":
+        replace_table(rows, target)
+    else:
+        write_table(rows, target, mode)
 
 
 @command
@@ -277,7 +331,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 1 if it refuses its input."""
     options = vars(_parser().parse_args(arguments))
     function = COMMANDS[options["command"]]
-    options["warehouse"] = Warehouse(build_session(f"itemrank {options['command']}"), options["warehouse"])
+    retention = None if options["retain_seconds"] is None else Retention(options["retain_seconds"])
+    options["warehouse"] = Warehouse(build_session(f"itemrank {options['command']}"), options["warehouse"], retention)
     try:
         _call(function, options)
     except (loading.DeliveryRefused, schemas.SchemaMismatch, FileNotFoundError, AnalysisException) as refusal:
@@ -290,7 +345,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("itemrank", description="Spark jobs behind a movie rating site.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
-        _add_options(commands.add_parser(name, help=function.__doc__, description=function.__doc__), function)
+        own = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        _add_options(own, function)
+        own.add_argument("--retain-seconds", type=float, help="remove this run's folders so long after their last use")
     return parser
 
 
@@ -301,6 +358,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
+        elif Connector in get_args(kind):
+            parser.add_argument(flag, type=_connector, help='such as {"format": "orc", "path": "/served/{table}"}')
         elif default is parameter.empty:
             parser.add_argument(flag, required=True)
         else:
@@ -308,6 +367,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, type=(get_args(kind) or [kind])[0], default=default, help=hint)
 
 
+def _connector(text: str) -> Connector:
+    options = json.loads(text)
+    return Connector(options.pop("format", "parquet"), options)
+
+
 def _call(function: Callable, options: dict) -> object:
     arguments = [
         _call(parameter.annotation, options) if parameter.annotation in _OPTION_GROUPS else options[name]

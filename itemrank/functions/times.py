@@ -47,6 +47,11 @@ def to_epoch_micros(time: Column | str) -> Column:
     return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
 
 
+def whole_seconds(micros: str) -> Column:
+    """A column of microseconds in seconds, rounded down."""
+    return F.expr(f"({micros} - pmod({micros}, 1000000)) div 1000000")
+
+
 def from_epoch_micros(micros: Column | str) -> Column:
     """The zoneless UTC time at so many microseconds since the epoch."""
     return F.expr(_EPOCH) + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")

@@ -14,13 +14,9 @@ from itemrank.kernels.arrays import as_lists, gathered, ranges, runs
 RECORD = np.dtype(
     [("uid", "<i8"), ("micros", "<i8"), ("is_live", "?"), ("event_id", "<i8"), ("mid", "<i8"), ("score", "<f8")]
 )
-# Users whose ids differ only in this many low bits form a group that shares one entry of the stream's state.
-# Python is then called once per group rather than once per user, and no entry holds more than 1,024 windows.
-GROUP_ID_BITS = 10
 
 # How much is held at a time.
 _RECORDS_PER_TRIM = 250_000
-_GROUPS_PER_BATCH = 64
 
 
 def from_bytes(chunks: Iterable[bytes]) -> np.ndarray:
@@ -35,25 +31,40 @@ def latest(records: np.ndarray, size: int) -> np.ndarray:
     return distinct.take(ranges(starts, np.minimum(lengths, size)))
 
 
-def trim(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Rows with the fields of a record as ``(group, records)``, without those that cannot be among the latest."""
-    for (records,) in gathered(([_as_records(batch)] for batch in batches), _RECORDS_PER_TRIM):
-        kept = latest(records, size)
-        group = kept["uid"] >> GROUP_ID_BITS
-        starts, _ = runs(group)
-        per_group = [part.tobytes() for part in np.split(kept, starts[1:])]
-        yield pa.record_batch({"group": group[starts], "records": per_group})
+def trim(batches: Iterable[pa.RecordBatch], size: int, groups: int | None) -> Iterator[pa.RecordBatch]:
+    """Rows with the fields of a record as ``(group, records)``, without those that cannot be among the latest.
+
+    A group is one user or, with a number of ``groups``, the users with one hash.
+    """
+    for kept in _latest_of(batches, size):
+        group = kept["uid"]
+        if groups:
+            group = ((group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32) % groups).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        starts, _ = runs(group[order])
+        per_group = [part.tobytes() for part in np.split(kept[order], starts[1:])]
+        yield pa.record_batch({"group": group[order[starts]], "records": per_group})
+
+
+def newest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the fields of a record, without most of those that are not their user's latest."""
+    for kept in _latest_of(batches, 1):
+        yield pa.record_batch({name: kept[name].copy() for name in RECORD.names})
 
 
 def as_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``records`` that are results of ``latest`` as one row of arrays per user."""
     fields = {"mids": "mid", "scores": "score", "event_ids": "event_id", "micros": "micros"}
-    for batch in batches:
-        for first in range(0, len(batch), _GROUPS_PER_BATCH):
-            records = from_bytes(batch["records"][first : first + _GROUPS_PER_BATCH].to_pylist())
-            starts, lengths = runs(records["uid"])
-            arrays = {column: as_lists(records[field].copy(), lengths) for column, field in fields.items()}
-            yield pa.record_batch({"uid": records["uid"][starts], **arrays})
+    entries = ([from_bytes([chunk.as_py()])] for batch in batches for chunk in batch["records"])
+    for (records,) in gathered(entries, _RECORDS_PER_TRIM):
+        starts, lengths = runs(records["uid"])
+        arrays = {column: as_lists(records[field].copy(), lengths) for column, field in fields.items()}
+        yield pa.record_batch({"uid": records["uid"][starts], **arrays})
+
+
+def _latest_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    for (records,) in gathered(([_as_records(batch)] for batch in batches), _RECORDS_PER_TRIM):
+        yield latest(records, size)
 
 
 def _as_records(batch: pa.RecordBatch) -> np.ndarray:

@@ -6,15 +6,19 @@ unit_weight) and ``content_similar_movies`` (mid, recs).
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from itemrank.operators import content
-from itemrank.runtime import materialize
+from itemrank.plans.serving import send_tables
+from itemrank.runtime import materialize, scratch_scope
 from itemrank.sources import schemas
-from itemrank.sources.connectors import Location, read_table
+from itemrank.sources.connectors import Connector, Location, read_table
 from itemrank.sources.tables import Table, Warehouse
 
 
+@scratch_scope()
 def store_term_weights(movies: DataFrame, warehouse: Warehouse) -> Table:
     """Replace ``vocabulary`` and ``term_weights`` from the catalogue's descriptions."""
     corpus = content.description_corpus(movies)
@@ -22,10 +26,24 @@ def store_term_weights(movies: DataFrame, warehouse: Warehouse) -> Table:
     return warehouse["term_weights"].replace(content.weigh(corpus.terms, vocabulary))
 
 
-def run_content(movies: Location, warehouse: Warehouse, *, list_size: int = 10) -> Table:
-    """Check the catalogue against its schema, then replace all three tables."""
+@scratch_scope()
+def run_content(
+    movies: Location,
+    warehouse: Warehouse,
+    *,
+    list_size: int = 10,
+    share: float | None = None,
+    output: Connector | None = None,
+) -> Table:
+    """Check the catalogue against its schema, then replace all three tables, and the lists in ``output`` too.
+
+    The lists are exact, unless a ``share`` of the exact lists' similarity is said to be enough.
+    """
     weights = store_term_weights(read_table(warehouse.spark, movies, schemas.MOVIE), warehouse).read()
-    return warehouse["content_similar_movies"].replace(content.similar_movies(weights, list_size))
+    search = content.similar_movies if share is None else partial(content.nearly_most_similar, share=share)
+    lists = warehouse["content_similar_movies"].replace(search(weights, list_size), keyed_by="mid")
+    send_tables(warehouse, output, "content_similar_movies")
+    return lists
 
 
 def place_new_movies(new_movies: DataFrame, warehouse: Warehouse, list_size: int = 10) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from itemrank.functions.numbers import is_finite
 from itemrank.operators.ranking import first_per_group
 from itemrank.plans.loading import with_quarantine
+from itemrank.runtime import scratch_scope
 from itemrank.sources import delimited, schemas
+from itemrank.sources.connectors import content_mark
 from itemrank.sources.delimited import CheckedLines
 from itemrank.sources.tables import Table, Warehouse
 
@@ -22,6 +24,7 @@ def last_line_per_movie(file: CheckedLines) -> DataFrame:
     return first_per_group(file.valid(), ["mid"], last_first).select(*schemas.MOVIE.names)
 
 
+@scratch_scope()
 def merge_movie_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert numbered movie lines into ``movies``; a movie's last valid line becomes its only row.
 
@@ -38,6 +41,28 @@ def merge_movie_file(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return delivered.select("mid").join(known, "mid", "left").fillna("inserted", ["origin"])
 
 
+@scratch_scope()
+def add_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
+    """Append a file's valid lines to ``ratings``, the table that all jobs read. No rating replaces another.
+
+    A file whose lines were added before is skipped, under whatever name it comes. Invalid lines go to
+    ``ratings_quarantine``.
+    """
+    mark = content_mark(lines.select("line"))
+    return with_quarantine(
+        lines, delimited.RATINGS, warehouse, lambda file: add_ratings(file.records(), warehouse, mark=mark)
+    )
+
+
+def add_ratings(
+    ratings: DataFrame, warehouse: Warehouse, *, mark: str | None = None, batch: tuple[str, int] | None = None
+) -> Table:
+    """Append materialized rows to ``ratings``, and to its copy by user if there is one; see ``Table.append``."""
+    if warehouse["ratings_by_user"].exists():
+        warehouse["ratings_by_user"].append(ratings, mark=mark, batch=batch)
+    return warehouse["ratings"].append(ratings, mark=mark, batch=batch)
+
+
 def _current(ratings: DataFrame, delivered: bool) -> DataFrame:
     flagged = ratings.where(is_finite("score")).withColumn("delivered", F.lit(delivered))
     return first_per_group(flagged, ["uid", "mid"], [F.desc("timestamp"), F.desc("score")])
@@ -48,6 +73,7 @@ def store_current_ratings(ratings: DataFrame, warehouse: Warehouse) -> Table:
     return warehouse["current_ratings"].replace(_current(ratings, delivered=False))
 
 
+@scratch_scope()
 def merge_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
     """Upsert rating lines into ``current_ratings``. An older line never replaces a newer rating.
 

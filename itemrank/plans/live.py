@@ -4,38 +4,73 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from itemrank.functions.numbers import RANKING_SCALE
 from itemrank.functions.vectors import SUPPLIED_DIMENSIONS, is_usable
+from itemrank.kernels.dense import Search
 from itemrank.operators import live
+from itemrank.operators.cell_search import nearly_best_matches
 from itemrank.operators.vector_search import similar_movies
 from itemrank.plans.factors import load_model
+from itemrank.runtime import scratch_scope
 from itemrank.sources import schemas
-from itemrank.sources.connectors import Location, read_table
-from itemrank.sources.tables import Table, Warehouse
+from itemrank.sources.connectors import Location, input_mark, read_table
+from itemrank.sources.tables import Table, Version, Warehouse
 
 NEIGHBOURS_PER_MOVIE = 20
 
 
-def neighbour_vectors(
-    warehouse: Warehouse, supplied: Location | None, dimensions: int = SUPPLIED_DIMENSIONS
+def neighbour_lists(
+    movie_vectors: DataFrame, size: int = NEIGHBOURS_PER_MOVIE, recall: float | None = None
 ) -> DataFrame:
-    """The usable ones of the ``supplied`` movie vectors, or without any, those of the stored factor model."""
-    if supplied is None:
-        return load_model(warehouse).movies
-    return read_table(warehouse.spark, supplied, schemas.MOVIE_VECTOR).where(is_usable(dimensions=dimensions))
+    """``(mid, recs)``: each movie's nearest others with a positive cosine; all, or ``recall`` of them."""
+    if recall is None:
+        return similar_movies(movie_vectors, size, positive_only=True)
+    search = Search(size, cosine=True, skip_self=True, above=1 / RANKING_SCALE)
+    return nearly_best_matches(movie_vectors, "mid", movie_vectors, search, recall)
+
 
+@scratch_scope()
+def publish_neighbours(
+    movie_vectors: DataFrame,
+    warehouse: Warehouse,
+    size: int = NEIGHBOURS_PER_MOVIE,
+    recall: float | None = None,
+    mark: str | None = None,
+) -> Table:
+    """Replace ``neighbours`` (mid, recs). A running live job switches all users to the new lists at once."""
+    return warehouse["neighbours"].replace(neighbour_lists(movie_vectors, size, recall), keyed_by="mid", mark=mark)
 
-def neighbour_lists(movie_vectors: DataFrame, size: int = NEIGHBOURS_PER_MOVIE) -> DataFrame:
-    """``(mid, recs)``: each movie's nearest others by cosine, as far as that is positive."""
-    return similar_movies(movie_vectors, size, positive_only=True)
 
+def refresh_neighbours(
+    supplied: Location | None,
+    warehouse: Warehouse,
+    dimensions: int = SUPPLIED_DIMENSIONS,
+    size: int = NEIGHBOURS_PER_MOVIE,
+    recall: float | None = None,
+) -> None:
+    """Publish the neighbours by the usable ``supplied`` vectors, or else the factor model, unless just those are."""
+    spark = warehouse.spark
+    mark = input_mark(spark, supplied or warehouse.path("factor_model"), settings=(dimensions, size, recall))
+    if warehouse["neighbours"].has(mark):
+        return
+    if supplied is None:
+        vectors = load_model(warehouse).movies
+    else:
+        vectors = read_table(spark, supplied, schemas.MOVIE_VECTOR).where(is_usable(dimensions=dimensions))
+    publish_neighbours(vectors, warehouse, size, recall, mark)
 
-def publish_neighbours(movie_vectors: DataFrame, warehouse: Warehouse, size: int = NEIGHBOURS_PER_MOVIE) -> Table:
-    """Replace ``neighbours`` (mid, recs). A running live job switches to the new lists with its next batch."""
-    return warehouse["neighbours"].replace(neighbour_lists(movie_vectors, size))
+
+def model_mark(neighbours: Version) -> str:
+    """What ``live_recs`` is marked with once all its lists follow from this version of ``neighbours``."""
+    return f"neighbours-{neighbours.number}"
 
 
 def backfill(ratings: DataFrame, warehouse: Warehouse, window_size: int = live.WINDOW_SIZE) -> Table:
-    """Replace ``live_recs`` (uid, recs) with every user's list as of their latest stored rating."""
-    windows = live.as_windows(live.recent_ratings(ratings, window_size))
-    lookup = live.neighbour_lookup(warehouse["neighbours"].read())
-    return warehouse["live_recs"].replace(live.live_lists(windows, lookup))
+    """Replace ``live_recs`` (uid, recs) with every user's list as of their latest stored rating.
+
+    Those ratings are kept as ``starting_ratings``, from which the live job continues.
+    """
+    recent = warehouse["starting_ratings"].replace(live.recent_ratings(ratings, window_size)).read()
+    version = warehouse["neighbours"].required_version()
+    lists = live.live_lists(live.as_windows(recent), live.neighbour_lookup(warehouse["neighbours"].read(version)))
+    return warehouse["live_recs"].replace(lists, keyed_by="uid", mark=model_mark(version))

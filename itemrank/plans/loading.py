@@ -6,22 +6,25 @@ user, ``quarantine`` with the invalid lines, ``load_report``, and the bulk files
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass
 from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from itemrank.operators.tags import with_tags
-from itemrank.runtime import run_together, small_frame, spread_small_scan
+from itemrank.runtime import run_together, scratch_scope, small_frame, spread_small_scan
 from itemrank.sources import delimited
+from itemrank.sources.commits import commit_together, committed_together
 from itemrank.sources.connectors import input_mark
 from itemrank.sources.delimited import CheckedLines, LineFormat
 from itemrank.sources.search import DEFAULT_INDEX, BulkExport
 from itemrank.sources.tables import Table, Warehouse
 
 REPORT_SCHEMA = "source string, lines bigint, bad_lines bigint, accepted boolean, stored_rows bigint"
+# Later files are merged into these. They are built from a load when first needed, so the next load drops them.
+DERIVED_TABLES = ("current_ratings", "search_documents", "monthly_totals")
 
 Result = TypeVar("Result")
 
@@ -40,13 +43,14 @@ class Delivery:
 
 
 class DeliveryRefused(ValueError):
-    """A strict load found invalid lines. ``report`` has the figures, and the quarantine table the lines."""
+    """A strict load found invalid lines. ``report`` has the figures, and the table ``refused_lines`` the lines."""
 
     def __init__(self, bad_lines: Mapping[str, int], report: DataFrame):
         super().__init__("Invalid lines: " + ", ".join(f"{count} in {source}" for source, count in bad_lines.items()))
         self.report = report
 
 
+@scratch_scope()
 def load(
     delivery: Delivery,
     warehouse: Warehouse,
@@ -57,35 +61,37 @@ def load(
 ) -> DataFrame:
     """Replace the stored tables with the delivery's valid lines, and return a report with one row per file.
 
-    With ``strict``, one invalid line raises ``DeliveryRefused`` and leaves the stored tables as they were. All
-    tables are written before any is committed. The report is committed last and marks the load as finished: the
-    same files are not loaded again, while a load that stopped earlier is simply repeated.
+    With ``strict``, one invalid line raises ``DeliveryRefused`` and leaves all outputs as they were. Tables, export,
+    quarantine and report are written first and then switched by one commit, so a stop changes nothing either. The
+    same files are not loaded again as long as every output is still exactly what their load wrote.
     """
-    spark = warehouse.spark
+    spark, report, copies = warehouse.spark, warehouse["load_report"], _keyed_copies(delivery)
     mark = input_mark(spark, *astuple(delivery), settings=(strict, buckets, index))
-    report = warehouse["load_report"]
-    if report.has(mark) and all(warehouse[layout.source].has(mark) for layout in delivery.paths()):
+    exports = [search_export(warehouse)] if delivery.tags else []
+    outputs = [report, *exports, *(warehouse[name] for name in ("quarantine", *copies))]
+    if report.has(mark) and committed_together(*outputs):
         return report.read()
 
     checks = (partial(_check_file, spark, path, layout) for layout, path in delivery.paths().items())
     files, figures = zip(*run_together(spark, *checks))
-    set_aside = partial(quarantine, warehouse["quarantine"], *files)
     bad_lines = {source: bad for source, _, bad in figures if bad}
     if strict and bad_lines:
-        set_aside()
+        quarantine(warehouse["refused_lines"], *files)
         raise DeliveryRefused(bad_lines, small_frame(spark, [(*row, False, 0) for row in figures], REPORT_SCHEMA))
 
-    records = {file.layout.source: file.records() for file in files}
-    actions = [partial(_stage_tables, records, warehouse, buckets, mark), set_aside]
-    if delivery.tags:
-        documents = with_tags(records["movies"], records["tags"])
-        actions.append(partial(search_export(warehouse).replace, documents, index=index))
-    staged, *_ = run_together(spark, *actions)
-    for name, version in staged.items():
-        warehouse[name].publish(version)
+    def stage(name: str, rows: DataFrame, key: str | None = None) -> dict:
+        return asdict(warehouse[name].stage(rows, keyed_by=key, buckets=key and buckets, mark=mark))
 
+    records = {file.layout.source: file.records() for file in files}
     outcome = [(source, lines, bad, True, lines - bad) for source, lines, bad in figures]
-    return report.replace(small_frame(spark, outcome, REPORT_SCHEMA).coalesce(1), mark=mark).read()
+    writes = {warehouse[name]: partial(stage, name, records[source], key) for name, (source, key) in copies.items()}
+    writes[warehouse["quarantine"]] = partial(stage, "quarantine", _rejects(files))
+    writes[report] = partial(stage, "load_report", small_frame(spark, outcome, REPORT_SCHEMA).coalesce(1))
+    for export in exports:
+        writes[export] = partial(export.stage, with_tags(records["movies"], records["tags"]), index=index)
+    staged = dict(zip(writes, run_together(spark, *writes.values())))
+    commit_together(staged | {warehouse[name]: None for name in DERIVED_TABLES if warehouse[name].exists()})
+    return report.read()
 
 
 def search_export(warehouse: Warehouse) -> BulkExport:
@@ -94,7 +100,7 @@ def search_export(warehouse: Warehouse) -> BulkExport:
 
 def quarantine(table: Table, *files: CheckedLines) -> Table:
     """Replace a table with the invalid lines of the given files."""
-    return table.replace(reduce(DataFrame.unionByName, (file.rejects() for file in files)))
+    return table.replace(_rejects(files))
 
 
 def with_quarantine(
@@ -114,17 +120,18 @@ def store_keyed(
     return [table.read() for table in run_together(warehouse.spark, *writes)]
 
 
-def _stage_tables(
-    records: Mapping[str, DataFrame], warehouse: Warehouse, buckets: int | None, mark: str
-) -> dict[str, Version]:
-    """Write each source's records keyed by movie, and those that have a user also keyed by user."""
-    writes = {
-        source + suffix: partial(warehouse[source + suffix].stage, rows, keyed_by=key, buckets=buckets, mark=mark)
-        for source, rows in records.items()
+def _keyed_copies(delivery: Delivery) -> dict[str, tuple[str, str]]:
+    """Each table's source and key: all records are stored by movie, and those that have a user also by user."""
+    return {
+        layout.source + suffix: (layout.source, key)
+        for layout in delivery.paths()
         for key, suffix in (("mid", ""), ("uid", "_by_user"))
-        if key in rows.columns
+        if key in layout.schema.names
     }
-    return dict(zip(writes, run_together(warehouse.spark, *writes.values())))
+
+
+def _rejects(files: Sequence[CheckedLines]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (file.rejects() for file in files))
 
 
 def _check_file(spark: SparkSession, path: str, layout: LineFormat) -> tuple[CheckedLines, tuple[str, int, int]]:

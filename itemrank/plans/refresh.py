@@ -12,8 +12,9 @@ from itemrank.plans.loading import Delivery, load
 from itemrank.plans.statistics import run_statistics
 from itemrank.runtime import run_together
 from itemrank.sources import files
+from itemrank.sources.commits import VersionedFolder
 from itemrank.sources.connectors import Location, input_mark
-from itemrank.sources.tables import VersionedFolder, Warehouse
+from itemrank.sources.tables import Warehouse
 
 
 def load_then_statistics(delivery: Delivery, warehouse: Warehouse, *, labels: Location | None = None) -> None:

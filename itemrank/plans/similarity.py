@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemrank.operators import cell_search
 from itemrank.operators.ranking import merge_lists, ranks_before
-from itemrank.operators.vector_search import similar_movies
-from itemrank.runtime import materialize, run_together
+from itemrank.operators.vector_search import similar_movies, top_movies_per_user
+from itemrank.runtime import materialize, run_together, scratch_scope
 from itemrank.sources.tables import Table, Warehouse
 
 
-def store_similar_movies(vectors: DataFrame, warehouse: Warehouse, size: int = 20) -> Table:
-    """Replace ``similar_movies`` (mid, recs) with each movie's nearest others by cosine."""
-    return warehouse["similar_movies"].replace(similar_movies(vectors, size))
+@scratch_scope()
+def store_similar_movies(
+    vectors: DataFrame, warehouse: Warehouse, size: int = 20, recall: float | None = None
+) -> Table:
+    """Replace ``similar_movies`` (mid, recs) with each movie's nearest others by cosine: all, or ``recall`` of them."""
+    search = similar_movies if recall is None else partial(cell_search.similar_movies, recall=recall)
+    return warehouse["similar_movies"].replace(search(vectors, size), keyed_by="mid")
+
+
+@scratch_scope()
+def store_user_lists(
+    users: DataFrame, movies: DataFrame, warehouse: Warehouse, size: int = 10, recall: float | None = None
+) -> Table:
+    """Replace ``user_recs`` (uid, recs) with each user's best movies by dot product: all, or ``recall`` of them."""
+    search = top_movies_per_user if recall is None else partial(cell_search.top_movies_per_user, recall=recall)
+    return warehouse["user_recs"].replace(search(users, movies, size), keyed_by="uid")
+
+
+@scratch_scope()
+def store_unseen_lists(
+    users: DataFrame, movies: DataFrame, seen: DataFrame, warehouse: Warehouse, size: int = 10
+) -> Table:
+    """Replace ``user_recs`` (uid, recs) with each user's best movies by dot product among those not ``seen``."""
+    return warehouse["user_recs"].replace(top_movies_per_user(users, movies, size, seen=seen), keyed_by="uid")
 
 
 def add_movies(vectors: DataFrame, warehouse: Warehouse, size: int = 20) -> DataFrame:

@@ -7,14 +7,18 @@ once, and a new rating file can be folded in without reading them again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemrank.operators import genres, statistics
 from itemrank.plans.loading import with_quarantine
-from itemrank.runtime import materialize, run_together
+from itemrank.plans.serving import send_tables
+from itemrank.runtime import materialize, run_together, scratch_scope
 from itemrank.sources import delimited, schemas
-from itemrank.sources.connectors import Location, content_mark, read_table
+from itemrank.sources.connectors import Connector, Location, content_mark, read_table
 from itemrank.sources.tables import Table, Warehouse
 
 PUBLISHED_TABLES = ("rating_counts", "monthly_counts", "average_scores", "genre_top")
@@ -25,26 +29,40 @@ def read_labels(spark: SparkSession, labels: Location | None) -> DataFrame:
 
 
 def run_statistics(
-    ratings: Location, movies: Location, warehouse: Warehouse, *, labels: Location | None = None, list_size: int = 10
+    ratings: Location,
+    movies: Location,
+    warehouse: Warehouse,
+    *,
+    labels: Location | None = None,
+    list_size: int = 10,
+    output: Connector | None = None,
 ) -> None:
-    """Check the inputs against their schemas, then replace the four statistics tables."""
+    """Check the inputs against their schemas, then replace the four statistics tables, also in ``output``."""
     spark = warehouse.spark
+    stored = None if isinstance(ratings, Connector) else Table(spark, ratings).version()
     rating_rows, members = run_together(
         spark,
         lambda: read_table(spark, ratings, schemas.RATING),
         lambda: genres.label_matches(read_table(spark, movies, schemas.MOVIE), read_labels(spark, labels)),
     )
-    store_monthly_totals(rating_rows, warehouse)
-    publish_statistics(members, warehouse, list_size)
+    store_monthly_totals(rating_rows, warehouse, stored.marks if stored else ())
+    publish_statistics(members, warehouse, list_size, output)
+
 
+def store_monthly_totals(ratings: DataFrame, warehouse: Warehouse, counted_files: Sequence[str] = ()) -> Table:
+    """Replace ``monthly_totals``. Its column ``added`` counts the ratings folded in from files since.
 
-def store_monthly_totals(ratings: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace ``monthly_totals``. Its column ``added`` counts the ratings folded in from files since."""
-    totals = statistics.monthly_totals(ratings).withColumn("added", F.lit(0).cast("long"))
-    return warehouse["monthly_totals"].replace(totals)
+    ``counted_files`` are the digests of files that ``ratings`` hold already, and that must not be folded in again.
+    """
+    table, totals = warehouse["monthly_totals"], statistics.monthly_totals(ratings)
+    staged = table.stage(totals.withColumn("added", F.lit(0).cast("long")))
+    return table.publish(replace(staged, marks=list(counted_files)))
 
 
-def publish_statistics(members: DataFrame, warehouse: Warehouse, list_size: int = 10) -> None:
+@scratch_scope()
+def publish_statistics(
+    members: DataFrame, warehouse: Warehouse, list_size: int = 10, output: Connector | None = None
+) -> None:
     """Replace the four statistics tables from ``monthly_totals``; ``members`` assigns movies to genres."""
     monthly = warehouse["monthly_totals"].read()
     dated = monthly.where(F.col("yearmonth").isNotNull()).select("mid", "count", "yearmonth")
@@ -60,8 +78,10 @@ def publish_statistics(members: DataFrame, warehouse: Warehouse, list_size: int
         lambda: warehouse["rating_counts"].replace(overall.select("mid", "count")),
         lambda: warehouse["average_scores"].replace(averages),
     )
+    send_tables(warehouse, output, *PUBLISHED_TABLES)
 
 
+@scratch_scope()
 def fold_in_rating_file(lines: DataFrame, warehouse: Warehouse) -> Table:
     """Add a file's valid ratings to ``monthly_totals``, writing only the months of movies that it touches.
 

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemrank.operators import live
-from itemrank.operators.evaluation import list_coverage
+from itemrank.operators.evaluation import list_coverage, list_drift
 from itemrank.operators.ranking import flatten
 from itemrank.operators.statistics import rating_counts
 from itemrank.plans.factors import learn_model
 from itemrank.plans.live import backfill, neighbour_lists, publish_neighbours
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
-from itemrank.runtime import run_together
+from itemrank.runtime import count_rows, run_together, scratch_folder
+from itemrank.sources.feeds import Feed
 from itemrank.streaming.recent import keep_recent_ratings, window_rows
-from itemrank.streaming.recommendations import keep_unseen_candidates, run_live
-from itemrank.streaming.running import wait_for
+from itemrank.streaming.recommendations import keep_unseen_candidates, run_live, unseen_candidates
+from itemrank.streaming.running import catch_up, wait_for
+
+# Each batch of a replay touches most users, so they share the state's entries: one for this many replayed rows.
+_ROWS_PER_STATE_GROUP = 1_000
 
 
 def _live_lists_sql(recent: str, owner: str = "uid") -> str:
@@ -47,6 +51,14 @@ def _neighbour_lookup(site: Site) -> DataFrame:
     return live.neighbour_lookup(publish_neighbours(site.usable("movie_vectors"), site.warehouse).read())
 
 
+def _state_groups(site: Site, *tables: str) -> int:
+    return sum(count_rows(*(site[name] for name in ("rating_events", *tables)))) // _ROWS_PER_STATE_GROUP + 1
+
+
+def _replayed(site: Site, *history: str) -> tuple[Feed, int]:
+    return run_together(site.spark, lambda: site.feed("rating_events"), lambda: _state_groups(site, *history))
+
+
 def _stored_lists(site: Site) -> DataFrame:
     return flatten(site.warehouse["live_recs"].read())
 
@@ -139,10 +151,32 @@ NEIGHBOUR_LIST_COVERAGE_SQL = f"""
     LEFT JOIN (SELECT mid, count(*) AS rated FROM ratings GROUP BY mid) USING (mid)"""
 
 
+def neighbour_list_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each movie's neighbours would change if ``movie_vectors`` took over from ``older_movie_vectors``."""
+    site = Site(spark, folder)
+    old, new = site.usable("older_movie_vectors"), site.usable("movie_vectors")
+    old_lists, new_lists = run_together(spark, lambda: neighbour_lists(old), lambda: neighbour_lists(new))
+    return list_drift(old, old_lists, new, new_lists)
+
+
+NEIGHBOUR_LIST_DRIFT_SQL = f"""
+    WITH counts AS (
+        SELECT mid, count(o.rank) AS earlier, count(n.rank) AS later, count(o.rank + n.rank) AS common,
+               count(*) AS listed
+        FROM {sql.neighbours("older_movie_vectors")} o FULL JOIN {sql.VECTOR_NEIGHBOURS} n USING (mid, similar_mid)
+        GROUP BY mid)
+    SELECT mid,
+           CASE WHEN o.features IS NULL THEN 'added' WHEN n.features IS NULL THEN 'dropped' ELSE 'kept' END AS status,
+           coalesce(earlier, 0)::INT AS old_neighbours, coalesce(later, 0)::INT AS new_neighbours,
+           coalesce(common, 0)::INT AS shared, common / listed AS overlap
+    FROM {sql.usable("older_movie_vectors")} o FULL JOIN {sql.usable("movie_vectors")} n USING (mid)
+    LEFT JOIN counts USING (mid)"""
+
+
 def stream_recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's 20 latest events, as stored after all events have streamed in."""
     site = Site(spark, folder)
-    wait_for(keep_recent_ratings(site.stream("rating_events"), site.warehouse))
+    wait_for(keep_recent_ratings(site.stream("rating_events"), site.warehouse, state_groups=_state_groups(site)))
     return window_rows(site.warehouse["recent_ratings"].read())
 
 
@@ -152,18 +186,44 @@ STREAM_RECENT_RATINGS_SQL = f"SELECT uid, rank AS position, event_id, mid, score
 def realtime_recs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's live list, as stored after all events have streamed in."""
     site = Site(spark, folder)
-    wait_for(run_live(site.feed("rating_events"), site.path("movie_vectors"), site.warehouse))
+    feed, groups = _replayed(site)
+    wait_for(run_live(feed, site.path("movie_vectors"), site.warehouse, state_groups=groups))
     return _stored_lists(site)
 
 
 REALTIME_RECS_JOB_SQL = _live_lists_sql(_recent_events_sql(20))
 
 
+def stream_recs_model_swap(spark: SparkSession, folder: str) -> DataFrame:
+    """The live lists of a job that starts on ``older_movie_vectors`` and is switched to ``movie_vectors`` as it runs.
+
+    The earlier half of the events comes before the switch and the rest after it. No rating is lost and no list stays
+    on the old model, so the result is that of a job on the new one from the start.
+    """
+    site = Site(spark, folder)
+    events, feed = site["rating_events"], Feed(scratch_folder(spark, "feed"))
+    is_early = F.col("event_id") <= events.agg(F.zeroifnull(F.avg("event_id"))).first()[0]
+    older, groups = site.path("older_movie_vectors"), _state_groups(site)
+    job = run_live(feed, older, site.warehouse, state_groups=groups, every="100 milliseconds")
+    try:
+        events.where(is_early).write.parquet(feed.path, "append")
+        catch_up(job)
+        publish_neighbours(site.usable("movie_vectors"), site.warehouse)
+        events.where(~is_early).write.parquet(feed.path, "append")
+        catch_up(job)
+    finally:
+        job.stop()
+    return _stored_lists(site)
+
+
+STREAM_RECS_MODEL_SWAP_SQL = REALTIME_RECS_JOB_SQL
+
+
 def stream_recs_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """The live lists of a stream whose state starts with each user's stored ratings."""
     site = Site(spark, folder)
-    feed = site.feed("rating_events")
-    wait_for(run_live(feed, site.path("movie_vectors"), site.warehouse, ratings=site.path("ratings")))
+    (feed, groups), vectors = _replayed(site, "ratings"), site.path("movie_vectors")
+    wait_for(run_live(feed, vectors, site.warehouse, ratings=site.path("ratings"), state_groups=groups))
     return _stored_lists(site)
 
 
@@ -180,25 +240,23 @@ STREAM_RECS_WITH_HISTORY_SQL = _live_lists_sql(
 def realtime_recs_on_learned_model(spark: SparkSession, folder: str) -> DataFrame:
     """The live lists when the neighbours come from factors learned on the stored ratings."""
     site = Site(spark, folder)
-    feed, _ = run_together(
-        spark, lambda: site.feed("rating_events"), lambda: learn_model(site.path("ratings"), site.warehouse)
+    (feed, groups), _ = run_together(
+        spark, lambda: _replayed(site), lambda: learn_model(site.path("ratings"), site.warehouse)
     )
-    wait_for(run_live(feed, None, site.warehouse))
+    wait_for(run_live(feed, None, site.warehouse, state_groups=groups))
     return _stored_lists(site)
 
 
 def stream_unseen_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """For each live user, the neighbours of their latest movie that they have never rated."""
     site = Site(spark, folder)
-    events, rated, _ = run_together(
+    events, _ = run_together(
         spark,
         lambda: site.stream("rating_events"),
-        lambda: site.warehouse["ratings_by_user"].replace(site["ratings"].select("uid", "mid"), keyed_by="uid"),
         lambda: publish_neighbours(site.usable("movie_vectors"), site.warehouse),
     )
-    wait_for(keep_unseen_candidates(events, rated, site.warehouse))
-    stored = site.warehouse["unseen_candidates"].read().withColumnRenamed("mid", "latest_mid")
-    return flatten(stored).select("uid", "mid", "latest_mid", F.col("score").alias("similarity"))
+    wait_for(keep_unseen_candidates(events, site["ratings"], site.warehouse))
+    return unseen_candidates(site.warehouse["candidate_slots"].read())
 
 
 STREAM_UNSEEN_CANDIDATES_SQL = f"""

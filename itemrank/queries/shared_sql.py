@@ -94,12 +94,19 @@ def usable(vectors: str) -> str:
                   AND len(list_filter(features, lambda x: x <> 0)) > 0)"""
 
 
-VECTOR_COSINES = f"""
-    WITH usable AS MATERIALIZED {usable("movie_vectors")}
-    SELECT a.mid, b.mid AS similar_mid, list_cosine_similarity(a.features, b.features) AS score
-    FROM usable a JOIN usable b ON a.mid <> b.mid"""
+def cosines(vectors: str) -> str:
+    return f"""
+        WITH usable AS MATERIALIZED {usable(vectors)}
+        SELECT a.mid, b.mid AS similar_mid, list_cosine_similarity(a.features, b.features) AS score
+        FROM usable a JOIN usable b ON a.mid <> b.mid"""
 
-VECTOR_NEIGHBOURS = f"({best_per_movie(f'SELECT * FROM ({VECTOR_COSINES}) WHERE score > 0', 20)})"
+
+def neighbours(vectors: str) -> str:
+    return f"({best_per_movie(f'SELECT * FROM ({cosines(vectors)}) WHERE score > 0', 20)})"
+
+
+VECTOR_COSINES = cosines("movie_vectors")
+VECTOR_NEIGHBOURS = neighbours("movie_vectors")
 
 
 def recommended_by_neighbours(neighbours: str) -> str:

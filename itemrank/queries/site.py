@@ -25,6 +25,7 @@ TABLES = {
     "rating_events": schemas.EVENT,
     "rating_messages": schemas.MESSAGE,
     "movie_vectors": schemas.MOVIE_VECTOR,
+    "older_movie_vectors": schemas.MOVIE_VECTOR,
     "user_vectors": schemas.USER_VECTOR,
 }
 

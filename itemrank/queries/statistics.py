@@ -11,8 +11,14 @@ from itemrank.operators import genres, sketches, statistics
 from itemrank.operators.ranking import flatten
 from itemrank.plans import statistics as job
 from itemrank.plans.adhoc import run_sql
+from itemrank.plans.deliveries import add_rating_file
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
+from itemrank.runtime import run_together
+from itemrank.sources.connectors import Connector, open_table
+from itemrank.sources.delimited import read_lines
+from itemrank.streaming.ingest import add_events
+from itemrank.streaming.running import wait_for
 
 _BY_COUNT = "count DESC, mid"
 
@@ -66,8 +72,10 @@ def statistics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the statistics job, and return its four stored tables stacked as (statistic, scope, mid, value, rank)."""
     site = Site(spark, folder)
     job.run_statistics(site.path("ratings"), site.path("movies"), site.warehouse, labels=site.path("genre_labels"))
-    counts, monthly, averages, lists = (site.warehouse[name].read() for name in job.PUBLISHED_TABLES)
+    return _stacked(*(site.warehouse[name].read() for name in job.PUBLISHED_TABLES))
 
+
+def _stacked(counts: DataFrame, monthly: DataFrame, averages: DataFrame, lists: DataFrame) -> DataFrame:
     def stacked(statistic: str, rows: DataFrame, scope: Column, value: str) -> DataFrame:
         rank = F.col("rank") if "rank" in rows.columns else F.lit(None).cast("int")
         stack = rows.select(F.lit(statistic), scope, "mid", F.col(value).cast("double"), rank)
@@ -90,6 +98,31 @@ STATISTICS_JOB_SQL = f"""
     UNION ALL SELECT 'genre_top', genre, mid, score, rank FROM ({GENRE_TOP_MOVIES_SQL})"""
 
 
+def load_merge_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather stored, delivered and streamed ratings in one table, and read its statistics back from an ORC store."""
+    site = Site(spark, folder)
+    warehouse = site.warehouse
+    _, delivered, events = run_together(
+        spark,
+        lambda: warehouse["ratings"].version() or warehouse["ratings"].replace(site["ratings"], keyed_by="mid"),
+        lambda: site.text_files("rating_lines"),
+        lambda: site.stream("rating_events"),
+    )
+    ratings = add_rating_file(read_lines(spark, delivered), warehouse)
+    wait_for(add_events(events, warehouse))
+    store = Connector("orc", {"path": warehouse.path("served/{table}")})
+    job.run_statistics(ratings.path, site.path("movies"), warehouse, labels=site.path("genre_labels"), output=store)
+    return _stacked(*(open_table(spark, store.for_table(name)) for name in job.PUBLISHED_TABLES))
+
+
+LOAD_MERGE_STATISTICS_JOB_SQL = f"""
+    WITH gathered AS (
+        FROM ratings UNION ALL FROM {sql.DELIVERED_RATINGS}
+        UNION ALL SELECT uid, mid, score, try_cast(floor(epoch_us(ts) / 1e6) AS INT)
+        FROM (SELECT DISTINCT * FROM rating_events) WHERE uid IS NOT NULL AND mid IS NOT NULL)
+    FROM (WITH ratings AS (FROM gathered) {STATISTICS_JOB_SQL})"""
+
+
 def statistics_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly counts and averages after the rating file is folded into the stored totals."""
     site = Site(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemrank.operators import cell_search, popular, vector_search
+from itemrank.operators import cell_search, popular
 from itemrank.operators.ranking import flatten
 from itemrank.operators.statistics import rating_counts
 from itemrank.plans import similarity
@@ -41,8 +41,7 @@ def user_top_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly each user's ten unseen movies with the highest dot product, read back from the stored lists."""
     site = Site(spark, folder)
     users, movies = site.usable("user_vectors"), site.usable("movie_vectors")
-    lists = vector_search.top_movies_per_user(users, movies, seen=site["ratings"])
-    return flatten(site.warehouse["user_recs"].replace(lists).read())
+    return flatten(similarity.store_unseen_lists(users, movies, site["ratings"], site.warehouse).read())
 
 
 _DOT_PRODUCTS = f"""(
@@ -63,7 +62,8 @@ def recs_with_popular_fallback(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = site.warehouse["rating_counts"].replace(rating_counts(ratings)).read()
     lists = popular.personal_or_popular(activity, counts, site.usable("user_vectors"), site.usable("movie_vectors"))
-    return flatten(site.warehouse["user_recs"].replace(lists).read()).select("uid", "mid", "method", "score", "rank")
+    stored = site.warehouse["user_recs"].replace(lists, keyed_by="uid").read()
+    return flatten(stored).select("uid", "mid", "method", "score", "rank")
 
 
 _SEEN = "(SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM rating_events WHERE uid IS NOT NULL)"

@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, reduce
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -38,6 +39,7 @@ STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebu
 # A Parquet row group is read by one task, so with less than this per core a scan may leave cores idle.
 _ROW_GROUP_BYTES = 128 * 2**20
 _LEAST_BYTES_TO_SPREAD = 2 * 2**20
+_FILES_TO_MEASURE = 16
 
 _scratch_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _copies_in_scope: ContextVar[list[DataFrame]] = ContextVar("copies_in_scope")
@@ -54,12 +56,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Set what is unset, and return those names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set what is unset."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def cores(spark: SparkSession) -> int:
@@ -77,9 +78,16 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(partitions(rows.sparkSession), *key)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. Of many files, only some are asked."""
+    paths = sorted(rows.inputFiles())
+    asked = paths[:: len(paths) // _FILES_TO_MEASURE + 1]
+    return sum(files.size_of(rows.sparkSession, unquote(path)) for path in asked) * len(paths) // max(len(asked), 1)
+
+
 def spread_small_scan(stored: DataFrame) -> DataFrame:
     """``spread`` for a stored table that may have fewer row groups than there are cores. A large one is not moved."""
-    size = int(stored._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
+    size = input_bytes(stored)
     return spread(stored) if _LEAST_BYTES_TO_SPREAD < size < _ROW_GROUP_BYTES * cores(stored.sparkSession) else stored
 
 
@@ -139,6 +147,13 @@ def scratch_scope() -> Iterator[None]:
         release(*made)
 
 
+def count_rows(*frames: DataFrame) -> list[int]:
+    """The number of rows of each DataFrame, from one query."""
+    numbers = {rows: number for number, rows in enumerate(frames)}
+    tagged = reduce(DataFrame.union, (rows.selectExpr(f"{number} AS frame") for rows, number in numbers.items()))
+    return list(tagged.selectExpr(*(f"count_if(frame = {numbers[rows]})" for rows in frames)).first())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few literal rows whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

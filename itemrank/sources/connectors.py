@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from itemrank.sources.commits import VersionedFolder
 from itemrank.sources.schemas import conform
 from itemrank.sources.tables import Table
 
@@ -22,6 +23,12 @@ class Connector:
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def for_table(self, name: str) -> Connector:
+        """Where one of several tables goes. Some option, such as the path, must hold ``{table}`` for its name."""
+        if not any("{table}" in value for value in self.options.values()):
+            raise ValueError(f"No option of {self.format} holds {{table}}, so all tables would go to one place")
+        return Connector(self.format, {key: value.replace("{table}", name) for key, value in self.options.items()})
+
 
 # The path of a stored table, the path of Parquet files, or a connector.
 Location = str | Connector
@@ -30,7 +37,10 @@ Location = str | Connector
 def open_table(spark: SparkSession, location: Location) -> DataFrame:
     """The rows at ``location`` with whatever columns they have."""
     if isinstance(location, Connector):
-        return spark.read.format(location.format).options(**location.options).load()
+        options = dict(location.options)
+        if "path" in options and (commit := (folder := VersionedFolder(spark, options["path"])).latest_commit()):
+            options["path"] = folder.data_folder(commit["files"])
+        return spark.read.format(location.format).options(**options).load()
     table = Table(spark, location)
     version = table.version()
     return table.read(version) if version else spark.read.parquet(location)
@@ -46,6 +56,19 @@ def write_table(rows: DataFrame, target: Connector, mode: str = "errorifexists")
     rows.write.format(target.format).options(**target.options).mode(mode).save()
 
 
+def replace_table(rows: DataFrame, target: Connector) -> None:
+    """Make ``rows`` all that ``open_table`` finds at the target, however often this is done.
+
+    Files go to a new folder under the path and a commit switches to it, so no file is deleted. Any other store is
+    asked to overwrite its table.
+    """
+    if "path" not in target.options:
+        return write_table(rows, target, "overwrite")
+    folder, name = VersionedFolder(rows.sparkSession, target.options["path"]), uuid.uuid4().hex
+    write_table(rows, Connector(target.format, {**target.options, "path": folder.data_folder(name)}))
+    folder.write_commit({"number": folder.next_number(), "files": name})
+
+
 def write_bucketed(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
     """Create a catalog table that joins with others of the same ``key`` and ``buckets`` without a shuffle.
 
@@ -70,7 +93,7 @@ def input_mark(spark: SparkSession, *locations: Location | None, settings: objec
     if any(isinstance(location, Connector) for location in locations):
         return uuid.uuid4().hex
     versions = {path: Table(spark, path).version() for path in locations if path}
-    state = [(version.base, version.changes) if version else path for path, version in versions.items()]
+    state = [version.folders if version else path for path, version in versions.items()]
     if plain_paths := [path for path, version in versions.items() if not version]:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(plain_paths)
         state.append(content_mark(listing.select("path", "length", "modificationTime")))

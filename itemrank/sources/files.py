@@ -28,6 +28,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(path) or ())
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def read_small_file(spark: SparkSession, location: str) -> str:
     system, path = _locate(spark, location)
     stream = system.open(path)
@@ -63,4 +69,10 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder ahead of time, but only if ``make_temporary_folder`` made it in this application."""
     system, path = _locate(spark, folder)
     if system.cancelDeleteOnExit(path):
-        system.delete(path, True)
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)

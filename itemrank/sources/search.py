@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemrank.sources.tables import VersionedFolder
+from itemrank.sources.commits import VersionedFolder
 
 DEFAULT_INDEX = "movies"
 DOCUMENTS_PER_FILE = 10_000
@@ -19,21 +19,25 @@ _REQUEST_START = '{"index":{'
 class BulkExport(VersionedFolder):
     """A folder of request files that a rerun replaces as a whole."""
 
-    def replace(
+    def replace(self, rows: DataFrame, **layout: object) -> BulkExport:
+        """Export one document per row, with the ``layout`` options of ``stage``."""
+        self.write_commit({**self.stage(rows, **layout), "number": self.next_number()})
+        return self
+
+    def stage(
         self,
         rows: DataFrame,
         *,
         index: str = DEFAULT_INDEX,
         id_column: str = "mid",
         documents_per_file: int = DOCUMENTS_PER_FILE,
-    ) -> BulkExport:
-        """Export one document per row. Each carries its id, so sending a file twice makes no duplicates."""
+    ) -> dict:
+        """Write the files and return their commit. Documents carry ids, so sending them twice makes no duplicates."""
         target = F.struct(F.lit(index).alias("_index"), F.col(id_column).cast("string").alias("_id"))
         request = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), F.to_json(F.struct(*rows.columns)))
         name = uuid.uuid4().hex
         rows.select(request).write.option("maxRecordsPerFile", documents_per_file).text(self.data_folder(name))
-        self.write_commit({"number": self.next_number(), "files": name})
-        return self
+        return {"files": name}
 
     def folder(self) -> str:
         """Where the current request files are."""

@@ -1,74 +1,37 @@
-"""Stored tables that can be replaced or upserted safely on plain Parquet.
+"""Stored tables that can be replaced, appended to or upserted safely on plain Parquet.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses it. Here every
-write goes to a new folder, and a small commit file then says which folders make up the table::
-
-    ratings/data/<random name>/part-*.parquet
-    ratings/_commits/0000000007.json
-
-Readers follow the highest commit, so they see the old table or the new one and never a mixture. Nothing is ever
-deleted; ``Table.superseded`` names the folders that a retention policy may drop. A table has one writer at a time.
+A table is a ``VersionedFolder`` whose commits list its data folders. Nothing is deleted unless a ``Retention`` is
+given; ``Table.superseded`` names the folders that are no longer used.
 """
 
 from __future__ import annotations
 
-import json
+import math
+import time
 import uuid
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemrank.operators.ranking import first_per_group
-from itemrank.runtime import partitions, small_frame
+from itemrank.runtime import input_bytes, small_frame
 from itemrank.sources import files
+from itemrank.sources.commits import VersionedFolder
 
-# This many change folders of like size are merged into one, so that readers open only a few of them.
+# This many added folders of like size are merged into one, so that readers open only a few of them.
 CHANGES_PER_MERGE = 8
-
-
-@dataclass(frozen=True)
-class VersionedFolder:
-    """A location whose content changes in one step, when a commit file appears."""
-
-    spark: SparkSession
-    path: str
-
-    def latest_number(self) -> int:
-        """0 if nothing is committed. Numbers have no gaps, so a few probes find it among millions of commits."""
-
-        def is_free(number: int) -> bool:
-            return not files.exists(self.spark, self._commit_file(number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-
-    def latest_commit(self) -> dict | None:
-        number = self.latest_number()
-        return json.loads(files.read_small_file(self.spark, self._commit_file(number))) if number else None
-
-    def next_number(self) -> int:
-        return self.latest_number() + 1
-
-    def write_commit(self, record: dict) -> None:
-        """Fails with ``FileExistsError`` if another writer has taken ``record["number"]`` in the meantime."""
-        files.create_small_file(self.spark, self._commit_file(record["number"]), json.dumps(record))
-
-    def data_folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:010d}.json"
+# A lookup opens one bucket of a keyed table, and reads only the row groups there whose range holds the key.
+BUCKET_BYTES = 128 * 2**20
+ROW_GROUP_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: a base folder and the folders of rows upserted since."""
+    """One state of a table: a base folder, and the folders of rows that were appended or upserted since."""
 
     number: int
     schema: dict
@@ -76,26 +39,54 @@ class Version:
     keyed_by: str | None = None
     buckets: int | None = None
     marks: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
+    appends: int = 0
+    last_batches: dict[str, int] = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
     upserts: int = 0
     last_upsert: str | None = None
     key: list[str] = field(default_factory=list)
     precedence: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    switch: str | None = None
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def folders(self) -> list[str]:
+        return [name for name in (self.base, *self.appended, *self.changes) if name]
+
 
-def _bucket_of(value: Column, buckets: int) -> Column:
-    """The partition that Spark's shuffle gives the value, so that each bucket is written by tasks of its own."""
-    return F.pmod(F.hash(value), F.lit(buckets))
+class Retention:
+    """Removes the data folders that this run wrote, once no version has used them for ``seconds``.
+
+    That time is what a reader of an older version gets to finish. Folders of earlier runs are never touched.
+    """
+
+    def __init__(self, seconds: float):
+        self._seconds = seconds
+        self._unused_since: dict[str, dict[str, float]] = {}
+
+    def written(self, table: Table, name: str) -> None:
+        self._unused_since.setdefault(table.path, {})[name] = math.inf
 
+    def sweep(self, table: Table, version: Version) -> None:
+        own, now = self._unused_since.get(table.path, {}), time.monotonic()
+        for name in own.keys() - {*version.folders, version.last_upsert}:
+            own[name] = min(own[name], now)
+            if now - own[name] >= self._seconds:
+                files.remove_folder(table.spark, table.data_folder(name))
+                del own[name]
 
+
+@dataclass(frozen=True)
 class Table(VersionedFolder):
     """A stored table. A ``mark`` is committed with the rows, and lets a job see later that it made that write."""
 
+    retention: Retention | None = None
+
     def version(self) -> Version | None:
         record = self.latest_commit()
         return Version(**record) if record else None
@@ -116,29 +107,24 @@ class Table(VersionedFolder):
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as of now, or of ``version``. Later commits do not change the returned DataFrame."""
         version = version or self.required_version()
-        return self._with_changes(self._base(version), version)
-
-    def lookup(self, value: int) -> DataFrame:
-        """The rows with one value of the column that the table is keyed by. Only that value's bucket is read."""
-        key = self._keyed_version().keyed_by
-        return self.buckets_of(small_frame(self.spark, [(value,)], f"{key} bigint")).where(F.col(key) == value)
-
-    def buckets_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of just those buckets that hold any of ``keys``. Only bucket numbers are collected."""
-        version = self._keyed_version()
-        key = F.col(version.keyed_by).cast(version.struct[version.keyed_by].dataType)
-        numbers = [str(row[0]) for row in keys.select(_bucket_of(key, version.buckets)).distinct().collect()]
-        wanted = f"bucket IN ({', '.join(numbers) or 'NULL'})"
-        merged = self._with_changes(self._base(version).where(wanted), version)
-        if not version.changes:
-            return merged
-        return merged.withColumn("bucket", _bucket_of(key, version.buckets)).where(wanted).drop("bucket")
+        return self._with_changes(self._stored(version, [version.base, *version.appended]), version)
 
-    def create(self, schema: StructType | str) -> Table:
+    def lookup(self, *ids: int) -> DataFrame:
+        """The rows with these values of the column that the table is keyed by, without a scan of the table."""
+        version = self.required_version()
+        if not version.keyed_by:
+            raise ValueError(f"{self.path} is not keyed")
+        kind = version.struct[version.keyed_by].dataType.simpleString()
+        values = [f"try_cast('{int(value)}' AS {kind})" for value in ids] or ["NULL"]
+        buckets = ", ".join(_bucket_of(value, version.buckets) for value in values)
+        stored = self._stored(version, [version.base, *version.appended]).where(f"bucket IN ({buckets})")
+        return self._with_changes(stored, version).where(f"`{version.keyed_by}` IN ({', '.join(values)})")
+
+    def create(self, schema: StructType | str, keyed_by: str | None = None) -> Table:
         """Start an empty table, unless it exists."""
         if not self.exists():
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(Version(number=1, schema=struct.jsonValue(), base=None))
+            self.publish(Version(0, struct.jsonValue(), None, keyed_by, 1 if keyed_by else None))
         return self
 
     def replace(
@@ -152,49 +138,62 @@ class Table(VersionedFolder):
     ) -> Version:
         """Write a replacement that stays invisible until it is passed to ``publish``.
 
-        With ``keyed_by``, rows go to ``buckets`` folders (by default one per shuffle partition) by the hash of that
-        column, so a lookup skips the other folders. A bucket that holds a very common key is written, and later
-        read, by several tasks.
+        With ``keyed_by``, rows go to ``buckets`` folders by the hash of that column and are sorted by it. By default
+        there is a bucket for every ``BUCKET_BYTES`` of the files that the rows come from. A bucket that holds a very
+        common key is written, and later read, by several tasks.
         """
-        name = uuid.uuid4().hex
-        writer = rows.write
         if keyed_by:
-            buckets = buckets or partitions(self.spark)
-            placed = rows.hint("rebalance", buckets, keyed_by)
-            writer = placed.withColumn("bucket", _bucket_of(F.col(keyed_by), buckets)).write.partitionBy("bucket")
-        writer.parquet(self.data_folder(name))
-        return Version(0, rows.schema.jsonValue(), name, keyed_by, buckets, [mark] if mark else [])
+            buckets = buckets or input_bytes(rows) // BUCKET_BYTES + 1
+        layout = Version(0, rows.schema.jsonValue(), None, keyed_by, buckets, [mark] if mark else [])
+        return replace(layout, base=self._write_stored(rows, layout))
 
     def publish(self, staged: Version, **notes: object) -> Table:
         """Make a staged replacement the table, with any small facts about it that readers need."""
         return self._commit(replace(staged, number=self.next_number(), notes=notes))
 
+    def append(self, rows: DataFrame, *, mark: str | None = None, batch: tuple[str, int] | None = None) -> Table:
+        """Add ``rows``, unless this ``mark`` or this ``(stream, batch number)`` was added before."""
+        version = self._next_version()
+        if version.changes:
+            raise ValueError(f"{self.path} has upserts; compact it before appending")
+        if mark in version.marks or batch and version.last_batches.get(batch[0], -1) >= batch[1]:
+            return self
+        written = self._write_stored(rows.to(version.struct.toNullable()), version)
+
+        def merge(names: list[str]) -> str:
+            return self._write_stored(self._stored(version, names).select(*version.struct.names), version)
+
+        return self._commit(
+            replace(
+                version,
+                appended=_merged_in_tiers([*version.appended, written], version.appends + 1, merge),
+                appends=version.appends + 1,
+                marks=version.marks + ([mark] if mark else []),
+                last_batches=version.last_batches | dict([batch] if batch else []),
+            )
+        )
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], *, precedence: Sequence[str] = (), mark: str | None = None
     ) -> Table:
         """Let ``rows``, one per non-null key, take the place of the stored rows with their key.
 
-        Only ``rows`` are written, so the cost does not depend on the size of the table. With ``precedence``, the
-        row that is highest in those columns counts (null is lowest), whether it came first or last.
+        With ``precedence``, the row that is highest in those columns counts (null is lowest), whether it came first
+        or last. Only ``rows`` are written, so the cost does not depend on the size of the table.
         """
-        version = self.required_version()
+        version = self._next_version()
         if version.changes and (version.key, version.precedence) != (list(key), list(precedence)):
             raise ValueError(f"{self.path} is upserted by {version.key} with precedence {version.precedence}")
-        version = replace(
-            version,
-            number=version.number + 1,
-            upserts=version.upserts + 1,
-            key=list(key),
-            precedence=list(precedence),
-            marks=version.marks + ([mark] if mark else []),
-        )
+        marks = version.marks + ([mark] if mark else [])
+        version = replace(version, upserts=version.upserts + 1, key=list(key), precedence=list(precedence), marks=marks)
+        order = [version.keyed_by] if version.keyed_by else []
         numbered = rows.to(version.struct.toNullable()).withColumn("_version", F.lit(version.number).cast("long"))
-        written = self._write_changes(numbered)
-        changes, pending = [*version.changes, written], version.upserts
-        while pending % CHANGES_PER_MERGE == 0:
-            newest = self._changes(version, changes[-CHANGES_PER_MERGE:])
-            changes[-CHANGES_PER_MERGE:] = [self._write_changes(_winners(newest, version))]
-            pending //= CHANGES_PER_MERGE
+        written = self._write(numbered, order)
+
+        def merge(names: list[str]) -> str:
+            return self._write(_winners(self._changes(version, names), version), order)
+
+        changes = _merged_in_tiers([*version.changes, written], version.upserts, merge)
         return self._commit(replace(version, changes=changes, last_upsert=written))
 
     def last_upserted(self) -> DataFrame:
@@ -203,41 +202,62 @@ class Table(VersionedFolder):
         return self._changes(version, [version.last_upsert]).drop("_version")
 
     def compact(self) -> Table:
-        """Fold the upserted rows into the base, so that readers no longer merge them."""
+        """Fold all added folders into the base, so that readers no longer merge them."""
+        version = self._next_version()
+        if not version.changes and not version.appended:
+            return self
+        merged = self.stage(self.read(version), keyed_by=version.keyed_by)
+        remembered = {name: getattr(version, name) for name in ("number", "marks", "last_batches", "notes")}
+        return self._commit(replace(merged, **remembered))
+
+    def compact_if_due(self) -> Table:
+        """``compact`` once the upserts have outgrown the rest, so that its cost over time follows the upserted rows."""
         version = self.required_version()
-        if not version.changes:
+        if version.upserts % CHANGES_PER_MERGE:
             return self
-        merged = self.stage(self.read(version), keyed_by=version.keyed_by, buckets=version.buckets)
-        return self._commit(replace(merged, number=version.number + 1, marks=version.marks, notes=version.notes))
+        sizes = {name: files.size_of(self.spark, self.data_folder(name)) for name in version.folders}
+        return self.compact() if 2 * sum(sizes[name] for name in version.changes) > sum(sizes.values()) else self
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use. Ask while no job writes to the table."""
-        version = self.required_version()
-        names = files.names_in(self.spark, f"{self.path}/data")
-        return [self.data_folder(name) for name in names if name not in (version.base, *version.changes)]
+        used, names = self.required_version().folders, files.names_in(self.spark, f"{self.path}/data")
+        return [self.data_folder(name) for name in names if name not in used]
+
+    def _next_version(self) -> Version:
+        """The current version under the next free number, whose commit fails if another writer comes between."""
+        number = self.next_number()
+        return replace(self.required_version(), number=number, switch=None)
 
     def _commit(self, version: Version) -> Table:
         self.write_commit(asdict(version))
+        if self.retention:
+            self.retention.sweep(self, version)
         return self
 
-    def _keyed_version(self) -> Version:
-        version = self.required_version()
-        if not version.keyed_by:
-            raise ValueError(f"{self.path} is not keyed")
-        return version
-
-    def _base(self, version: Version) -> DataFrame:
-        if version.base is None:
-            return small_frame(self.spark, [], version.struct)
+    def _stored(self, version: Version, names: Sequence[str | None]) -> DataFrame:
         schema = version.struct.add("bucket", "integer") if version.keyed_by else version.struct
-        return self.spark.read.schema(schema).parquet(self.data_folder(version.base))
+        parts = [self.spark.read.schema(schema).parquet(self.data_folder(name)) for name in names if name]
+        return reduce(DataFrame.union, parts) if parts else small_frame(self.spark, [], schema)
 
     def _changes(self, version: Version, names: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(version.struct.add("_version", "long")).parquet(*map(self.data_folder, names))
 
-    def _write_changes(self, rows: DataFrame) -> str:
+    def _write_stored(self, rows: DataFrame, layout: Version) -> str:
+        key, buckets = layout.keyed_by, layout.buckets
+        if not key:
+            return self._write(rows)
+        placed = rows.hint("rebalance", buckets, key) if buckets > 1 else rows
+        bucketed = placed.withColumn("bucket", F.expr(_bucket_of(f"`{key}`", buckets)))
+        return self._write(bucketed, ["bucket", key], "bucket")
+
+    def _write(self, rows: DataFrame, order: Sequence[str] = (), partition_by: str | None = None) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(self.data_folder(name))
+        writer = rows.write
+        if order:
+            writer = rows.sortWithinPartitions(*order).write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(self.data_folder(name), partitionBy=partition_by)
+        if self.retention:
+            self.retention.written(self, name)
         return name
 
     def _with_changes(self, base: DataFrame, version: Version) -> DataFrame:
@@ -254,6 +274,19 @@ class Table(VersionedFolder):
         return base.join(keys, version.key, "left_anti").select(*columns).unionByName(changes.select(*columns))
 
 
+def _bucket_of(value: str, buckets: int) -> str:
+    """The partition that Spark's shuffle gives the value, so that each bucket is written by tasks of its own."""
+    return f"pmod(hash({value}), {buckets})"
+
+
+def _merged_in_tiers(names: list[str], additions: int, merge: Callable[[list[str]], str]) -> list[str]:
+    """The folders after so many ``additions``: like the digits of that number, a full tier carries into the next."""
+    while additions % CHANGES_PER_MERGE == 0:
+        names = [*names[:-CHANGES_PER_MERGE], merge(names[-CHANGES_PER_MERGE:])]
+        additions //= CHANGES_PER_MERGE
+    return names
+
+
 def _winners(contenders: DataFrame, version: Version) -> DataFrame:
     return first_per_group(contenders, version.key, [F.desc(name) for name in (*version.precedence, "_version")])
 
@@ -264,9 +297,10 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    retention: Retention | None = None
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+        return Table(self.spark, self.path(name), self.retention)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

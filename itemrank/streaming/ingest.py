@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemrank.functions.numbers import is_finite
-from itemrank.functions.times import to_epoch_micros, year_month
+from itemrank.functions.times import to_epoch_micros, whole_seconds, year_month
 from itemrank.operators.ranking import first_per_group
 from itemrank.operators.ratings import complete_events
+from itemrank.plans.deliveries import add_ratings
+from itemrank.runtime import materialize, scratch_scope
 from itemrank.sources import delimited, schemas
 from itemrank.sources.messages import decode_messages
 from itemrank.sources.tables import Warehouse
-from itemrank.streaming.running import on_each_batch, once_each, start
+from itemrank.streaming.running import on_each_batch, start, upserting
 
 # Which of a user's ratings of one movie is current. A stored rating has no event id, so it loses a tie to an event.
 _LATEST = ("micros", "event_id", "score")
@@ -31,8 +33,9 @@ def _append(rows: DataFrame, warehouse: Warehouse, name: str, every: str | None,
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append each distinct valid message to ``rating_events``, and every invalid one to ``messages_quarantine``."""
     decoded = decode_messages(messages)
+    events = decoded.where("valid").select(*schemas.EVENT.names).dropDuplicates()
     return [
-        _append(once_each(decoded.where("valid").select(*schemas.EVENT.names)), warehouse, "rating_events", every),
+        _append(events, warehouse, "rating_events", every),
         _append(decoded.where(~F.col("valid")).select(*messages.columns), warehouse, "messages_quarantine", every),
     ]
 
@@ -58,6 +61,31 @@ def loaded_ratings(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(warehouse.path("ratings_by_month"))
 
 
+def keep_adding_ratings(
+    ratings: DataFrame, warehouse: Warehouse, stream: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a stream of ratings to ``ratings``, the table that all jobs read. A replayed batch adds nothing.
+
+    ``stream`` names the checkpoint. A table has one writer at a time, so such streams take turns.
+    """
+
+    @scratch_scope()
+    def store(batch: DataFrame, number: int) -> None:
+        add_ratings(materialize(batch), warehouse, batch=(stream, number))
+
+    return on_each_batch(ratings, store, warehouse.checkpoint(stream), every)
+
+
+def add_events(
+    events: DataFrame, warehouse: Warehouse, stream: str = "added_events", every: str | None = None
+) -> StreamingQuery:
+    """Append every event that has a user and a movie to ``ratings``, once. A time beyond 32 bits becomes null."""
+    counted = events.dropna(subset=["uid", "mid"]).dropDuplicates(["event_id"])
+    timed = counted.withColumn("micros", to_epoch_micros("ts"))
+    ratings = timed.select("uid", "mid", "score", whole_seconds("micros").try_cast("int").alias("timestamp"))
+    return keep_adding_ratings(ratings, warehouse, stream, every)
+
+
 def keep_latest_ratings(
     events: DataFrame, ratings: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -66,16 +94,13 @@ def keep_latest_ratings(
     A batch is upserted without a look at the table, whose precedence keeps a late event from replacing a newer one.
     """
     table, key = warehouse["latest_ratings"], ["uid", "mid"]
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return first_per_group(rows.select(*key, *_LATEST), key, [F.desc(name) for name in _LATEST])
-
     if not table.exists():
         stored = {"micros": F.col("timestamp").cast("long") * 1_000_000, "event_id": F.lit(None).cast("long")}
-        table.replace(latest(ratings.where(is_finite("score")).withColumns(stored)))
+        scored = ratings.where(is_finite("score")).withColumns(stored).select(*key, *_LATEST)
+        table.replace(first_per_group(scored, key, [F.desc(name) for name in _LATEST]))
     return on_each_batch(
         complete_events(events).withColumn("micros", to_epoch_micros("ts")),
-        lambda batch: table.upsert(latest(batch), key, precedence=_LATEST),
+        upserting(table, key, _LATEST),
         warehouse.checkpoint("latest_ratings"),
         every,
     )
@@ -83,7 +108,6 @@ def keep_latest_ratings(
 
 def latest_ratings(warehouse: Warehouse) -> DataFrame:
     """``(uid, mid, score, timestamp, origin)``, with the time rounded down and the origin ``stored`` or ``event``."""
-    seconds = F.expr("(micros - pmod(micros, 1000000)) div 1000000")
     origin = F.when(F.col("event_id").isNull(), "stored").otherwise("event")
     rows = warehouse["latest_ratings"].read()
-    return rows.select("uid", "mid", "score", seconds.alias("timestamp"), origin.alias("origin"))
+    return rows.select("uid", "mid", "score", whole_seconds("micros").alias("timestamp"), origin.alias("origin"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -14,23 +14,34 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from itemrank.functions.times import from_epoch_micros, to_epoch_micros
 from itemrank.kernels.recent import RECORD, as_windows, from_bytes, latest, trim
 from itemrank.operators.live import WINDOW_SIZE
-from itemrank.operators.ratings import complete_events, timed_ratings
+from itemrank.operators.ratings import complete_events
 from itemrank.sources.tables import Warehouse
-from itemrank.streaming.running import on_each_batch
+from itemrank.streaming.running import first_choices, on_each_batch, upserting
 
 WINDOW_SCHEMA = "uid bigint, mids array<bigint>, scores array<double>, event_ids array<bigint>, micros array<bigint>"
 
 
-def changed_windows(events: DataFrame, size: int = WINDOW_SIZE, history: DataFrame | None = None) -> DataFrame:
+def event_records(events: DataFrame) -> DataFrame:
+    """The complete events, with the fields of a record."""
+    fields = {"micros": to_epoch_micros("ts"), "is_live": F.lit(True)}
+    return complete_events(events).withColumns(fields).select(*RECORD.names)
+
+
+def changed_windows(
+    events: DataFrame, size: int = WINDOW_SIZE, history: DataFrame | None = None, groups: int | None = None
+) -> DataFrame:
     """A stream with the whole window, newest first, of every user who had a complete event in the batch.
 
     A late event takes its place by time, and a repeated one changes nothing, so the windows depend only on which
     events have come. ``history`` is a stream of stored ratings that must arrive in the first batch.
+
+    Each user is one entry of the state, so a batch costs what its users hold, whatever their ids. Where every batch
+    touches most users anyway, as in a replay, hashing them into so many ``groups`` saves most calls into Python.
     """
 
     def trimmed(rows: DataFrame) -> DataFrame:
         # Trimming before the shuffle keeps a flood from one account away from the task that holds its state.
-        return rows.select(*RECORD.names).mapInArrow(lambda batches: trim(batches, size), "group long, records binary")
+        return rows.mapInArrow(lambda batches: trim(batches, size, groups), "group long, records binary")
 
     def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         kept, active = from_bytes(state.get if state.exists else ()), np.empty(0, np.int64)
@@ -42,32 +53,39 @@ def changed_windows(events: DataFrame, size: int = WINDOW_SIZE, history: DataFra
         if len(active):
             yield pd.DataFrame({"records": [kept[np.isin(kept["uid"], active)].tobytes()]})
 
-    arriving = trimmed(complete_events(events).withColumns({"micros": to_epoch_micros("ts"), "is_live": F.lit(True)}))
+    arriving = trimmed(event_records(events))
     if history is not None:
         stored = history.selectExpr("*", "timestamp * 1000000L AS micros", "false AS is_live", "0L AS event_id")
-        arriving = arriving.union(trimmed(stored))
+        arriving = arriving.union(trimmed(stored.select(*RECORD.names)))
     changed = arriving.groupBy("group").applyInPandasWithState(
         update, "records binary", "records binary", "update", GroupStateTimeout.NoTimeout
     )
-    return changed.mapInArrow(lambda batches: as_windows(batches), WINDOW_SCHEMA)
+    return _as_windows(changed)
+
+
+def windows_after(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
+    """All users' windows as the state of a ``changed_windows`` stream held them after a finished batch."""
+    state = spark.read.format("statestore").option("batchId", batch).load(checkpoint)
+    return _as_windows(state.select("value.groupState.records"))
 
 
-def starting_history(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The stored ratings as a stream for ``changed_windows``. They are taken once, at the first start."""
-    table = warehouse["starting_ratings"]
-    if not table.exists():
-        table.replace(timed_ratings(ratings))
-    version = table.version()
-    return warehouse.spark.readStream.schema(version.struct).parquet(table.data_folder(version.base))
+def _as_windows(records: DataFrame) -> DataFrame:
+    return records.mapInArrow(lambda batches: as_windows(batches), WINDOW_SCHEMA)
 
 
 def keep_recent_ratings(
-    events: DataFrame, warehouse: Warehouse, *, size: int = WINDOW_SIZE, every: str | None = None
+    events: DataFrame,
+    warehouse: Warehouse,
+    *,
+    size: int = WINDOW_SIZE,
+    state_groups: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``recent_ratings`` current: one row per user with the window of their latest events."""
-    table = warehouse["recent_ratings"].create(WINDOW_SCHEMA)
+    table = warehouse["recent_ratings"].create(WINDOW_SCHEMA, keyed_by="uid")
     checkpoint = warehouse.checkpoint("recent_ratings")
-    return on_each_batch(changed_windows(events, size), lambda batch: table.upsert(batch, ["uid"]), checkpoint, every)
+    windows = changed_windows(events, size, **first_choices(warehouse.spark, checkpoint, groups=state_groups))
+    return on_each_batch(windows, upserting(table, ["uid"]), checkpoint, every)
 
 
 def window_rows(windows: DataFrame) -> DataFrame:

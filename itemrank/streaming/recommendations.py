@@ -7,65 +7,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemrank.functions.vectors import SUPPLIED_DIMENSIONS
+from itemrank.kernels.recent import newest
 from itemrank.operators import live
-from itemrank.operators.joins import broadcast_if_small
-from itemrank.operators.ranking import first_per_group
-from itemrank.operators.ratings import complete_events
-from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, neighbour_vectors, publish_neighbours
-from itemrank.runtime import run_together
+from itemrank.operators.ratings import timed_ratings
+from itemrank.plans.live import NEIGHBOURS_PER_MOVIE, model_mark, refresh_neighbours
+from itemrank.runtime import small_frame
 from itemrank.sources import schemas
 from itemrank.sources.connectors import Location, read_table
 from itemrank.sources.feeds import Feed
-from itemrank.sources.tables import Table, Warehouse
-from itemrank.streaming.recent import WINDOW_SCHEMA, changed_windows, starting_history
-from itemrank.streaming.running import on_each_batch
+from itemrank.sources.tables import Warehouse
+from itemrank.streaming.recent import WINDOW_SCHEMA, changed_windows, event_records, windows_after
+from itemrank.streaming.running import first_choices, on_each_batch, starting_rows, upserting
 
-_RECS = "recs array<struct<mid:bigint, score:double>>"
-
-# The candidates of up to this many users (about 200 bytes each) are broadcast to the scan of what they have rated.
-BROADCAST_USERS = 250_000
+_LISTS_SCHEMA = "uid bigint, recs array<struct<mid:bigint, score:double>>"
+_WINDOW = ("uid", "mids", "scores")
+# A slot holds what the user's latest event offered. Of two reports on that offer, the one that it was rated counts.
+_SLOT, _LATEST = ("uid", "slot"), ("micros", "event_id", "rated")
 
 
 class LiveLists:
     """Scores users' windows against the published ``neighbours`` and upserts ``live_recs`` (uid, recs).
 
-    The windows are kept in ``live_windows`` too. When new neighbour lists are published, every user who has had an
-    event is scored again from there, so the stream's state is not touched.
+    Windows are kept only in the stream's state. Publishing new neighbour lists starts a batch even if no event
+    comes, and that batch scores every user who has a list again, from a read of the state.
     """
 
     def __init__(self, warehouse: Warehouse, window_size: int = live.WINDOW_SIZE):
-        self._warehouse, self._window_size = warehouse, window_size
-        self._windows = warehouse["live_windows"].create(WINDOW_SCHEMA)
-        self._lists = warehouse["live_recs"].create(f"uid bigint, {_RECS}")
+        self._spark, self._window_size = warehouse.spark, window_size
+        self._neighbours, self._starting = warehouse["neighbours"], warehouse["starting_ratings"]
+        self._lists = warehouse["live_recs"].create(_LISTS_SCHEMA, keyed_by="uid")
+        self._checkpoint = warehouse.checkpoint("live_recs")
         self._model: str | None = None
         self._lookup: DataFrame | None = None
 
-    def start(self, events: DataFrame, ratings: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of events. With ``ratings``, each user's window starts from their stored ratings."""
-        history = None if ratings is None else starting_history(ratings, self._warehouse)
-        windows = changed_windows(events, self._window_size, history)
-        return on_each_batch(windows, self.store, self._warehouse.checkpoint("live_recs"), every)
-
-    def store(self, windows: DataFrame) -> None:
-        """Upsert the given windows and their lists. A user left without candidates gets an empty list."""
-        changed = self._windows.upsert(windows, ["uid"]).last_upserted()
-        if not self.follow_model():
-            self._lists.upsert(self._score(changed), ["uid"])
-
-    def follow_model(self) -> bool:
-        """Score all users again if the lists predate the published neighbours; tell whether that was so."""
-        neighbours = self._warehouse["neighbours"]
-        version = neighbours.required_version()
-        model = f"neighbours-{version.number}"
-        if model != self._model:
-            self._model, self._lookup = model, live.neighbour_lookup(neighbours.read(version))
-        if self._lists.has(model):
-            return False
-        self._lists.upsert(self._score(self._windows.read()), ["uid"], mark=model)
-        return True
-
-    def _score(self, windows: DataFrame) -> DataFrame:
-        return live.live_lists(windows.select("uid", "mids", "scores"), self._lookup)
+    def start(
+        self,
+        events: DataFrame,
+        ratings: DataFrame | None = None,
+        state_groups: int | None = None,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Follow a stream of events. Windows start from the ratings of a backfill, or else from any given here."""
+        seeded = ratings is not None or self._starting.exists()
+        chosen = first_choices(self._spark, self._checkpoint, groups=state_groups, seeded=seeded)
+        stored = None if ratings is None else timed_ratings(ratings)
+        history = starting_rows(stored, self._starting) if chosen["seeded"] else None
+        windows = changed_windows(events, self._window_size, history, chosen["groups"])
+        publications = self._spark.readStream.text(self._neighbours.commit_files()).select().where(F.lit(False))
+        return on_each_batch(windows.unionByName(publications, True), self._store, self._checkpoint, every)
+
+    def _store(self, windows: DataFrame, batch: int) -> None:
+        """Upsert the lists of the given windows. A user left without candidates gets an empty list."""
+        version = self._neighbours.required_version()
+        if model_mark(version) != self._model:
+            self._model, self._lookup = model_mark(version), live.neighbour_lookup(self._neighbours.read(version))
+        lists = self._lists.required_version()
+        is_new_model = self._model not in lists.marks
+        if is_new_model and lists.folders:
+            listed = self._windows_before(batch).join(self._lists.read(lists), "uid", "left_semi")
+            self._lists.replace(live.live_lists(listed, self._lookup), keyed_by="uid")
+        changed = live.live_lists(windows.select(*_WINDOW), self._lookup)
+        self._lists.upsert(changed, ["uid"], mark=self._model if is_new_model else None).compact_if_due()
+
+    def _windows_before(self, batch: int) -> DataFrame:
+        nothing = small_frame(self._spark, [], WINDOW_SCHEMA)
+        kept = (windows_after(self._spark, self._checkpoint, batch - 1) if batch else nothing).select(*_WINDOW)
+        if not self._starting.exists():
+            return kept
+        others = self._starting.read().join(kept, "uid", "left_anti")
+        return kept.union(live.as_windows(live.recent_ratings(others, self._window_size)))
 
 
 def run_live(
@@ -75,52 +85,56 @@ def run_live(
     *,
     ratings: Location | None = None,
     dimensions: int = SUPPLIED_DIMENSIONS,
-    neighbours: int = NEIGHBOURS_PER_MOVIE,
+    neighbours: int | None = None,
     window_size: int = live.WINDOW_SIZE,
+    state_groups: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish neighbour lists, unless some are published already, and start the live job.
+    """Start the live job on lists of ``neighbours`` per movie, from ``movie_vectors`` or else the stored factor model.
 
-    The lists come from ``movie_vectors``, or without them from the stored factor model.
+    The lists are published first if those in use were made from anything else. With neither parameter, any
+    published lists will do. See ``changed_windows`` for ``state_groups``.
     """
     spark = warehouse.spark
-    if not warehouse["neighbours"].exists():
-        publish_neighbours(neighbour_vectors(warehouse, movie_vectors, dimensions), warehouse, neighbours)
+    if movie_vectors or neighbours or not warehouse["neighbours"].exists():
+        refresh_neighbours(movie_vectors, warehouse, dimensions, neighbours or NEIGHBOURS_PER_MOVIE)
     stored = read_table(spark, ratings, schemas.RATING) if ratings else None
-    return LiveLists(warehouse, window_size).start(events.records(spark, schemas.EVENT), stored, every)
+    return LiveLists(warehouse, window_size).start(events.records(spark, schemas.EVENT), stored, state_groups, every)
 
 
 def keep_unseen_candidates(
-    events: DataFrame, ratings_by_user: Table, warehouse: Warehouse, every: str | None = None
+    events: DataFrame,
+    ratings: DataFrame,
+    warehouse: Warehouse,
+    size: int = NEIGHBOURS_PER_MOVIE,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``unseen_candidates`` current: per user, the unrated ``neighbours`` of the movie of their latest event.
+    """Keep ``candidate_slots`` current: per user, the first ``size`` neighbours of the movie of their latest event.
 
-    What a user has rated has no bound, so it is not held as state. Rated pairs are appended to a folder, where
-    repeats after a stop do no harm. Each batch looks up its candidates there and in its users' buckets of the
-    stored ratings.
+    The state has an entry per user and movie, which tells whether the user has rated it, and which event last offered
+    it. The stored ``ratings`` enter it once. A batch touches only its own entries and reads no stored table: an event
+    fills all of its user's slots, and the table's precedence lets the latest event's rows count. The neighbour lists
+    are those published when the job starts.
     """
-    spark, rated_folder = warehouse.spark, warehouse.path("rated_live")
-    table = warehouse["unseen_candidates"].create(f"uid bigint, ts timestamp_ntz, event_id bigint, mid bigint, {_RECS}")
-    event = ["uid", "ts", "event_id", "mid"]
-
-    def store(batch: DataFrame) -> None:
-        earlier = table.read().select(*event).join(batch, "uid", "left_semi")
-        newest = first_per_group(batch.select(*event).union(earlier), ["uid"], [F.desc("ts"), F.desc("event_id")])
-        offers = newest.join(warehouse["neighbours"].read(), "mid", "left").persist()
-        try:
-            users, stored, _ = run_together(
-                spark,
-                offers.count,
-                lambda: ratings_by_user.buckets_of(batch).select("uid", "mid"),
-                lambda: batch.select("uid", "mid").write.mode("append").parquet(rated_folder),
-            )
-            rated = stored.union(spark.read.schema(stored.schema).parquet(rated_folder))
-            offered = broadcast_if_small(offers.selectExpr("uid", "recs.mid AS offered"), users, BROADCAST_USERS)
-            seen = rated.join(offered, "uid").where("array_contains(offered, mid)")
-            marked = offers.join(seen.groupBy("uid").agg(F.collect_set("mid").alias("seen")), "uid", "left")
-            unseen = F.expr("filter(recs, entry -> seen IS NULL OR NOT array_contains(seen, entry.mid))")
-            table.upsert(marked.withColumn("recs", unseen), ["uid"])
-        finally:
-            offers.unpersist()
-
-    return on_each_batch(complete_events(events), store, warehouse.checkpoint("unseen_candidates"), every)
+    records = event_records(events)
+    stored = starting_rows(ratings.select("uid", "mid"), warehouse["starting_pairs"])
+    lookup = live.neighbour_lookup(warehouse["neighbours"].read())
+    latest = records.mapInArrow(lambda batches: newest(batches), records.schema).join(lookup, "mid", "left")
+    offers = latest.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))).selectExpr(
+        "uid",
+        "get(neighbours, slot) AS mid",
+        "struct(micros, event_id, slot, mid AS latest_mid, get(similarities, slot) AS similarity) AS offer",
+    )
+    pairs = offers.unionByName(records.select("uid", "mid").union(stored), allowMissingColumns=True)
+    vacant_slot = F.when(F.col("mid").isNull(), F.col("offer.slot")).alias("vacant_slot")
+    entries = pairs.groupBy("uid", "mid", vacant_slot).agg(
+        F.max("offer").alias("offer"), F.bool_or(F.col("offer").isNull()).alias("rated")
+    )
+    changes = entries.where(F.col("offer").isNotNull()).select("uid", "mid", "offer.*", "rated")
+    table = warehouse["candidate_slots"].create(changes.schema, keyed_by="uid")
+    return on_each_batch(changes, upserting(table, _SLOT, _LATEST), warehouse.checkpoint("candidate_slots"), every)
+
+
+def unseen_candidates(slots: DataFrame) -> DataFrame:
+    """``(uid, mid, latest_mid, similarity)`` for those rows of ``candidate_slots`` that hold an unrated movie."""
+    return slots.where(F.col("mid").isNotNull() & ~F.col("rated")).select("uid", "mid", "latest_mid", "similarity")

@@ -8,13 +8,17 @@ No job sets a watermark: ratings come late by weeks, and all of them count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from itemrank.operators.ranking import first_per_group
 from itemrank.runtime import cores, set_defaults, small_frame
+from itemrank.sources import files
+from itemrank.sources.tables import Table
 
 # State grows with the users and events ever seen, so it is kept on disk unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -23,43 +27,62 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_DEFAULT_SHUFFLE_PARTITIONS = 200
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query. It takes a copy of the session's settings, which are then put back as they were."""
+    """Start a query. The session keeps the defaults that this gives it, so that starts cannot disturb each other."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # Each state partition costs a store and a commit per batch, and their number is fixed at the first start.
-    unset = set_defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))})
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    set_defaults(spark, STATE_SETTINGS)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Each state partition costs a store and a commit per batch. Batch shuffles still start from Spark's default.
+        first_cut = max(cores(spark), _DEFAULT_SHUFFLE_PARTITIONS)
+        set_defaults(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(first_cut)})
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores(spark))})
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def on_each_batch(
-    changes: DataFrame, store: Callable[[DataFrame], object], checkpoint: str, every: str | None = None
+    changes: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``store`` with the rows that each batch changed. After a stop it may get the last batch again."""
+    """Call ``store`` with the rows that each batch changed and its number. After a stop the last may come again."""
     spark = changes.sparkSession
     # A stateful query runs in a session without adaptive execution, hence without handling of skewed joins.
     # A union belongs to the session of its first part, so this hands the batch back to the job's own session.
     nothing = small_frame(spark, [], changes.schema)
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(nothing.union(batch)))
-    return start(spark, writer, checkpoint, every)
+    writer = changes.writeStream.foreachBatch(lambda batch, number: store(nothing.union(batch), number))
+    return start(spark, writer.outputMode("update"), checkpoint, every)
+
+
+def upserting(table: Table, key: Sequence[str], precedence: Sequence[str] = ()) -> Callable[[DataFrame, int], object]:
+    """A ``store`` that upserts each batch and keeps the table compact. With ``precedence``, keys may repeat."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        rows = first_per_group(batch, key, [F.desc(name) for name in precedence]) if precedence else batch
+        table.upsert(rows, key, precedence=precedence).compact_if_due()
+
+    return store
+
 
+def starting_rows(rows: DataFrame | None, table: Table) -> DataFrame:
+    """Stored rows as a stream that delivers them all in its first batch. They are taken once, into ``table``."""
+    version = table.version() or table.replace(rows).required_version()
+    return table.spark.readStream.schema(version.struct).parquet(table.data_folder(version.base))
 
-def once_each(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """The stream without repeats of a row, however late they come. ``key`` may name columns that identify a row.
 
-    Spark shuffles every copy to the task that keeps the key, so copies that arrive together are dropped before that.
-    """
+def first_choices(spark: SparkSession, checkpoint: str, **choices: object) -> dict:
+    """The ``choices`` that a stream was first started with. Its state depends on them, so they cannot change."""
+    note = f"{checkpoint}.json"
+    if not files.exists(spark, note):
+        files.create_small_file(spark, note, json.dumps(choices))
+    return json.loads(files.read_small_file(spark, note))
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(key)
+def catch_up(query: StreamingQuery) -> None:
+    """Block until a running query has stored all that had arrived before this call."""
+    # The first wait may end with a look at the sources that began before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -13,17 +13,17 @@ from itemrank.operators import genres, statistics
 from itemrank.operators.ranking import nest, top_per_group
 from itemrank.runtime import run_together
 from itemrank.sources.tables import Warehouse
-from itemrank.streaming.running import on_each_batch, once_each
+from itemrank.streaming.running import on_each_batch, upserting
 
 
 def _running_totals(events: DataFrame) -> DataFrame:
     rated = events.where(F.col("mid").isNotNull()).select("event_id", "mid", "score")
-    return statistics.totals(once_each(rated, ["event_id"]), "mid")
+    return statistics.totals(rated.dropDuplicates(["event_id"]), "mid")
 
 
 def _upsert_by_movie(changes: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    table = warehouse[name].create(changes.schema)
-    return on_each_batch(changes, lambda batch: table.upsert(batch, ["mid"]), warehouse.checkpoint(name), every)
+    table = warehouse[name].create(changes.schema, keyed_by="mid")
+    return on_each_batch(changes, upserting(table, ["mid"]), warehouse.checkpoint(name), every)
 
 
 def keep_movie_statistics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -33,8 +33,12 @@ def keep_movie_statistics(events: DataFrame, warehouse: Warehouse, every: str |
 
 
 def keep_tag_lists(tags: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``live_movie_tags`` (mid, tags, tag_count) current with each movie's sorted, distinct tags."""
-    sets = tags.where(F.col("tag").isNotNull()).groupBy("mid").agg(F.collect_set("tag").alias("tag_set"))
+    """Keep ``live_movie_tags`` (mid, tags, tag_count) current with each movie's sorted, distinct tags.
+
+    A tag that the movie already has is dropped first, so it rewrites neither the movie's state nor its row.
+    """
+    fresh = tags.select("mid", "tag").where(F.col("tag").isNotNull()).dropDuplicates()
+    sets = fresh.groupBy("mid").agg(F.collect_set("tag").alias("tag_set"))
     changes = sets.select(
         "mid", list_text(F.sort_array("tag_set")).alias("tags"), F.size("tag_set").cast("long").alias("tag_count")
     )
@@ -50,9 +54,9 @@ def keep_monthly_charts(
     """
     table = warehouse["live_monthly_charts"].create("yearmonth string, recs array<struct<mid:bigint, count:bigint>>")
     dated = events.select("event_id", month_number("ts").alias("month"), "mid").dropna()
-    counts = once_each(dated, ["event_id"]).groupBy("month", "mid").count()
+    counts = dated.dropDuplicates(["event_id"]).groupBy("month", "mid").count()
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _: int) -> None:
         charted = table.read().select("yearmonth", F.inline("recs"))
         contenders = changed.union(charted).groupBy("yearmonth", "mid").agg(F.max("count").alias("count"))
         ranked = top_per_group(contenders, ["yearmonth"], statistics.by_count(), size)
@@ -84,8 +88,8 @@ def keep_genre_lists(
         totals = statistics.add_up(starting.read().unionByName(running.read()), "mid")
         return genres.genre_lists(membership.read(), totals.select("mid", statistics.average()), size)
 
-    def store(changed: DataFrame) -> None:
-        running.upsert(changed, ["mid"])
+    def store(changed: DataFrame, _: int) -> None:
+        running.upsert(changed, ["mid"]).compact_if_due()
         lists.replace(ranked())
 
     preparations = [lambda: membership.replace(members.select("genre", "mid"))]

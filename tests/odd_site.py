@@ -77,6 +77,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "rating_messages": _numbered(draw, ODD_PAYLOADS + [_message(draw, number) for number in range(60)]),
         "movie_vectors": _vectors(draw, MOVIES + UNKNOWN_MOVIES),
         "user_vectors": _vectors(draw, USERS + [600, 601]),
+        "older_movie_vectors": _vectors(draw, MOVIES[::-1] + [950]),
     }
 
 

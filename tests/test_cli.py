@@ -6,6 +6,7 @@ import pytest
 
 from itemrank.cli import COMMANDS, main
 from itemrank.queries.site import Site
+from itemrank.sources.connectors import Connector, open_table
 from tests.comparing import rows_of
 
 
@@ -47,7 +48,21 @@ def test_from_files_to_live_lists(spark, warehouse, run, text_file, tmp_path, ca
     assert run("live", "--path", str(tmp_path / "events"), "--format", "json") == 0
     target = json.dumps({"path": f"{tmp_path}/out"})
     assert run("send", "--table", "live_recs", "--format", "orc", "--options", target) == 0
-    assert rows_of(spark.read.orc(f"{tmp_path}/out")) == [(12, [(2, 5.0), (3, 5.0)])]
+    assert rows_of(open_table(spark, Connector("orc", json.loads(target)))) == [(12, [(2, 5.0), (3, 5.0)])]
+    assert run("fetch", "--table", "live_recs", "--ids", "12,13") == 0
+    assert "{2, 5.0}" in capsys.readouterr().out
+
+    later, served = text_file("12,2,0.0,0"), {"path": f"{tmp_path}/{{table}}"}
+    assert run("merge-ratings", "--file", later) == run("statistics") == run("add-to-statistics", "--file", later) == 0
+    assert run("add-to-statistics", "--file", text_file("13,1,2.0,0")) == 0
+    assert rows_of(warehouse["rating_counts"].read()) == [(1, 3), (2, 3), (3, 2)]
+    assert run("statistics", "--output", json.dumps({"format": "orc", **served})) == 0
+    assert rows_of(open_table(spark, Connector("orc", served).for_table("rating_counts"))) == [(1, 3), (2, 3), (3, 2)]
+
+    assert run("offline", "--factors", "1", "--sweeps", "1", "--recall", "0.9") == 0
+    assert rows_of(warehouse["user_recs"].lookup(13).selectExpr("size(recs)")) == [(3,)]
+    assert run("likely-next", "--factors", "1", "--sweeps", "1") == 0
+    assert rows_of(warehouse["user_recs"].read().selectExpr("uid", "size(recs)")) == [(12, 2), (13, 2)]
 
     assert run("sql", "--text", "SELECT year_month(max(timestamp)) FROM ratings") == 0
     assert "197001" in capsys.readouterr().out
@@ -64,7 +79,7 @@ def test_later_files_and_feeds_reach_their_tables(spark, warehouse, run, text_fi
         "live_recs": ["backfill-live"],
         "live_genre_top": ["live-statistics", *events],
         "latest_ratings": ["live-ratings", *events],
-        "unseen_candidates": ["live-unseen", *events],
+        "candidate_slots": ["live-unseen", *events],
         "live_movie_tags": ["live-tags", "--path", site.feed("movie_tags").path],
         "recent_ratings": ["compact", "--table", "recent_ratings"],
         "most_rated_movies": ["query", "--name", "most_rated_movies", "--folder", odd_folder],

@@ -10,12 +10,12 @@ from itemrank.operators import genres
 from itemrank.plans import deliveries, loading, search, similarity, statistics
 from itemrank.plans.loading import Delivery, DeliveryRefused
 from itemrank.runtime import small_frame
-from itemrank.sources import delimited, schemas
+from itemrank.sources import delimited, files, schemas
 from itemrank.sources.tables import Table
 from tests import odd_site
 from tests.brute_force import assert_same_lists, lists_in
 from tests.comparing import rows_of
-from tests.stopping import stop_at
+from tests.stopping import Stop, stop_at
 
 MOVIE_LINE = '7^ "Up" (2009)\t^A house flies.^96 minutes^^2009^English^Animation|Comedy^Ann Lee^'
 MOVIE = (7, '"Up" (2009)', "A house flies.", "96 minutes", "", "2009", "English", "Animation|Comedy", "Ann Lee", "")
@@ -73,13 +73,56 @@ def test_a_refused_delivery_leaves_the_accepted_one_in_place(warehouse, text_fil
 
     assert rows_of(accepted) == [("movies", 1, 0, True, 1), ("ratings", 2, 0, True, 2), ("tags", 0, 0, True, 0)]
     assert rows_of(refusal.value.report)[2] == ("tags", 2, 1, False, 0)
-    assert rows_of(warehouse["quarantine"].read().select("line")) == [("uid,mid,tag,timestamp",)]
+    assert rows_of(warehouse["refused_lines"].read().select("line")) == [("uid,mid,tag,timestamp",)]
     assert rows_of(warehouse["ratings"].lookup(7)) == 2 * [(1, 7, 4.5, 5)]
     assert rows_of(warehouse["ratings_by_user"].lookup(1)) == 2 * [(1, 7, 4.5, 5)]
     with stop_at(Table, "stage"):
         assert rows_of(loading.load(sound, warehouse, strict=True)) == rows_of(accepted)
 
 
+@pytest.fixture
+def delivery_of(text_file):
+    """A delivery in which every record, and one invalid line, names the given movie."""
+    return lambda mid: Delivery(
+        text_file(f"{mid}^^^^^^^^^"), text_file(f"1,{mid},4.0,5", str(mid)), text_file(f"1,{mid},good,5")
+    )
+
+
+def loaded_movies(warehouse) -> set[str]:
+    names = ("movies", "ratings", "ratings_by_user", "tags", "tags_by_user")
+    tables = [warehouse[name].read().select("mid") for name in names]
+    others = [warehouse["quarantine"].read().select("line"), loading.search_export(warehouse).read().select("doc_id")]
+    return {str(mid) for rows in tables + others for (mid,) in rows_of(rows)}
+
+
+@pytest.mark.parametrize("files_written", [0, 1, 8])
+def test_a_stopped_load_changes_no_output(warehouse, delivery_of, files_written):
+    first, second = delivery_of(1), delivery_of(2)
+    loading.load(first, warehouse)
+
+    with stop_at(files, "create_small_file", call=files_written + 1), pytest.raises(Stop):
+        loading.load(second, warehouse)
+
+    with stop_at(delimited, "read_lines"):
+        loading.load(first, warehouse)
+    assert loaded_movies(warehouse) == {"1"}
+    loading.load(second, warehouse)
+    assert loaded_movies(warehouse) == {"2"}
+
+
+def test_loading_again_undoes_merges_and_drops_what_was_derived(warehouse, delivery_of, lines):
+    delivery = delivery_of(1)
+    loading.load(delivery, warehouse)
+    deliveries.merge_movie_file(lines(MOVIE_LINE), warehouse)
+    current = deliveries.store_current_ratings(warehouse["ratings"].read(), warehouse)
+
+    loading.load(delivery, warehouse)
+
+    assert rows_of(warehouse["movies"].read().select("mid")) == [(1,)]
+    assert not current.exists() and "current_ratings" not in warehouse.table_names()
+    assert deliveries.store_current_ratings(warehouse["ratings"].read(), warehouse).read().count() == 1
+
+
 def test_merging_a_movie_file_twice(spark, warehouse, lines):
     untouched, old = (8, *[None] * 9), (7, "old", *[""] * 8)
     warehouse["movies"].replace(small_frame(spark, [old, old, untouched, untouched], schemas.MOVIE))

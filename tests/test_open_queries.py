@@ -5,13 +5,15 @@ Accuracy is asked for only on the generated tables, since the odd site's scores
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
-from itemrank.queries import content, shared_sql
+from itemrank.operators import als
+from itemrank.queries import content, corating, shared_sql
+from itemrank.runtime import small_frame
 from itemrank.sources.schemas import MOVIE_TEXT_COLUMNS
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, dense_lists, rmse, unit
@@ -222,36 +224,98 @@ def test_learning_stops_at_the_first_small_gain(site, query):
         assert errors[-1] <= 0.7 * np.std(scores)
 
 
+def learned(spark, pairs: list[tuple]) -> tuple[dict, dict]:
+    """The user and movie factors of the pairs. Training itself is tested elsewhere."""
+    users, movies, _ = als.train(small_frame(spark, pairs, "uid long, mid long, score double"))
+    return brute_force.vectors_in(users), brute_force.vectors_in(movies)
+
+
+def nearest_others(movies: dict, size: int, above: float = -math.inf) -> dict[int, list[tuple]]:
+    units = {mid: unit(vector) for mid, vector in movies.items()}
+    return dense_lists(units, units, size, {(mid, mid) for mid in units}, above)
+
+
+def with_table(name: str, rows: str, statement: str) -> str:
+    return f"WITH other AS ({rows}) FROM (WITH {name} AS (FROM other) FROM ({statement}))"
+
+
+POPULAR_LISTS = f"""
+    WITH training AS ({TRAINING})
+    SELECT uid, mid
+    FROM (FROM (SELECT DISTINCT uid FROM training), (SELECT mid, count(*) AS n FROM training GROUP BY mid))
+    ANTI JOIN training USING (uid, mid) QUALIFY row_number() OVER (PARTITION BY uid ORDER BY n DESC, mid) <= 10"""
+
+
 @of_query("compare_methods_on_holdout")
-def test_methods_are_compared_on_the_same_users(site, query):
-    reports = {report["method"]: report for report in site.result(query).to_pylist()}
-    [(users, hits)] = site.sql_rows(f"""
-        WITH training AS ({TRAINING}), held_out AS ({HELD_OUT}), lists AS (
-            SELECT * FROM (FROM (SELECT uid FROM held_out), (SELECT mid, count(*) AS n FROM training GROUP BY mid))
-            ANTI JOIN training USING (uid, mid) QUALIFY row_number() OVER (PARTITION BY uid ORDER BY n DESC, mid) <= 10)
-        SELECT count(*), count(n) FROM held_out LEFT JOIN lists USING (uid, mid)""")
-    assert reports.keys() == {"popularity", "factors", "corating", "content"}
-    assert reports["popularity"]["hits"] == hits
-    assert all(report["hits"] <= report["served_users"] <= report["users"] == users for report in reports.values())
+def test_every_methods_hits_are_those_of_its_own_lists(spark, site, query):
+    held_out, training = {row[:2] for row in site.sql_rows(HELD_OUT)}, site.sql_rows(TRAINING)
+    users, movies = learned(spark, training)
+    by_factors = dense_lists({uid: users[uid] for uid, _ in held_out}, movies, 10, {pair[:2] for pair in training})
+    listed = {
+        "popularity": site.sql_rows(POPULAR_LISTS),
+        "factors": [(uid, mid) for uid, entries in by_factors.items() for mid, _ in entries],
+        "corating": site.sql_rows(with_table("ratings", TRAINING, corating.CORATING_USER_RECS_SQL)),
+        "content": site.sql_rows(with_table("ratings", TRAINING, content.CONTENT_USER_RECS_SQL)),
+    }
+
+    tested = {uid for uid, _ in held_out}
+    assert {method: figures[:3] for method, *figures in site.rows(query)} == {
+        method: [len(tested), len(tested & {row[0] for row in rows}), len(held_out & {row[:2] for row in rows})]
+        for method, rows in listed.items()
+    }
+
+
+@of_query("als_popularity_aware_recs")
+def test_lists_that_allow_for_raters_beat_chance_and_stay_personal(site, query):
+    rows, training = site.rows(query), site.sql_rows(TRAINING)
+    raters, own = Counter(mid for _, mid, _ in training), Counter(uid for uid, _, _ in training)
+    predicted = {row[:2]: row[2] for row in rows}
+    lists = as_lists([(uid, mid, score, rank) for uid, mid, _, _, score, rank in rows])
+    assert all(len(lists[uid]) == min(10, len(raters) - rated) for uid, rated in own.items())
+    assert not predicted.keys() & {pair[:2] for pair in training}
+    assert all(n == raters[mid] and abs(score - guess - math.log(n) / 2) < 1e-6 for _, mid, guess, n, score, _ in rows)
+    if site.is_generated:
+        held_out, popular = {row[:2]: row[2] for row in site.sql_rows(HELD_OUT)}, set(site.sql_rows(POPULAR_LISTS))
+        hits, mean = predicted.keys() & held_out.keys(), np.mean([pair[2] for pair in training])
+        assert len(hits) >= max(len(popular & held_out.keys()) / 2, 5 * len(held_out) * 10 / len(raters))
+        assert len(predicted.keys() - popular) >= 0.15 * len(predicted)
+        assert rmse(held_out[hit] - predicted[hit] for hit in hits) <= 0.9 * rmse(held_out[hit] - mean for hit in hits)
 
 
 @of_query("realtime_recs_on_learned_model")
-def test_live_scores_on_a_learned_model_stay_within_the_users_own(site, query):
-    own = site.sql_rows(f"SELECT uid, min(score), max(score) FROM {shared_sql.COUNTED_EVENTS} GROUP BY uid")
-    bounds, ranks = {uid: extremes for uid, *extremes in own}, defaultdict(list)
-    for uid, _, score, rank in sorted(site.rows(query), key=lambda row: (-round(row[2] * 1e6), row[1])):
-        ranks[uid].append(rank)
-        assert bounds[uid][0] - 1e-9 <= score <= bounds[uid][1] + 1e-9 and rank == len(ranks[uid]) <= 20
-    assert len(ranks) >= 0.9 * len(bounds)
+def test_live_lists_follow_from_the_learned_neighbours(spark, site, query):
+    _, movies = learned(spark, site.sql_rows(f"FROM {shared_sql.SCORED_PAIRS}"))
+    neighbours = defaultdict(dict, {mid: dict(entries) for mid, entries in nearest_others(movies, 20, 1e-14).items()})
+    recent, expected, actual = defaultdict(list), defaultdict(list), defaultdict(list)
+    for uid, *rating in site.sql_rows(f"SELECT uid, mid, score FROM {shared_sql.COUNTED_EVENTS} ORDER BY ts, event_id"):
+        recent[uid] = [*recent[uid][-19:], rating]
+    for uid, window in recent.items():
+        for candidate in neighbours[window[-1][0]]:
+            weights = [neighbours[candidate].get(mid, 0.0) for mid, _ in window]
+            if any(weights):
+                expected[uid].append((candidate, np.average([score for _, score in window], weights=weights)))
+    for uid, mid, score, _ in sorted(site.rows(query), key=lambda row: row[3]):
+        actual[uid].append((mid, score))
+
+    brute_force.assert_same_lists(actual, {uid: brute_force.best(scored, 20) for uid, scored in expected.items()})
 
 
 @of_query("full_refresh_job")
-def test_release_describes_every_delivered_movie(site, query):
-    rows = sorted(site.rows(query))
-    expected = site.sql_rows(f"""
+def test_release_describes_every_delivered_movie(spark, site, query):
+    catalogue, ratings = shared_sql.DELIVERED_MOVIES, shared_sql.DELIVERED_RATINGS
+    users, movies = learned(spark, site.sql_rows(f"SELECT uid, mid, avg(score) FROM {ratings} GROUP BY ALL"))
+    recommended = Counter(mid for entries in dense_lists(users, movies, 10).values() for mid, _ in entries)
+    by_factors = {mid: entries[0][0] for mid, entries in nearest_others(movies, 1).items()}
+    described = site.sql_rows(with_table("movies", f"FROM {catalogue}", content.CONTENT_RECS_JOB_SQL))
+    by_description = {mid: other for mid, other, _, rank in described if rank == 1}
+    genre_top = shared_sql.genre_top(shared_sql.label_members(catalogue), ratings)
+    genre_ranks = dict(site.sql_rows(f"SELECT mid, min(rank) FROM ({genre_top}) GROUP BY mid"))
+    counted = site.sql_rows(f"""
         SELECT mid, count(uid), count(DISTINCT {shared_sql.YEAR_MONTH}), avg(score)
-        FROM (SELECT DISTINCT mid FROM {shared_sql.DELIVERED_MOVIES})
-        LEFT JOIN {shared_sql.DELIVERED_RATINGS} USING (mid)
-        GROUP BY mid ORDER BY mid""")
-    assert [row[:4] for row in rows] == [(*row[:3], pytest.approx(row[3])) for row in expected]
-    assert all((nearest is not None) == (count > 0) and nearest != mid for mid, count, *_, nearest, _ in rows)
+        FROM (SELECT DISTINCT mid FROM {catalogue}) LEFT JOIN {ratings} USING (mid) GROUP BY mid ORDER BY mid""")
+
+    assert sorted(site.rows(query)) == [
+        (mid, count, months, pytest.approx(average), genre_ranks.get(mid), recommended[mid])
+        + (by_factors.get(mid), by_description.get(mid))
+        for mid, count, months, average in counted
+    ]

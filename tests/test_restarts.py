@@ -11,8 +11,8 @@ from itemrank.plans import refresh
 from itemrank.queries import site as site_module
 from itemrank.queries.site import Site
 from itemrank.sources import delimited, schemas
+from itemrank.sources.commits import VersionedFolder
 from itemrank.sources.feeds import Feed
-from itemrank.sources.tables import VersionedFolder
 from itemrank.streaming import ingest
 from itemrank.streaming.running import wait_for
 from tests.comparing import all_queries, assert_same_table, rows_of, run_duckdb
@@ -97,6 +97,7 @@ def test_a_release_appears_only_when_all_its_stages_have_finished(spark, odd_fol
         "stream_monthly_most_rated",
         "stream_genre_top_movies",
         "stream_tags_per_movie",
+        "load_merge_statistics_job",
     ],
 )
 def test_stream_stopped_before_its_checkpoint(spark, odd_folder, same_places, name):

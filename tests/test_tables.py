@@ -3,15 +3,25 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from itemrank import runtime
 from itemrank.runtime import small_frame
-from itemrank.sources import schemas
-from itemrank.sources.connectors import Connector, input_mark, read_table, write_bucketed, write_table
+from itemrank.sources import schemas, tables
+from itemrank.sources.commits import VersionedFolder
+from itemrank.sources.connectors import (
+    Connector,
+    input_mark,
+    open_table,
+    read_table,
+    replace_table,
+    write_bucketed,
+    write_table,
+)
 from itemrank.sources.search import BulkExport
-from itemrank.sources.tables import CHANGES_PER_MERGE, VersionedFolder
+from itemrank.sources.tables import CHANGES_PER_MERGE, Retention, Warehouse
 from tests.comparing import plan_of, rows_of
 from tests.stopping import Stop, stop_at
 
@@ -88,6 +98,72 @@ def test_a_lookup_opens_only_its_own_bucket(warehouse, frame):
     assert rows_of(table.upsert(frame((7, 0), (8, 0)), ["key"]).lookup(7)) == [(7, 0)]
 
 
+def test_a_lookup_reads_only_the_row_groups_of_its_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 30_000)
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("id % 20000 AS key", "xxhash64(id) AS value")
+    table, wanted = warehouse["t"].replace(rows, keyed_by="key"), [*range(12), 19_999]
+    [path] = Path(table.path).rglob("*.parquet")
+    layout, content, spoiled = pq.read_metadata(path), bytearray(path.read_bytes()), 0
+    for keys in (layout.row_group(number).column(0) for number in range(layout.num_row_groups)):
+        if not any(keys.statistics.min <= key <= keys.statistics.max for key in wanted):
+            # Made up for the test: reading any of these row groups fails.
+            content[keys.data_page_offset : keys.data_page_offset + 64] = b"\xff" * 64
+            spoiled += 1
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink()
+
+    assert spoiled == layout.num_row_groups - 2 > 10
+    assert rows_of(table.lookup(*wanted)) == rows_of(rows.where(F.col("key").isin(wanted)))
+    assert table.lookup().isEmpty()
+
+
+def test_buckets_follow_the_bytes(spark, warehouse, monkeypatch):
+    rows = runtime.materialize(spark.range(20_000).selectExpr("xxhash64(id) AS key"))
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 50_000)
+    assert warehouse["t"].replace(rows, keyed_by="key").version().buckets == 4
+
+
+def test_appends_count_once_and_are_merged_now_and_then(warehouse, frame):
+    table = warehouse["t"].replace(frame((0, 0)), keyed_by="key", buckets=2)
+
+    for number in [*range(CHANGES_PER_MERGE), 3]:
+        table.append(frame((number % 2, number)), batch=("stream", number))
+    table.append(frame((0, 0)), mark="file").append(frame((0, 0)), mark="file")
+
+    assert len(table.version().appended) == 2
+    assert rows_of(table.lookup(0)) == [(0, value) for value in (0, 0, 0, 2, 4, 6)]
+    assert table.compact().append(frame((1, 1)), batch=("stream", 7)).read().count() == 10
+
+
+def test_a_table_of_upserts_gains_a_base_and_frees_only_this_runs_folders(spark, warehouse, frame):
+    earlier = warehouse["t"].replace(frame((0, 0)), keyed_by="key").version().base
+    table = Warehouse(spark, warehouse.root, Retention(seconds=0))["t"]
+
+    for number in range(CHANGES_PER_MERGE + 1):
+        table.upsert(frame((number, 1)), ["key"]).compact_if_due()
+
+    assert rows_of(table.read()) == [(number, 1) for number in range(CHANGES_PER_MERGE + 1)]
+    assert len(table.version().changes) == 1 and table.superseded() == [table.data_folder(earlier)]
+
+
+def test_a_store_is_replaced_without_deleting_its_files(spark, tmp_path, frame):
+    store = Connector("orc", {"path": str(tmp_path / "{table}")}).for_table("t")
+
+    replace_table(frame((1, 1)), store)
+    opened = open_table(spark, store)
+    replace_table(frame((2, 2)), store)
+
+    assert (rows_of(opened), rows_of(open_table(spark, store))) == ([(1, 1)], [(2, 2)])
+
+
+def test_scratch_copies_go_when_their_scope_ends(spark, frame):
+    outer = runtime.materialize(frame((1, 1)))
+    with runtime.scratch_scope():
+        [inner] = runtime.run_together(spark, lambda: runtime.materialize(outer))
+
+    assert [runtime.files.exists(spark, copy.inputFiles()[0]) for copy in (outer, inner)] == [True, False]
+
+
 def test_a_very_common_key_is_written_by_several_tasks(spark, warehouse):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
