@@ -60,9 +60,21 @@ class Layout:
     sizes: np.ndarray
     shard_size: int
 
-    def preferences(self, features: pa.ChunkedArray) -> np.ndarray:
-        """For each vector and cell, how many cells suit the vector better."""
-        return np.argsort(np.argsort(-directions(features) @ self.centres.T))
+    def depths(self) -> np.ndarray:
+        """Numbers of cells to look into, from one to all, each about a tenth above the last."""
+        steps = math.ceil(math.log(len(self.sizes), 1.1)) + 1
+        return np.unique(np.geomspace(1, len(self.sizes), steps).round().astype(np.int64))
+
+    def tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For queries with lists of each ``cell`` and its ``count`` of matches, the matches ``found`` at each depth."""
+        depths = self.depths()
+        for batch in batches:
+            found = []
+            for vector, cells, counts in zip(directions(batch["features"]), batch["cell"], batch["count"]):
+                matches = np.zeros(len(self.sizes), dtype=np.int64)
+                matches[cells.values] = counts.values
+                found.append(np.cumsum(matches[np.argsort(-self.centres @ vector)])[depths - 1])
+            yield pa.record_batch({"found": found})
 
     def route(self, batches: Iterable[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
         """Each query once per ``shard`` that holds any of its best cells, with those ``cells``."""
@@ -106,6 +118,8 @@ def _matches(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[tup
         asking, scores = asking[promising], scores.T[promising]
         if search.skip_self:
             scores[query_ids[asking, None] == item_ids[members]] = -np.inf
+        if search.higher_ids_only:
+            scores[query_ids[asking, None] >= item_ids[members]] = -np.inf
         if search.size:
             contenders = np.concatenate([leaders[asking], scores], axis=1)
             places = np.argpartition(contenders, -search.size)[:, -search.size :]

@@ -18,12 +18,16 @@ _LONGEST_FIRST = 512
 
 @dataclass(frozen=True)
 class Search:
-    """What to find for each query: the ``size`` best items (all if None) with a score over ``above``."""
+    """What to find for each query: the ``size`` best items with a score over ``above``.
+
+    A search by cells may ask for all of them, with a ``size`` of None, and for each pair once, by ``higher_ids_only``.
+    """
 
     size: int | None
     cosine: bool = False
     skip_self: bool = False
     above: float = ANY_SCORE
+    higher_ids_only: bool = False
 
     def vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         matrix = as_matrix(rows["features"])
@@ -60,6 +64,13 @@ def search_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[
         yield _as_lists(unsettled, *_best_items(unsettled, items[: _LONGEST_FIRST << times], search))
 
 
+def search_both_ways(one: pa.Table, other: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+    """``search_tile`` for each of two blocks of one catalogue among the other, or for a block among itself."""
+    yield from search_tile(one, other, search)
+    if not np.isin(one["id"][0].as_py(), other["id"]):
+        yield from search_tile(other, one, search)
+
+
 def _as_lists(queries: pa.Table, owners: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     return selection.as_recs(np.asarray(queries["id"])[owners], mid=mids, score=scores)
 

@@ -2,37 +2,35 @@
 
 Movies are grouped into cells by direction (spherical k-means), and a query is scored only against the movies of
 the cells whose centres suit it best (Sivic and Zisserman's inverted file, 2003). How many cells that takes depends
-on the data, so it is measured: a few trial queries are searched exactly, and every query then looks into as many
-cells as those would have needed to reach the wanted recall. Listed scores are true scores, rounded to six decimals.
+on the data, so it is measured: trial queries look into all cells, and every query then looks into as many as
+make the wanted recall certain to 95%. Listed scores are true scores, rounded to six decimals.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemrank.functions.vectors import length
 from itemrank.kernels import cells
+from itemrank.kernels.arrays import as_matrix
 from itemrank.kernels.dense import Search
-from itemrank.kernels.selection import ANY_SCORE
 from itemrank.operators.ranking import merge_lists
 from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated, with_tile
-from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, LIST_SCHEMA, VECTORS_PER_BLOCK, best_matches
-from itemrank.runtime import materialize, run_together
+from itemrank.operators.trials import assured_share, is_drawn, trial_size
+from itemrank.operators.vector_search import LEAST_QUERIES_PER_BLOCK, LIST_SCHEMA, VECTORS_PER_BLOCK
+from itemrank.runtime import materialize, run_together, small_frame
 
-# The cells' centres and sizes are collected and sent to every task. This bounds them: 8 MB for 32 dimensions.
-MOST_CELLS = 65_536
 CELLS_PER_ROOT_OF_MOVIES = 6
-TRIAL_QUERIES = 400
-# The length of the trial lists for a search by threshold, and how many matches they must hold to tell enough.
-TRIAL_LIST_SIZE = 500
-LEAST_TRIAL_MATCHES = 1_000
+# The cells' centres are collected and sent to every task. These 64 MB suffice for 7 billion vectors of 32 elements.
+CENTRE_ELEMENTS = 2**24
+# A trial starts with this many times the queries that it needs, and grows so while too few of them have a match.
+TRIAL_GROWTH = 4
 # Bounds on a tile's queries, and on the cells that they look into in all.
 QUERIES_PER_TILE = 250_000
 PROBES_PER_TILE = 16_000_000
@@ -48,11 +46,11 @@ def top_movies_per_user(users: DataFrame, movies: DataFrame, size: int = 10, rec
     return nearly_best_matches(users, "uid", movies, Search(size), recall)
 
 
-def similar_pairs(movies: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
+def similar_pairs(movies: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """``(mid, similar_mid, score)``, lower id first: about ``recall`` of the pairs with at least that cosine."""
-    search = Search(None, cosine=True, skip_self=True, above=threshold - 1e-9)
+    search = Search(None, cosine=True, above=threshold - 1e-9, higher_ids_only=True)
     found = nearly_best_matches(movies, "mid", movies, search, recall).select("mid", F.inline("recs"))
-    return found.toDF("mid", "similar_mid", "score").where("mid < similar_mid")
+    return found.toDF("mid", "similar_mid", "score")
 
 
 def nearly_best_matches(
@@ -65,15 +63,12 @@ def nearly_best_matches(
 ) -> DataFrame:
     """``(owner, recs)`` for rows of ``(owner, features)``. A search without a size gives many partial lists."""
     queries = queries.select(F.col(owner).alias("id"), "features")
-    index, trial, count = run_together(
-        queries.sparkSession,
-        partial(CellIndex.build, movies, search, shard_size),
-        partial(_Trial.run, queries, movies, search),
-        queries.count,
-    )
+    spark = queries.sparkSession
+    index, count = run_together(spark, partial(CellIndex.build, movies, search, shard_size), queries.count)
     if index is None or not count:
-        return trial.lists.withColumnRenamed("id", owner)
-    return index.probe(queries, count, search, trial.probes_needed(index, recall)).withColumnRenamed("id", owner)
+        return small_frame(spark, [], LIST_SCHEMA).withColumnRenamed("id", owner)
+    probes = index.probes_needed(queries, count, search, recall)
+    return index.probe(queries, count, search, probes).withColumnRenamed("id", owner)
 
 
 @dataclass(frozen=True)
@@ -89,12 +84,12 @@ class CellIndex:
     @classmethod
     def build(cls, movies: DataFrame, search: Search, shard_size: int) -> CellIndex | None:
         """The index of rows of ``(mid, features)``; None if there are none."""
-        spark, count = movies.sparkSession, movies.count()
+        spark, (count, dimensions) = movies.sparkSession, movies.agg(F.count("*"), F.max(F.size("features"))).first()
         if not count:
             return None
         vectors = movies.select(F.col("mid").alias("id"), "features")
         weight = 1.0 if search.cosine else F.pow(length("features"), cells.LENGTH_EMPHASIS)
-        cell_count = min(MOST_CELLS, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count)))
+        cell_count = min(CENTRE_ELEMENTS // dimensions, math.ceil(CELLS_PER_ROOT_OF_MOVIES * math.sqrt(count)))
         seeds = _some(vectors, cell_count, weight).toArrow()
         vectors = _dealt_out(vectors, count)
         centres = _mean_directions(vectors, cells.directions(seeds["features"]), search)
@@ -130,33 +125,27 @@ class CellIndex:
         lists = map_tiles(*sides, blocks * shards, partial(cells.probe_tile, search=search), LIST_SCHEMA)
         return merge_lists(lists, "id", search.size) if shards > 1 and search.size else lists
 
-
-@dataclass(frozen=True)
-class _Trial:
-    """A fixed number of queries with their exact ``lists``."""
-
-    queries: pa.Table
-    lists: DataFrame
-    search: Search
-
-    @classmethod
-    def run(cls, queries: DataFrame, movies: DataFrame, search: Search) -> _Trial:
-        chosen = _some(queries, TRIAL_QUERIES).toArrow().sort_by("id")
-        exact = search if search.size else replace(search, size=TRIAL_LIST_SIZE, above=ANY_SCORE)
-        lists = best_matches(queries.sparkSession.createDataFrame(chosen), movies, exact)
-        return cls(chosen, materialize(lists), search)
-
-    def probes_needed(self, index: CellIndex, recall: float) -> int:
-        entries = self.lists.select("id", F.inline("recs"))
-        located = entries.join(index.items.select(F.col("id").alias("mid"), "cell"), "mid")
-        matches = located.toArrow().sort_by([("score", "descending"), ("id", "ascending"), ("mid", "ascending")])
-        if len(matches) < LEAST_TRIAL_MATCHES:
-            return len(index.layout.sizes)
-        # Where few entries reach the threshold the next best stand in. They are harder to find, which errs safely.
-        matches = matches[: max(LEAST_TRIAL_MATCHES, np.sum(np.asarray(matches["score"]) > self.search.above))]
-        preference = index.layout.preferences(self.queries["features"])
-        depths = preference[np.searchsorted(self.queries["id"], matches["id"]), matches["cell"]]
-        return int(np.quantile(depths, recall, method="higher")) + 1
+    def probes_needed(self, queries: DataFrame, count: int, search: Search, recall: float) -> int:
+        """The fewest cells per query that assure ``recall``, judged by all exact matches of a random trial."""
+        needed = trial_size(recall)
+        share = needed / count
+        while True:
+            share = min(1.0, share * TRIAL_GROWTH)
+            tallies = self._matches_by_depth(queries.where(is_drawn(share)), math.ceil(share * count), search).toArrow()
+            if len(tallies) >= needed or share == 1:
+                break
+        if not len(tallies):
+            return 1
+        found = as_matrix(tallies["found"])
+        return int(self.layout.depths()[np.argmax(assured_share(found, found[:, -1]) >= recall)])
+
+    def _matches_by_depth(self, trial: DataFrame, count: int, search: Search) -> DataFrame:
+        """For each trial query with any match, how many are ``found`` at each of the layout's depths."""
+        exact = self.probe(trial, count, search, len(self.layout.sizes)).selectExpr("id", "explode(recs.mid) AS mid")
+        located = exact.join(self.items.select(F.col("id").alias("mid"), "cell"), "mid").groupBy("id", "cell").count()
+        per_query = located.groupBy("id").agg(F.collect_list(F.struct("cell", "count")).alias("matches"))
+        described = per_query.join(trial, "id").select("features", "matches.cell", "matches.count")
+        return described.mapInArrow(partial(cells.Layout.tally, self.layout), "found array<bigint>")
 
 
 def _some(vectors: DataFrame, count: int, weight: Column | float = 1.0) -> DataFrame:

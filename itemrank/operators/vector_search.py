@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from itemrank.functions.numbers import ranking_key
 from itemrank.functions.vectors import length
-from itemrank.kernels.dense import Search, search_tile
+from itemrank.kernels.dense import Search, search_both_ways, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.operators.ranking import merge_lists
 from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated, with_tile
-from itemrank.runtime import materialize, run_together
+from itemrank.runtime import cores, count_rows, materialize
 
 VECTORS_PER_BLOCK = 65_536
 LEAST_QUERIES_PER_BLOCK = 500
@@ -46,8 +46,10 @@ def similar_movies(
     nothing to list has no row.
     """
     search = Search(size, cosine=True, skip_self=True, above=POSITIVE if positive_only else ANY_SCORE)
-    queries, items = movies.withColumnRenamed("mid", "id"), movies if among is None else among
-    return best_matches(queries, items, search, block_size=block_size).withColumnRenamed("id", "mid")
+    if among is None:
+        return _among_themselves(movies, search, block_size).withColumnRenamed("id", "mid")
+    lists = best_matches(movies.withColumnRenamed("mid", "id"), among, search, block_size=block_size)
+    return lists.withColumnRenamed("id", "mid")
 
 
 def top_movies_per_user(
@@ -75,7 +77,7 @@ def best_matches(
     block_size: int = VECTORS_PER_BLOCK,
 ) -> DataFrame:
     """``(id, recs)`` for rows of ``(id, features)``, among ``items`` apart from the ``excluded`` ``(id, mid)``."""
-    query_count, item_count = run_together(queries.sparkSession, queries.count, items.count)
+    query_count, item_count = count_rows(queries, items)
     in_tiles = partial(_search_tiles, search=search, excluded=excluded, block_size=block_size)
     if search.cosine or item_count <= 2 * block_size:
         return in_tiles(queries, query_count, items, item_count)
@@ -97,6 +99,20 @@ def best_matches(
     return reduce(DataFrame.union, finished)
 
 
+def _among_themselves(movies: DataFrame, search: Search, block_size: int) -> DataFrame:
+    """Every two blocks of the catalogue meet once and fill both their lists, which halves the shuffle."""
+    vectors, count = movies.select(F.col("mid").alias("id"), "features"), movies.count()
+    if count <= block_size:
+        return _search_tiles(vectors, count, movies, count, search, None, block_size)
+    blocks = max(blocks_for(count, block_size), math.isqrt(4 * cores(movies.sparkSession)))
+    copies = replicated(vectors.withColumn("own", block_of("id", blocks)), "other", blocks)
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    placed = copies.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+    sides = (placed.where(side).drop("own", "other") for side in ("own <= other", "own >= other"))
+    lists = map_tiles(*sides, blocks * (blocks + 1) // 2, partial(search_both_ways, search=search), LIST_SCHEMA)
+    return merge_lists(lists, "id", search.size)
+
+
 def _bands_by_length(items: DataFrame, count: int, first_size: int) -> Iterator[tuple[DataFrame, float]]:
     """Ever larger bands of ever shorter items, each with the length below which the later ones lie."""
     cuts = math.ceil(math.log(count / first_size, BAND_GROWTH))

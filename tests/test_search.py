@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from itemrank.kernels import selection
+from itemrank.kernels import selection, sparse
 from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.kernels.sparse import Overlap
@@ -16,6 +16,7 @@ from itemrank.operators import cell_search, collaborative, content, popular, vec
 from itemrank.operators.sparse_search import Limits, best_overlaps
 from itemrank.runtime import materialize, small_frame
 from tests.brute_force import assert_same_lists, best, dense_lists, lists_in, sparse_sums, unit
+from tests.comparing import plan_of
 
 CUTS = {
     "one tile": Limits(),
@@ -165,6 +166,87 @@ def test_text_terms_both_common_and_rare(spark):
     assert_same_lists(lists_in(lists), expected)
 
 
+def packed_entries(entries: list[tuple]) -> pa.Table:
+    return pa.table({name: [list(values)] for name, values in zip(("id", "term", "weight", "support"), zip(*entries))})
+
+
+def with_common_terms(count: int, mean: bool) -> tuple[list[tuple], list[tuple], Overlap]:
+    """Queries and items with a few rare terms each. Term 0 is in 40% of them and, for sums, term 1 in 20%."""
+    draw, entries = np.random.default_rng(count), []
+    for mid in range(count):
+        terms = {*draw.integers(2, count, 2).tolist(), *[0] * (mid % 5 < 2), *[1] * (mid % 5 == 0 and not mean)}
+        entries += [(mid, term, weight) for term, weight in zip(terms, unit(draw.normal(1, 0.6, len(terms))))]
+    if not mean:
+        return entries, entries, Overlap(5, skip_self=True)
+    tastes = [(mid, term, draw.integers(1, 6) / 1, 1.0) for mid, term, _ in entries]
+    listed = [(mid, term, abs(weight), abs(weight)) for mid, term, weight in entries]
+    return tastes, listed, Overlap(5, skip_terms=True, mean=True, above=ANY_SCORE)
+
+
+@pytest.mark.parametrize("mean", [False, True])
+def test_common_terms_are_pruned_without_changing_a_list(monkeypatch, mean):
+    monkeypatch.setattr(sparse, "_ITEMS_PER_PRODUCT", 5)
+    queries, items, overlap = with_common_terms(400, mean)
+
+    rows = pa.Table.from_batches(sparse.overlap_tile(packed_entries(queries), packed_entries(items), overlap))
+
+    barred = {entry[:2] for entry in queries} if mean else {(mid, mid) for mid, *_ in queries}
+    scores = {
+        owner: [(mid, sums[0] / np.prod(sums[1:])) for mid, sums in row.items() if (owner, mid) not in barred]
+        for owner, row in sparse_sums(queries, items).items()
+    }
+    expected = {owner: best([entry for entry in scored if entry[1] > 0], 5) for owner, scored in scores.items()}
+    actual = {row["id"]: [tuple(entry.values()) for entry in row["recs"]] for row in rows.to_pylist()}
+    assert_same_lists(actual, {owner: entries for owner, entries in expected.items() if entries})
+
+
+@pytest.mark.parametrize("mean", [False, True])
+def test_scored_pairs_grow_with_the_movies_and_not_their_square(monkeypatch, mean):
+    scored, original = [], Overlap.scored
+
+    def counting(overlap, sums):
+        scored[-1] += sums[0].size
+        return original(overlap, sums)
+
+    def like_text(entries: list[tuple]) -> pa.Table:
+        """One common term, and no negative weights."""
+        return packed_entries([(mid, term, *map(abs, values)) for mid, term, *values in entries if term != 1])
+
+    monkeypatch.setattr(Overlap, "scored", counting)
+    for count in (5_000, 20_000):
+        queries, items, overlap = with_common_terms(count, mean)
+        scored.append(0)
+        list(sparse.overlap_tile(like_text(queries), like_text(items), overlap))
+
+    assert scored[1] < 5 * scored[0]
+
+
+def test_champions_are_cut_before_the_shuffle_however_many(spark):
+    entries = spark.range(10**9).selectExpr("id", "string(id % 2) AS term", "1.0D / (id + 1) AS weight")
+    assert "Partial" in plan_of(content.champions_of(entries, 50_000))
+
+
+def test_pairs_are_found_where_every_movie_has_thousands(spark):
+    draw = np.random.default_rng(2)
+    axes, places = np.linalg.qr(draw.normal(size=(32, 32)))[0][:4], draw.normal(size=(6000, 4)) * 0.45
+    places[:, 0] = 1
+    features = (places @ axes + 0.01 * draw.normal(size=(6000, 32))).astype(np.float32).astype(float)
+    units = features / np.linalg.norm(features, axis=1, keepdims=True)
+    true_pairs = (sum(np.sum(part @ units.T >= 0.8) for part in np.split(units, 12)) - len(units)) // 2
+
+    pairs = cell_search.similar_pairs(as_frame(spark, dict(zip(range(0, 7919 * 6000, 7919), features)), "mid"))
+
+    found, wrong = pairs.selectExpr("count(*)", "count_if(mid >= similar_mid OR score < 0.7999)").first()
+    assert 0.95 * true_pairs <= found <= true_pairs and not wrong
+
+
+def test_a_lone_pair_among_many_movies_is_found(spark):
+    movies = dict(enumerate(np.random.default_rng(3).normal(size=(3000, 64))))
+    movies[7] = movies[2900] + 0.5 * movies[7]
+
+    assert [row[:2] for row in cell_search.similar_pairs(as_frame(spark, movies, "mid")).collect()] == [(7, 2900)]
+
+
 def test_approximate_text_search_widens_when_every_term_is_common(spark):
     draw = np.random.default_rng(9)
     terms = [(mid, str(term), int(draw.integers(1, 4))) for mid in range(120) for term in set(draw.integers(0, 30, 6))]
