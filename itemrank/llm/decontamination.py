@@ -28,7 +28,7 @@ class Settings:
     """How loosely an item may match.
 
     An item of ``n`` words may take ``n * error_percent // 100`` word edits, but must keep ``least_words`` words,
-    since fewer turn up in clean text by chance. For that reason an item that is shorter still matches nothing.
+    since fewer turn up in clean text by chance. An item that is shorter still matches only a text of just its words.
     Items are indexed in blocks of about ``block_bytes``, and the documents are scanned once per block.
     """
 
@@ -76,8 +76,9 @@ class ItemIndex:
         self._hashes = np.concatenate([hashes for hashes, _ in parts])
         self._sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
         self._bounds = offsets(self._sizes)
-        self._budgets = np.minimum(self._sizes * settings.error_percent // 100, self._sizes - settings.least_words)
-        pieces = np.maximum(self._budgets + 1, 0)
+        self._is_short = self._sizes < settings.least_words
+        self._budgets = np.clip(self._sizes - settings.least_words, 0, self._sizes * settings.error_percent // 100)
+        pieces = np.minimum(self._budgets + 1, self._sizes)
         self._piece_items = np.repeat(np.arange(len(pieces)), pieces)
         number, size, count = ranges(0, pieces), self._sizes[self._piece_items], pieces[self._piece_items]
         self._piece_offsets = number * size // count
@@ -109,7 +110,8 @@ class ItemIndex:
             ends = np.minimum(origins + self._sizes[items] + self._budgets[items], words.bounds[texts + 1])
             starts = run_starts(texts, items, offsets(firsts[1:] > ends[:-1]))
             merged = [texts[starts], items[starts], firsts[starts], np.maximum.reduceat(ends, starts)]
-            yield from np.column_stack(merged).tolist()
+            telling = ~self._is_short[items] | (np.diff(words.bounds)[texts] == self._sizes[items])
+            yield from np.column_stack(merged)[telling[starts]].tolist()
 
 
 def closest_match(pattern: Sequence[int], window: Sequence[int], budget: int) -> tuple[int, int, int] | None:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from itemrank.llm.text import slices
 from itemrank.operators.joins import broadcast_if_small
-from itemrank.runtime import set_defaults
+from itemrank.runtime import SPEED_SETTINGS
 
 # These bound memory and disk; results are the same in any session.
 CORPUS_SETTINGS = {
@@ -30,8 +30,10 @@ _BROADCAST_DECISIONS = 500_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session those of the ``CORPUS_SETTINGS`` that it has no value of its own for."""
-    set_defaults(spark, CORPUS_SETTINGS)
+    """Give a session the ``CORPUS_SETTINGS``, except where its owner has chosen a value."""
+    for name, value in CORPUS_SETTINGS.items():
+        if spark.conf.get(name, None) in (None, SPEED_SETTINGS.get(name)):
+            spark.conf.set(name, value)
     return spark
 
 

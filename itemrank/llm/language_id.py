@@ -102,9 +102,9 @@ def train(
     At most ``sample_size`` rows are used, as many of each language. Their features, 8 KB a row, are collected.
     """
     labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     sizes = class_sizes(labelled, "lang") or {UNDETERMINED: 1}
-    sample = spread(training_sample(labelled, "lang", sizes, max(sample_size // len(sizes), 1)))
+    drawn = training_sample(labelled, "lang", sizes, max(sample_size // len(sizes), 1))
+    sample = spread(drawn.where(F.col("text").rlike(r"\p{L}")))
     described = sample.select("lang", F.xxhash64("text").alias("order"), per_text(_packed, pa.binary()).alias("packed"))
     rows = described.toArrow().sort_by([("order", "ascending"), ("lang", "ascending")])
     packed = np.frombuffer(b"".join(rows["packed"].to_pylist()), np.float16)

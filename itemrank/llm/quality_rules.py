@@ -49,7 +49,7 @@ RULES = (
     Rule("word_length", usual=(3, 8), tolerable=(2, 12)),
     Rule("symbols", usual=(0, 0.03), tolerable=(0, 0.15)),
     Rule("duplicate_lines", usual=(0, 0.1), tolerable=(0, 0.4)),
-    Rule("repeated_words", usual=(0, 0.2), tolerable=(0, 0.4)),
+    Rule("repeated_words", usual=(0, 0.2), tolerable=(0, 0.5)),
     Rule("capitals", usual=(0, 0.15), tolerable=(0, 0.4)),
     Rule("digits", usual=(0, 0.05), tolerable=(0, 0.3)),
     Rule("marks", usual=(0, 0.08), tolerable=(0, 0.2)),

@@ -14,7 +14,7 @@ from itemrank.runtime import small_frame
 from tests.llm.corpus import counted, documents, edited, odd_rows, prose
 
 ITEM, LONG_ITEM = prose(1, 20), prose(2, 200)
-ITEMS = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (None, "今天天气很好我们出去"), (4, None), (5, ""), (6, "One")]
+ITEMS = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (None, "今天天气很好我们出去"), (4, None), (5, ""), (6, "Two")]
 
 
 def least_edits(pattern, text, anywhere: bool = True) -> int:
@@ -48,7 +48,8 @@ def test_the_pieces_lose_no_match(error_percent):
     budgets = [min(len(item) * error_percent // 100, len(item) - 3) for item in items]
     for text, matches in zip(texts, found):
         edits = dict(enumerate(least_edits(item, text) for item in items))
-        assert {match[0]: match[2] for match in matches} == {at: own for at, own in edits.items() if own <= budgets[at]}
+        expected = {at: own for at, own in edits.items() if own <= budgets[at] or text == items[at] != []}
+        assert {match[0]: match[2] for match in matches} == expected
 
 
 @pytest.mark.parametrize("block_bytes", [600, 2**20])
@@ -57,17 +58,18 @@ def test_planted_items_are_found_and_dropped(spark, block_bytes):
     dirty = [
         (1, f"é😀 {ITEM} {ITEM}"),
         (2, shouted),
+        (6, "two!"),
         (3, f"{prose(3, 30_000)} {edited(LONG_ITEM, 50)}"),
         (None, "他说：今天天气很好，我们出去吧"),
         *2 * [(-8, ITEM)],
     ]
-    clean = [(4, edited(ITEM, 6)), (5, ITEM[: len(ITEM) // 2]), *odd_rows()]
+    clean = [(4, edited(ITEM, 6)), (5, ITEM[: len(ITEM) // 2]), (7, "one or two"), *odd_rows()]
     docs, items = documents(spark, dirty + clean), small_frame(spark, ITEMS, "item_id bigint, text string")
 
     found = find_contamination(docs, items, Settings(block_bytes=block_bytes))
     kept = drop_contaminated(docs, items, Settings(block_bytes=block_bytes))
 
-    expected = [(1, 1, 0), (2, 1, 0), (3, 2, 50), (None, None, 0), (-8, 1, 0), (-8, 1, 0)]
+    expected = [(1, 1, 0), (2, 1, 0), (3, 2, 50), (6, 6, 0), (None, None, 0), (-8, 1, 0), (-8, 1, 0)]
     assert counted(found, "doc_id", "item_id", "edits") == Counter(expected)
     assert counted(found.where("doc_id = 1"), "start", "end") == {(3, 3 + len(ITEM)): 1}
     assert kept.columns == docs.columns and counted(kept, "doc_id", "text") == Counter(clean)
