@@ -96,7 +96,7 @@ def input_mark(spark: SparkSession, *locations: Location | None, settings: objec
     state = [version.folders if version else path for path, version in versions.items()]
     if plain_paths := [path for path, version in versions.items() if not version]:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(plain_paths)
-        state.append(content_mark(listing.select("path", "length", "modificationTime")))
+        state.append(content_mark(listing.select("path", "length", "modificationTime").coalesce(1)))
     return _digest([settings, state])
 
 
