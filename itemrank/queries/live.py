@@ -10,7 +10,7 @@ from itemrank.operators.evaluation import list_coverage, list_drift
 from itemrank.operators.ranking import flatten
 from itemrank.operators.statistics import rating_counts
 from itemrank.plans.factors import learn_model
-from itemrank.plans.live import backfill, neighbour_lists, publish_neighbours
+from itemrank.plans.live import backfill, neighbour_lists, publish_neighbours, refresh_neighbours
 from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
 from itemrank.runtime import count_rows, run_together, scratch_folder
@@ -186,8 +186,9 @@ STREAM_RECENT_RATINGS_SQL = f"SELECT uid, rank AS position, event_id, mid, score
 def realtime_recs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's live list, as stored after all events have streamed in."""
     site = Site(spark, folder)
-    feed, groups = _replayed(site)
-    wait_for(run_live(feed, site.path("movie_vectors"), site.warehouse, state_groups=groups))
+    vectors, warehouse = site.path("movie_vectors"), site.warehouse
+    (feed, groups), _ = run_together(spark, lambda: _replayed(site), lambda: refresh_neighbours(vectors, warehouse))
+    wait_for(run_live(feed, vectors, warehouse, state_groups=groups))
     return _stored_lists(site)
 
 
