@@ -2,7 +2,7 @@
 
 The index is a few sorted runs of ``(line hash, documents)``, bucketed alike. A new batch is merge-anti-joined with
 each run, which leaves out the lines that are already known to be common, and the rest becomes a run of level 0.
-When a level is full, its runs are merged into one of the next. The batch is shuffled; the runs stay where they are.
+When a level is full, its runs are merged into one of the next. Adding shuffles only the batch, and no run.
 
 Texts are split at line feeds. Lines are equal if they are after ASCII blanks are stripped from both ends and A-Z
 is lower-cased. Lines that are empty then are never counted or removed.

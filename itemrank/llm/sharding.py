@@ -3,11 +3,13 @@
 This is vector bin packing by the dot-product rule (Panigrahy et al., 2011): largest first, each group goes to the
 shard whose remaining room is most aligned with its load. The few groups that are a visible part of a shard are
 packed together. The rest are packed side by side in bounded lanes, each lane into its share of the room that is
-left.
+left. Where there are hundreds of shards, a lane serves one rack of them, so a group costs the same at any number.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from itemrank.runtime import materialize, partitions, release, spread
 
 ROW_OVERHEAD = 16
 LANE_GROUPS = 20_000
+RACK_SHARDS = 256
 
 _LOADS = ("size", "tokens", "rows")
 # A group is heavy above this fraction of a shard, so per shard and load there are fewer heavy groups than this.
@@ -92,7 +95,7 @@ def _cut_oversized(rows: DataFrame, share: float) -> DataFrame:
     oversized = sizes.select("group", F.ceil(2 * F.col("total") / share).alias("pieces"))
     piece = F.xxhash64("group", F.pmod(F.xxhash64(*identity()), F.col("pieces")))
     group = F.when(F.col("pieces").isNull(), F.col("group")).otherwise(piece)
-    return rows.join(F.broadcast(oversized), "group", "left").withColumn("group", group).drop("pieces")
+    return rows.join(F.broadcast(materialize(oversized)), "group", "left").withColumn("group", group).drop("pieces")
 
 
 def _place(groups: DataFrame, totals: np.ndarray, shards: int, lane_groups: int) -> DataFrame:
@@ -101,31 +104,33 @@ def _place(groups: DataFrame, totals: np.ndarray, shards: int, lane_groups: int)
     bulk = F.greatest(*(F.col(load) / part for load, part in zip(_LOADS, share.tolist())))
     is_heavy = bulk > 1 / _HEAVY_PER_SHARD
     room = np.ones((shards, len(_LOADS)))
-    heavy = materialize(_pack_lanes(groups.where(is_heavy).withColumn("lane", F.lit("heavy")), room, share))
+    one_lane = groups.where(is_heavy).withColumns({"lane": F.lit("heavy"), "rack": F.lit(0)})
+    heavy = materialize(_pack_lanes(one_lane, room, share, racks=1))
     left = room.copy()
     for shard, *load in heavy.groupBy("shard").agg(*_sums()).collect():
         left[shard] -= np.array(load) / share
 
-    ordinary = lane_groups / _LEAST_PER_LANE_PART / max(float(totals[2]), 1)
+    racks = math.ceil(shards / RACK_SHARDS)
+    ordinary = lane_groups * racks / _LEAST_PER_LANE_PART / max(float(totals[2]), 1)
     light = groups.where(~is_heavy).withColumn("scale", F.greatest(F.ceil(F.log2(bulk / ordinary) / 2), F.lit(0)))
-    lanes = light.groupBy("scale").agg(F.ceil(F.count("*") / lane_groups).alias("lanes"))
-    lane = F.xxhash64("scale", F.pmod("group", F.col("lanes")))
     # There is one row of lane counts for each power of four.
-    laned = light.join(F.broadcast(lanes), "scale").withColumn("lane", lane)
-    return heavy.union(_pack_lanes(laned, left, share)).select("group", "shard")
+    lanes = F.broadcast(light.groupBy("scale").agg(F.ceil(F.count("*") / (lane_groups * racks)).alias("lanes")))
+    racked = light.join(lanes, "scale").withColumn("rack", F.pmod(F.xxhash64("group"), F.lit(shards)) % racks)
+    laned = racked.withColumn("lane", F.xxhash64("scale", "rack", F.pmod("group", F.col("lanes"))))
+    return heavy.union(_pack_lanes(laned, left, share, racks)).select("group", "shard")
 
 
-def _pack_lanes(groups: DataFrame, room: np.ndarray, share: np.ndarray) -> DataFrame:
-    """Pack each lane on its own, giving every shard a part of it in proportion to the shard's ``room``."""
+def _pack_lanes(groups: DataFrame, room: np.ndarray, share: np.ndarray, racks: int) -> DataFrame:
+    """Pack each lane on its own, giving every shard of its rack a part in proportion to the shard's ``room``."""
     free = np.maximum(room, 1e-12)
-    parts = free / free.sum(axis=0)
 
     def pack_lane(lane: pa.Table) -> pa.Table:
+        rack = np.arange(lane["rack"][0].as_py(), len(free), racks, dtype=np.int32)
         loads = np.column_stack([lane[load].to_numpy() for load in _LOADS]) / share
         order = np.lexsort((lane["group"].to_numpy(), -loads.sum(axis=1)))
         weighted = loads[order] * _EMPHASIS
-        chosen = pack(weighted, parts * weighted.sum(axis=0))
-        return lane.select(["group", *_LOADS]).take(order).append_column("shard", pa.array(chosen))
+        chosen = pack(weighted, free[rack] / free[rack].sum(axis=0) * weighted.sum(axis=0))
+        return lane.select(["group", *_LOADS]).take(order).append_column("shard", pa.array(rack[chosen]))
 
     schema = "group long, size long, tokens long, rows long, shard int"
     return spread(groups, "lane").groupBy("lane").applyInArrow(pack_lane, schema)
