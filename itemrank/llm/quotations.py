@@ -134,11 +134,15 @@ def _parsed(messages: DataFrame, page_messages: int) -> DataFrame:
 
 def _quoted_messages(parsed: DataFrame, page_messages: int) -> DataFrame:
     """``(thread, number, author)``: an as-of join of quoted passages with written ones, reduced to the best source."""
-    passages = parsed.select("thread", "number", _page(page_messages).alias("page"), F.inline("passages"))
+    long_threads = materialize(parsed.where(F.col("number") == page_messages).select("thread"))
+    passages, across_pages = (
+        rows.select("thread", "number", _page(page_messages).alias("page"), F.inline("passages"))
+        for rows in (parsed, parsed.join(long_threads, "thread", "left_semi"))
+    )
     key, written = ["thread", "passage", "page"], F.when(F.col("level") == 0, F.col("number"))
     before = (Window.unboundedPreceding, -1)
     earlier_pages = Window.partitionBy("thread", "passage").orderBy("page").rowsBetween(*before)
-    per_page = passages.groupBy(*key).agg(F.max(written).alias("last"))
+    per_page = across_pages.groupBy(*key).agg(F.max(written).alias("last"))
     carried = per_page.select(*key, F.max("last").over(earlier_pages).alias("carried")).dropna(subset="carried")
     in_page = F.max(written).over(Window.partitionBy(*key).orderBy("number").rangeBetween(*before))
     traced = passages.join(carried, key, "left").withColumn("author", F.coalesce(in_page, "carried"))
