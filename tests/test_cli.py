@@ -94,7 +94,7 @@ def test_refusals_are_reported_as_failures(warehouse, run, text_file, capsys):
     assert run("load", "--movies", text_file(), "--ratings", text_file("not a rating"), "--strict") == 1
     assert "Invalid lines: 1 in ratings" in capsys.readouterr().err
 
-    assert run("content", "--movies", warehouse.path("quarantine")) == 1
+    assert run("content", "--movies", warehouse.path("refused_lines")) == 1
     assert "mid is missing" in capsys.readouterr().err
 
     assert run("audit") == 1

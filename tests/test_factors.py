@@ -64,7 +64,7 @@ def test_resumed_training_ends_where_an_unbroken_one_does(spark, warehouse, rati
 
 def test_offline_job_trains_again_only_for_other_settings(warehouse, ratings):
     settings = als.Settings(factors=2, sweeps=1)
-    with stop_at(factors.vector_search, "similar_movies"), pytest.raises(Stop):
+    with stop_at(factors, "store_similar_movies"), pytest.raises(Stop):
         factors.run_offline(ratings, warehouse, settings)
 
     with stop_at(als, "train"):
