@@ -28,6 +28,8 @@ _FIRST_ACCURACY = 0.9
 _PRIOR_SHARE = 0.002
 # Imagined documents that every rule votes for. Without them a corpus of junk would call one kind of junk good.
 _SPOTLESS_SHARE = 0.01
+# For the same reason, the good documents that a rule objects to cannot far outnumber those that none objects to.
+_MOST_OPPOSED_PER_UNOPPOSED = 5
 _MOST_SWEEPS = 500
 
 
@@ -103,9 +105,12 @@ def expectation_maximisation(rules: Sequence[Rule], votes: np.ndarray, frequenci
     def smoothed(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         return (hits + _PRIOR_SHARE * _FIRST_ACCURACY) / (trials + _PRIOR_SHARE)
 
-    posterior = 1.0 - against.any(axis=1)
+    opposed = against.any(axis=1)
+    posterior, unopposed = 1.0 - opposed, shares[:-1][~opposed[:-1]].sum()
     for _ in range(_MOST_SWEEPS):
-        good, bad = shares * posterior, shares * (1 - posterior)
+        good = shares * posterior
+        good[opposed] *= min(1.0, _MOST_OPPOSED_PER_UNOPPOSED * unopposed / max(good[opposed].sum(), 1e-12))
+        bad = shares - good
         model = LabelModel(
             rules,
             float(smoothed(good.sum(), shares.sum())),
