@@ -39,6 +39,7 @@ from itemrank.sources.search import DEFAULT_INDEX, DOCUMENTS_PER_FILE
 from itemrank.sources.tables import Retention, Warehouse
 from itemrank.streaming import ingest, recommendations
 from itemrank.streaming import statistics as running_statistics
+from itemrank.streaming.genre_lists import keep_genre_lists
 from itemrank.streaming.recent import keep_recent_ratings
 from itemrank.streaming.running import wait_for
 
@@ -231,7 +232,7 @@ def live_statistics(warehouse: Warehouse, feed: Feed, labels: str | None = None,
     """Keep counts, averages, monthly charts and genre lists current from a folder of event files."""
     events, members = feed.records(warehouse.spark, schemas.EVENT), _genre_members(warehouse, labels)
     wait_for(
-        running_statistics.keep_genre_lists(events, _stored(warehouse, "ratings"), members, warehouse, every=every),
+        keep_genre_lists(events, _stored(warehouse, "ratings"), members, warehouse, every=every),
         running_statistics.keep_movie_statistics(events, warehouse, every),
         running_statistics.keep_monthly_charts(events, warehouse, every=every),
     )

@@ -10,6 +10,7 @@ from itemrank.queries import shared_sql as sql
 from itemrank.queries.site import Site
 from itemrank.sources.feeds import replay
 from itemrank.streaming import ingest, statistics
+from itemrank.streaming.genre_lists import keep_genre_lists
 from itemrank.streaming.running import wait_for
 
 
@@ -79,7 +80,7 @@ def stream_genre_top_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre label's ten best-scored movies over the stored ratings and the events together."""
     site = Site(spark, folder)
     members = label_matches(site["movies"], site["genre_labels"])
-    wait_for(statistics.keep_genre_lists(site.stream("rating_events"), site["ratings"], members, site.warehouse))
+    wait_for(keep_genre_lists(site.stream("rating_events"), site["ratings"], members, site.warehouse))
     return flatten(site.warehouse["live_genre_top"].read()).withColumnRenamed("genres", "genre")
 
 

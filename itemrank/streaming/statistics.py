@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemrank.functions.numbers import is_finite
 from itemrank.functions.text import list_text
 from itemrank.functions.times import month_number, month_text
-from itemrank.operators import genres, statistics
+from itemrank.operators import statistics
 from itemrank.operators.ranking import nest, top_per_group
-from itemrank.runtime import run_together
 from itemrank.sources.tables import Warehouse
 from itemrank.streaming.running import on_each_batch, upserting
 
 
-def _running_totals(events: DataFrame) -> DataFrame:
-    rated = events.where(F.col("mid").isNotNull()).select("event_id", "mid", "score")
-    return statistics.totals(rated.dropDuplicates(["event_id"]), "mid")
-
-
 def _upsert_by_movie(changes: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     table = warehouse[name].create(changes.schema, keyed_by="mid")
     return on_each_batch(changes, upserting(table, ["mid"]), warehouse.checkpoint(name), every)
@@ -28,7 +21,8 @@ def _upsert_by_movie(changes: DataFrame, warehouse: Warehouse, name: str, every:
 
 def keep_movie_statistics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``live_movie_statistics`` (mid, count, avg) current. An event counts once, and needs only a movie."""
-    changes = _running_totals(events).select("mid", "count", statistics.average())
+    rated = events.where(F.col("mid").isNotNull()).select("event_id", "mid", "score").dropDuplicates(["event_id"])
+    changes = statistics.totals(rated, "mid").select("mid", "count", statistics.average())
     return _upsert_by_movie(changes, warehouse, "live_movie_statistics", every)
 
 
@@ -64,37 +58,3 @@ def keep_monthly_charts(
 
     changes = counts.select(month_text("month").alias("yearmonth"), "mid", "count")
     return on_each_batch(changes, store, warehouse.checkpoint("live_monthly_charts"), every)
-
-
-def keep_genre_lists(
-    events: DataFrame,
-    ratings: DataFrame,
-    members: DataFrame,
-    warehouse: Warehouse,
-    *,
-    size: int = 10,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep ``live_genre_top`` (genres, recs) current over the stored ratings and the events together.
-
-    An average can fall, and then any movie may move up, so each batch ranks the totals of all movies again. The
-    stored ratings are reduced to totals once, at the first start; ``members`` is taken anew at every start.
-    """
-    changes = _running_totals(events.where(is_finite("score")))
-    lists, starting, membership = warehouse["live_genre_top"], warehouse["starting_totals"], warehouse["genre_members"]
-    running = warehouse["live_totals"].create(changes.schema)
-
-    def ranked() -> DataFrame:
-        totals = statistics.add_up(starting.read().unionByName(running.read()), "mid")
-        return genres.genre_lists(membership.read(), totals.select("mid", statistics.average()), size)
-
-    def store(changed: DataFrame, _: int) -> None:
-        running.upsert(changed, ["mid"]).compact_if_due()
-        lists.replace(ranked())
-
-    preparations = [lambda: membership.replace(members.select("genre", "mid"))]
-    if not starting.exists():
-        preparations.append(lambda: starting.replace(statistics.totals(ratings, "mid")))
-    run_together(warehouse.spark, *preparations)
-    lists.replace(ranked())
-    return on_each_batch(changes, store, warehouse.checkpoint("live_genre_top"), every)
