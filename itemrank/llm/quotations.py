@@ -4,6 +4,7 @@ Lines that begin with ``>`` are quotes, one level deeper for each mark. Every li
 without case, spacing and punctuation, so a quote still matches after it was trimmed or wrapped anew. Quoted passages
 are joined to the latest earlier message of the thread that wrote them, and that tells who answers whom.
 
+Messages are parsed where they lie, so quoted text is never shuffled, and only hashes and numbers move to link them.
 No step gathers a whole thread: windows run over pages of it, and pages are tied together through small summaries.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from itemrank.llm.frames import numbered, per_text
 from itemrank.operators.joins import lookup_join
-from itemrank.runtime import materialize, release, spread
+from itemrank.runtime import materialize, partitions, release, spread
 
 PAGE_MESSAGES = 256
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -38,7 +39,7 @@ def link_replies(messages: DataFrame, unquoted_follow: bool = True, page_message
 
     Returns those columns, the text without quotes and their "... wrote:" lines, and
 
-    * ``number``: the message's place in its thread from 0, by turn, with null turns last and ties by role and text;
+    * ``number``: the message's place in its thread from 0, by turn, null last, then by role and a hash of the text;
     * ``quote_depth``: its deepest level of quotes;
     * ``reply_to``: the number of the message that it quotes at the shallowest level, the most quoted and then the
       latest of several. If no quote is traced, it is the message before or, without ``unquoted_follow``, null;
@@ -49,20 +50,16 @@ def link_replies(messages: DataFrame, unquoted_follow: bool = True, page_message
     Repeated rows count once, a null text is an empty one, a null role is ``UNKNOWN_ROLE``, and null thread ids are
     one thread. Texts of any length are read whole, and no rows give no rows.
     """
-    parsed = materialize(_parsed(messages, page_messages))
-    quoted = _quoted_messages(parsed, page_messages)
+    parsed = materialize(_parsed(messages))
+    numbers = _numbers(parsed)
+    quoted = _quoted_messages(numbers, parsed.select("row", "passages"), page_messages)
     previous = F.when(F.lit(unquoted_follow) & (F.col("number") > 0), F.col("number") - 1)
-    answered = parsed.select("thread", "number").join(quoted, ["thread", "number"], "left")
-    links = materialize(
-        answered.select(
-            "thread",
-            "number",
-            F.coalesce("author", previous).alias("reply_to"),
-            F.col("author").isNotNull().alias("by_quote"),
-        )
-    )
+    answers = {"reply_to": F.coalesce("author", previous), "by_quote": F.col("author").isNotNull()}
+    links = materialize(numbers.join(quoted, ["thread", "number"], "left").withColumns(answers).drop("author"))
+    branches = _branches(links, page_messages)
+    release(numbers, links)
     columns = ["turn", "role", "text", "number", "quote_depth", "reply_to", "by_quote", "branch", "position"]
-    return parsed.join(_branches(links, page_messages), ["thread", "number"]).select("thread.conv_id", *columns)
+    return parsed.drop("thread").join(branches, "row").select("thread.conv_id", *columns)
 
 
 def format_conversations(linked: DataFrame, template: str = CHATML, part_messages: int = 128) -> DataFrame:
@@ -116,40 +113,62 @@ def _page(page_messages: int) -> Column:
     return F.floor(F.col("number") / page_messages)
 
 
-def _parsed(messages: DataFrame, page_messages: int) -> DataFrame:
-    """Distinct messages with their numbers and passages. As a struct, a null thread id joins like any other."""
-    turn = F.col("turn").cast("long")
-    paged = messages.select(
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row with a unique id, its own text and its passages. As a struct, a null thread id joins like others."""
+    filled = messages.select(
         F.struct("conv_id").alias("thread"),
-        F.coalesce(F.floor(turn / page_messages), F.lit(2**63 - 1)).alias("page"),
-        turn.alias("turn"),
+        F.col("turn").cast("long"),
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    distinct = spread(paged, "thread", "page").distinct()
-    ordered = numbered(distinct, "thread", "page", [F.asc_nulls_last("turn"), "role", "text"], "number")
-    parsed = ordered.withColumn("parsed", per_text(lambda texts: list(map(parse_message, texts)), _PARSED))
-    return parsed.select("thread", "number", "turn", "role", "parsed.*")
+    parsed = filled.withColumn("parsed", per_text(lambda texts: list(map(parse_message, texts)), _PARSED))
+    row, text_hash = F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash")
+    return parsed.select(row, "thread", "turn", "role", text_hash, "parsed.*")
+
+
+def _numbers(parsed: DataFrame) -> DataFrame:
+    """``(row, thread, number)`` of the distinct messages.
+
+    They are sorted into even ranges, which cut a long thread also where its turns are null, equal or far apart.
+    """
+    order = [F.asc_nulls_last("turn"), "role", "text_hash"]
+    distinct = parsed.groupBy("thread", "turn", "role", "text_hash").agg(F.min("row").alias("row"))
+    in_ranges = distinct.repartitionByRange(partitions(parsed.sparkSession), "thread", *order)
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    numbers = materialize(numbered(ranged, "thread", "range", order, "number").select("row", "thread", "number"))
+    release(ranged)
+    return numbers
+
+
+def _carried(long_threads: DataFrame) -> DataFrame:
+    """For each passage of a page, the last message of an earlier page that wrote it, as if it stood on this page."""
+    passages = long_threads.select("thread", "page", "number", F.inline("passages"))
+    per_page = passages.groupBy("thread", "passage", "page").agg(F.max(_writer()).alias("last"))
+    earlier_pages = Window.partitionBy("thread", "passage").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    written = F.array(F.struct("passage", F.lit(0).alias("level"), F.lit(0).alias("length"))).alias("passages")
+    carried = per_page.select("thread", "page", F.max("last").over(earlier_pages).alias("number"), written)
+    return carried.dropna(subset="number")
+
+
+def _writer() -> Column:
+    return F.when(F.col("level") == 0, F.col("number"))
 
 
-def _quoted_messages(parsed: DataFrame, page_messages: int) -> DataFrame:
+def _quoted_messages(numbers: DataFrame, passages: DataFrame, page_messages: int) -> DataFrame:
     """``(thread, number, author)``: an as-of join of quoted passages with written ones, reduced to the best source."""
-    long_threads = materialize(parsed.where(F.col("number") == page_messages).select("thread"))
-    passages, across_pages = (
-        rows.select("thread", "number", _page(page_messages).alias("page"), F.inline("passages"))
-        for rows in (parsed, parsed.join(long_threads, "thread", "left_semi"))
+    paged = numbers.withColumn("page", _page(page_messages))
+    second_pages = numbers.where(F.col("number") == page_messages).select("thread")
+    all_threads, long_threads = (
+        rows.join(passages, "row").drop("row") for rows in (paged, paged.join(second_pages, "thread", "left_semi"))
     )
-    key, written = ["thread", "passage", "page"], F.when(F.col("level") == 0, F.col("number"))
-    before = (Window.unboundedPreceding, -1)
-    earlier_pages = Window.partitionBy("thread", "passage").orderBy("page").rowsBetween(*before)
-    per_page = across_pages.groupBy(*key).agg(F.max(written).alias("last"))
-    carried = per_page.select(*key, F.max("last").over(earlier_pages).alias("carried")).dropna(subset="carried")
-    in_page = F.max(written).over(Window.partitionBy(*key).orderBy("number").rangeBetween(*before))
-    traced = passages.join(carried, key, "left").withColumn("author", F.coalesce(in_page, "carried"))
+    pages = spread(all_threads.unionByName(_carried(long_threads)), "thread", "page")
+    in_order = Window.partitionBy("thread", "page", "passage").orderBy("number")
+    held = pages.select("thread", "page", "number", F.inline("passages"))
+    traced = held.withColumn("author", F.max(_writer()).over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
     quotes = traced.where((F.col("level") > 0) & F.col("author").isNotNull())
-    amounts = quotes.groupBy("thread", "number", "level", "author").agg(F.sum("length").alias("length"))
+    amounts = quotes.groupBy("thread", "page", "number", "level", "author").agg(F.sum("length").alias("length"))
     best = F.max(F.struct(-F.col("level"), "length", "author"))["author"]
-    return amounts.groupBy("thread", "number").agg(best.alias("author"))
+    return amounts.groupBy("thread", "page", "number").agg(best.alias("author")).drop("page")
 
 
 def _branches(links: DataFrame, page_messages: int) -> DataFrame:

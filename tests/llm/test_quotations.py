@@ -2,10 +2,12 @@
 
 import random
 import textwrap
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from itemrank.llm.frames import numbered
 from itemrank.llm.quotations import format_conversations, link_replies, parse_message
 from itemrank.runtime import small_frame
 from tests.comparing import rows_of
@@ -76,5 +78,21 @@ def test_odd_messages_are_formatted_in_reply_order(spark):
     ]
 
 
+@pytest.mark.parametrize("turn", [None, 7], ids=["null turns", "equal turns"])
+def test_a_thread_of_tied_turns_is_numbered_by_several_tasks(spark, turn):
+    rows = [(1, 0, "user", "Who is in?"), *((1, turn, "user", f"> Who is in?\nMember {at}.") for at in range(400))]
+    largest = []
+
+    def measuring(ranged, group, page, *rest):
+        largest.append(ranged.groupBy(group, page).count().agg(F.max("count")).first()[0])
+        return numbered(ranged, group, page, *rest)
+
+    with mock.patch("itemrank.llm.quotations.numbered", measuring):
+        linked = link_replies(messages(spark, rows + 200 * rows[-1:]), page_messages=16)
+
+    assert rows_of(linked.select("number", "reply_to")) == [(0, None), *((number, 0) for number in range(1, 401))]
+    assert max(largest) < 100
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(link_replies(messages(spark, []))).isEmpty()
