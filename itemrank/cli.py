@@ -1,11 +1,8 @@
 """The command line: one command for each job. A command's parameters become its options."""
 
-import argparse
-import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -16,6 +13,7 @@ from itemrank.operators import genres, profiles
 from itemrank.operators.als import Settings
 from itemrank.operators.live import WINDOW_SIZE
 from itemrank.operators.ratings import training_triples
+from itemrank.options import call_with, parse_options
 from itemrank.plans import deliveries, loading, refresh, search, serving
 from itemrank.plans.adhoc import run_sql
 from itemrank.plans.comparison import compare_methods
@@ -45,8 +43,6 @@ from itemrank.streaming.running import wait_for
 
 COMMANDS: dict[str, Callable] = {}
 
-# A parameter of one of these types gets an option for each of its fields.
-_OPTION_GROUPS = (Settings, Feed)
 _STORED_SCHEMAS = {"movies": schemas.MOVIE, "ratings": schemas.RATING, "tags": schemas.TAG}
 
 
@@ -330,57 +326,17 @@ def compact(warehouse: Warehouse, table: str):
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 1 if it refuses its input."""
-    options = vars(_parser().parse_args(arguments))
-    function = COMMANDS[options["command"]]
+    options = parse_options("itemrank", "Spark jobs behind a movie rating site.", COMMANDS, arguments)
     retention = None if options["retain_seconds"] is None else Retention(options["retain_seconds"])
     options["warehouse"] = Warehouse(build_session(f"itemrank {options['command']}"), options["warehouse"], retention)
     try:
-        _call(function, options)
+        call_with(COMMANDS[options["command"]], options)
     except (loading.DeliveryRefused, schemas.SchemaMismatch, FileNotFoundError, AnalysisException) as refusal:
         print(f"itemrank {options['command']}: {refusal}", file=sys.stderr)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("itemrank", description="Spark jobs behind a movie rating site.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
-        own = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        _add_options(own, function)
-        own.add_argument("--retain-seconds", type=float, help="remove this run's folders so long after their last use")
-    return parser
-
-
-def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
-        flag, kind, default = "--" + name.replace("_", "-"), parameter.annotation, parameter.default
-        if kind in _OPTION_GROUPS:
-            _add_options(parser, kind)
-        elif kind is bool:
-            parser.add_argument(flag, action="store_true")
-        elif Connector in get_args(kind):
-            parser.add_argument(flag, type=_connector, help='such as {"format": "orc", "path": "/served/{table}"}')
-        elif default is parameter.empty:
-            parser.add_argument(flag, required=True)
-        else:
-            hint = None if default is None else "default: %(default)s"
-            parser.add_argument(flag, type=(get_args(kind) or [kind])[0], default=default, help=hint)
-
-
-def _connector(text: str) -> Connector:
-    options = json.loads(text)
-    return Connector(options.pop("format", "parquet"), options)
-
-
-def _call(function: Callable, options: dict) -> object:
-    arguments = [
-        _call(parameter.annotation, options) if parameter.annotation in _OPTION_GROUPS else options[name]
-        for name, parameter in inspect.signature(function).parameters.items()
-    ]
-    return function(*arguments)
-
-
 def _stored(warehouse: Warehouse, name: str) -> DataFrame:
     return schemas.conform(warehouse[name].read(), _STORED_SCHEMAS[name])
 
