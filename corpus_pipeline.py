@@ -3,16 +3,23 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but the last return
 rows of ``docs`` with their columns unchanged. Odd rows are treated as each operator states: null and empty texts
 go in the first stage, repeated rows in the second, and an empty table passes through all of them.
+
+``python corpus_pipeline.py TABLES OUTPUT`` also writes the shards. After a stop it goes on where it was.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from itemrank.llm import decontamination, jaccard_join, mixing, quality_rules
+from itemrank.llm import decontamination, jaccard_join, mixing, quality_rules, sharding
 from itemrank.llm.frames import prepare
+from itemrank.llm.outputs import write_once
 from itemrank.llm.queries import language_domains, shard_manifest, table
-from itemrank.runtime import materialize, release
+from itemrank.runtime import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +58,38 @@ STAGES = [
     ("source_mixing", mix_sources),
     ("sharding", assign_shards),
 ]
+# What a stage reads beside its documents.
+FURTHER_TABLES = {"benchmark_decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written to shared Parquet and read back."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(previous)
-    return docs
+    return spark.read.parquet(store_stages(spark, sf_dir, scratch_folder(spark, "pipeline"))[-1])
+
+
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> list[str]:
+    """Keep every stage's result under ``output``, and return their folders. Only stages with new input are run."""
+
+    def write(stage: Callable, source: str, folder: str) -> None:
+        stage(spark, spark.read.parquet(source), sf_dir).write.parquet(folder)
+
+    folders = [f"{sf_dir}/documents.parquet"]
+    for name, stage in STAGES:
+        inputs = [folders[-1], *(f"{sf_dir}/{further}.parquet" for further in FURTHER_TABLES.get(name, []))]
+        folders.append(write_once(spark, f"{output}/{name}", partial(write, stage, folders[-1]), inputs))
+    return folders[1:]
+
+
+def build_shards(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """``store_stages``, and then write the remaining documents shard by shard. Returns the folder of the shards."""
+    *_, mixed, manifest = store_stages(spark, sf_dir, output)
+    write = partial(sharding.write_shards, spark.read.parquet(mixed), spark.read.parquet(manifest))
+    return write_once(spark, f"{output}/shards", write, [mixed, manifest])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a text corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result and for the shards")
+    given = parser.parse_args()
+    print(build_shards(build_session("corpus pipeline"), given.tables, given.output))

@@ -47,7 +47,7 @@ def shard_manifest(docs: DataFrame) -> DataFrame:
     """
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     assigned = sharding.assign_shards(docs, SHARDS)
-    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "tokens")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "tokens", "text_hash")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

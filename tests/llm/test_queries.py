@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from itemrank.llm import queries
+from itemrank.llm import jaccard_join, mixing, quality_rules, queries, sharding
+from itemrank.llm.outputs import current_files
 from itemrank.runtime import materialize
 from tests.comparing import assert_same_table
-from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.llm.corpus import counted, documents, edited, odd_rows, prose
+from tests.stopping import Stop, stop_at
 
 QUERIES = {
     name: member
@@ -104,6 +106,24 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert {name: len(result) for name, result in results.items()} == dict.fromkeys(results, 0)
 
 
+def test_a_stopped_pipeline_goes_on_and_heeds_a_new_benchmark(spark, tmp_path):
+    rows, output = [(number, prose(number, 150), "en", "web") for number in range(60)], str(tmp_path / "output")
+    folder = write_tables(tmp_path, documents=rows, benchmark=[(1, rows[3][1])])
+    with stop_at(mixing, "train_classifier"), pytest.raises(Stop):
+        corpus_pipeline.build_shards(spark, folder, output)
+    pq.write_table(pa.table({"item_id": [2], "text": [rows[4][1]]}), tmp_path / "benchmark.parquet")
+
+    with stop_at(quality_rules, "keep_good"), stop_at(jaccard_join, "drop_near_duplicates"):
+        shards = corpus_pipeline.build_shards(spark, folder, output)
+    with stop_at(sharding, "assign_shards"), stop_at(sharding, "write_shards"):
+        assert corpus_pipeline.build_shards(spark, folder, output) == shards
+
+    written = spark.read.parquet(shards)
+    manifest = spark.read.parquet(current_files(spark, f"{output}/sharding"))
+    assert counted(written, "doc_id", "text", "lang", "source") == dict.fromkeys(rows[:4] + rows[5:], 1)
+    assert counted(written, "doc_id", "shard") == counted(manifest, "doc_id", "shard")
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     item = prose(999, 25)
     clean = [(number, prose(number, 150, "fr" if number % 5 == 0 else "en")) for number in range(100, 400)]
