@@ -28,8 +28,9 @@ UNKNOWN_ROLE = "unknown"
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*$")
-_SENTENCE_END = re.compile(r"[.!?]\s|[。！？]|\n\s*\n")
-_NOT_WORDS = re.compile(r"\W+")
+_SENTENCE_END = re.compile(r"\.(?=\s)|!(?=\s)|\?(?=\s)|。|！|？|\n(?=[^\S\n]*\n)")
+_WIDE_MARKS = re.compile(r"[^\x00-\x7f\w]")
+_ASCII_MARKS = bytes(code for code in range(128) if not re.match(r"[\w\n\0]", chr(code)))
 _PASSAGE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "length": pa.int32()})
 _PARSED = pa.struct({"text": pa.string(), "quote_depth": pa.int32(), "passages": pa.list_(_PASSAGE)})
 
@@ -102,13 +103,17 @@ def parse_message(text: str) -> tuple[str, int, list[tuple[int, int, int]]]:
             run = body
         if not level and run.strip():
             own.append(run.strip("\r\n"))
-        folded = run.casefold()
-        for passage in {*folded.split("\n"), *_SENTENCE_END.split(folded)}:
-            if letters := _NOT_WORDS.sub("", passage):
-                passages.add((xxhash.xxh3_64_intdigest(letters.encode()) - 2**63, level, len(letters)))
+        passages.update((xxhash.xxh3_64_intdigest(plain) - 2**63, level, len(plain)) for plain in _plain_passages(run))
     return "\n".join(own) if depth else text, depth, sorted(passages)
 
 
+def _plain_passages(text: str) -> set[bytes]:
+    """The lines and the sentences, without case, spacing and punctuation. Until they are cut, NUL ends a sentence."""
+    marked = _SENTENCE_END.sub("\0", text.casefold().replace("\0", "-"))
+    letters = (marked if marked.isascii() else _WIDE_MARKS.sub("", marked)).encode().translate(None, _ASCII_MARKS)
+    return {*letters.replace(b"\0", b"").split(b"\n"), *letters.replace(b"\n", b"").split(b"\0")} - {b""}
+
+
 def _page(page_messages: int) -> Column:
     return F.floor(F.col("number") / page_messages)
 

@@ -33,6 +33,10 @@ def test_quote_levels_and_attributions_are_removed():
     assert parse_message("\n plain\n\ntext \n")[:2] == ("\n plain\n\ntext \n", 0)
 
 
+def test_a_long_gap_ends_a_passage_like_a_short_one():
+    assert parse_message("Één" + "\n " * 200_000 + "«two»")[2] == parse_message("één\n\nTWO")[2]
+
+
 @pytest.mark.parametrize("page_messages", [4, 256])
 def test_a_random_reply_tree_comes_back(spark, page_messages):
     draw, said = random.Random(0), [f"{prose(number, 33)}\nThanks." for number in range(90)]
