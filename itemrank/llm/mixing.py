@@ -2,7 +2,7 @@
 
 A document's source is known, but its domain is not: a naive Bayes classifier, learned from a labelled table, gives
 it a soft membership in each. Every document then gets a rate, its expected number of copies. The rates minimise the
-squared misses of the expected token totals by projected gradient descent, at one aggregation per step.
+squared misses of the expected token totals by projected gradient descent, at one pass over the memberships per step.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemrank.llm.frames import BLANK_RUN, class_sizes, identity, join_decisions, named, training_sample, uniform
-from itemrank.runtime import materialize, spread
+from itemrank.operators.joins import lookup_join
+from itemrank.runtime import materialize, release, small_frame, spread
 
 UNKNOWN_DOMAIN = "unknown"
 
@@ -31,18 +32,18 @@ class Targets:
     """What the mixture should look like.
 
     ``domains`` and ``sources`` are weights by name, and what they leave out gets none. Where they are not given,
-    weights follow the tokens on hand raised to ``flattening``: 1 keeps the shares and 0 evens them. Sources beyond
-    the ``largest_sources`` then count as one, together with a null source.
+    weights follow the tokens on hand raised to ``flattening``: 1 keeps the shares and 0 evens them. Every source
+    has a target of its own, however many there are, and so has the null source.
 
     ``tokens`` is the size of the mixture. By default it is that of the corpus, or less if the scarcest documents
-    would need more than ``most_copies``. The fit ends when no total misses by more than ``tolerance`` of the size,
-    when targets that cannot be met come no closer, or after ``most_steps``.
+    would need more than ``most_copies``, so one tiny source can make it much smaller. The fit ends when no domain
+    misses by more than ``tolerance`` of the size and no source by more than ``tolerance`` of its own target, when
+    targets that cannot be met come no closer, or after ``most_steps``.
     """
 
     domains: Mapping[str, float] | None = None
     sources: Mapping[str, float] | None = None
     flattening: float = 0.5
-    largest_sources: int = 200
     tokens: float | None = None
     most_copies: float = 4.0
     tolerance: float = 0.0005
@@ -138,73 +139,112 @@ def _memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
 
 
 def _rated(docs: DataFrame, classifier: DomainClassifier, targets: Targets) -> DataFrame:
-    members = materialize(_memberships(docs, classifier))
-    sources = _source_names(members, targets)
-    # Place 0 is for all sources that are not named.
-    place = F.coalesce(F.array_position(_constant(sources, "array<string>"), F.col("source")), F.lit(0))
-    placed = members.withColumn("source_place", place.cast("int"))
-    rated = placed.withColumn("rate", _fit_rate(placed, classifier.domains, [None, *sources], targets))
+    members = materialize(_memberships(docs, classifier)).withColumn("source_key", _source_key())
+    rated = _fit_rates(members, classifier.domains, targets)
     draw = uniform(F.lit("mixing"), F.lit(targets.seed), *identity())
     return rated.withColumn("copies", F.floor(F.col("rate") + draw))
 
 
-def _source_names(members: DataFrame, targets: Targets) -> list[str]:
-    if targets.sources is not None:
-        return sorted(targets.sources)
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.expr("sum(tokens * repeats) AS size"))
-    return sorted(row.source for row in sizes.orderBy(F.desc("size"), "source").take(targets.largest_sources))
-
+def _source_key() -> Column:
+    """A join key that is never null and tells the null source from every name, even the empty one."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
 
-def _fit_rate(members: DataFrame, domains: Sequence[str], sources: Sequence[str | None], targets: Targets) -> Column:
-    """Descend on the sum of ``(expected - wanted)² / supply`` over all domains and sources."""
-    split = len(domains)
 
-    def totals(rate: Column) -> list[float]:
-        return _expected_tokens(members, rate, split, len(sources))
+def _fit_rates(members: DataFrame, domains: Sequence[str], targets: Targets) -> DataFrame:
+    """Add ``rate`` by descending on the sum of ``(expected - wanted)² / supply`` over all domains and sources.
 
-    supply = totals(F.lit(1.0))
-    on_hand = sum(supply[:split])
+    There may be as many sources as documents, so their targets and steps stay in a table with a row for each.
+    """
+    columns = [f"d{place}" for place in range(len(domains))]
+    domain_totals = [F.coalesce(F.sum(name), F.lit(0.0)) for name in columns]
+    unmixed = _expected_tokens(members.withColumn("rate", F.lit(1.0)), columns).withColumnRenamed("expected", "supply")
+    stored = materialize(_weigh_sources(unmixed, targets))
+    scarcity = F.try_divide("weight", "supply")
+    *supply, weight, scarcest = stored.agg(*domain_totals, F.sum("weight"), F.max(scarcity)).first()
+    on_hand, weight = sum(supply), weight or 1
     if not on_hand:
-        return F.lit(0.0)
-    by_domain = _shares(domains, supply[:split], targets.domains, targets.flattening)
-    by_source = _shares(sources, supply[split:], targets.sources, targets.flattening)
-    lift = _highest_lift(by_domain, supply[:split]) * _highest_lift(by_source, supply[split:])
+        release(stored)
+        return members.withColumn("rate", F.lit(0.0))
+    by_domain = _shares(domains, supply, targets.domains, targets.flattening)
+    lift = _highest_lift(by_domain, supply) * max(1.0, scarcest * on_hand / weight)
     size = on_hand * min(1.0, targets.most_copies / lift) if targets.tokens is None else targets.tokens
-    wanted = [size * share for share in by_domain + by_source]
+    wanted = [size * share for share in by_domain]
 
     start = min(size / on_hand, targets.most_copies)
     expected, steps = [start * tokens for tokens in supply], []
-    while len(steps) < targets.most_steps and _distance(expected, wanted) > targets.tolerance * size:
+    sources = stored.withColumns(
+        {
+            "wanted": F.col("weight") * (size / weight),
+            "expected": F.col("supply") * start,
+            "source_steps": F.array().cast("array<double>"),
+        }
+    )
+    [miss] = sources.agg(_source_distance("wanted", start)).first()
+    tolerance = targets.tolerance
+    while len(steps) < targets.most_steps and (miss > tolerance or _distance(expected, wanted) > tolerance * size):
         steps.append([_STEP * (have - want) / max(tokens, 1) for have, want, tokens in zip(expected, wanted, supply)])
-        previous, expected = expected, totals(_rate_after(start, steps, split, targets.most_copies))
-        if _distance(expected, previous) <= targets.tolerance * size / 20:
+        stepped = _step_sources(sources)
+        totals = _expected_tokens(_rates_after(members, stepped, start, steps, targets.most_copies), columns)
+        sources = materialize(stepped.join(totals, "source_key"))
+        release(stored)
+        stored, previous = sources, expected
+        distances = (_source_distance(other, start) for other in ("wanted", "previous"))
+        *expected, miss, moved = sources.agg(*domain_totals, *distances).first()
+        if moved <= tolerance / 20 and _distance(expected, previous) <= tolerance * size / 20:
             break
-    return _rate_after(start, steps, split, targets.most_copies)
+    return _rates_after(members, sources, start, steps, targets.most_copies)
+
+
+def _weigh_sources(sources: DataFrame, targets: Targets) -> DataFrame:
+    """Add each source's ``weight``, which is 0 unless it has at least a token on hand."""
+    weight = F.pow("supply", F.lit(targets.flattening))
+    if targets.sources is not None:
+        weights = [(name, float(value)) for name, value in targets.sources.items()]
+        if any(value < 0 for _, value in weights):
+            raise ValueError("A target weight cannot be negative.")
+        given = small_frame(sources.sparkSession, weights, "source string, weight double")
+        sources = sources.join(given.select(_source_key().alias("source_key"), "weight"), "source_key", "left")
+        weight = F.coalesce("weight", F.lit(0.0))
+    return sources.withColumn("weight", F.when(F.col("supply") >= 1, weight).otherwise(0.0))
+
+
+def _step_sources(sources: DataFrame) -> DataFrame:
+    """Append each source's slope to its ``source_steps``. What it was expected to get becomes ``previous``."""
+    slope = _STEP * (F.col("expected") - F.col("wanted")) / F.greatest("supply", F.lit(1.0))
+    steps = F.array_append("source_steps", F.round(slope, 9)).alias("source_steps")
+    return sources.select("source_key", "supply", "wanted", F.col("expected").alias("previous"), steps)
+
+
+def _source_distance(other: str, start: float) -> Column:
+    """The widest gap between ``expected`` and ``other``, as a part of the source's target or else of its start."""
+    scale = F.when(F.col("wanted") > 0, F.col("wanted")).otherwise(F.col("supply") * start)
+    return F.coalesce(F.max(F.try_divide(F.abs(F.col("expected") - F.col(other)), scale)), F.lit(0.0))
+
 
+def _rates_after(
+    members: DataFrame, sources: DataFrame, start: float, steps: list[list[float]], most_copies: float
+) -> DataFrame:
+    """Add ``rate``. A document's gradient depends only on its own memberships, so steps are replayed for it."""
+    domains = len(steps[0]) if steps else 0
 
-def _rate_after(start: float, steps: list[list[float]], domains: int, most_copies: float) -> Column:
-    """A document's rate. Its gradient depends only on its own memberships, so steps are replayed and not stored."""
+    def slope_of(by_domain: Column, by_source: Column) -> Column:
+        return sum((F.col("posterior")[place] * by_domain[place] for place in range(domains)), by_source)
 
-    def descend(rate: Column, step: Column) -> Column:
-        slope = sum(F.col("posterior")[place] * step[place] for place in range(domains))
-        moved = rate - slope - F.get(step, F.col("source_place") + domains)
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(most_copies)))
+    def descend(rate: Column, slope: Column) -> Column:
+        return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(most_copies)))
 
     rounded = [[round(slope, 9) for slope in step] for step in steps]
-    rate = F.aggregate(_constant(rounded, "array<array<double>>"), F.lit(round(float(start), 9)), descend)
-    return F.when(F.col("tokens") > 0, rate).otherwise(0.0)
+    slopes = F.zip_with(_constant(rounded, "array<array<double>>"), "source_steps", slope_of)
+    rate = F.aggregate(slopes, F.lit(round(float(start), 9)), descend)
+    joined = lookup_join(members, sources.select("source_key", "source_steps"), ["source_key"])
+    return joined.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(0.0)).drop("source_steps")
 
 
-def _expected_tokens(members: DataFrame, rate: Column, domains: int, sources: int) -> list[float]:
-    """The tokens that these rates give each domain, followed by those that they give each source."""
-    weighted = members.select("source_place", "posterior", (rate * F.col("tokens") * F.col("repeats")).alias("tokens"))
-    parts = weighted.select("source_place", "tokens", F.posexplode("posterior").alias("domain", "share"))
-    cells = parts.groupBy("domain", "source_place").agg(F.sum(F.col("tokens") * F.col("share")))
-    totals = [0.0] * (domains + sources)
-    for domain, source, tokens in sorted(cells.collect()):
-        totals[domain] += tokens
-        totals[domains + source] += tokens
-    return totals
+def _expected_tokens(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per source: the tokens ``expected`` at these rates, and in ``columns`` each domain's part of them."""
+    weighted = rated.withColumn("expected", F.col("rate") * F.col("tokens") * F.col("repeats"))
+    parts = {name: F.sum(F.col("expected") * F.col("posterior")[place]) for place, name in enumerate(columns)}
+    return weighted.groupBy("source_key").agg(F.sum("expected").alias("expected"), *named(parts))
 
 
 def _shares(names: Sequence, supply: Sequence[float], given: Mapping | None, flattening: float) -> list[float]:
@@ -217,7 +257,7 @@ def _shares(names: Sequence, supply: Sequence[float], given: Mapping | None, fla
 
 
 def _highest_lift(shares: Sequence[float], supply: Sequence[float]) -> float:
-    """How many times its present share the scarcest part is to get. Parts wanted at under 1% do not set the size."""
+    """How many times its present share the scarcest domain is to get. Those wanted at under 1% do not set the size."""
     return max([1.0, *(share * sum(supply) / tokens for share, tokens in zip(shares, supply) if share >= 0.01)])
 
 

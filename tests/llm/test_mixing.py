@@ -33,6 +33,15 @@ def expected_tokens(rates: list) -> dict:
     return totals
 
 
+def source_misses(rates: list) -> list[float]:
+    """By what part of its own square-root share each source misses that share."""
+    totals, supply = expected_tokens(rates), Counter()
+    for row in rates:
+        supply[row.source] += row.tokens
+    per_root = sum(totals[name] for name in supply) / sum(tokens**0.5 for tokens in supply.values())
+    return [abs(totals[name] / (per_root * tokens**0.5) - 1) for name, tokens in supply.items() if tokens]
+
+
 def test_given_weights_are_met(docs, classifier):
     targets = Targets({"en": 1, "fr": 2, "de": 1, "absent": 5}, {"hot": 2, "a": 1, "b": 1}, tokens=40_000)
 
@@ -50,7 +59,7 @@ def test_given_weights_are_met(docs, classifier):
 
 
 def test_default_weights_are_square_roots_and_memberships_are_soft(docs, classifier):
-    rows = mixing_rates(docs, classifier, Targets(largest_sources=1, most_copies=1)).collect()
+    rows = mixing_rates(docs, classifier, Targets(most_copies=1)).collect()
 
     truth = {row.doc_id: row.domain for row in docs.where("doc_id BETWEEN 1000 AND 2099").collect()}
     assert sum(row.domain == truth.get(row.doc_id) for row in rows) >= 0.99 * len(truth)
@@ -61,10 +70,31 @@ def test_default_weights_are_square_roots_and_memberships_are_soft(docs, classif
     assert min(blend["en"], blend["fr"]) > 10 * blend["de"] and sum(blend.values()) == pytest.approx(1)
     assert all(row.copies <= 1 and (row.rate > 0) == (row.tokens > 0) for row in rows)
 
-    totals, hot = expected_tokens(rows), sum(row.tokens for row in rows if row.source == "hot")
-    others = sum(row.tokens for row in rows) - hot
-    pooled = sum(totals[name] for name in ("a", "b", "c", None))
-    assert totals["hot"] / pooled == pytest.approx((hot / others) ** 0.5, 0.01)
+    assert source_misses(rows) == pytest.approx([0] * 5, abs=0.001)
+
+
+@pytest.mark.parametrize("most_copies", [1, 4])
+def test_each_of_many_sources_reaches_its_own_share(spark, classifier, most_copies):
+    sizes = {"hot": 1500, None: 3, "": 2} | {f"site{number}": 1 + number % 3 for number in range(300)}
+    sources = [name for name, size in sizes.items() for _ in range(4 * size)]
+    rows = [(at, prose(at, 30, ["en", "en", "fr", "de"][at % 4]), name) for at, name in enumerate(sources)]
+    many = documents(spark, [*rows, (-1, "", "wordless")], ", source string")
+
+    rates = mixing_rates(many, classifier, Targets(most_copies=most_copies)).collect()
+
+    misses, totals = source_misses(rates), expected_tokens(rates)
+    assert len(misses) == len(sizes) and max(misses) <= 0.001
+    assert totals["en"] / totals["fr"] == pytest.approx(2**0.5, rel=0.01)
+    assert len(rates) == len(rows) + 1 and all(0 <= row.rate <= most_copies for row in rates)
+
+
+def test_a_source_smaller_than_the_tolerance_reaches_its_share(spark):
+    rows = [(at, prose(at, 16 if at else 1), None, f"site{at}") for at in range(3000)]
+    many = documents(spark, rows, ", domain string, source string")
+
+    rates = mixing_rates(many, train_classifier(many), Targets(most_copies=1)).collect()
+
+    assert {row.doc_id: row.rate for row in rates} == pytest.approx({0: 1} | dict.fromkeys(range(1, 3000), 0.25), 0.001)
 
 
 def test_targets_beyond_reach_are_approached_within_the_bounds(docs, classifier):
