@@ -30,3 +30,14 @@ def test_a_query_that_shares_nothing_with_a_block_sets_no_floor_for_another():
     earlier = selection.as_recs(np.array([1, 3, 9]), mid=np.zeros(3, int), score=np.array([0.9, 0.5, 0.7]))
 
     assert selection.floors([earlier], np.array([3, 2]), 1) == pytest.approx([0.5, -np.inf], abs=1e-5)
+
+
+def test_recommendations_leave_their_tasks_finished(spark, monkeypatch):
+    monkeypatch.setattr(stored_blocks, "cores", lambda _: 2)
+    rows = [(mid, [((mid + step) % 40, 1 / step) for step in range(1, 8)]) for mid in range(40)]
+    neighbours = small_frame(spark, rows, "mid bigint, recs array<struct<mid:bigint, score:double>>")
+
+    lists = collaborative.recommend(rated(spark), neighbours, 5, Limits(entries_per_block=100))
+
+    assert "Exchange" not in plan_of(lists)
+    assert_same_lists(lists_in(lists), lists_in(collaborative.recommend(rated(spark), neighbours, 5)))
