@@ -7,6 +7,7 @@ backfill and the replay build their windows differently and share the scoring.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from itemrank.functions.numbers import ranking_key
 from itemrank.operators.joins import broadcast_if_small
 from itemrank.operators.ranking import nest, top_per_group
 from itemrank.operators.ratings import counted_events, timed_ratings
+from itemrank.operators.tiles import block_of
 from itemrank.runtime import materialize, spread
 
 WINDOW_SIZE = 20
 # Neighbour lists with up to this many entries in all (16 bytes each) are broadcast.
 BROADCAST_ENTRIES = 4_000_000
+# Beyond that, the windows with the same newest movie are scored together, in parts of about this many.
+WINDOWS_PER_PART = 20_000
 
 
 def recent_ratings(ratings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
@@ -60,23 +64,28 @@ def window_at_each_event(events: DataFrame, size: int = WINDOW_SIZE, segments: i
     return windows.where(~F.col("is_lent")).select("event_id", "uid", "mids", "scores")
 
 
-def neighbour_lookup(neighbours: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+class Lookup(NamedTuple):
+    """``lists`` holds ``(mid, neighbours, similarities)``. Small ones are broadcast."""
+
+    lists: DataFrame
+    is_small: bool
+
+
+def neighbour_lookup(neighbours: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> Lookup:
     """Stored ``(mid, recs)`` lists of positive similarities, measured once and made ready for scoring."""
     entries = neighbours.agg(F.zeroifnull(F.sum(F.size("recs")))).first()[0]
-    lookup = neighbours.selectExpr("mid", "recs.mid AS neighbours", "recs.score AS similarities")
-    return broadcast_if_small(lookup, entries, broadcast_entries)
+    lists = neighbours.selectExpr("mid", "recs.mid AS neighbours", "recs.score AS similarities")
+    return Lookup(broadcast_if_small(lists, entries, broadcast_entries), entries <= broadcast_entries)
 
 
 def _owner(windows: DataFrame) -> list[str]:
     return [name for name in windows.columns if name not in ("mids", "scores")]
 
 
-def candidate_scores(windows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The ``mid`` and ``score`` of each window's candidates, beside the columns that tell whose window it is.
+def _candidate_rows(windows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The ``mid`` and ``score`` of each window's candidates by broadcast lists, beside the window's owner.
 
-    Candidates are the neighbours of the newest rating's movie. A candidate scores the similarity-weighted mean of
-    the window's scores for its own neighbours, and drops out if there are none. Every window keeps at least one
-    row, whose score is null if need be.
+    Every window keeps at least one row, whose score is null if need be.
     """
     owner = _owner(windows)
     # Windows are fewer than their candidates, so they are shuffled first and the sums below need no shuffle.
@@ -94,27 +103,70 @@ def candidate_scores(windows: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _entry() -> Column:
+def _entry(mid: Column, score: Column) -> Column:
     """A candidate as a value that sorts in the order of a list; null if it has dropped out."""
-    return F.when(F.expr("score IS NOT NULL"), F.struct(-ranking_key("score"), F.expr("struct(mid, score) AS entry")))
+    entry = F.struct(mid.alias("mid"), score.alias("score"))
+    return F.when(score.isNotNull(), F.struct((-ranking_key(score)).alias("place"), entry.alias("entry")))
+
+
+def _lists_by_shuffle(windows: DataFrame, lists: DataFrame) -> DataFrame:
+    """``live_lists`` for neighbour lists that are too large to broadcast.
+
+    Sending a window to the list of each of its candidates would copy it once per candidate. Instead those lists are
+    gathered once for every movie that is some window's newest, and a window travels only to that movie.
+    """
+    keyed = materialize(windows.selectExpr("*", "get(mids, 0) AS newest"))
+    parts = materialize(keyed.groupBy("newest").agg(F.ceil(F.count("*") / WINDOWS_PER_PART).alias("parts")))
+    part = block_of(F.struct(*_owner(windows)), F.coalesce("parts", F.lit(1)))
+    placed = keyed.join(F.broadcast(parts.where("parts > 1")), "newest", "left").withColumn("part", part)
+
+    wanted = parts.join(lists.withColumnRenamed("mid", "newest"), "newest")
+    candidates = wanted.selectExpr("newest", "parts", "explode(neighbours) AS mid").join(lists, "mid")
+    copies = candidates.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")).repartition("newest", "part")
+    offers = copies.groupBy("newest", "part").agg(F.collect_list(F.struct(*lists.columns)).alias("offers"))
+
+    def weighed(offer: Column) -> Column:
+        def similarity(rated: Column) -> Column:
+            place = F.array_position(offer["neighbours"], rated).cast("int")
+            return F.coalesce(F.get(offer["similarities"], place - 1), F.lit(0.0))
 
+        return F.struct(offer["mid"].alias("mid"), F.transform("mids", similarity).alias("weights"))
 
-def live_lists(windows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each window's candidates as ``recs``, best first. The list may be empty."""
-    per_window = candidate_scores(windows, lookup).groupBy(*_owner(windows))
-    return per_window.agg(F.sort_array(F.collect_list(_entry()))["entry"].alias("recs"))
+    def mean(candidate: Column) -> Column:
+        products = F.zip_with(candidate["weights"], "scores", lambda weight, score: weight * score)
+        score = F.try_divide(_total(products), _total(candidate["weights"]))
+        return F.struct(candidate["mid"].alias("mid"), score.alias("score"))
 
+    means = F.transform(F.transform(F.coalesce("offers", F.array()), weighed), mean)
+    entries = F.array_compact(F.transform(means, lambda candidate: _entry(candidate["mid"], candidate["score"])))
+    recs = F.sort_array(entries)["entry"].alias("recs")
+    return placed.join(offers, ["newest", "part"], "left").select(*_owner(windows), recs)
 
-def first_choices(windows: DataFrame, lookup: DataFrame) -> DataFrame:
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def live_lists(windows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Each window's candidates as ``recs``, best first. The list may be empty.
+
+    Candidates are the neighbours of the newest rating's movie. A candidate scores the similarity-weighted mean of
+    the window's scores for its own neighbours, and drops out if there are none.
+    """
+    if not lookup.is_small:
+        return _lists_by_shuffle(windows, lookup.lists)
+    per_window = _candidate_rows(windows, lookup.lists).groupBy(*_owner(windows))
+    return per_window.agg(F.sort_array(F.collect_list(_entry(F.col("mid"), F.col("score"))))["entry"].alias("recs"))
+
+
+def first_choices(windows: DataFrame, lookup: Lookup) -> DataFrame:
     """Each window's number of ``candidates`` and the best one's ``top_mid`` and ``top_score``, null if it has none."""
-    per_window, best = candidate_scores(windows, lookup).groupBy(*_owner(windows)), F.min(_entry())["entry"]
-    return per_window.agg(
-        F.count("score").cast("int").alias("candidates"), best["mid"].alias("top_mid"), best["score"].alias("top_score")
-    )
+    figures = ["size(recs) AS candidates", "get(recs, 0).mid AS top_mid", "get(recs, 0).score AS top_score"]
+    return live_lists(windows, lookup).select(*_owner(windows), *map(F.expr, figures))
 
 
 def hit_rates(
-    events: DataFrame, lookup: DataFrame, cutoffs: Sequence[int] = (1, 5, 10, 20), window_size: int = WINDOW_SIZE
+    events: DataFrame, lookup: Lookup, cutoffs: Sequence[int] = (1, 5, 10, 20), window_size: int = WINDOW_SIZE
 ) -> DataFrame:
     """``(k, users, hits, hit_rate)``: how often a user's last movie was among the first ``k`` of the list before it."""
     histories = as_windows(recent_events(events, window_size + 1)).where(F.size("mids") > 1)

@@ -38,7 +38,7 @@ class LiveLists:
         self._lists = warehouse["live_recs"].create(_LISTS_SCHEMA, keyed_by="uid")
         self._checkpoint = warehouse.checkpoint("live_recs")
         self._model: str | None = None
-        self._lookup: DataFrame | None = None
+        self._lookup: live.Lookup | None = None
 
     def start(
         self,
@@ -119,7 +119,7 @@ def keep_unseen_candidates(
     records = event_records(events)
     stored = starting_rows(ratings.select("uid", "mid"), warehouse["starting_pairs"])
     lookup = live.neighbour_lookup(warehouse["neighbours"].read())
-    latest = records.mapInArrow(lambda batches: newest(batches), records.schema).join(lookup, "mid", "left")
+    latest = records.mapInArrow(lambda batches: newest(batches), records.schema).join(lookup.lists, "mid", "left")
     offers = latest.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))).selectExpr(
         "uid",
         "get(neighbours, slot) AS mid",
