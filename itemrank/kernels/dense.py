@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +10,12 @@ import pyarrow as pa
 
 from itemrank.kernels import selection
 from itemrank.kernels.arrays import as_matrix, find, flat, list_lengths, runs, unit_rows
-from itemrank.kernels.selection import ANY_SCORE, PANEL_QUERIES
+from itemrank.kernels.selection import ANY_SCORE, PANEL_CELLS, PANEL_QUERIES
 
 # A search by dot product starts with this many of the longest items.
 _LONGEST_FIRST = 512
+# Screening in single precision pays as long as at most one in this many cells passes it.
+_CELLS_PER_PASS = 100
 
 
 @dataclass(frozen=True)
@@ -34,25 +36,32 @@ class Search:
         return unit_rows(matrix) if self.cosine else matrix
 
 
-def search_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+def search_tile(
+    queries: pa.Table, items: pa.Table, search: Search, earlier: Sequence[pa.RecordBatch] = ()
+) -> Iterator[pa.RecordBatch]:
     """``(id, recs)`` for the queries. Both sides hold ``(id, features)``.
 
-    If the queries have a column ``excluded``, it lists item ids that they must not get.
+    If the queries have a column ``excluded``, it lists item ids that they must not get. Items may be left out if they
+    do not exceed a column ``floor``, or cannot enter the query's list among the ``earlier`` ones.
 
     A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015). So the
     longest items are searched first, and a query goes on only to the items that are long enough to enter its list.
     """
+    floors = selection.floors(earlier, np.asarray(queries["id"]), search.size)
+    if "floor" in queries.column_names:
+        floors = np.fmax(floors, np.asarray(queries["floor"]))
     if search.cosine or len(items) <= _LONGEST_FIRST:
-        yield _as_lists(queries, *_best_items(queries, items, search))
+        yield _as_lists(queries, *_best_items(queries, items, search, floors))
         return
 
     shortness = -np.linalg.norm(search.vectors(items), axis=1)
     items = items.take(np.argsort(shortness))
-    owners, mids, scores = _best_items(queries, items[:_LONGEST_FIRST], search)
+    owners, mids, scores = _best_items(queries, items[:_LONGEST_FIRST], search, floors)
     starts, counts = runs(owners)
     last = starts[counts == search.size] + search.size - 1
     bar = np.zeros(len(queries))
     bar[owners[last]] = selection.lowest_tie(scores[last])
+    bar = np.fmax(bar, floors)
     needed = np.divide(bar, np.linalg.norm(search.vectors(queries), axis=1), np.zeros_like(bar), where=bar > 0)
     reach = np.searchsorted(np.sort(shortness), -needed, side="right")
 
@@ -60,39 +69,63 @@ def search_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[
     settled = doublings[owners] == 0
     yield _as_lists(queries, owners[settled], mids[settled], scores[settled])
     for times in np.unique(doublings[doublings > 0]).tolist():
-        unsettled = queries.filter(doublings == times)
-        yield _as_lists(unsettled, *_best_items(unsettled, items[: _LONGEST_FIRST << times], search))
-
-
-def search_both_ways(one: pa.Table, other: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
-    """``search_tile`` for each of two blocks of one catalogue among the other, or for a block among itself."""
-    yield from search_tile(one, other, search)
-    if not np.isin(one["id"][0].as_py(), other["id"]):
-        yield from search_tile(other, one, search)
+        unsettled, reached = queries.filter(doublings == times), items[: _LONGEST_FIRST << times]
+        yield _as_lists(unsettled, *_best_items(unsettled, reached, search, floors[doublings == times]))
 
 
 def _as_lists(queries: pa.Table, owners: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     return selection.as_recs(np.asarray(queries["id"])[owners], mid=mids, score=scores)
 
 
-def _best_items(queries: pa.Table, items: pa.Table, search: Search) -> list[np.ndarray]:
+def _best_items(queries: pa.Table, items: pa.Table, search: Search, floors: np.ndarray) -> list[np.ndarray]:
     """The query's position, the item's id and the score of every list entry, by query and rank."""
     items = items.sort_by("id")
     item_ids, item_vectors, query_vectors = np.asarray(items["id"]), search.vectors(items), search.vectors(queries)
     barred_queries, barred_items = _barred(queries, item_ids, search)
-    entries = []
+    screen, entries = _Screen(item_vectors), []
     for first in range(0, len(queries), PANEL_QUERIES):
         strip = query_vectors[first : first + PANEL_QUERIES]
         own = slice(*np.searchsorted(barred_queries, [first, first + len(strip)]))
         barred = barred_items[own] * len(strip) + barred_queries[own] - first
-        panels = selection.product_panels([(item_vectors, strip)], barred, [np.full(len(barred), -np.inf)])
-        cells, scores = selection.shortlist(panels, (len(items), len(strip)), search.size, search.above)
+        cells = screen.passing(strip, floors[first : first + PANEL_QUERIES])
+        if cells is None:
+            panels = selection.product_panels([(item_vectors, strip)], barred, [np.full(len(barred), -np.inf)])
+            cells, scores = selection.shortlist(panels, (len(items), len(strip)), search.size, search.above)
+        else:
+            scores = np.vecdot(item_vectors[cells // len(strip)], strip[cells % len(strip)])
+            allowed = (scores > search.above) & ~np.isin(cells, barred)
+            cells, scores = cells[allowed], scores[allowed]
         rows, columns = np.divmod(cells, len(strip))
         best = selection.best_per_query(columns, scores, search.size)
         entries.append((columns[best] + first, item_ids[rows[best]], scores[best]))
     return [np.concatenate(parts) for parts in zip(*entries)]
 
 
+class _Screen:
+    """Finds the cells that may exceed a floor, in single precision and with a margin that covers its rounding."""
+
+    def __init__(self, items: np.ndarray):
+        self._scale = np.linalg.norm(items, axis=1).max()
+        self._items = (items / self._scale).astype(np.float32) if 0 < self._scale < np.inf else None
+        self._margin = (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def passing(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray | None:
+        """Those cells in order, or None if they are too many to be scored one by one."""
+        lengths = np.linalg.norm(queries, axis=1) * self._scale
+        if self._items is None or not np.all((floors > -lengths) & (lengths > 0) & (lengths < np.inf)):
+            return None
+        bars = (np.minimum(floors, lengths) / lengths - self._margin).astype(np.float32)
+        directions, height = np.ascontiguousarray(unit_rows(queries).T, np.float32), PANEL_CELLS // len(queries)
+        bars, room, found = np.tile(bars, height), len(self._items) * len(queries) // _CELLS_PER_PASS, []
+        for top in range(0, len(self._items), height):
+            scores = np.dot(self._items[top : top + height], directions).ravel()
+            found.append(np.flatnonzero(scores > bars[: len(scores)]) + top * len(queries))
+            room -= len(found[-1])
+            if room < 0:
+                return None
+        return np.concatenate(found)
+
+
 def _barred(queries: pa.Table, item_ids: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The positions of queries, in order, and of the items that they must not get."""
     if search.skip_self:

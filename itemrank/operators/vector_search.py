@@ -17,13 +17,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemrank.functions.numbers import ranking_key
+from itemrank.functions.numbers import RANKING_SCALE, ranking_key
 from itemrank.functions.vectors import length
-from itemrank.kernels.dense import Search, search_both_ways, search_tile
+from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.operators.ranking import merge_lists
-from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated, with_tile
-from itemrank.runtime import cores, count_rows, materialize
+from itemrank.operators.stored_blocks import Grid
+from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated
+from itemrank.runtime import count_rows, materialize
 
 VECTORS_PER_BLOCK = 65_536
 LEAST_QUERIES_PER_BLOCK = 500
@@ -46,9 +47,8 @@ def similar_movies(
     nothing to list has no row.
     """
     search = Search(size, cosine=True, skip_self=True, above=POSITIVE if positive_only else ANY_SCORE)
-    if among is None:
-        return _among_themselves(movies, search, block_size).withColumnRenamed("id", "mid")
-    lists = best_matches(movies.withColumnRenamed("mid", "id"), among, search, block_size=block_size)
+    items = movies if among is None else among
+    lists = best_matches(movies.withColumnRenamed("mid", "id"), items, search, block_size=block_size)
     return lists.withColumnRenamed("id", "mid")
 
 
@@ -78,20 +78,28 @@ def best_matches(
 ) -> DataFrame:
     """``(id, recs)`` for rows of ``(id, features)``, among ``items`` apart from the ``excluded`` ``(id, mid)``."""
     query_count, item_count = count_rows(queries, items)
-    in_tiles = partial(_search_tiles, search=search, excluded=excluded, block_size=block_size)
+    in_tiles = partial(_search_tiles, search=search, block_size=block_size)
+    queries = queries.select("id", "features")
+    if excluded is not None:
+        relevant = excluded.join(queries.select("id"), "id", "left_semi")
+        queries = queries.join(relevant.groupBy("id").agg(F.collect_set("mid").alias("excluded")), "id", "left")
     if search.cosine or item_count <= 2 * block_size:
         return in_tiles(queries, query_count, items, item_count)
 
     # A dot product is at most the product of the two lengths. So after a band of long items most lists are final,
     # and only the other queries go on to the next.
-    finished = []
+    finished, asked, last_place = [], queries.columns, ranking_key(F.get("recs", search.size - 1)["score"])
+    queries = queries if excluded is None else materialize(queries)
     for band, floor in _bands_by_length(items, item_count, block_size):
-        lists = in_tiles(queries, query_count, band, band.count())
         if finished:
+            tie = (last_place - 2 - F.abs(last_place) * 1e-12) / RANKING_SCALE
+            lists = in_tiles(queries.select(*asked, tie.alias("floor")), query_count, band, band.count())
             lists = merge_lists(lists.union(queries.select("id", "recs")), "id", search.size)
-        unbeatable = ranking_key(F.get("recs", search.size - 1)["score"]) > ranking_key(length("features") * floor) + 1
+        else:
+            lists = in_tiles(queries, query_count, band, band.count())
+        unbeatable = last_place > ranking_key(length("features") * floor) + 1
         is_final = F.coalesce(unbeatable, F.lit(False)) | (floor == 0)
-        known = materialize(queries.select("id", "features").join(lists, "id", "left").withColumn("is_final", is_final))
+        known = materialize(queries.select(*asked).join(lists, "id", "left").withColumn("is_final", is_final))
         finished.append(known.where("is_final AND recs IS NOT NULL").select("id", "recs"))
         queries = known.where("NOT is_final")
         if not (query_count := queries.count()):
@@ -99,20 +107,6 @@ def best_matches(
     return reduce(DataFrame.union, finished)
 
 
-def _among_themselves(movies: DataFrame, search: Search, block_size: int) -> DataFrame:
-    """Every two blocks of the catalogue meet once and fill both their lists, which halves the shuffle."""
-    vectors, count = movies.select(F.col("mid").alias("id"), "features"), movies.count()
-    if count <= block_size:
-        return _search_tiles(vectors, count, movies, count, search, None, block_size)
-    blocks = max(blocks_for(count, block_size), math.isqrt(4 * cores(movies.sparkSession)))
-    copies = replicated(vectors.withColumn("own", block_of("id", blocks)), "other", blocks)
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    placed = copies.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-    sides = (placed.where(side).drop("own", "other") for side in ("own <= other", "own >= other"))
-    lists = map_tiles(*sides, blocks * (blocks + 1) // 2, partial(search_both_ways, search=search), LIST_SCHEMA)
-    return merge_lists(lists, "id", search.size)
-
-
 def _bands_by_length(items: DataFrame, count: int, first_size: int) -> Iterator[tuple[DataFrame, float]]:
     """Ever larger bands of ever shorter items, each with the length below which the later ones lie."""
     cuts = math.ceil(math.log(count / first_size, BAND_GROWTH))
@@ -124,27 +118,17 @@ def _bands_by_length(items: DataFrame, count: int, first_size: int) -> Iterator[
 
 
 def _search_tiles(
-    queries: DataFrame,
-    query_count: int,
-    items: DataFrame,
-    item_count: int,
-    search: Search,
-    excluded: DataFrame | None,
-    block_size: int,
+    queries: DataFrame, query_count: int, items: DataFrame, item_count: int, search: Search, block_size: int
 ) -> DataFrame:
-    item_blocks = blocks_for(item_count, block_size)
+    spark, kernel = queries.sparkSession, partial(search_tile, search=search)
     needed, worthwhile = blocks_for(query_count, block_size), blocks_for(query_count, LEAST_QUERIES_PER_BLOCK)
-    query_blocks = filling_blocks(queries.sparkSession, needed, worthwhile, item_blocks)
-
-    asking = replicated(queries.select("id", "features"), "item_block", item_blocks)
-    if excluded is not None:
-        # Grouping by item block as well keeps every list shorter than a block, however much one user has seen.
-        relevant = excluded.join(queries.select("id"), "id", "left_semi").join(items.select("mid"), "mid", "left_semi")
-        per_block = relevant.groupBy("id", block_of("mid", item_blocks).alias("item_block"))
-        asking = asking.join(per_block.agg(F.collect_set("mid").alias("excluded")), ["id", "item_block"], "left")
-    asking = asking.withColumn("query_block", block_of("id", query_blocks))
-    offered = items.select(F.col("mid").alias("id"), "features", block_of("mid", item_blocks).alias("item_block"))
-
-    sides = (with_tile(side, item_blocks) for side in (asking, replicated(offered, "query_block", query_blocks)))
-    lists = map_tiles(*sides, query_blocks * item_blocks, partial(search_tile, search=search), LIST_SCHEMA)
-    return merge_lists(lists, "id", search.size) if item_blocks > 1 else lists
+    offered = items.select(F.col("mid").alias("id"), "features")
+    if item_count <= block_size:
+        tiles = filling_blocks(spark, needed, worthwhile)
+        asking = queries.withColumn("tile", block_of("id", tiles))
+        return map_tiles(asking, replicated(offered, "tile", tiles), tiles, kernel, LIST_SCHEMA)
+
+    grid = Grid.filling(spark, needed, worthwhile, blocks_for(item_count, block_size))
+    asking = queries.withColumn("block", block_of("id", grid.query_blocks))
+    offered = offered.withColumn("block", block_of("id", grid.item_blocks))
+    return grid.best_lists(asking, offered, kernel, LIST_SCHEMA, search.size)
