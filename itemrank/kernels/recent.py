@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ RECORD = np.dtype(
 
 # How much is held at a time.
 _RECORDS_PER_TRIM = 250_000
+_CHUNKS_PER_READ = 500
 
 
 def from_bytes(chunks: Iterable[bytes]) -> np.ndarray:
@@ -31,6 +33,12 @@ def latest(records: np.ndarray, size: int) -> np.ndarray:
     return distinct.take(ranges(starts, np.minimum(lengths, size)))
 
 
+def per_user(records: np.ndarray) -> list[bytes]:
+    """A result of ``latest`` as one chunk for each user. Without users there is one empty chunk."""
+    whole, cuts = records.tobytes(), runs(records["uid"])[0][1:] * RECORD.itemsize
+    return [whole[start:end] for start, end in pairwise([0, *cuts.tolist(), len(whole)])]
+
+
 def trim(batches: Iterable[pa.RecordBatch], size: int, groups: int | None) -> Iterator[pa.RecordBatch]:
     """Rows with the fields of a record as ``(group, records)``, without those that cannot be among the latest.
 
@@ -55,7 +63,8 @@ def newest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def as_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``records`` that are results of ``latest`` as one row of arrays per user."""
     fields = {"mids": "mid", "scores": "score", "event_ids": "event_id", "micros": "micros"}
-    entries = ([from_bytes([chunk.as_py()])] for batch in batches for chunk in batch["records"])
+    parts = (part for batch in batches for part in pa.table(batch).to_batches(_CHUNKS_PER_READ))
+    entries = ([from_bytes(part["records"].to_pylist())] for part in parts)
     for (records,) in gathered(entries, _RECORDS_PER_TRIM):
         starts, lengths = runs(records["uid"])
         arrays = {column: as_lists(records[field].copy(), lengths) for column, field in fields.items()}

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from itemrank.functions.times import from_epoch_micros, to_epoch_micros
-from itemrank.kernels.recent import RECORD, as_windows, from_bytes, latest, trim
+from itemrank.kernels.recent import RECORD, as_windows, from_bytes, latest, per_user, trim
 from itemrank.operators.live import WINDOW_SIZE
 from itemrank.operators.ratings import complete_events
 from itemrank.sources.tables import Warehouse
@@ -50,8 +50,9 @@ def changed_windows(
             active = np.union1d(active, arrived["uid"][arrived["is_live"]])
             kept = latest(np.concatenate([kept, arrived]), size)
         state.update((kept.tobytes(),))
-        if len(active):
-            yield pd.DataFrame({"records": [kept[np.isin(kept["uid"], active)].tobytes()]})
+        # Spark holds back all new states until a batch of output rows is full. So there is a row for each user, and
+        # at least an empty one.
+        yield pd.DataFrame({"records": per_user(kept[np.isin(kept["uid"], active)])})
 
     arriving = trimmed(event_records(events))
     if history is not None:
