@@ -18,8 +18,10 @@ from itemrank.kernels.selection import as_recs, best_per_query
 # Long vectors win most dot products, so cells are fitted to them: a vector counts as its length to this power.
 LENGTH_EMPHASIS = 5
 
-# How many scores are held at a time.
+# How many scores, cells to look into, and queries with their matches are held at a time.
 _STRIP_SCORES = 250_000
+_STRIP_PROBES = 250_000
+_STRIP_QUERIES = 16_384
 
 
 def directions(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,7 +83,8 @@ class Layout:
         ends = np.cumsum(self.sizes)
         first_shard = (ends - self.sizes) // self.shard_size
         shard_count = (ends - 1) // self.shard_size - first_shard + 1
-        for batch in batches:
+        height = max(1, _STRIP_PROBES // probes)
+        for batch in (strip for whole in batches for strip in pa.table(whole).to_batches(height)):
             cells = nearest_centres(batch["features"], self.centres, probes)
             rows = np.repeat(np.arange(len(cells)) // probes, shard_count[cells])
             shards = arrays.ranges(first_shard[cells], shard_count[cells])
@@ -97,8 +100,12 @@ def probe_tile(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[p
     precision at which they are ranked. Without a size, matches leave in partial lists as they are found.
     """
     items = items.take(np.lexsort((items["id"], flat(items["cells"]))))
-    query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
+    for first in range(0, len(queries), _STRIP_QUERIES):
+        yield from _probe_strip(queries.slice(first, _STRIP_QUERIES), items, search)
 
+
+def _probe_strip(queries: pa.Table, items: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+    query_ids, item_ids = np.asarray(queries["id"]), np.asarray(items["id"])
     for query, item, scores in arrays.gathered(_matches(queries, items, search), math.inf if search.size else 1):
         if search.size:
             by_id = np.argsort(item_ids[item])
