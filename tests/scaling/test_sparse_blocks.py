@@ -1,10 +1,12 @@
 """Sparse searches over several blocks shuffle neither a copy of a block nor a list for each tile."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from itemrank.kernels import selection
-from itemrank.operators import collaborative, stored_blocks
+from itemrank.operators import collaborative, sparse_search, stored_blocks
 from itemrank.operators.sparse_search import Limits
 from itemrank.runtime import small_frame
 from tests.brute_force import assert_same_lists, lists_in
@@ -26,6 +28,17 @@ def test_similar_movies_leave_their_tasks_finished(spark, monkeypatch):
     assert_same_lists(lists_in(lists), lists_in(collaborative.similar_movies(rated(spark), 5)))
 
 
+def test_movies_are_stored_once_and_much_rated_ones_are_scored_once(spark, monkeypatch):
+    tiles, limits = sparse_search._Tiles, Limits(entries_per_block=100, long_vector=14)
+    monkeypatch.setattr(stored_blocks, "_store", stores := mock.Mock(wraps=stored_blocks._store))
+    monkeypatch.setattr(tiles, "_of_shared_terms", routings := mock.Mock(wraps=tiles._of_shared_terms))
+
+    lists = collaborative.similar_movies(rated(spark), 5, limits)
+
+    assert (stores.call_count, routings.call_count) == (1, 1)
+    assert_same_lists(lists_in(lists), lists_in(collaborative.similar_movies(rated(spark), 5)))
+
+
 def test_a_query_that_shares_nothing_with_a_block_sets_no_floor_for_another():
     earlier = selection.as_recs(np.array([1, 3, 9]), mid=np.zeros(3, int), score=np.array([0.9, 0.5, 0.7]))
 
