@@ -60,6 +60,16 @@ def merge_lists(lists: DataFrame, owner: str, size: int) -> DataFrame:
     return best_lists(entries, "owner", size).withColumnRenamed("owner", owner)
 
 
+def best_of_both(recs: Column, others: Column, size: int) -> Column:
+    """``merge_lists`` for two lists in one row, without a shuffle. Either may be null."""
+
+    def placed(entry: Column) -> Column:
+        return F.struct((-ranking_key(entry["score"])).alias("place"), entry.alias("entry"))
+
+    merged = F.sort_array(F.transform(F.concat(recs, others), placed))["entry"]
+    return F.coalesce(F.slice(merged, 1, size), recs, others)
+
+
 def flatten(lists: DataFrame, listed_as: str = "mid") -> DataFrame:
     """One row per entry of ``recs``, with its position as ``rank``. ``listed_as`` names the listed movie's column."""
     owners = [name for name in lists.columns if name != "recs"]

@@ -21,7 +21,7 @@ from itemrank.functions.numbers import RANKING_SCALE, ranking_key
 from itemrank.functions.vectors import length
 from itemrank.kernels.dense import Search, search_tile
 from itemrank.kernels.selection import ANY_SCORE, POSITIVE
-from itemrank.operators.ranking import merge_lists
+from itemrank.operators.ranking import best_of_both
 from itemrank.operators.stored_blocks import Grid
 from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated
 from itemrank.runtime import count_rows, materialize
@@ -94,12 +94,16 @@ def best_matches(
         if finished:
             tie = (last_place - 2 - F.abs(last_place) * 1e-12) / RANKING_SCALE
             lists = in_tiles(queries.select(*asked, tie.alias("floor")), query_count, band, band.count())
-            lists = merge_lists(lists.union(queries.select("id", "recs")), "id", search.size)
+            both = queries.join(lists.toDF("id", "entering"), "id", "left")
+            listed = both.withColumn("recs", best_of_both(F.col("recs"), F.col("entering"), search.size))
         else:
-            lists = in_tiles(queries, query_count, band, band.count())
-        unbeatable = last_place > ranking_key(length("features") * floor) + 1
-        is_final = F.coalesce(unbeatable, F.lit(False)) | (floor == 0)
-        known = materialize(queries.select(*asked).join(lists, "id", "left").withColumn("is_final", is_final))
+            listed = queries.join(in_tiles(queries, query_count, band, band.count()), "id", "left")
+        if floor == 0:
+            finished.append(materialize(listed.select("id", "recs")).where("recs IS NOT NULL"))
+            break
+        is_final = F.coalesce(last_place > ranking_key(length("features") * floor) + 1, F.lit(False))
+        still_needed = [F.when(~F.col("is_final"), F.col(name)).alias(name) for name in asked if name != "id"]
+        known = materialize(listed.withColumn("is_final", is_final).select("id", "recs", "is_final", *still_needed))
         finished.append(known.where("is_final AND recs IS NOT NULL").select("id", "recs"))
         queries = known.where("NOT is_final")
         if not (query_count := queries.count()):
