@@ -29,7 +29,10 @@ WINDOWS_PER_PART = 20_000
 def recent_ratings(ratings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Each user's latest distinct stored ratings with a time and a finite score; ``rank`` 1 is the latest."""
     latest_first = [F.desc("timestamp"), F.desc("mid"), F.desc("score")]
-    return top_per_group(timed_ratings(ratings).distinct(), ["uid"], latest_first, size)
+    # Repeats share a dense rank, so they can be dropped after the cut, within the same shuffle.
+    level = F.dense_rank().over(Window.partitionBy("uid").orderBy(*latest_first))
+    latest = timed_ratings(ratings).withColumn("level", level).where(F.col("level") <= size).drop("level")
+    return top_per_group(latest.distinct(), ["uid"], latest_first, size)
 
 
 def recent_events(events: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
