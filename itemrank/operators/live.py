@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemrank.functions.numbers import ranking_key
+from itemrank.functions.signatures import may_hold, signature
 from itemrank.operators.joins import broadcast_if_small
 from itemrank.operators.ranking import nest, top_per_group
 from itemrank.operators.ratings import counted_events, timed_ratings
@@ -24,6 +25,8 @@ WINDOW_SIZE = 20
 BROADCAST_ENTRIES = 4_000_000
 # Beyond that, the windows with the same newest movie are scored together, in parts of about this many.
 WINDOWS_PER_PART = 20_000
+# The movies in those windows are summed up in this many times 64 bits.
+_SIGNATURE_WORDS = 4
 
 
 def recent_ratings(ratings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
@@ -116,15 +119,23 @@ def _lists_by_shuffle(windows: DataFrame, lists: DataFrame) -> DataFrame:
     """``live_lists`` for neighbour lists that are too large to broadcast.
 
     Sending a window to the list of each of its candidates would copy it once per candidate. Instead those lists are
-    gathered once for every movie that is some window's newest, and a window travels only to that movie.
+    gathered once for every movie that is some window's newest, and a window travels only to that movie. Before
+    they travel, the lists shed most of the neighbours that none of those windows holds.
     """
     keyed = materialize(windows.selectExpr("*", "get(mids, 0) AS newest"))
-    parts = materialize(keyed.groupBy("newest").agg(F.ceil(F.count("*") / WINDOWS_PER_PART).alias("parts")))
+    rated = keyed.select("newest", F.posexplode("mids").alias("age", "mid")).groupBy("newest")
+    held = signature(F.col("mid").cast("long"), _SIGNATURE_WORDS).alias("held")
+    parts = materialize(rated.agg(F.ceil(F.count_if(F.col("age") == 0) / WINDOWS_PER_PART).alias("parts"), held))
     part = block_of(F.struct(*_owner(windows)), F.coalesce("parts", F.lit(1)))
-    placed = keyed.join(F.broadcast(parts.where("parts > 1")), "newest", "left").withColumn("part", part)
+    placed = keyed.join(F.broadcast(parts.drop("held").where("parts > 1")), "newest", "left").withColumn("part", part)
+
+    def is_held(entry: Column) -> Column:
+        return may_hold(F.col("held"), entry["neighbours"].cast("long"), _SIGNATURE_WORDS)
 
     wanted = parts.join(lists.withColumnRenamed("mid", "newest"), "newest")
-    candidates = wanted.selectExpr("newest", "parts", "explode(neighbours) AS mid").join(lists, "mid")
+    whole = wanted.selectExpr("newest", "parts", "held", "explode(neighbours) AS mid").join(lists, "mid")
+    shed = whole.withColumn("kept", F.filter(F.arrays_zip("neighbours", "similarities"), is_held))
+    candidates = shed.where(F.size("kept") > 0).select("newest", "parts", "mid", "kept.neighbours", "kept.similarities")
     copies = candidates.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")).repartition("newest", "part")
     offers = copies.groupBy("newest", "part").agg(F.collect_list(F.struct(*lists.columns)).alias("offers"))
 

@@ -21,3 +21,17 @@ def test_windows_are_not_multiplied_even_for_a_hot_movie(spark, monkeypatch):
     steps = [step for step in plan_of(shuffled).split("\n\n") if ") Generate" in step]
     assert steps and not any("scores#" in step for step in steps)
     assert_same_lists(lists_in(shuffled), lists_in(live.live_lists(windows, live.neighbour_lookup(neighbours))))
+
+
+def test_candidates_shed_neighbours_that_no_window_holds(spark):
+    lists = [(mid, [((mid * 7 + step) % 500, 1 / step) for step in range(1, 9)]) for mid in range(500)]
+    neighbours = small_frame(spark, lists, "mid bigint, recs array<struct<mid:bigint, score:double>>")
+    rows = [(uid, [uid, (uid * 49 + 16) % 500], [2.0, 5.0]) for uid in range(40)] + [(40, [], [])]
+    windows = small_frame(spark, rows, "uid bigint, mids array<int>, scores array<double>")
+
+    shuffled = live.live_lists(windows, live.neighbour_lookup(neighbours, broadcast_entries=0))
+
+    assert "filter(arrays_zip(" in plan_of(shuffled)
+    by_broadcast = lists_in(live.live_lists(windows, live.neighbour_lookup(neighbours)))
+    assert any(by_broadcast.values())
+    assert_same_lists(lists_in(shuffled), by_broadcast | {40: []})
