@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 
 from itemrank.kernels import selection
-from itemrank.kernels.arrays import as_matrix, find, flat, list_lengths, runs, unit_rows
+from itemrank.kernels.arrays import as_matrix, find, flat, gathered, list_lengths, ranges, runs, unit_rows
 from itemrank.kernels.selection import ANY_SCORE, PANEL_CELLS, PANEL_QUERIES
 
-# A search by dot product starts with this many of the longest items.
+# A search by dot product starts with this many of the longest items, and goes on in stretches of at most so many.
 _LONGEST_FIRST = 512
+_ITEMS_PER_STRETCH = 8_192
 # Screening in single precision pays as long as at most one in this many cells passes it.
 _CELLS_PER_PASS = 100
 
@@ -45,7 +46,8 @@ def search_tile(
     do not exceed a column ``floor``, or cannot enter the query's list among the ``earlier`` ones.
 
     A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015). So the
-    longest items are searched first, and a query goes on only to the items that are long enough to enter its list.
+    items are searched in stretches from the longest on, each of which raises the floors for the next, and a query goes
+    on only while the items are long enough to enter its list.
     """
     floors = selection.floors(earlier, np.asarray(queries["id"]), search.size)
     if "floor" in queries.column_names:
@@ -54,23 +56,37 @@ def search_tile(
         yield _as_lists(queries, *_best_items(queries, items, search, floors))
         return
 
-    shortness = -np.linalg.norm(search.vectors(items), axis=1)
-    items = items.take(np.argsort(shortness))
-    owners, mids, scores = _best_items(queries, items[:_LONGEST_FIRST], search, floors)
+    item_lengths, query_lengths = (np.linalg.norm(search.vectors(side), axis=1) for side in (items, queries))
+    leaders, found = np.full((len(queries), search.size), ANY_SCORE), []
+    for stretch in _stretches(np.argsort(-item_lengths)):
+        active = np.flatnonzero(~(query_lengths * item_lengths[stretch[0]] < floors))
+        if not len(active):
+            break
+        owners, mids, scores = _best_items(queries.take(active), items.take(stretch), search, floors[active])
+        _enter(leaders, active[owners], scores)
+        floors = np.fmax(floors, selection.lowest_tie(leaders[:, 0]))
+        owners, mids, scores = next(gathered([*found, (active[owners], mids, scores)]))
+        kept = scores >= floors[owners]
+        found = [(owners[kept], mids[kept], scores[kept])]
+    for owners, mids, scores in found:
+        by_id = np.argsort(mids)
+        best = by_id[selection.best_per_query(owners[by_id], scores[by_id], search.size)]
+        yield _as_lists(queries, owners[best], mids[best], scores[best])
+
+
+def _stretches(items: np.ndarray) -> Iterator[np.ndarray]:
+    start, stop = 0, _LONGEST_FIRST
+    while start < len(items):
+        yield items[start:stop]
+        start, stop = stop, min(4 * stop, stop + _ITEMS_PER_STRETCH)
+
+
+def _enter(leaders: np.ndarray, owners: np.ndarray, scores: np.ndarray) -> None:
+    """Update each query's row of its highest scores, lowest first, with at most a row of new ones, ordered by owner."""
     starts, counts = runs(owners)
-    last = starts[counts == search.size] + search.size - 1
-    bar = np.zeros(len(queries))
-    bar[owners[last]] = selection.lowest_tie(scores[last])
-    bar = np.fmax(bar, floors)
-    needed = np.divide(bar, np.linalg.norm(search.vectors(queries), axis=1), np.zeros_like(bar), where=bar > 0)
-    reach = np.searchsorted(np.sort(shortness), -needed, side="right")
-
-    doublings = np.ceil(np.log2(np.maximum(reach / _LONGEST_FIRST, 1))).astype(int)
-    settled = doublings[owners] == 0
-    yield _as_lists(queries, owners[settled], mids[settled], scores[settled])
-    for times in np.unique(doublings[doublings > 0]).tolist():
-        unsettled, reached = queries.filter(doublings == times), items[: _LONGEST_FIRST << times]
-        yield _as_lists(unsettled, *_best_items(unsettled, reached, search, floors[doublings == times]))
+    entering, gaining = np.full((len(starts), leaders.shape[1]), ANY_SCORE), owners[starts]
+    entering[np.repeat(np.arange(len(starts)), counts), ranges(0, counts)] = scores
+    leaders[gaining] = np.sort(np.hstack([leaders[gaining], entering]))[:, leaders.shape[1] :]
 
 
 def _as_lists(queries: pa.Table, owners: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
