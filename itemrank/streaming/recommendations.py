@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +24,7 @@ from itemrank.streaming.running import first_choices, on_each_batch, starting_ro
 
 _LISTS_SCHEMA = "uid bigint, recs array<struct<mid:bigint, score:double>>"
 _WINDOW = ("uid", "mids", "scores")
+_ENTRY = ("uid", "mid", "vacant_slot")
 # A slot holds what the user's latest event offered. Of two reports on that offer, the one that it was rated counts.
 _SLOT, _LATEST = ("uid", "slot"), ("micros", "event_id", "rated")
 
@@ -114,7 +118,7 @@ def keep_unseen_candidates(
     The state has an entry per user and movie, which tells whether the user has rated it, and which event last offered
     it. The stored ``ratings`` enter it once. A batch touches only its own entries and reads no stored table: an event
     fills all of its user's slots, and the table's precedence lets the latest event's rows count. The neighbour lists
-    are those published when the job starts.
+    are those published when the job starts. The state is sized for the stored pairs and one offer per user and slot.
     """
     records = event_records(events)
     stored = starting_rows(ratings.select("uid", "mid"), warehouse["starting_pairs"])
@@ -125,14 +129,25 @@ def keep_unseen_candidates(
         "get(neighbours, slot) AS mid",
         "struct(micros, event_id, slot, mid AS latest_mid, get(similarities, slot) AS similarity) AS offer",
     )
-    pairs = offers.unionByName(records.select("uid", "mid").union(stored), allowMissingColumns=True)
-    vacant_slot = F.when(F.col("mid").isNull(), F.col("offer.slot")).alias("vacant_slot")
-    entries = pairs.groupBy("uid", "mid", vacant_slot).agg(
+    rated = records.select("uid", "mid")
+    rated = rated.mapInArrow(lambda batches: _without_repeats(batches), rated.schema)
+    pairs = offers.unionByName(rated.union(stored), allowMissingColumns=True)
+    keyed = pairs.withColumn("vacant_slot", F.when(F.col("mid").isNull(), F.col("offer.slot")))
+    # This aggregation sorts its input. After the shuffle that is one partition of the state, not a file of any size.
+    entries = keyed.repartition(*_ENTRY).groupBy(*_ENTRY).agg(
         F.max("offer").alias("offer"), F.bool_or(F.col("offer").isNull()).alias("rated")
     )
     changes = entries.where(F.col("offer").isNotNull()).select("uid", "mid", "offer.*", "rated")
     table = warehouse["candidate_slots"].create(changes.schema, keyed_by="uid")
-    return on_each_batch(changes, upserting(table, _SLOT, _LATEST), warehouse.checkpoint("candidate_slots"), every)
+    expected = warehouse["starting_pairs"].read().agg(F.count("*") + size * F.approx_count_distinct("uid")).first()[0]
+    checkpoint = warehouse.checkpoint("candidate_slots")
+    return on_each_batch(changes, upserting(table, _SLOT, _LATEST), checkpoint, every, expected)
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct rows, which keeps a flood of one pair away from the task that holds its state."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def unseen_candidates(slots: DataFrame) -> DataFrame:

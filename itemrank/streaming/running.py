@@ -9,14 +9,17 @@ No job sets a watermark: ratings come late by weeks, and all of them count.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from itemrank.operators.ranking import first_per_group
-from itemrank.runtime import cores, set_defaults, small_frame
+from itemrank.operators.tiles import blocks_for
+from itemrank.runtime import cores, partitions, set_defaults, small_frame
 from itemrank.sources import files
 from itemrank.sources.tables import Table
 
@@ -27,11 +30,23 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A task sorts all that a batch brings to its partition of the state, so a partition gets about this many entries.
+ENTRIES_PER_STATE_PARTITION = 5_000_000
 _DEFAULT_SHUFFLE_PARTITIONS = 200
+# The stores of one core share this many MB of write buffers, down to the least for each.
+_WRITE_BUFFER = "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB"
+_BUFFER_MB_PER_CORE, _LEAST_BUFFER_MB = 64, 8
 
+_one_start_at_a_time = Lock()
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query. The session keeps the defaults that this gives it, so that starts cannot disturb each other."""
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None, state_entries: int = 0
+) -> StreamingQuery:
+    """Start a query. The session keeps the defaults that this gives it, so that starts cannot disturb each other.
+
+    A query that expects many ``state_entries`` gets enough partitions for them. Its checkpoint keeps that number.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     set_defaults(spark, STATE_SETTINGS)
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
@@ -39,11 +54,37 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
         first_cut = max(cores(spark), _DEFAULT_SHUFFLE_PARTITIONS)
         set_defaults(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(first_cut)})
         set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores(spark))})
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _one_start_at_a_time, _room_for_state(spark, state_entries):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _room_for_state(spark: SparkSession, entries: int) -> Iterator[None]:
+    """Raise the session's partitions for a moment if need be. A query copies the settings when it starts."""
+    needed, settings = blocks_for(entries, ENTRIES_PER_STATE_PARTITION), {}
+    if needed > partitions(spark):
+        per_core = blocks_for(needed, cores(spark))
+        buffer = spark.conf.get(_WRITE_BUFFER, None) or max(_LEAST_BUFFER_MB, _BUFFER_MB_PER_CORE // per_core)
+        settings = {"spark.sql.shuffle.partitions": per_core * cores(spark), _WRITE_BUFFER: buffer}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def on_each_batch(
-    changes: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, every: str | None = None
+    changes: DataFrame,
+    store: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every: str | None = None,
+    state_entries: int = 0,
 ) -> StreamingQuery:
     """Call ``store`` with the rows that each batch changed and its number. After a stop the last may come again."""
     spark = changes.sparkSession
@@ -51,7 +92,7 @@ def on_each_batch(
     # A union belongs to the session of its first part, so this hands the batch back to the job's own session.
     nothing = small_frame(spark, [], changes.schema)
     writer = changes.writeStream.foreachBatch(lambda batch, number: store(nothing.union(batch), number))
-    return start(spark, writer.outputMode("update"), checkpoint, every)
+    return start(spark, writer.outputMode("update"), checkpoint, every, state_entries)
 
 
 def upserting(table: Table, key: Sequence[str], precedence: Sequence[str] = ()) -> Callable[[DataFrame, int], object]:
