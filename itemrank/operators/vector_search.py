@@ -24,12 +24,16 @@ from itemrank.kernels.selection import ANY_SCORE, POSITIVE
 from itemrank.operators.ranking import best_of_both
 from itemrank.operators.stored_blocks import Grid
 from itemrank.operators.tiles import block_of, blocks_for, filling_blocks, map_tiles, replicated
-from itemrank.runtime import count_rows, materialize
+from itemrank.operators.trials import is_drawn
+from itemrank.runtime import count_rows, materialize, scratch_scope
 
 VECTORS_PER_BLOCK = 65_536
 LEAST_QUERIES_PER_BLOCK = 500
 # Each band of items by length holds about this many times as many as all longer ones.
 BAND_GROWTH = 8
+# Every band moves the queries and their lists again, so it must spare this share of all pairs in a trial of this size.
+LEAST_SPARED_SHARE = 1 / 3
+TRIAL_QUERIES = 400
 LIST_SCHEMA = "id bigint, recs array<struct<mid:bigint, score:double>>"
 
 
@@ -79,18 +83,20 @@ def best_matches(
     """``(id, recs)`` for rows of ``(id, features)``, among ``items`` apart from the ``excluded`` ``(id, mid)``."""
     query_count, item_count = count_rows(queries, items)
     in_tiles = partial(_search_tiles, search=search, block_size=block_size)
-    queries = queries.select("id", "features")
+    queries, floors = queries.select("id", "features"), []
+    if not search.cosine and item_count > 2 * block_size:
+        floors = _paying_floors(queries, query_count, items, item_count, search, block_size)
     if excluded is not None:
         relevant = excluded.join(queries.select("id"), "id", "left_semi")
         queries = queries.join(relevant.groupBy("id").agg(F.collect_set("mid").alias("excluded")), "id", "left")
-    if search.cosine or item_count <= 2 * block_size:
+    if not floors:
         return in_tiles(queries, query_count, items, item_count)
 
     # A dot product is at most the product of the two lengths. So after a band of long items most lists are final,
     # and only the other queries go on to the next.
     finished, asked, last_place = [], queries.columns, ranking_key(F.get("recs", search.size - 1)["score"])
     queries = queries if excluded is None else materialize(queries)
-    for band, floor in _bands_by_length(items, item_count, block_size):
+    for band, floor in _bands_by_length(items, floors):
         if finished:
             tie = (last_place - 2 - F.abs(last_place) * 1e-12) / RANKING_SCALE
             lists = in_tiles(queries.select(*asked, tie.alias("floor")), query_count, band, band.count())
@@ -111,12 +117,32 @@ def best_matches(
     return reduce(DataFrame.union, finished)
 
 
-def _bands_by_length(items: DataFrame, count: int, first_size: int) -> Iterator[tuple[DataFrame, float]]:
-    """Ever larger bands of ever shorter items, each with the length below which the later ones lie."""
-    cuts = math.ceil(math.log(count / first_size, BAND_GROWTH))
-    shorter_shares = [max(0.0, 1 - first_size * BAND_GROWTH**cut / count) for cut in range(cuts)]
+@scratch_scope()
+def _paying_floors(
+    queries: DataFrame, query_count: int, items: DataFrame, item_count: int, search: Search, block_size: int
+) -> list[float]:
+    """The lengths at which enough queries end to be worth a new band. They change the work, never the result."""
+    cuts = math.ceil(math.log(item_count / block_size, BAND_GROWTH))
+    shorter_shares = [max(0.0, 1 - block_size * BAND_GROWTH**cut / item_count) for cut in range(cuts)]
+    lengths = items.select(length("features").alias("length"))
+    floors = lengths.approxQuantile("length", shorter_shares, block_size / item_count / 10)
+
+    drawn_count = min(query_count, TRIAL_QUERIES)
+    drawn = queries.where(is_drawn(drawn_count / max(query_count, 1)))
+    listed = drawn.join(_search_tiles(drawn, drawn_count, items, item_count, search, block_size), "id", "left")
+    needed_length = F.try_divide(F.get("recs", search.size - 1)["score"], length("features"))
+    tried, *endings = listed.agg(F.count("*"), *(F.count_if(needed_length > floor) for floor in floors)).first()
+    paying, gone = [], 0
+    for floor, shorter_share, ended in zip(floors, shorter_shares, endings):
+        if (ended - gone) * shorter_share > LEAST_SPARED_SHARE * tried:
+            paying, gone = [*paying, floor], ended
+    return paying
+
+
+def _bands_by_length(items: DataFrame, floors: list[float]) -> Iterator[tuple[DataFrame, float]]:
+    """Bands of ever shorter items, each with the length below which the later ones lie."""
     rest = materialize(items.select("mid", "features", length("features").alias("length")))
-    for floor in sorted({0.0, *rest.approxQuantile("length", shorter_shares, first_size / count / 10)}, reverse=True):
+    for floor in sorted({0.0, *floors}, reverse=True):
         yield rest.where(F.col("length") >= floor), floor
         rest = rest.where(F.col("length") < floor)
 
