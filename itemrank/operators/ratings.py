@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemrank.functions.numbers import is_finite
+from itemrank.operators.joins import crowded_keys
 from itemrank.runtime import materialize
 
+# A user with more ratings than this is not sent to one task.
+RATINGS_PER_USER = 1_000_000
+
 
 def training_triples(ratings: DataFrame) -> DataFrame:
     """``(uid, mid, score, ratings)``: the mean and number of the finite scores that a user gave a movie."""
@@ -43,10 +47,35 @@ class Holdout(NamedTuple):
 def hold_out_latest(ratings: DataFrame, min_pairs: int = 5) -> Holdout:
     """Set aside the movie that each user with at least ``min_pairs`` scored movies rated last.
 
-    A missing time is the earliest, and ties go to the higher movie id. Both parts are computed once.
+    A missing time is the earliest, and ties go to the higher movie id. Both parts are computed once, from one shuffle
+    of the ratings by user.
     """
-    per_pair = ratings.where(is_finite("score")).groupBy("uid", "mid")
-    pairs = materialize(per_pair.agg(F.avg("score").alias("score"), F.max("timestamp").alias("timestamp")))
+    scored = ratings.where(is_finite("score"))
+    crowded = crowded_keys(ratings, "uid", RATINGS_PER_USER, ratings.count())
+    if crowded is None:
+        return _hold_out_by_user(scored, min_pairs)
+    crowded, is_same = crowded.select(F.col("uid").alias("crowded")), F.col("uid").eqNullSafe(F.col("crowded"))
+    most = _hold_out_by_user(scored.join(crowded, is_same, "left_anti"), min_pairs)
+    rest = _hold_out_by_pair(scored.join(crowded, is_same, "left_semi"), min_pairs)
+    return Holdout(*map(DataFrame.union, most, rest))
+
+
+def _timed_pairs(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("uid", "mid").agg(F.avg("score").alias("score"), F.max("timestamp").alias("timestamp"))
+
+
+def _hold_out_by_user(scored: DataFrame, min_pairs: int) -> Holdout:
+    in_time = Window.partitionBy("uid").orderBy("timestamp", "mid")
+    is_held = (F.row_number().over(in_time) >= min_pairs) & F.lead("score").over(in_time).isNull()
+    pairs = materialize(_timed_pairs(scored.repartition("uid")).select("uid", "mid", "score", is_held.alias("is_held")))
+    # As in the join of ``_hold_out_by_pair``, a pair without both ids matches no held-out one.
+    train = pairs.where("NOT is_held OR uid IS NULL OR mid IS NULL")
+    return Holdout(train.drop("is_held"), pairs.where("is_held").drop("is_held"))
+
+
+def _hold_out_by_pair(scored: DataFrame, min_pairs: int) -> Holdout:
+    """The same split without gathering a user's pairs, at the cost of further shuffles."""
+    pairs = materialize(_timed_pairs(scored))
     per_user = pairs.groupBy("uid").agg(
         F.count("*").alias("pairs"), F.max(F.struct("timestamp", "mid", "score")).alias("latest")
     )
