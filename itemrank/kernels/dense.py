@@ -12,7 +12,7 @@ from itemrank.kernels import selection
 from itemrank.kernels.arrays import as_matrix, find, flat, gathered, list_lengths, ranges, runs, unit_rows
 from itemrank.kernels.selection import ANY_SCORE, PANEL_CELLS, PANEL_QUERIES
 
-# A search by dot product starts with this many of the longest items, and goes on in stretches of at most so many.
+# A search starts with this many of the longest items, and goes on in stretches of at most so many.
 _LONGEST_FIRST = 512
 _ITEMS_PER_STRETCH = 8_192
 # Screening in single precision pays as long as at most one in this many cells passes it.
@@ -47,12 +47,13 @@ def search_tile(
 
     A dot product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015). So the
     items are searched in stretches from the longest on, each of which raises the floors for the next, and a query goes
-    on only while the items are long enough to enter its list.
+    on only while the items are long enough to enter its list. Cosines need stretches only to get their first floors.
     """
     floors = selection.floors(earlier, np.asarray(queries["id"]), search.size)
     if "floor" in queries.column_names:
         floors = np.fmax(floors, np.asarray(queries["floor"]))
-    if search.cosine or len(items) <= _LONGEST_FIRST:
+    is_one_stretch = search.cosine and (len(items) <= _ITEMS_PER_STRETCH or np.all(floors > ANY_SCORE))
+    if is_one_stretch or len(items) <= _LONGEST_FIRST:
         yield _as_lists(queries, *_best_items(queries, items, search, floors))
         return
 
