@@ -17,6 +17,12 @@ _LONGEST_FIRST = 512
 _ITEMS_PER_STRETCH = 8_192
 # Screening in single precision pays as long as at most one in this many cells passes it.
 _CELLS_PER_PASS = 100
+# The 52 bits of a double's fraction hold this many sums of this many bits. Items are rounded to so many steps.
+_FIELDS, _FIELD_BITS = 4, 13
+_ITEM_STEPS = 52
+# How many queries are screened at a time, and how many of the cells that pass are scored at a time.
+_STRIP_QUERIES = _FIELDS * PANEL_QUERIES
+_SCORED_CELLS = 1_000
 
 
 @dataclass(frozen=True)
@@ -100,16 +106,17 @@ def _best_items(queries: pa.Table, items: pa.Table, search: Search, floors: np.n
     item_ids, item_vectors, query_vectors = np.asarray(items["id"]), search.vectors(items), search.vectors(queries)
     barred_queries, barred_items = _barred(queries, item_ids, search)
     screen, entries = _Screen(item_vectors), []
-    for first in range(0, len(queries), PANEL_QUERIES):
-        strip = query_vectors[first : first + PANEL_QUERIES]
+    for first in range(0, len(queries), _STRIP_QUERIES):
+        strip = query_vectors[first : first + _STRIP_QUERIES]
         own = slice(*np.searchsorted(barred_queries, [first, first + len(strip)]))
         barred = barred_items[own] * len(strip) + barred_queries[own] - first
-        cells = screen.passing(strip, floors[first : first + PANEL_QUERIES])
+        cells = screen.passing(strip, floors[first : first + _STRIP_QUERIES])
         if cells is None:
             panels = selection.product_panels([(item_vectors, strip)], barred, [np.full(len(barred), -np.inf)])
             cells, scores = selection.shortlist(panels, (len(items), len(strip)), search.size, search.above)
         else:
-            scores = np.vecdot(item_vectors[cells // len(strip)], strip[cells % len(strip)])
+            lots = (np.divmod(lot, len(strip)) for lot in np.array_split(cells, len(cells) // _SCORED_CELLS + 1))
+            scores = np.concatenate([np.vecdot(item_vectors[rows], strip[columns]) for rows, columns in lots])
             allowed = (scores > search.above) & ~np.isin(cells, barred)
             cells, scores = cells[allowed], scores[allowed]
         rows, columns = np.divmod(cells, len(strip))
@@ -125,13 +132,17 @@ class _Screen:
         self._scale = np.linalg.norm(items, axis=1).max()
         self._items = (items / self._scale).astype(np.float32) if 0 < self._scale < np.inf else None
         self._margin = (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self._coarse = None if self._items is None else _CoarseScreen(items / self._scale)
 
     def passing(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray | None:
         """Those cells in order, or None if they are too many to be scored one by one."""
         lengths = np.linalg.norm(queries, axis=1) * self._scale
         if self._items is None or not np.all((floors > -lengths) & (lengths > 0) & (lengths < np.inf)):
             return None
-        bars = (np.minimum(floors, lengths) / lengths - self._margin).astype(np.float32)
+        floors = np.minimum(floors, lengths) / lengths
+        if self._coarse is not None and (cells := self._coarse.passing(unit_rows(queries), floors)) is not None:
+            return cells
+        self._coarse, bars = None, (floors - self._margin).astype(np.float32)
         directions, height = np.ascontiguousarray(unit_rows(queries).T, np.float32), PANEL_CELLS // len(queries)
         bars, room, found = np.tile(bars, height), len(self._items) * len(queries) // _CELLS_PER_PASS, []
         for top in range(0, len(self._items), height):
@@ -143,6 +154,49 @@ class _Screen:
         return np.concatenate(found)
 
 
+class _CoarseScreen:
+    """A screen for vectors of at most unit length that takes one multiplication for several queries.
+
+    Both sides are rounded to small integers, and the queries share a double, each in a field of its bits, where such
+    sums are exact. A field starts so that its top bit is set once the sum reaches the floor, less all that the
+    rounding can have taken from it.
+    """
+
+    def __init__(self, items: np.ndarray):
+        rounded = np.rint(items * _ITEM_STEPS)
+        self._error = np.linalg.norm(rounded - items * _ITEM_STEPS, axis=1).max()
+        self._items = np.c_[rounded, np.ones(len(items))]
+
+    def passing(self, directions: np.ndarray, floors: np.ndarray) -> np.ndarray | None:
+        """The cells that may exceed their floor, in order, or None if they are too many."""
+        top_bit, longest, dimensions = 2 ** (_FIELD_BITS - 1), _ITEM_STEPS + self._error, directions.shape[1]
+        # With this many steps, a sum and its bar together are too small to leave their field.
+        steps = (top_bit - 4 - dimensions**0.5 * longest) / (longest + np.abs(floors * _ITEM_STEPS - self._error))
+        if steps.min() <= 0:
+            return None
+        exact = directions * steps[:, None]
+        errors = np.linalg.norm(np.rint(exact) - exact, axis=1) * longest + steps * self._error
+        fields = np.c_[np.rint(exact), top_bit + 1 - np.floor(floors * steps * _ITEM_STEPS - errors)]
+        fields = np.pad(fields, ((0, -len(fields) % _FIELDS), (0, 0))).T.reshape(dimensions + 1, -1, _FIELDS)
+        places = 1 << _FIELD_BITS * np.arange(_FIELDS)
+        shared, flags = fields @ places.astype(np.float64), places * top_bit
+        shared[-1] += 2.0 ** (_FIELDS * _FIELD_BITS)
+
+        width, height, mask = shared.shape[1], PANEL_CELLS // shared.shape[1] // 2, flags.sum()
+        room, found = len(self._items) * len(directions) // _CELLS_PER_PASS, []
+        for top in range(0, len(self._items), height):
+            words = np.matmul(self._items[top : top + height], shared).view(np.int64).ravel()
+            flagged = np.flatnonzero(np.bitwise_and(words, mask, out=words) != 0)
+            found.append((flagged + top * width, words[flagged]))
+            room -= len(flagged)
+            if room < 0:
+                return None
+        flagged, words = next(gathered(found))
+        word, field = np.nonzero(words[:, None] & flags)
+        rows, columns = np.divmod(flagged[word], width)
+        return rows * len(directions) + columns * _FIELDS + field
+
+
 def _barred(queries: pa.Table, item_ids: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The positions of queries, in order, and of the items that they must not get."""
     if search.skip_self:
