@@ -98,10 +98,19 @@ def as_recs(owners: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
 
 
 def merge_recs(batches: Sequence[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """One list of the ``size`` best per id, from rows of ``(id, recs)`` that have no item in common."""
+    """One list of the ``size`` best per id, from rows of ``(id, recs)`` that have no item in common.
+
+    An id with only one row keeps it as it is. After the first few blocks of a search, most lists gain nothing.
+    """
     ids, owner = np.unique(np.concatenate([batch["id"] for batch in batches]), return_inverse=True)
     lists, order = pa.concat_arrays([batch["recs"] for batch in batches]), stable_order(owner)
-    for rows in np.split(order, runs(owner[order] // _OWNERS_PER_MERGE)[0][1:]):
+    is_alone = np.bincount(owner)[owner] == 1
+    for stretch in np.split(order, runs(owner[order] // _OWNERS_PER_MERGE)[0][1:]):
+        alone, rows = stretch[is_alone[stretch]], stretch[~is_alone[stretch]]
+        if len(alone):
+            yield pa.record_batch({"id": ids[owner[alone]], "recs": lists.take(alone)})
+        if not len(rows):
+            continue
         recs = lists.take(rows)
         entries, owners = recs.flatten(), np.repeat(owner[rows], list_lengths(recs))
         fields = {field.name: np.asarray(entries.field(field.name)) for field in entries.type}
